@@ -1,0 +1,83 @@
+"""Fit one small group of flights inside a task, to the same objective as the distributed fit.
+
+This module is shipped to the executors by value, so it imports nothing from the package.
+"""
+
+from collections.abc import Callable, Sequence
+
+import numpy as np
+import pandas as pd
+
+GRADIENT_TOLERANCE = 1e-6
+
+
+def fit_terms(
+    rows: pd.DataFrame,
+    codes: Sequence[str],
+    numbers: Sequence[str],
+    label: str,
+    c_value: float,
+    balanced: bool,
+    max_iter: int,
+) -> pd.DataFrame:
+    """The terms of the group's model, found by Newton steps on the sparse design matrix."""
+    values = rows[list(numbers)].to_numpy(float)
+    centers, spreads = values.mean(axis=0), values.std(axis=0)
+    dense = np.column_stack([np.ones(len(rows)), (values - centers) / np.where(spreads, spreads, 1)])
+    terms = [("intercept", "", 0.0, 1.0)]
+    terms += [(name, "", center, spread) for name, center, spread in zip(numbers, centers, spreads)]
+    indicators = []
+    for code in codes:
+        index, categories = pd.factorize(rows[code])
+        indicators.append(index + len(terms))
+        terms += [(code, category, 0.0, 1.0) for category in categories]
+
+    def margins(weights: np.ndarray) -> np.ndarray:
+        return dense @ weights[: dense.shape[1]] + sum(weights[index] for index in indicators)
+
+    def per_term(per_row: np.ndarray, matrix: np.ndarray = dense) -> np.ndarray:
+        totals = sum(np.bincount(index, per_row, len(terms)) for index in indicators)
+        totals[: dense.shape[1]] = per_row @ matrix
+        return totals
+
+    truth = rows[label].to_numpy()
+    cost = c_value * (len(truth) / (2 * np.bincount(truth))[truth] if balanced else 1.0)
+    penalised = np.arange(len(terms)) > 0
+
+    def objective(weights: np.ndarray) -> float:
+        losses = np.logaddexp(0, (1 - 2 * truth) * margins(weights))
+        return weights[1:] @ weights[1:] / 2 + np.sum(cost * losses)
+
+    weights = np.zeros(len(terms))
+    for _ in range(max_iter):
+        probability = (1 + np.tanh(margins(weights) / 2)) / 2
+        gradient = per_term(cost * (probability - truth)) + penalised * weights
+        if np.abs(gradient).max() < GRADIENT_TOLERANCE * c_value:
+            break
+        curvature = cost * probability * (1 - probability)
+        step = _conjugate_gradient(
+            lambda vector, by=curvature: per_term(by * margins(vector)) + penalised * vector,
+            per_term(curvature, dense**2) + penalised,
+            gradient,
+        )
+        ceiling = objective(weights) * (1 + 1e-12)
+        while objective(weights - step) > ceiling:
+            step /= 2
+        weights -= step
+    table = pd.DataFrame(terms, columns=["feature", "category", "center", "spread"])
+    return table.assign(weight=weights)
+
+
+def _conjugate_gradient(multiply: Callable, diagonal: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Solve ``multiply(x) = target`` to two digits, which is all that a Newton step needs."""
+    solution, residual = np.zeros_like(target), target.copy()
+    direction = residual / diagonal
+    error = first_error = residual @ direction
+    while error > 1e-4 * first_error:
+        image = multiply(direction)
+        length = error / (direction @ image)
+        solution += length * direction
+        residual -= length * image
+        error, previous = residual @ (residual / diagonal), error
+        direction = residual / diagonal + error / previous * direction
+    return solution
