@@ -11,38 +11,26 @@ from pyspark.sql import functions as F
 
 from wheelsdown.functions.expressions import quoted, with_costly_columns
 
-STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "_corrupt",
-}
 WHOLE_NUMBER_TEXT = r"\A *+([+-]?\d++)(?:\.0++)? *+\z"
 
 
 def with_json_object(rows: DataFrame, text: str, keys: Sequence[str], name: str) -> DataFrame:
     """Add ``name``: a struct with one variant per key, null unless ``text`` is one JSON object.
 
-    Spark's parser stops after the first value and ignores what follows. To notice trailing
-    text, the object is parsed as the middle of a list whose outer items carry the text's own
-    hash: both are found only if the text is exactly one value. Of repeated keys the last wins;
-    inside nested values Spark offers that only as a session setting, which is switched on here.
+    Spark's parser stops after the first value and ignores what follows. To notice trailing text,
+    a list of the text and its own hash is parsed: the hash comes second only if the text is
+    exactly one value. Of repeated keys the last wins. Spark offers that only as a session
+    setting, which is switched on here.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    seal = f"xxhash64({text})"
+    # Failed parses are slow, so text that cannot be an object is not tried.
+    pair = rf"try_parse_json(if({text} RLIKE r'\A\s*\{{', '[' || {text} || ',' || {seal} || ']', NULL))"
     fields = ", ".join(f"`{key}`: variant" for key in keys)
-    schema = f"items array<struct<{fields}, _seal: string>>, _corrupt string"
-    seal = f"string(xxhash64({text}))"
-    sealed = F.expr(
-        rf"""if({text} RLIKE r'\A\s*\{{',
-                concat('{{"items":[{{"_seal":', {seal}, '}},', {text},
-                       ',{{"_seal":', {seal}, '}}]}}'),
-                NULL)"""
-    )
-    parsed = with_costly_columns(rows, {"_parsed": F.from_json(sealed, schema, STRICT)})
-    whole = F.expr(
-        f"""_parsed._corrupt IS NULL AND size(_parsed.items) = 3
-            AND get(_parsed.items, 0)._seal = {seal} AND get(_parsed.items, 2)._seal = {seal}"""
-    )
-    return parsed.withColumn(name, F.when(whole, F.get("_parsed.items", 1))).drop("_parsed")
+    found = f"""if(try_variant_get(_pair, '$[1]', 'bigint') = {seal},
+                   try_variant_get(_pair, '$[0]', 'struct<{fields}>'), NULL)"""
+    parsed = rows.withColumn("_pair", F.expr(pair))
+    return with_costly_columns(parsed, {name: F.expr(found)}).drop("_pair")
 
 
 def _type_of(value: str) -> str:
@@ -66,14 +54,20 @@ def json_list(value: str, element_type: str = "variant") -> str:
     return f"try_cast({value} AS array<{element_type}>)"
 
 
+def type_and_text(value: str) -> str:
+    return f"named_struct('kind', {_type_of(value)}, 'text', string({value}))"
+
+
 def lenient_integer(value: str) -> str:
-    """A 64-bit integer from ``6``, ``6.0``, ``" 6 "``, ``"6.0"`` or a boolean, else null."""
-    kind = _type_of(value)
-    digits = f"nullif(regexp_extract(string({value}), {quoted(WHOLE_NUMBER_TEXT)}), '')"
-    return f"""CASE
-        WHEN {kind} IN ('BIGINT', 'BOOLEAN') OR {kind} LIKE 'DECIMAL(%,0)'
-            THEN try_cast({value} AS bigint)
-        WHEN {kind} = 'STRING' THEN try_cast({digits} AS bigint)
-        WHEN {kind} = 'DOUBLE' AND double({value}) % 1 = 0 AND abs(double({value})) < pow(2, 63)
-            THEN bigint({value})
-    END"""
+    """A 64-bit integer from ``6``, ``6.0``, ``" 6 "``, ``"6.0"`` or a boolean, else null.
+
+    ``value`` is a column made by ``type_and_text``. Working on the variant itself would generate
+    a method too large for the JVM to compile.
+    """
+    text = f"{value}.text"
+    return f"""try_cast(CASE {value}.kind
+        WHEN 'BIGINT' THEN {text}
+        WHEN 'BOOLEAN' THEN if({text} = 'true', '1', '0')
+        WHEN 'DOUBLE' THEN if(double({text}) % 1 = 0, printf('%.0f', double({text})), NULL)
+        ELSE regexp_extract({text}, {quoted(WHOLE_NUMBER_TEXT)})
+    END AS bigint)"""

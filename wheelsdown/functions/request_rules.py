@@ -1,7 +1,8 @@
 """The rules that a prediction request must keep, as a table of SQL conditions.
 
 Each field reports only the first rule it breaks. The rules across fields are looked at only if
-every field is in order. Conditions see a code twice: as sent, and cleaned as ``_clean_<code>``.
+every field is in order. Besides the fields as sent, conditions see each cleaned code as
+``_clean_<code>`` and the result of ``has_plain_codes`` as ``_plain``.
 """
 
 from dataclasses import dataclass
@@ -9,6 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wheelsdown.columns import CODES
+from wheelsdown.functions.expressions import quoted
+
 # The characters that count as white space around a code: controls, then Unicode separators.
 WHITE_SPACE = (
     "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
@@ -29,9 +33,14 @@ class Rule:
     bound: int | None = None
 
 
+def has_plain_codes() -> Column:
+    """True for the usual request, whose codes need no cleaning and no Unicode tables."""
+    return F.expr(f"concat_ws('', {', '.join(CODES)}) NOT RLIKE '[^A-Z0-9]'")
+
+
 def clean_code(code: str) -> Column:
     """A code without outer white space, in upper case."""
-    return F.upper(F.btrim(F.col(code), F.lit(WHITE_SPACE)))
+    return F.expr(f"if(_plain, {code}, upper(btrim({code}, {quoted(WHITE_SPACE)})))")
 
 
 def _limit(name: str, comparison: str, wording: str, bound_name: str, bound: int) -> Rule:
@@ -59,7 +68,7 @@ def _code(field: str, shortest: int, longest: int) -> list[Rule]:
         _limit("string_too_long", f"{length} >", "Exceeds {} characters", "max_length", longest),
         Rule(
             "not_alphanumeric",
-            rf"_clean_{field} NOT RLIKE r'\A[\p{{L}}\p{{N}}]+\z'",
+            rf"NOT _plain AND _clean_{field} NOT RLIKE r'\A[\p{{L}}\p{{N}}]+\z'",
             "Must hold only letters and digits",
         ),
     ]

@@ -7,18 +7,21 @@ from pyspark.sql import functions as F
 
 from wheelsdown.functions.expressions import hour_start
 from wheelsdown.functions.monitors import drift_score, is_anomalous
-from wheelsdown.operators.calls import is_request, once_each
+from wheelsdown.operators.calls import CALL_ORDER, is_request, once_each
 from wheelsdown.operators.drift import WINDOW_COLUMNS, with_drift
+from wheelsdown.operators.ordering import PLACE
 from wheelsdown.operators.scoring import Model
 from wheelsdown.operators.validation import with_verdict
 from wheelsdown.settings import AnomalyLimits, DriftSettings
 
+SUCCESS = "valid AND fault IS NULL"
+
 # What one call adds to each counter. Anomalies and drift are noted before the model is asked, so
 # they count even if scoring then fails. A failed prediction is counted where it happens and again
 # when it is turned into a reply.
 INCREMENTS = {
     "requests_total": "1",
-    "predictions_total": "int(valid AND fault IS NULL)",
+    "predictions_total": f"int({SUCCESS})",
     "validation_errors_total": "int(invalid)",
     "failed_requests": "int(valid AND fault IS NOT NULL)",
     "internal_errors_total": "if(valid AND fault IS NOT NULL, if(fault = 'predict_failed', 2, 1), 0)",
@@ -41,26 +44,20 @@ def service_metrics(
     calls: DataFrame, model: Model, drift: DriftSettings = DriftSettings()
 ) -> DataFrame:
     """Each server's counters, and the gauges as its last calls left them."""
-    scored = model.score(with_outcome(calls))
-    totals = (
-        _monitored(scored, drift, "probability", "latency_ms")
-        .groupBy("server_id")
-        .agg(
-            *_sums(SERVICE_COUNTERS),
-            _last("valid AND fault IS NULL", "probability, latency_ms").alias("success"),
-            _last("valid", "window_size, window_mean, drift_score, drift_detected").alias("window"),
-        )
-    )
-    return totals.selectExpr(
-        "server_id",
-        *SERVICE_COUNTERS,
-        "success.probability AS last_prediction_probability",
-        "success.latency_ms AS last_latency_ms",
-        "nvl(window.window_size, 0) AS distance_window_size",
-        "window.window_mean AS distance_window_mean",
-        "window.drift_score AS distance_drift_score",
-        "nvl(window.drift_detected, false) AS drift_detected",
-    )
+
+    def last(column: str, condition: str = "valid") -> str:
+        return f"max_by({column}, if({condition}, {PLACE}, NULL))"
+
+    gauges = [
+        f"{last('probability', SUCCESS)} AS last_prediction_probability",
+        f"{last('latency_ms', SUCCESS)} AS last_latency_ms",
+        f"nvl({last('window_size')}, 0) AS distance_window_size",
+        f"{last('window_mean')} AS distance_window_mean",
+        f"{last('drift_score')} AS distance_drift_score",
+        f"nvl({last('drift_detected')}, false) AS drift_detected",
+    ]
+    monitored = _monitored(model.score(with_outcome(calls)), drift, "probability", "latency_ms")
+    return monitored.groupBy("server_id").agg(*_sums(SERVICE_COUNTERS), *map(F.expr, gauges))
 
 
 def hourly_counters(calls: DataFrame, drift: DriftSettings = DriftSettings()) -> DataFrame:
@@ -91,7 +88,7 @@ def hourly_counters(calls: DataFrame, drift: DriftSettings = DriftSettings()) ->
 def order_free_counters(distinct_calls: DataFrame) -> DataFrame:
     """The counters that do not depend on the order of arrival, and so can follow any stream."""
     names = [name for name in INCREMENTS if name != "drift_alerts_total"]
-    last_success = _last("valid AND fault IS NULL", "latency_ms")
+    last_success = F.max(F.when(F.expr(SUCCESS), F.struct(*CALL_ORDER, "latency_ms")))
     return (
         with_outcome(distinct_calls)
         .groupBy("server_id")
@@ -127,7 +124,3 @@ def _monitored(calls: DataFrame, drift: DriftSettings, *keep: str) -> DataFrame:
 
 def _sums(names: Iterable[str]) -> list[Column]:
     return [F.expr(f"sum({INCREMENTS[name]}) AS {name}") for name in names]
-
-
-def _last(condition: str, columns: str) -> Column:
-    return F.expr(f"max(if({condition}, struct(received_at, request_id, {columns}), NULL))")

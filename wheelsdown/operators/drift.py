@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wheelsdown.columns import NUMBERS
@@ -26,6 +26,7 @@ def with_drift(
     """Add each request's ``window_size``, ``window_mean``, ``drift_score``, ``drift_detected``.
 
     Without ``keys`` all requests share one window. ``position`` names a column that numbers them.
+    ``PLACE`` is kept, as the cheapest way to tell which of two requests came later.
     """
 
     def measure(rows: DataFrame, window: WindowSpec) -> DataFrame:
@@ -175,8 +176,9 @@ def daily_feature_drift(
 
 
 def _with_running_sum(rows: DataFrame, window: WindowSpec) -> DataFrame:
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return rows.withColumns(
-        {"_seen": F.row_number().over(window), "_sum": F.sum("distance").over(window)}
+        {"_seen": F.row_number().over(so_far), "_sum": F.sum("distance").over(so_far)}
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wheelsdown.columns import LABEL
 from wheelsdown.functions.expressions import first_match
 from wheelsdown.functions.metrics import COUNTS, METRICS, confusion_counts, log_loss, metric_columns
+from wheelsdown.operators.ordering import IDS_PER_PARTITION
 
 QUALITY_SCHEMA = ", ".join(
     [f"{name} bigint" for name in ("test_rows", *COUNTS)] + [f"{name} double" for name in METRICS]
@@ -24,17 +25,22 @@ def quality(scored: DataFrame, *by: str | Column, rows: str = "test_rows") -> Da
 
 def quality_by_segment(scored: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """Quality for every value of each dimension, and for 'all' flights, in one pass."""
+    cells = scored.groupBy(*dimensions).agg(*confusion_counts())
     segments = [f"'{name}', string({name})" for name in dimensions] + ["'all', 'all'"]
-    stacked = scored.selectExpr(
-        f"stack({len(segments)}, {', '.join(segments)}) AS (dimension, segment)",
-        LABEL,
-        "prediction",
+    stacked = cells.selectExpr(
+        f"stack({len(segments)}, {', '.join(segments)}) AS (dimension, segment)", *COUNTS
+    )
+    # An empty cell, so that 'all' is reported even if there are no flights.
+    nothing = scored.sparkSession.sql("SELECT 'all', 'all', 0L, 0L, 0L, 0L")
+    return (
+        stacked.union(nothing)
+        .groupBy("dimension", "segment")
+        .agg(
+            F.expr(f"sum({' + '.join(COUNTS)}) AS flight_count"),
+            *[F.sum(name).alias(name) for name in COUNTS],
+        )
+        .withColumns(metric_columns())
     )
-    # A row that counts for nothing, so that 'all' is reported even if there are no flights.
-    nothing = scored.sparkSession.sql("SELECT 'all', 'all', int(NULL), int(NULL)")
-    counts = stacked.union(nothing).groupBy("dimension", "segment")
-    counts = counts.agg(F.count(LABEL).alias("flight_count"), *confusion_counts())
-    return counts.withColumns(metric_columns())
 
 
 def class_report(counts: DataFrame) -> DataFrame:
@@ -136,7 +142,7 @@ def ranking_quality(scored: DataFrame, by: str, row_key: str) -> DataFrame:
             "side",
             F.abs("side").alias(LABEL),
             F.spark_partition_id().alias("range"),
-            (F.monotonically_increasing_id() % 2**33).alias("rank"),
+            (F.monotonically_increasing_id() % IDS_PER_PARTITION).alias("rank"),
         )
     )
     ranges = ranked.groupBy(by, "range").agg(

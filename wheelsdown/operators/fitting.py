@@ -8,6 +8,7 @@ to the number of rows, balanced or not.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +22,11 @@ from wheelsdown.operators.scoring import INTERCEPT, Model
 from wheelsdown.session import checkpoint, concurrently, small_table
 from wheelsdown.settings import FitSettings
 
-# The solver stops when the summed loss improves by less than this. A tolerance on the mean loss
-# would stop it, on a large table, before the weights of rare codes have settled.
-LOSS_TOLERANCE = 1e-4
-FINEST_TOLERANCE = 1e-13
+# Only the penalty decides between a code's weight and the intercept, and next to the mean loss
+# it fades as 1 / (C * rows). The solver's tolerance must shrink alike, or on a large table it
+# would stop before the scores of rare and unseen codes have settled.
+TOLERANCE_PER_PENALTY = 0.01
+TOLERANCE_RANGE = (1e-13, 1e-7)
 
 
 @dataclass(frozen=True)
@@ -43,12 +45,12 @@ def fit_model(train: DataFrame, settings: FitSettings = FitSettings()) -> Fit:
 def fit_models(train: DataFrame, grid: Sequence[FitSettings]) -> list[Fit]:
     """One model per setting, fitted side by side on features that are encoded only once."""
     spark = train.sparkSession
-    classes = balanced_weights(train).collect()
+    learners = [Encoder.learn, lambda rows: balanced_weights(rows).collect()]
+    encoder, classes = concurrently(spark, lambda learn: learn(train), learners)
     balance = {row[LABEL]: row.class_weight for row in classes}
     if set(balance) != {0, 1}:
         raise DataError(f"Training needs rows of the classes 0 and 1, but found {list(balance)}")
     rows = sum(row.class_rows for row in classes)
-    encoder = Encoder.learn(train)
     # Equal rows become one weighted row. The shuffle also spreads the solver's work evenly.
     distinct = train.groupBy(*FEATURES, LABEL).agg(F.count("*").alias("copies"))
     vectors = checkpoint(encoder.training_vectors(distinct, LABEL, "copies"))
@@ -57,14 +59,15 @@ def fit_models(train: DataFrame, grid: Sequence[FitSettings]) -> list[Fit]:
         by_class = [balance[0], balance[1]] if settings.class_weight else [1.0, 1.0]
         weight = F.col("copies") * F.lit(by_class)[F.col(LABEL)]
         weighted = vectors.select("features", LABEL, weight.alias("weight"))
+        penalty = 1 / (settings.c_value * rows)
         solved = LogisticRegression(
             labelCol=LABEL,
             weightCol="weight",
             family="binomial",
-            regParam=1 / (settings.c_value * rows),
+            regParam=penalty,
             standardization=False,
             maxIter=settings.max_iter,
-            tol=max(LOSS_TOLERANCE / rows, FINEST_TOLERANCE),
+            tol=float(np.clip(TOLERANCE_PER_PENALTY * penalty, *TOLERANCE_RANGE)),
         ).fit(weighted.union(_variance_floor(spark, encoder.width, settings.c_value)))
         summary = solved.summary
         model = Model.from_terms(checkpoint(_terms(solved, encoder)))

@@ -56,17 +56,20 @@ def accuracy_on_outcomes(calls: DataFrame, flights: DataFrame, model: Model) ->
     Both sides are reduced before they meet: flights to the last record of each set of features,
     requests to a count per day. A flight that everybody asks about is then a handful of rows.
     """
+    # Leading with a hash lets the join sort by one number instead of comparing nine columns.
+    key = ["_digest", *FEATURES]
+    digest = F.xxhash64(*FEATURES).alias("_digest")
     outcomes = (
         label_flights(flights, ["row_id"])
-        .groupBy(*FEATURES)
+        .groupBy(digest, *FEATURES)
         .agg(F.max_by(LABEL, "row_id").alias(LABEL))
     )
     asked = (
         once_each(accepted_requests(calls), call_date(), *FEATURES)
-        .groupBy(*FEATURES, "call_date")
+        .groupBy(digest, *FEATURES, "call_date")
         .agg(F.count("*").alias("requests"))
     )
-    matched = model.score(asked.join(outcomes, list(FEATURES), "left"))
+    matched = model.score(asked).join(outcomes, key, "left")
     counts = matched.groupBy("call_date").agg(
         F.sum("requests").alias("request_count"),
         F.expr(f"sum(if({LABEL} IS NULL, 0, requests)) AS matched_count"),
@@ -81,19 +84,20 @@ def replay_with_loaded_models(calls: DataFrame, saved: list[Row], terms: DataFra
     A server loads the model in force at its first valid request for which there is one, and never
     reloads. ``outdated`` tells that another model was in force by the time of the request.
     """
-    requests = accepted_requests(calls).withColumn("in_force", _model_in_force(saved))
+    accepted = accepted_requests(calls).withColumn("in_force", _model_in_force(saved))
     loaded = checkpoint(
-        requests.where("in_force IS NOT NULL")
+        accepted.where("in_force IS NOT NULL")
         .groupBy("server_id")
         .agg(F.min_by("in_force", "received_at").alias("loaded"))
     )
+    requests = once_each(accepted, "server_id", "in_force", *FEATURES)
     # Once there is a model in force there always is one, so this tells if it is loaded yet.
     has_model = F.col("in_force").isNotNull()
     assigned = join_lookup(requests, loaded, ["server_id"], measure(loaded)).withColumn(
         "model_id", F.when(has_model, F.col("loaded"))
     )
-    return once_each(
-        score_by(assigned, terms, "model_id"),
+    return score_by(assigned, terms, "model_id").select(
+        "request_id",
         "server_id",
         "model_id",
         F.when(has_model, F.col("probability")).alias("probability"),

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from wheelsdown.session import checkpoint
 
 RANGE = "_range"
+PLACE = "_place"
 _ROWS_AFTER = "_rows_after"
-_HOME = "_home_range"
 
-# monotonically_increasing_id() counts the rows of a partition in its lower 33 bits.
-_ROW_BITS = 2**33 - 1
+# monotonically_increasing_id() sets this many ids aside for each partition.
+IDS_PER_PARTITION = 2**33
 
 
 def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
@@ -41,22 +41,23 @@ def look_back(
     range are lent to the following ranges for the occasion. Every range holds a row, so a row
     that has ``n`` rows after it in its own range matters to at most ``reach - n`` more.
 
-    The result keeps the column ``RANGE`` and is partitioned by it. With ``position``, the rows
-    are also numbered from 1 in the order of ``keys`` and ``order``.
+    The result has two more columns: ``RANGE``, by which it is partitioned, and ``PLACE``, a bigint
+    that rises, with gaps, in the order of ``keys`` and ``order``. With ``position``, the rows are
+    also numbered from 1 in that order.
     """
     partitions = _range_count(rows.sparkSession)
     ranged = _in_ranges(rows, [*keys, *order])
     if position:
         ranged = _numbered(ranged, position)
-    furthest = f"least({_HOME} + int(greatest({reach} - {_ROWS_AFTER}, 0)), {partitions - 1})"
+    furthest = f"least({RANGE} + int(greatest({reach} - {_ROWS_AFTER}, 0)), {partitions - 1})"
     lent = (
-        ranged.withColumnRenamed(RANGE, _HOME)
-        .withColumn(RANGE, F.explode(F.expr(f"sequence({_HOME}, {furthest})")))
+        ranged.withColumn(PLACE, F.expr(f"({RANGE} + 1) * {IDS_PER_PARTITION} - 1 - {_ROWS_AFTER}"))
+        .withColumn(RANGE, F.explode(F.expr(f"sequence({RANGE}, {furthest})")))
         .drop(_ROWS_AFTER)
         .repartitionById(partitions, RANGE)
     )
-    computed = compute(lent, Window.partitionBy(*keys, RANGE).orderBy(*order))
-    return computed.where(F.col(RANGE) == F.col(_HOME)).drop(_HOME)
+    computed = compute(lent, Window.partitionBy(*keys, RANGE).orderBy(PLACE))
+    return computed.where(f"{RANGE} = {PLACE} div {IDS_PER_PARTITION}")
 
 
 def with_running_totals(
@@ -98,7 +99,7 @@ def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence, n: int, rank
 
 
 def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    rows_after = F.monotonically_increasing_id().bitwiseAND(_ROW_BITS)
+    rows_after = F.monotonically_increasing_id() % IDS_PER_PARTITION
     return (
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order, ascending=False)

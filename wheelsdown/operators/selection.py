@@ -1,60 +1,88 @@
-"""Find the n-th row of a sort order without sorting.
+"""Pick the first n rows of a sort order without sorting or shuffling the rows.
 
-A histogram of the leading sort column shows which bucket holds that row. The search continues
-inside that bucket until it is small enough for a top-k. Each pass is a map-side aggregation that
+A histogram of the leading sort column shows which bucket holds the n-th row. The search goes on
+inside that bucket until it is small enough to be ranked. Each pass is a map-side aggregation that
 shuffles only bucket counts, and narrows the search about 4,000 times.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 HISTOGRAM_BITS = 12
-TOP_K_LIMIT = 100_000
+MAX_RANKED_ROWS = 200_000
 
 
-def histogram(rows: DataFrame, value: str, by: Sequence[str] = (), bits: int = 64) -> list[Row]:
-    """Buckets of a bigint column whose values span at most ``2**bits``, in ascending order.
+def among_first(rows: DataFrame, order: Sequence[str], n: int) -> Column:
+    """A condition that holds for exactly the first ``n`` rows, or all if there are fewer."""
+    return within_quotas(rows, F.lit(True), order, lambda sizes: dict.fromkeys(sizes, n))
 
-    Each bucket has its ``size``, ``low`` and ``high``. ``by`` must have few distinct values.
-    """
-    bucket = F.shiftright(value, max(bits - HISTOGRAM_BITS, 0))
-    buckets = rows.groupBy(*by, bucket).agg(
-        F.count("*").alias("size"), F.min(value).alias("low"), F.max(value).alias("high")
-    )
-    return sorted(buckets.collect(), key=lambda found: found.low)
 
-
-def among_first(
-    rows: DataFrame, order: Sequence[str], n: int, buckets: Sequence[Row] | None = None
+def within_quotas(
+    rows: DataFrame,
+    stratum: Column,
+    order: Sequence[str],
+    quotas_for: Callable[[dict], Mapping],
 ) -> Column:
-    """A condition that holds for exactly the first ``n`` rows.
+    """A condition that holds for the first rows of each of a few strata, up to its quota.
 
-    ``order`` must be unique, never null and start with a bigint. ``buckets`` is the histogram
-    of that column, if the caller has it already.
+    ``quotas_for`` turns the strata's sizes into their quotas. ``order`` must be unique, never
+    null, and start with a bigint that hardly ever repeats.
     """
-    value = F.col(order[0])
-    buckets = histogram(rows, order[0]) if buckets is None else buckets
-    if not 0 < n < sum(bucket.size for bucket in buckets):
-        return F.lit(n > 0)
+    keyed = rows.select(stratum.alias("_stratum"), *order)
+    buckets = _histograms(keyed, order[0], bits=64)
+    sizes = {name: sum(bucket.size for bucket in found) for name, found in buckets.items()}
+    quotas = quotas_for(sizes)
+    ranks = {name: quota for name, quota in quotas.items() if 0 < quota < sizes[name]}
+    conditions = [stratum == name for name, quota in quotas.items() if quota >= sizes[name]]
+    for last in _rows_at(keyed, order, ranks, buckets) if ranks else []:
+        bound = F.struct(*[F.lit(last[name]).alias(name) for name in order])
+        # The comparison of structs implies that of their first field, but cannot reach a scan.
+        early = (F.col(order[0]) <= last[order[0]]) & (F.struct(*order) <= bound)
+        conditions.append((stratum == last["_stratum"]) & early)
+    return _any(conditions)
+
+
+def _rows_at(keyed: DataFrame, order: Sequence[str], ranks: Mapping, buckets: Mapping) -> list[Row]:
+    """The row of the given rank in each stratum. All strata share each pass."""
+    stratum, value = F.col("_stratum"), F.col(order[0])
     while True:
-        bucket, n = _bucket_of(buckets, n)
-        inside = rows.where(value.between(bucket.low, bucket.high))
-        if bucket.size <= TOP_K_LIMIT or bucket.low == bucket.high:
+        located = {name: _locate(buckets[name], rank) for name, rank in ranks.items()}
+        ranks = {name: rank for name, (_, rank) in located.items()}
+        chosen = [bucket for bucket, _ in located.values()]
+        inside = keyed.where(
+            _any([(stratum == b["_stratum"]) & value.between(b.low, b.high) for b in chosen])
+        )
+        if all(b.size <= MAX_RANKED_ROWS or b.low == b.high for b in chosen):
             break
-        buckets = histogram(inside, order[0], bits=(bucket.high - bucket.low).bit_length())
-    key = F.struct(*order)
-    last = inside.select(*order).orderBy(*order).limit(n).agg(F.max(key)).first()[0]
-    bound = F.struct(*[F.lit(last[name]).alias(name) for name in order])
-    # The first comparison is implied by the second, but unlike it can reach a Parquet scan.
-    return (value <= last[0]) & (key <= bound)
+        buckets = _histograms(inside, order[0], max(b.high - b.low for b in chosen).bit_length())
+    in_order = Window.partitionBy(stratum).orderBy(*order)
+    wanted = _any([(stratum == name) & (F.col("_rank") == rank) for name, rank in ranks.items()])
+    return inside.withColumn("_rank", F.row_number().over(in_order)).where(wanted).collect()
 
 
-def _bucket_of(buckets: Sequence[Row], n: int) -> tuple[Row, int]:
-    """The bucket that holds the n-th row, and the place of that row in it."""
+def _histograms(keyed: DataFrame, value: str, bits: int) -> dict:
+    """Per stratum, the ascending buckets of a column whose values span at most ``2**bits``."""
+    counted = keyed.groupBy("_stratum", F.shiftright(value, max(bits - HISTOGRAM_BITS, 0))).agg(
+        F.count("*").alias("size"), F.min(value).alias("low"), F.max(value).alias("high")
+    )
+    buckets = {}
+    for bucket in sorted(counted.collect(), key=lambda found: found.low):
+        buckets.setdefault(bucket["_stratum"], []).append(bucket)
+    return buckets
+
+
+def _locate(buckets: Sequence[Row], rank: int) -> tuple[Row, int]:
+    """The bucket that holds the row of this rank, and the row's rank inside it."""
     for bucket in buckets:
-        if n <= bucket.size:
-            return bucket, n
-        n -= bucket.size
+        if rank <= bucket.size:
+            return bucket, rank
+        rank -= bucket.size
     raise RuntimeError("The input changed between two passes over it")
+
+
+def _any(conditions: Sequence[Column]) -> Column:
+    return reduce(or_, conditions, F.lit(False))

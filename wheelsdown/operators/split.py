@@ -7,14 +7,14 @@ the training rows, rounded half up, and class 1 the rest.
 import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wheelsdown.columns import LABEL
 from wheelsdown.errors import DataError
-from wheelsdown.operators.selection import among_first, histogram
-from wheelsdown.session import concurrently
+from wheelsdown.operators.selection import within_quotas
 from wheelsdown.settings import SplitSettings
 
 
@@ -42,20 +42,8 @@ def with_split(
     comparison, so the rows are never shuffled and their layout has no influence on it.
     """
     drawn = labelled.withColumn("_draw", F.xxhash64(F.lit(settings.seed), *key))
-    buckets = {}
-    for bucket in histogram(drawn, "_draw", by=[LABEL]):
-        buckets.setdefault(bucket[LABEL], []).append(bucket)
-    class_rows = {label: sum(each.size for each in found) for label, found in buckets.items()}
-    quotas = training_quotas(class_rows, settings.test_share)
-
-    def within_quota(label: int) -> Column:
-        in_class = F.col(LABEL) == label
-        members = drawn.where(in_class)
-        return in_class & among_first(members, ["_draw", *key], quotas[label], buckets[label])
-
-    trains = F.lit(False)
-    for condition in concurrently(labelled.sparkSession, within_quota, quotas):
-        trains |= condition
+    quotas = partial(training_quotas, test_share=settings.test_share)
+    trains = within_quotas(drawn, F.col(LABEL), ["_draw", *key], quotas)
     return drawn.withColumn("split", F.when(trains, "train").otherwise("test")).drop("_draw")
 
 

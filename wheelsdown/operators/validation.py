@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wheelsdown.columns import CODES, FEATURES, json_key
+from wheelsdown.columns import CODES, FEATURES, NUMBERS, json_key
 from wheelsdown.functions import json_fields
 from wheelsdown.functions import request_rules as rules
 from wheelsdown.functions.expressions import first_match, names_where, quoted, with_costly_columns
 from wheelsdown.functions.monitors import is_anomalous
 
-CLEANED = tuple(f"_clean_{code}" for code in CODES)
+_CLEANING = ("_plain", *[f"_clean_{code}" for code in CODES])
 
 
 def with_verdict(requests: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def with_verdict(requests: DataFrame) -> DataFrame:
             "recoded": F.expr(f"rejection IS NULL AND ({changed})"),
             **{code: F.expr(f"if(rejection IS NULL, _clean_{code}, {code})") for code in CODES},
         }
-    ).drop(*CLEANED)
+    ).drop(*_CLEANING)
 
 
 def with_errors(requests: DataFrame, parsed_from_json: bool = False) -> DataFrame:
@@ -63,7 +63,7 @@ def with_errors(requests: DataFrame, parsed_from_json: bool = False) -> DataFram
         F.expr(first_match(cases)),
         lambda error: error.withField("input", F.expr(f"map({sent})")[error.field]),
     )
-    return checked.withColumn("errors", errors).drop("_field_errors", *CLEANED)
+    return checked.withColumn("errors", errors).drop("_field_errors", *_CLEANING)
 
 
 def numbered_errors(rejected: DataFrame, key: str) -> DataFrame:
@@ -90,22 +90,23 @@ def parse_bodies(bodies: DataFrame) -> DataFrame:
     """
     keys = {field: json_key(field) for field in FEATURES}
     parsed = json_fields.with_json_object(bodies, "body_text", list(keys.values()), "_body")
-
-    def typed(field: str) -> Column:
-        convert = json_fields.json_string if field in CODES else json_fields.lenient_integer
-        return F.expr(convert(f"_body.{keys[field]}"))
-
+    codes = {code: F.expr(json_fields.json_string(f"_body.{keys[code]}")) for code in CODES}
+    sent = {f"_{name}": F.expr(json_fields.type_and_text(f"_body.{keys[name]}")) for name in NUMBERS}
+    typed = with_costly_columns(
+        with_costly_columns(parsed, codes | sent),
+        {name: F.expr(json_fields.lenient_integer(f"_{name}")) for name in NUMBERS},
+    )
     absent = {key: f"_body.{key} IS NULL" for key in keys.values()}
     mistyped = {key: f"_body.{key} IS NOT NULL AND {field} IS NULL" for field, key in keys.items()}
     readable = F.col("_body").isNotNull()
     return with_costly_columns(
-        with_costly_columns(parsed, {field: typed(field) for field in FEATURES}),
+        typed,
         {
             "readable": readable,
             "absent_fields": F.when(readable, names_where(absent)),
             "mistyped_fields": F.when(readable, names_where(mistyped)),
         },
-    ).drop("_body")
+    ).drop("_body", *sent)
 
 
 def audit_as_requests(flights: DataFrame, group: str) -> DataFrame:
@@ -121,7 +122,9 @@ def audit_as_requests(flights: DataFrame, group: str) -> DataFrame:
 
 
 def _with_cleaned_codes(requests: DataFrame) -> DataFrame:
-    return requests.withColumns(dict(zip(CLEANED, map(rules.clean_code, CODES))))
+    return requests.withColumn("_plain", rules.has_plain_codes()).withColumns(
+        {f"_clean_{code}": rules.clean_code(code) for code in CODES}
+    )
 
 
 def _first_error(candidates: Sequence[rules.Rule], field: str | None = None) -> str:

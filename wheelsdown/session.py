@@ -20,7 +20,11 @@ def session_builder(app_name: str = "wheelsdown") -> SparkSession.Builder:
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        # Tracing each column back to its line of Python costs more than planning the query.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # Generated code is then compiled once per JVM, not again for every job and stream.
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
     )
 
 
@@ -59,6 +63,12 @@ def written(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Give costly per-row work all cores. Only a scan of very few blocks is shuffled for it."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of local values. Going through Arrow spares it a trip to Python workers."""
     struct = StructType.fromDDL(schema)

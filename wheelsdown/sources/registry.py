@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wheelsdown.errors import DataError
 from wheelsdown.operators.scoring import Model, score_by
+from wheelsdown.session import spread
 from wheelsdown.sources.tables import read_table
 
 PUBLISHED = "published"
@@ -54,7 +55,7 @@ class ModelRegistry:
     def score_with_all(self, flights: DataFrame) -> DataFrame:
         """Each flight once per saved model, with its ``model_id`` and score."""
         ids = F.lit([row.model_id for row in self.saved()]).cast("array<bigint>")
-        return score_by(flights.withColumn("model_id", F.explode(ids)), self.terms, "model_id")
+        return score_by(spread(flights).withColumn("model_id", F.explode(ids)), self.terms, "model_id")
 
     def _newest(self, *stages: str) -> Model:
         """The newest model of the first of ``stages`` that has one."""
