@@ -3,7 +3,9 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward import awkward_tables, model_tables, write_folder
 from wheelsdown.session import session_builder
+from wheelsdown.sources.tables import SCHEMAS
 
 
 @pytest.fixture(scope="session")
@@ -36,3 +38,15 @@ def small_data(data_root) -> str:
 @pytest.fixture(scope="session")
 def medium_data(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_data(spark, tmp_path_factory) -> str:
+    return write_folder(spark, str(tmp_path_factory.mktemp("awkward")), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_data(spark, tmp_path_factory) -> str:
+    """Saved models, and no rows in any other table."""
+    tables = dict.fromkeys(SCHEMAS, []) | model_tables()
+    return write_folder(spark, str(tmp_path_factory.mktemp("empty")), tables)

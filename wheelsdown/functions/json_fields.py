@@ -25,7 +25,8 @@ def with_json_object(rows: DataFrame, text: str, keys: Sequence[str], name: str)
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = f"xxhash64({text})"
     # Failed parses are slow, so text that cannot be an object is not tried.
-    pair = rf"try_parse_json(if({text} RLIKE r'\A\s*\{{', '[' || {text} || ',' || {seal} || ']', NULL))"
+    may_be_object = rf"{text} RLIKE r'\A\s*\{{'"
+    pair = f"try_parse_json(if({may_be_object}, '[' || {text} || ',' || {seal} || ']', NULL))"
     fields = ", ".join(f"`{key}`: variant" for key in keys)
     found = f"""if(try_variant_get(_pair, '$[1]', 'bigint') = {seal},
                    try_variant_get(_pair, '$[0]', 'struct<{fields}>'), NULL)"""

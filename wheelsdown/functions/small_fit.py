@@ -23,7 +23,8 @@ def fit_terms(
     """The terms of the group's model, found by Newton steps on the sparse design matrix."""
     values = rows[list(numbers)].to_numpy(float)
     centers, spreads = values.mean(axis=0), values.std(axis=0)
-    dense = np.column_stack([np.ones(len(rows)), (values - centers) / np.where(spreads, spreads, 1)])
+    scaled = (values - centers) / np.where(spreads, spreads, 1)
+    dense = np.column_stack([np.ones(len(rows)), scaled])
     terms = [("intercept", "", 0.0, 1.0)]
     terms += [(name, "", center, spread) for name, center, spread in zip(numbers, centers, spreads)]
     indicators = []

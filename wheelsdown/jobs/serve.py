@@ -18,7 +18,7 @@ UNPROCESSABLE = 422
 
 
 def route_requests(calls: DataFrame, output: Output) -> Output:
-    """Write ``accepted``, under the model's column names and with clean codes, and ``quarantine``."""
+    """Write ``accepted``, cleaned and under the model's column names, and ``quarantine``."""
     judged = judged_requests(calls)
     model_columns = [F.col(feature).alias(header_name(feature)) for feature in FEATURES]
     return output.replace(
@@ -57,12 +57,15 @@ def answer_bodies(
     """
     judged = with_verdict(parse_bodies(bodies))
     # Parsing is the costly part, and three outputs need it. Only rejected texts are kept.
-    judged = stage(judged.withColumn("body_text", F.expr("if(accepted, NULL, body_text)")), "bodies")
+    outcome = {
+        "body_text": F.expr("if(accepted, NULL, body_text)"),
+        "status_code": F.expr(f"if(accepted, {OK}, {UNPROCESSABLE})"),
+    }
+    judged = stage(judged.withColumns(outcome), "bodies")
     order = ("received_at", "body_id")
     scored = model.score(judged.where("accepted")).select(*order, *SCORED_COLUMNS)
-    measured = with_drift(scored, [], order, drift).withColumn("status_code", F.lit(OK))
-    refused = judged.where("NOT accepted").select("body_id", F.lit(UNPROCESSABLE).alias("status_code"))
-    answered = responses(measured, model, refused.columns, limits)
+    refused = judged.where("NOT accepted").select("body_id", "status_code")
+    answered = responses(with_drift(scored, [], order, drift), model, refused.columns, limits)
     return output.replace(
         {
             "responses.json": answered.unionByName(refused, allowMissingColumns=True),

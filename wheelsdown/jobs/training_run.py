@@ -84,9 +84,8 @@ class GatedRun:
             try:
                 results.append(StepResult(step.__name__, "success", **(step() or {})))
             except Exception as error:
-                logger.error(
-                    "Step %s failed: %s", step.__name__, error, exc_info=not isinstance(error, DataError)
-                )
+                unforeseen = not isinstance(error, DataError)
+                logger.error("Step %s failed: %s", step.__name__, error, exc_info=unforeseen)
                 results.append(StepResult(step.__name__, "failed", error=error))
                 break
         return results + [StepResult(step.__name__, "skipped") for step in steps[len(results) :]]

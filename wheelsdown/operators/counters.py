@@ -15,6 +15,7 @@ from wheelsdown.operators.validation import with_verdict
 from wheelsdown.settings import AnomalyLimits, DriftSettings
 
 SUCCESS = "valid AND fault IS NULL"
+FAILURE = "valid AND fault IS NOT NULL"
 
 # What one call adds to each counter. Anomalies and drift are noted before the model is asked, so
 # they count even if scoring then fails. A failed prediction is counted where it happens and again
@@ -23,8 +24,8 @@ INCREMENTS = {
     "requests_total": "1",
     "predictions_total": f"int({SUCCESS})",
     "validation_errors_total": "int(invalid)",
-    "failed_requests": "int(valid AND fault IS NOT NULL)",
-    "internal_errors_total": "if(valid AND fault IS NOT NULL, if(fault = 'predict_failed', 2, 1), 0)",
+    "failed_requests": f"int({FAILURE})",
+    "internal_errors_total": f"if({FAILURE}, if(fault = 'predict_failed', 2, 1), 0)",
     "anomalies_total": "int(anomalous)",
     "drift_alerts_total": "int(valid AND drift_detected)",
 }
@@ -36,7 +37,11 @@ def with_outcome(calls: DataFrame, limits: AnomalyLimits = AnomalyLimits()) -> D
     """Add ``valid``, ``invalid`` and ``anomalous``; all are false on routes that do not predict."""
     valid = is_request() & F.col("accepted")
     return with_verdict(calls).withColumns(
-        {"valid": valid, "invalid": is_request() & ~valid, "anomalous": valid & is_anomalous(limits)}
+        {
+            "valid": valid,
+            "invalid": is_request() & ~valid,
+            "anomalous": valid & is_anomalous(limits),
+        }
     )
 
 
@@ -71,18 +76,10 @@ def hourly_counters(calls: DataFrame, drift: DriftSettings = DriftSettings()) ->
         .agg(*_sums(SERVICE_COUNTERS))
     )
     in_time = Window.partitionBy("server_id").orderBy("busy_hour")
-    running = hours.withColumns(
-        {
-            **{name: F.sum(name).over(in_time) for name in SERVICE_COUNTERS},
-            "next_hour": F.lead("busy_hour").over(in_time),
-        }
-    )
-    return running.selectExpr(
-        "server_id",
-        """explode(sequence(busy_hour, nvl(next_hour - INTERVAL 1 HOUR, busy_hour), INTERVAL 1 HOUR))
-           AS hour_start""",
-        *SERVICE_COUNTERS,
-    )
+    totals = {name: F.sum(name).over(in_time) for name in SERVICE_COUNTERS}
+    running = hours.withColumns({**totals, "next_hour": F.lead("busy_hour").over(in_time)})
+    until_next = "sequence(busy_hour, nvl(next_hour - INTERVAL 1 HOUR, busy_hour), INTERVAL 1 HOUR)"
+    return running.select("server_id", F.explode(F.expr(until_next)).alias("hour_start"), *totals)
 
 
 def order_free_counters(distinct_calls: DataFrame) -> DataFrame:
@@ -96,7 +93,9 @@ def order_free_counters(distinct_calls: DataFrame) -> DataFrame:
     )
 
 
-def hourly_traffic(distinct_requests: DataFrame, drift: DriftSettings = DriftSettings()) -> DataFrame:
+def hourly_traffic(
+    distinct_requests: DataFrame, drift: DriftSettings = DriftSettings()
+) -> DataFrame:
     """Per hour of ``received_at``: requests, how many were stored late, and distance drift."""
     hours = (
         with_verdict(distinct_requests)

@@ -139,14 +139,14 @@ def malformed_records(records: DataFrame) -> DataFrame:
 def field_profile(files: CsvFiles) -> DataFrame:
     """How many fields are missing and malformed, per file and required column."""
     cells = [
-        f"""named_struct(
-            'column_name', '{header_name(name)}',
-            'nulls', count_if({name} IS NULL),
-            'malformed_count', count_if(array_contains(malformed_columns, '{header_name(name)}')))"""
-        for name in files.columns
+        f"""struct('{header}' AS column_name, count_if({name} IS NULL) AS nulls,
+                   count_if(array_contains(malformed_columns, '{header}')) AS malformed_count)"""
+        for name, header in zip(files.columns, map(header_name, files.columns))
     ]
-    per_file = files.records().groupBy("file_name").agg(
-        F.count("*").alias("record_count"), F.expr(f"array({', '.join(cells)})").alias("cells")
+    per_file = (
+        files.records()
+        .groupBy("file_name")
+        .agg(F.count("*").alias("record_count"), F.expr(f"array({', '.join(cells)}) AS cells"))
     )
     return per_file.select("*", F.inline("cells")).selectExpr(
         "file_name",

@@ -9,7 +9,7 @@ from wheelsdown.columns import NUMBERS
 from wheelsdown.functions.monitors import drift_score, is_drifting, window_drift
 from wheelsdown.operators.calls import CALL_ORDER
 from wheelsdown.operators.encoding import Scaler
-from wheelsdown.operators.ordering import RANGE, look_back, top_rows, with_running_totals
+from wheelsdown.operators.ordering import PLACE, RANGE, look_back, top_rows, with_running_totals
 from wheelsdown.settings import DriftSettings
 
 PER_SERVER = ("server_id",)
@@ -56,6 +56,7 @@ def drift_episodes(
 
     marked = look_back(requests, PER_SERVER, order, settings.window_size, mark_starts)
     pieces = marked.groupBy("server_id", RANGE, "stretch").agg(
+        F.min(PLACE).alias(PLACE),
         F.max("start").alias("start"),
         F.expr("max(if(start = 1, request_id, NULL)) AS first_request_id"),
         F.min(drifting("received_at")).alias("started_at"),
@@ -64,7 +65,7 @@ def drift_episodes(
         F.max(drifting("drift_score")).alias("peak_score"),
         F.bool_and("drift_detected").alias("still_open"),
     )
-    numbered = with_running_totals(pieces, PER_SERVER, [RANGE, "stretch"], {"starts": "start"})
+    numbered = with_running_totals(pieces.drop(RANGE), PER_SERVER, [PLACE], {"starts": "start"})
     return (
         numbered.where("starts > 0")
         .groupBy("server_id", F.col("starts").cast("int").alias("episode_no"))

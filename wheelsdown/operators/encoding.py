@@ -1,5 +1,6 @@
 """Turn flights into model input: one indicator per known code, then the standardised numbers."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -151,19 +152,26 @@ class Encoder:
             f"array_repeat(1D, size(known)) || array({', '.join(SCALED)}) AS entries",
         )
 
-    def training_vectors(self, train: DataFrame, *keep: str) -> DataFrame:
-        """The flights that the encoder was learnt from, as the Spark ML column ``features``."""
-        indexed = self._apply(train)
+    def training_vectors(
+        self, train: DataFrame, keep: Sequence[str], constants: Sequence[float] = ()
+    ) -> DataFrame:
+        """The flights that the encoder was learnt from, as the Spark ML column ``features``.
+
+        Every vector ends in the given ``constants``.
+        """
+        tail = {f"_constant_{place}": F.lit(value) for place, value in enumerate(constants)}
+        indexed = self._apply(train).withColumns(tail)
         for index, size in zip(INDEXES, self.dictionary.sizes.values()):
-            indexed = indexed.withMetadata(index, {"ml_attr": {"type": "nominal", "num_vals": size}})
+            nominal = {"ml_attr": {"type": "nominal", "num_vals": size}}
+            indexed = indexed.withMetadata(index, nominal)
         blocks = [f"{code}_block" for code in CODES]
         # The slot that "keep" adds for invalid input is the one dropped, so every code has one.
         one_hot = OneHotEncoder(inputCols=list(INDEXES), outputCols=blocks, handleInvalid="keep")
-        assembler = VectorAssembler(inputCols=[*blocks, *SCALED], outputCol="features")
+        assembler = VectorAssembler(inputCols=[*blocks, *SCALED, *tail], outputCol="features")
         vectors = assembler.transform(one_hot.fit(indexed).transform(indexed))
-        # Without this, a description of every position would travel with every task.
-        plain = F.col("features").alias("features", metadata={"ml_attr": {"num_attrs": self.width}})
-        return vectors.select(plain, *keep)
+        # Otherwise a description of every position would travel with every task.
+        size_only = {"ml_attr": {"num_attrs": self.width + len(tail)}}
+        return vectors.select("features", *keep).withMetadata("features", size_only)
 
     def _apply(self, flights: DataFrame) -> DataFrame:
         return self.scaler.apply(self.dictionary.apply(flights))

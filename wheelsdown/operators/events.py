@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wheelsdown.functions.expressions import first_match
 from wheelsdown.functions.monitors import anomaly_reasons
 from wheelsdown.operators.calls import (
     KNOWN_ROUTES,
@@ -90,15 +89,13 @@ def _answered(
         anomaly_detected="size(reasons) > 0",
         drift_detected="drift_detected",
     )
-    ending = first_match(
-        [
-            ("fault IS NULL", success),
-            ("fault = 'unhandled'", _event("internal_server_error", "ERROR", path=path, error="fault")),
-            ("true", _event("http_error", "ERROR", path=path, status_code="500")),
-        ]
-    )
+    crash = _event("internal_server_error", "ERROR", path=path, error="fault")
+    failure = _event("http_error", "ERROR", path=path, status_code="500")
     events = f"""concat(
-        if(size(reasons) > 0, {anomaly}, array()), if(drift_detected, {drifted}, array()), {ending})"""
+        if(size(reasons) > 0, {anomaly}, array()),
+        if(drift_detected, {drifted}, array()),
+        CASE WHEN fault IS NULL THEN {success}
+             WHEN fault = 'unhandled' THEN {crash} ELSE {failure} END)"""
     scored = once_each(model.score(accepted), *_CALL, *SCORED_COLUMNS, "fault", "latency_ms")
     return (
         with_drift(scored, settings=drift)

@@ -1,36 +1,49 @@
 """Fit L2-penalised logistic models with Spark ML.
 
-The objective is ``0.5 * |w|^2 + C * sum(row weight * log loss)`` with a free intercept. Spark ML
-minimises the weighted *mean* loss, so its ``regParam`` is ``1 / (C * rows)``; the weights add up
-to the number of rows, balanced or not.
+The objective is ``0.5 * |w|^2 + C * sum(row weight * log loss)``, with a free intercept.
+
+Given to Spark ML as ``regParam``, that penalty costs hundreds of passes over the data, and more
+the larger the table. Raising all weights of one feature while lowering the intercept changes no
+score, so only the comparatively tiny penalty guides the solver along that valley. Therefore:
+
+* The penalty is given as data, two rows per weight (a data augmentation prior, see Greenland and
+  Mansournia, Statistics in Medicine 34, 2015). Spark ML scales its search by the data's variances,
+  which then reflect the whole objective.
+* Each code feature gets a free *level*, and its codes are drawn to that level instead of to zero.
+  Subtracting the levels afterwards, and adding them to the intercept, gives the same optimum.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from wheelsdown.columns import FEATURES, LABEL, NUMBERS, TERM_SCHEMA
+from wheelsdown.columns import CODES, LABEL, NUMBERS, PREPARED_COLUMNS, TERM_SCHEMA
 from wheelsdown.errors import DataError
 from wheelsdown.operators.encoding import Encoder, balanced_weights
 from wheelsdown.operators.lookup import join_lookup
 from wheelsdown.operators.scoring import INTERCEPT, Model
-from wheelsdown.session import checkpoint, concurrently, small_table
+from wheelsdown.session import checkpoint, concurrently, small_table, spread
 from wheelsdown.settings import FitSettings
 
-# Only the penalty decides between a code's weight and the intercept, and next to the mean loss
-# it fades as 1 / (C * rows). The solver's tolerance must shrink alike, or on a large table it
-# would stop before the scores of rare and unseen codes have settled.
-TOLERANCE_PER_PENALTY = 0.01
-TOLERANCE_RANGE = (1e-13, 1e-7)
+# Relative to the loss of the training rows.
+TOLERANCE = 1e-8
+# Every pass starts one task per partition, which is not worth it for fewer rows.
+MIN_ROWS_PER_TASK = 50_000
+
+# What a flight has in the positions after the encoder's: 0 for each level, 1 for the intercept.
+_UNPENALISED = (*[0.0] * len(CODES), 1.0)
 
 
 @dataclass(frozen=True)
 class Fit:
+    """``mean_objective`` is the objective divided by ``C`` times the training rows."""
+
     model: Model
     settings: FitSettings
     train_rows: int
@@ -51,56 +64,93 @@ def fit_models(train: DataFrame, grid: Sequence[FitSettings]) -> list[Fit]:
     if set(balance) != {0, 1}:
         raise DataError(f"Training needs rows of the classes 0 and 1, but found {list(balance)}")
     rows = sum(row.class_rows for row in classes)
-    # Equal rows become one weighted row. The shuffle also spreads the solver's work evenly.
-    distinct = train.groupBy(*FEATURES, LABEL).agg(F.count("*").alias("copies"))
-    vectors = checkpoint(encoder.training_vectors(distinct, LABEL, "copies"))
+    shared = spread(train.select(*PREPARED_COLUMNS), max_tasks=1 + rows // MIN_ROWS_PER_TASK)
+    vectors = checkpoint(encoder.training_vectors(shared, [LABEL], _UNPENALISED))
 
     def fit(settings: FitSettings) -> Fit:
         by_class = [balance[0], balance[1]] if settings.class_weight else [1.0, 1.0]
-        weight = F.col("copies") * F.lit(by_class)[F.col(LABEL)]
-        weighted = vectors.select("features", LABEL, weight.alias("weight"))
-        penalty = 1 / (settings.c_value * rows)
+        weight = F.lit(by_class)[F.col(LABEL)]
+        prior = _Prior(encoder, settings.c_value)
+        # Row weights add up to the number of rows, balanced or not.
+        total_weight = rows + prior.total_weight
         solved = LogisticRegression(
             labelCol=LABEL,
             weightCol="weight",
             family="binomial",
-            regParam=penalty,
-            standardization=False,
+            fitIntercept=False,
             maxIter=settings.max_iter,
-            tol=float(np.clip(TOLERANCE_PER_PENALTY * penalty, *TOLERANCE_RANGE)),
-        ).fit(weighted.union(_variance_floor(spark, encoder.width, settings.c_value)))
+            tol=TOLERANCE * rows / total_weight,
+        ).fit(vectors.select("features", LABEL, weight.alias("weight")).union(prior.rows(spark)))
         summary = solved.summary
-        model = Model.from_terms(checkpoint(_terms(solved, encoder)))
-        return Fit(model, settings, rows, summary.totalIterations, summary.objectiveHistory[-1])
+        weights, intercept = _without_levels(solved.coefficients.toArray(), encoder)
+        loss = summary.objectiveHistory[-1] * total_weight - prior.loss(weights)
+        objective = float(loss + weights @ weights / (2 * settings.c_value))
+        model = Model.from_terms(checkpoint(_terms(weights, intercept, encoder)))
+        return Fit(model, settings, rows, summary.totalIterations, objective / rows)
 
     return concurrently(spark, fit, grid)
 
 
-def _variance_floor(spark: SparkSession, width: int, c_value: float) -> DataFrame:
-    """One all but weightless row that spares the solver most of its passes over the data.
+@dataclass(frozen=True)
+class _Prior:
+    """The penalty as rows.
 
-    Spark ML always searches in coordinates scaled by each feature's deviation. For a rare code
-    that inflates the penalty so much that a small C takes hundreds of passes. A row that is very
-    far out and very light adds ``4 / C`` to each sum of squares, which makes the scaling match
-    the curvature of the whole objective. It moves no weight by more than ``4 / far``.
+    One row of each class with margin ``step * w`` adds ``w^2 / (2 * C)`` to the loss, besides a
+    constant and a relative error of ``(step * w)^2 / 24``.
     """
-    far = 1e9
-    return spark.range(1, numPartitions=1).select(
-        array_to_vector(F.array_repeat(F.lit(far), width)), F.lit(0), F.lit(4 / c_value / far**2)
-    )
-
 
-def _terms(solved: LogisticRegressionModel, encoder: Encoder) -> DataFrame:
+    encoder: Encoder
+    c_value: float
+
+    @property
+    def step(self) -> float:
+        """A strong penalty keeps weights small, and a longer step keeps the constant small."""
+        return 0.01 / self.c_value**0.25
+
+    @property
+    def row_weight(self) -> float:
+        return 2 / (self.c_value * self.step**2)
+
+    @property
+    def total_weight(self) -> float:
+        return 2 * self.encoder.width * self.row_weight
+
+    def loss(self, weights: np.ndarray) -> float:
+        margins = self.step * weights
+        return self.row_weight * np.sum(np.logaddexp(0, margins) + np.logaddexp(0, -margins))
+
+    def rows(self, spark: SparkSession) -> DataFrame:
+        width, step = self.encoder.width, self.step
+        ends = np.cumsum(list(self.encoder.dictionary.sizes.values()))
+        level = " + ".join([str(width), *[f"int(id >= {end})" for end in ends]])
+        is_code = f"id < {ends[-1]}"
+        sparse = f"""named_struct('features', named_struct(
+            'type', 0, 'size', {width + len(_UNPENALISED)},
+            'indices', if({is_code}, array(id, {level}), array(id)),
+            'values', if({is_code}, array({step}, -{step}), array({step}))))"""
+        # No built-in function makes a sparse vector, but the JSON reader knows their layout.
+        vector = F.from_json(F.to_json(F.expr(sparse)), StructType().add("features", VectorUDT()))
+        return spark.range(width, numPartitions=1).select(
+            vector["features"], F.explode(F.lit([0, 1])), F.lit(self.row_weight)
+        )
+
+
+def _without_levels(coefficients: np.ndarray, encoder: Encoder) -> tuple[np.ndarray, float]:
+    """The weight of each of the encoder's positions, and the intercept."""
+    raised, levels, (intercept,) = np.split(coefficients, [encoder.width, -1])
+    level_of_code = np.repeat(levels, list(encoder.dictionary.sizes.values()))
+    return raised - np.pad(level_of_code, (0, len(NUMBERS))), intercept + levels.sum()
+
+
+def _terms(weights: np.ndarray, intercept: float, encoder: Encoder) -> DataFrame:
     dictionary, scaler = encoder.dictionary, encoder.scaler
     spark = dictionary.entries.sparkSession
-    weights = solved.coefficients.toArray().tolist()
-    of_codes, of_numbers = weights[: dictionary.width], weights[dictionary.width :]
+    of_codes, of_numbers = np.split(weights, [dictionary.width])
     by_column = small_table(spark, enumerate(of_codes), "column_index int, weight double")
     codes = join_lookup(dictionary.entries, by_column, ["column_index"], dictionary.size_bytes)
-    others = [(INTERCEPT, "", solved.intercept, 0.0, 1.0)] + [
+    numbers = [
         (name, "", weight, scaler.centers[name], scaler.spreads[name])
         for name, weight in zip(NUMBERS, of_numbers)
     ]
-    return small_table(spark, others, TERM_SCHEMA).coalesce(1).union(
-        codes.selectExpr("feature", "category", "weight", "0D", "1D")
-    )
+    others = small_table(spark, [(INTERCEPT, "", intercept, 0.0, 1.0), *numbers], TERM_SCHEMA)
+    return others.coalesce(1).union(codes.selectExpr("feature", "category", "weight", "0D", "1D"))

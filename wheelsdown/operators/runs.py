@@ -35,8 +35,9 @@ def current_runs(flat: DataFrame) -> DataFrame:
 def best_runs(records: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` finished runs with the highest F1 in each experiment; ties go to the older run."""
     shown = ["run_id", "run_name", *SETTINGS, "f1"]
-    runs = current_runs(flat_records(records).select(*shown, "revision", "experiment", "run_status"))
-    ranked = top_rows(runs.where(_has_result()), ["experiment"], [F.desc("f1"), "run_id"], n, "run_rank")
+    flat = flat_records(records).select(*shown, "revision", "experiment", "run_status")
+    finished = current_runs(flat).where(_has_result())
+    ranked = top_rows(finished, ["experiment"], [F.desc("f1"), "run_id"], n, "run_rank")
     return ranked.select("experiment", "run_rank", *shown)
 
 

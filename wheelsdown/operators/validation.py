@@ -90,8 +90,9 @@ def parse_bodies(bodies: DataFrame) -> DataFrame:
     """
     keys = {field: json_key(field) for field in FEATURES}
     parsed = json_fields.with_json_object(bodies, "body_text", list(keys.values()), "_body")
-    codes = {code: F.expr(json_fields.json_string(f"_body.{keys[code]}")) for code in CODES}
-    sent = {f"_{name}": F.expr(json_fields.type_and_text(f"_body.{keys[name]}")) for name in NUMBERS}
+    values = {field: f"_body.{key}" for field, key in keys.items()}
+    codes = {code: F.expr(json_fields.json_string(values[code])) for code in CODES}
+    sent = {f"_{name}": F.expr(json_fields.type_and_text(values[name])) for name in NUMBERS}
     typed = with_costly_columns(
         with_costly_columns(parsed, codes | sent),
         {name: F.expr(json_fields.lenient_integer(f"_{name}")) for name in NUMBERS},

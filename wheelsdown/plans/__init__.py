@@ -6,10 +6,26 @@ the job wrote there; the data folder is never changed. Where SQL can state a que
 scale, and the tests hold the query against it.
 """
 
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
 from importlib.resources import files
 
 
-def reference_sql(query) -> str | None:
+def all_queries() -> dict[str, Callable]:
+    """The queries of every subject, by name."""
+    subjects = pkgutil.iter_modules(__path__, f"{__name__}.")
+    modules = [import_module(f"{subject.name}.queries") for subject in subjects]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def reference_sql(query: Callable) -> str | None:
     """The SQL that states the result of a query function, or None if it has none."""
     package = query.__module__.rpartition(".")[0]
     statement = files(package) / f"{query.__name__}.sql"

@@ -42,12 +42,13 @@ def compare_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved model on the test set, in one pass, ranked by F1; ties go to the newer one."""
     registry = ModelRegistry.from_tables(spark, data_dir)
     scored = registry.score_with_all(read_table(spark, data_dir, "test_flights"))
+    best_first = Window.orderBy(F.desc("f1"), F.desc("model_id"))
     return (
         registry.catalog.select("model_id", "stage")
         .join(scored.groupBy("model_id").agg(*confusion_counts()), "model_id", "left")
         .fillna(0, list(COUNTS))
         .withColumns(metric_columns())
-        .withColumn("f1_rank", F.row_number().over(Window.orderBy(F.desc("f1"), F.desc("model_id"))))
+        .withColumn("f1_rank", F.row_number().over(best_first))
     )
 
 

@@ -44,7 +44,9 @@ def drift_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def drift_setting_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the drift detector would have fired with other windows and thresholds."""
     return drift.backtest_settings(
-        _window_entries(spark, data_dir), window_sizes=(20, 100, 500), threshold_percents=(20, 35, 50)
+        _window_entries(spark, data_dir),
+        window_sizes=(20, 100, 500),
+        threshold_percents=(20, 35, 50),
     )
 
 
@@ -75,7 +77,8 @@ def counter_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the events of all calls as JSON lines, and return them as read back."""
     model = ModelRegistry.from_tables(spark, data_dir).serving()
-    output = monitor.write_event_log(_calls(spark, data_dir), model, scratch_output(spark, "events"))
+    output = scratch_output(spark, "events")
+    monitor.write_event_log(_calls(spark, data_dir), model, output)
     return output.read("events.json").drop("server_id", "received_at")
 
 

@@ -9,7 +9,9 @@ from wheelsdown.sources.outputs import scratch_output
 from wheelsdown.sources.tables import read_table
 
 
-def upsert_run_records(spark: SparkSession, data_dir: str, cutover: str = "2024-07-01") -> DataFrame:
+def upsert_run_records(
+    spark: SparkSession, data_dir: str, cutover: str = "2024-07-01"
+) -> DataFrame:
     """Build the runs table from the records stored before ``cutover``, then merge in the rest."""
     records = read_table(spark, data_dir, "tracked_runs")
     in_first_load = F.col("stored_at") < F.lit(cutover).cast("timestamp_ntz")

@@ -33,7 +33,9 @@ def train_model(
     """Fit, save and track a candidate; return its settings and its quality on the test set."""
     run = train_candidate(*read_sets(spark, data_dir), scratch_workspace(spark), settings)
     used = (settings.max_iter, settings.c_value, settings.class_weight)
-    schema = f"max_iter int, c_value double, class_weight string, train_rows bigint, {QUALITY_SCHEMA}"
+    schema = (
+        f"max_iter int, c_value double, class_weight string, train_rows bigint, {QUALITY_SCHEMA}"
+    )
     return small_table(spark, [(*used, run.fit.train_rows, *run.quality)], schema)
 
 

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -28,6 +29,19 @@ def session_builder(app_name: str = "wheelsdown") -> SparkSession.Builder:
     )
 
 
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, fill in those settings for which the session has no value of its own."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, named by ``spark.checkpoint.dir``."""
     context = spark.sparkContext
@@ -63,10 +77,11 @@ def written(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, max_tasks: int | None = None) -> DataFrame:
     """Give costly per-row work all cores. Only a scan of very few blocks is shuffled for it."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    tasks = min(cores, max_tasks or cores)
+    return scan.repartition(tasks) if 2 * scan.rdd.getNumPartitions() <= tasks else scan
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -13,6 +13,7 @@ CSV_OPTIONS = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -50,7 +51,7 @@ class PreparedSets(Output):
             raise ValueError(f"file_format must be csv or parquet, got {file_format!r}")
         tables = {f"train.{file_format}": train, f"test.{file_format}": test, **side_tables}
         with self.new_version() as folder:
-            concurrently(self.spark, lambda name: write_set(tables[name], f"{folder}/{name}"), tables)
+            concurrently(self.spark, lambda key: write_set(tables[key], f"{folder}/{key}"), tables)
 
     def path(self, split: str) -> str:
         found = files.matching(self.spark, f"{self.current()}/{split}.{{csv,parquet}}")
@@ -63,11 +64,10 @@ class PreparedSets(Output):
 
     def missing_columns(self, split: str) -> list[str]:
         """The required columns that the files themselves lack."""
-        path = self.path(split)
-        stored = (
-            self.spark.read.csv(path, header=True) if _is_csv(path) else self.spark.read.parquet(path)
-        )
-        return sorted(set(map(header_name, PREPARED_COLUMNS)) - set(map(header_name, stored.columns)))
+        path, reader = self.path(split), self.spark.read
+        stored = reader.csv(path, header=True) if _is_csv(path) else reader.parquet(path)
+        present = set(map(header_name, stored.columns))
+        return sorted(set(map(header_name, PREPARED_COLUMNS)) - present)
 
 
 def _is_csv(path: str) -> bool:

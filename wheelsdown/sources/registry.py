@@ -40,6 +40,12 @@ class ModelRegistry:
     def load(self, model_id: int) -> Model:
         return Model.from_terms(self.terms.where(F.col("model_id") == model_id), model_id)
 
+    def require(self, model_id: int) -> Model:
+        """Like ``load``, for an id that may not be in the catalog."""
+        if self.catalog.where(F.col("model_id") == model_id).isEmpty():
+            raise FileNotFoundError(f"There is no model {model_id} in {self.location}")
+        return self.load(model_id)
+
     def highest_id(self) -> int:
         return self.catalog.agg(F.max("model_id")).first()[0] or 0
 
@@ -55,7 +61,8 @@ class ModelRegistry:
     def score_with_all(self, flights: DataFrame) -> DataFrame:
         """Each flight once per saved model, with its ``model_id`` and score."""
         ids = F.lit([row.model_id for row in self.saved()]).cast("array<bigint>")
-        return score_by(spread(flights).withColumn("model_id", F.explode(ids)), self.terms, "model_id")
+        per_model = spread(flights).withColumn("model_id", F.explode(ids))
+        return score_by(per_model, self.terms, "model_id")
 
     def _newest(self, *stages: str) -> Model:
         """The newest model of the first of ``stages`` that has one."""

@@ -13,6 +13,9 @@ from wheelsdown.sources import files
 from wheelsdown.sources.tables import SCHEMAS
 
 DEFAULT_EXPERIMENT = "arrival-delay"
+RECORD_SCHEMA = (
+    f"{SCHEMAS['tracked_runs']}, model_id bigint, model_path string, metrics_path string"
+)
 
 
 def utc_now() -> str:
@@ -45,10 +48,10 @@ class RunLog:
             self._append(run, 2, status)
 
     def records(self) -> DataFrame:
-        schema = f"{SCHEMAS['tracked_runs']}, model_id bigint, model_path string, metrics_path string"
-        return self.spark.read.json(self.location, schema, mode="FAILFAST")
+        return self.spark.read.json(self.location, RECORD_SCHEMA, mode="FAILFAST")
 
     def _append(self, run: dict, revision: int, status: str) -> None:
         now = utc_now()
         change = {"revision": revision, "run_status": status, "recorded_at": now, "stored_at": now}
-        files.write_json(self.spark, f"{self.location}/{run['run_id']}-{revision}.json", run | change)
+        path = f"{self.location}/{run['run_id']}-{revision}.json"
+        files.write_json(self.spark, path, run | change)

@@ -5,11 +5,21 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wheelsdown.session import written
+from wheelsdown.session import default_settings, written
 from wheelsdown.sources.outputs import Output
 
 CURRENT = "current"
 
+# What a stream starts with unless the session says otherwise: its state on disk instead of on
+# the heap, saved as a log of changes, and no extra batches that only move the watermark.
+STREAM_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
 # Takes the batch, the folder to write to, and the folder of the batch before (None at first).
 BatchWriter = Callable[[DataFrame, str, str | None], None]
 
@@ -37,13 +47,14 @@ def start(
             write(batch, folder, output.version(batch_id - 1) if batch_id else None)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode(mode)
-        .option("checkpointLocation", f"{output.location}/checkpoint")
-        .foreachBatch(commit)
-        .trigger(**trigger)
-        .start()
-    )
+    with default_settings(stream.sparkSession, STREAM_DEFAULTS):
+        return (
+            stream.writeStream.outputMode(mode)
+            .option("checkpointLocation", f"{output.location}/checkpoint")
+            .foreachBatch(commit)
+            .trigger(**trigger)
+            .start()
+        )
 
 
 def keep_current(

@@ -35,8 +35,8 @@ def follow_model_quality(
     flights: DataFrame, model: Model, output: Output, interval: str | None = None
 ) -> StreamingQuery:
     """The model's quality per month of flight, however late an outcome is filed."""
-    months = quality(model.score(label_flights(flights, ["flight_year"])), *MONTH, rows="flight_count")
-    return keep_current(months, MONTH, output, interval)
+    scored = model.score(label_flights(flights, ["flight_year"]))
+    return keep_current(quality(scored, *MONTH, rows="flight_count"), MONTH, output, interval)
 
 
 def follow_drift_windows(

@@ -50,20 +50,19 @@ def ingest_summary(landing: str, output: Output) -> DataFrame:
 
     Spark's file source passes over files of zero bytes, so those are taken from the folder.
     """
-    malformed = output.read_all("malformed_records").groupBy("file_name")
-    appended = output.read_all("labelled").groupBy("file_name")
-    ignored = empty_files(output.spark, landing).selectExpr("file_name", "false", "0L")
-    return (
-        output.read_all("files")
-        .union(ignored)
-        .selectExpr(
-            "file_name", "complete AS accepted", "if(complete, record_count, 0) AS record_count"
-        )
-        .join(malformed.agg(F.count("*").alias("malformed_count")), "file_name", "left")
-        .join(
-            appended.agg(F.count("*").alias("appended_count"), F.sum(LABEL).alias("delayed_count")),
-            "file_name",
-            "left",
-        )
-        .fillna(0)
+    counted = ["record_count", "malformed_count", "appended_count", "delayed_count"]
+    # What a row of each table adds to ``accepted`` and to the four counts.
+    contributions = {
+        "files": ["complete", "if(complete, record_count, 0)", "0", "0", "0"],
+        "malformed_records": ["true", "0", "1", "0", "0"],
+        "labelled": ["true", "0", "0", "1", LABEL],
+    }
+    rows = empty_files(output.spark, landing).selectExpr(
+        "file_name", "false AS accepted", *[f"0L AS {name}" for name in counted]
+    )
+    if output.exists():
+        for table, values in contributions.items():
+            rows = rows.union(output.read_all(table).selectExpr("file_name", *values))
+    return rows.groupBy("file_name").agg(
+        F.bool_or("accepted").alias("accepted"), *[F.sum(name).alias(name) for name in counted]
     )

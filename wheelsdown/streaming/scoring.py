@@ -32,7 +32,9 @@ class BatchScorer:
     limits: AnomalyLimits = AnomalyLimits()
     history: int = 0
 
-    def answer(self, batch: DataFrame, model: Model, folder: str, previous: str | None) -> DataFrame:
+    def answer(
+        self, batch: DataFrame, model: Model, folder: str, previous: str | None
+    ) -> DataFrame:
         """Returns the carried and the new valid requests, told apart by their ``turn``."""
         judged = written(with_verdict(batch), f"{folder}/requests")
         sequence = model.score(judged.where("accepted")).select(
@@ -44,17 +46,15 @@ class BatchScorer:
         measured = with_drift(sequence, order=ARRIVAL_ORDER, settings=self.drift).where("turn = 0")
         keep = self.drift.window_size + self.history
         to_carry = latest_requests(sequence, keep, ARRIVAL_ORDER)
+        tables = {
+            "responses": responses(measured, model, ["request_id", "server_id"], self.limits),
+            "alerts": alert_feed(measured, self.limits),
+            "quarantine": rejected_requests(judged),
+            "carried": to_carry.withColumn("turn", -F.col("age")),
+        }
         measured.persist()
         try:
-            write_tables(
-                folder,
-                {
-                    "responses": responses(measured, model, ["request_id", "server_id"], self.limits),
-                    "alerts": alert_feed(measured, self.limits),
-                    "quarantine": rejected_requests(judged),
-                    "carried": to_carry.withColumn("turn", -F.col("age")),
-                },
-            )
+            write_tables(folder, tables)
         finally:
             measured.unpersist()
         return sequence
