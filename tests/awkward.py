@@ -86,6 +86,7 @@ def _calls() -> list[dict]:
     changes += [{"destination_airport": " aaa"}, {"flight_month": 2, "flight_day": 30}]
     changes += [{"flight_month": 2, "flight_day": 29}, {"route": "/health"}, {"route": "/Predict"}]
     changes += [{"distance": 6000, "scheduled_departure": 2330}, {"latency_ms": None}] + [{}] * 40
+    changes += [{"route": "/metrics"}] * 60
     changes += [building.random_features(dice) for _ in range(1100)]
     dice.shuffle(changes)
     rows = []

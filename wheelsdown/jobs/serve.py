@@ -63,7 +63,7 @@ def answer_bodies(
     }
     judged = stage(judged.withColumns(outcome), "bodies")
     order = ("received_at", "body_id")
-    scored = model.score(judged.where("accepted")).select(*order, *SCORED_COLUMNS)
+    scored = model.score(judged.where("accepted")).select(*order, "status_code", *SCORED_COLUMNS)
     refused = judged.where("NOT accepted").select("body_id", "status_code")
     answered = responses(with_drift(scored, [], order, drift), model, refused.columns, limits)
     return output.replace(

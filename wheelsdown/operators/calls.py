@@ -7,8 +7,9 @@ from wheelsdown.columns import FEATURES
 from wheelsdown.operators.validation import with_errors, with_verdict
 
 PREDICT_ROUTE = "/predict"
+METRICS_ROUTE = "/metrics"
 # The routes that the service answers; any other is a 404.
-KNOWN_ROUTES = (PREDICT_ROUTE, "/", "/health", "/metrics", "/docs", "/redoc", "/openapi.json")
+KNOWN_ROUTES = (PREDICT_ROUTE, METRICS_ROUTE, "/", "/health", "/docs", "/redoc", "/openapi.json")
 
 CALL_ORDER = ("received_at", "request_id")
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from wheelsdown.functions.expressions import hour_start
 from wheelsdown.functions.monitors import drift_score, is_anomalous
-from wheelsdown.operators.calls import CALL_ORDER, is_request, once_each
+from wheelsdown.operators.calls import CALL_ORDER, METRICS_ROUTE, is_request, once_each
 from wheelsdown.operators.drift import WINDOW_COLUMNS, with_drift
-from wheelsdown.operators.ordering import PLACE
+from wheelsdown.operators.ordering import PLACE, with_running_totals
 from wheelsdown.operators.scoring import Model
 from wheelsdown.operators.validation import with_verdict
 from wheelsdown.settings import AnomalyLimits, DriftSettings
@@ -30,6 +30,17 @@ INCREMENTS = {
     "drift_alerts_total": "int(valid AND drift_detected)",
 }
 SERVICE_COUNTERS = tuple(name for name in INCREMENTS if name.endswith("_total"))
+
+# Each gauge: the column it shows, the calls that set it, and its value before the first of them.
+GAUGES = {
+    "last_prediction_probability": ("probability", SUCCESS, "NULL"),
+    "last_latency_ms": ("latency_ms", SUCCESS, "NULL"),
+    "distance_window_size": ("window_size", "valid", "0"),
+    "distance_window_mean": ("window_mean", "valid", "NULL"),
+    "distance_drift_score": ("drift_score", "valid", "NULL"),
+    "drift_detected": ("drift_detected", "valid", "false"),
+}
+
 LATE_AFTER = "INTERVAL 10 MINUTES"
 
 
@@ -49,20 +60,39 @@ def service_metrics(
     calls: DataFrame, model: Model, drift: DriftSettings = DriftSettings()
 ) -> DataFrame:
     """Each server's counters, and the gauges as its last calls left them."""
-
-    def last(column: str, condition: str = "valid") -> str:
-        return f"max_by({column}, if({condition}, {PLACE}, NULL))"
-
     gauges = [
-        f"{last('probability', SUCCESS)} AS last_prediction_probability",
-        f"{last('latency_ms', SUCCESS)} AS last_latency_ms",
-        f"nvl({last('window_size')}, 0) AS distance_window_size",
-        f"{last('window_mean')} AS distance_window_mean",
-        f"{last('drift_score')} AS distance_drift_score",
-        f"nvl({last('drift_detected')}, false) AS drift_detected",
+        F.expr(f"nvl(max_by({column}, if({set_by}, {PLACE}, NULL)), {at_first}) AS {name}")
+        for name, (column, set_by, at_first) in GAUGES.items()
     ]
     monitored = _monitored(model.score(with_outcome(calls)), drift, "probability", "latency_ms")
-    return monitored.groupBy("server_id").agg(*_sums(SERVICE_COUNTERS), *map(F.expr, gauges))
+    return monitored.groupBy("server_id").agg(*_sums(SERVICE_COUNTERS), *gauges)
+
+
+def metrics_readings(
+    calls: DataFrame, model: Model, drift: DriftSettings = DriftSettings()
+) -> DataFrame:
+    """What each call to the metrics route was told: its server's figures, itself included."""
+    scored = model.score(with_outcome(calls)).withColumn("reads", F.col("route") == METRICS_ROUTE)
+    increments = {f"_adds_{name}": F.expr(INCREMENTS[name]) for name in SERVICE_COUNTERS}
+    settings = {
+        f"_sets_{name}": F.expr(f"if({set_by}, struct({PLACE}, {column} AS value), NULL)")
+        for name, (column, set_by, _) in GAUGES.items()
+    }
+    effects = _monitored(scored, drift, "probability", "latency_ms", "reads").select(
+        "server_id",
+        *CALL_ORDER,
+        "reads",
+        *[effect.alias(name) for name, effect in (increments | settings).items()],
+    )
+    totals, latest = dict(zip(SERVICE_COUNTERS, increments)), dict(zip(GAUGES, settings))
+    running = with_running_totals(effects, ["server_id"], CALL_ORDER, totals, latest)
+    return running.where("reads").selectExpr(
+        "request_id",
+        "server_id",
+        "received_at",
+        *SERVICE_COUNTERS,
+        *[f"nvl({name}.value, {at_first}) AS {name}" for name, (*_, at_first) in GAUGES.items()],
+    )
 
 
 def hourly_counters(calls: DataFrame, drift: DriftSettings = DriftSettings()) -> DataFrame:

@@ -1,15 +1,18 @@
 """Drift in requested distance, over moving windows of the most recent valid requests."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wheelsdown.columns import NUMBERS
+from wheelsdown.columns import CODES, NUMBERS
 from wheelsdown.functions.monitors import drift_score, is_drifting, window_drift
 from wheelsdown.operators.calls import CALL_ORDER
-from wheelsdown.operators.encoding import Scaler
-from wheelsdown.operators.ordering import PLACE, RANGE, look_back, top_rows, with_running_totals
+from wheelsdown.operators.encoding import CodeDictionary, Scaler, code_rows
+from wheelsdown.operators.lookup import join_lookup, measure
+from wheelsdown.operators.ordering import RANGE, look_back, top_rows
+from wheelsdown.session import checkpoint
 from wheelsdown.settings import DriftSettings
 
 PER_SERVER = ("server_id",)
@@ -28,55 +31,19 @@ def with_drift(
     Without ``keys`` all requests share one window. ``position`` names a column that numbers them.
     ``PLACE`` is kept, as the cheapest way to tell which of two requests came later.
     """
+    compute = partial(measure_windows, settings=settings)
+    return look_back(requests, keys, order, settings.window_size - 1, compute, position).drop(RANGE)
 
-    def measure(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        return _measure_windows(rows, window, settings)
 
-    return look_back(requests, keys, order, settings.window_size - 1, measure, position).drop(RANGE)
-
-
-def drift_episodes(
-    requests: DataFrame,
-    order: Sequence[str] = CALL_ORDER,
-    settings: DriftSettings = DriftSettings(),
-) -> DataFrame:
-    """The unbroken runs of drifting requests on each server.
-
-    A stretch is an episode together with the calm requests that follow it. Each range of requests
-    is reduced to its pieces of stretches, and counting the starts joins the pieces up again.
-    """
-
-    def mark_starts(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        starts = F.col("drift_detected") & ~F.lag("drift_detected", 1, False).over(window)
-        marked = _measure_windows(rows, window, settings).withColumn("start", starts.cast("int"))
-        return marked.withColumn("stretch", F.sum("start").over(window))
-
-    def drifting(column: str) -> Column:
-        return F.when(F.col("drift_detected"), F.col(column))
-
-    marked = look_back(requests, PER_SERVER, order, settings.window_size, mark_starts)
-    pieces = marked.groupBy("server_id", RANGE, "stretch").agg(
-        F.min(PLACE).alias(PLACE),
-        F.max("start").alias("start"),
-        F.expr("max(if(start = 1, request_id, NULL)) AS first_request_id"),
-        F.min(drifting("received_at")).alias("started_at"),
-        F.max(drifting("received_at")).alias("ended_at"),
-        F.count_if("drift_detected").alias("request_count"),
-        F.max(drifting("drift_score")).alias("peak_score"),
-        F.bool_and("drift_detected").alias("still_open"),
-    )
-    numbered = with_running_totals(pieces.drop(RANGE), PER_SERVER, [PLACE], {"starts": "start"})
+def measure_windows(rows: DataFrame, window: WindowSpec, settings: DriftSettings) -> DataFrame:
+    """Add the drift columns, given the ordered ``window`` of a ``look_back``."""
+    size = F.least("_seen", F.lit(settings.window_size))
+    drift = window_drift(size, F.col("_window_sum"), settings)
     return (
-        numbered.where("starts > 0")
-        .groupBy("server_id", F.col("starts").cast("int").alias("episode_no"))
-        .agg(
-            F.max("first_request_id").alias("first_request_id"),
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            F.sum("request_count").alias("request_count"),
-            F.max("peak_score").alias("peak_score"),
-            F.bool_and("still_open").alias("still_open"),
-        )
+        _with_running_sum(rows, window)
+        .withColumn("_window_sum", _window_sum(window, settings.window_size))
+        .withColumns(drift)
+        .drop("_seen", "_sum", "_window_sum")
     )
 
 
@@ -90,7 +57,7 @@ def persistent_drift(
 
     def count_streak(rows: DataFrame, window: WindowSpec) -> DataFrame:
         drifting = F.count_if("drift_detected").over(window.rowsBetween(1 - streak, 0))
-        return _measure_windows(rows, window, settings).withColumn("_streak", drifting)
+        return measure_windows(rows, window, settings).withColumn("_streak", drifting)
 
     counted = look_back(requests, PER_SERVER, order, settings.window_size + streak, count_streak)
     return counted.where(F.col("_streak") == streak).drop("_streak", RANGE)
@@ -176,6 +143,29 @@ def daily_feature_drift(
     )
 
 
+def daily_code_drift(requests: DataFrame, train: DataFrame) -> DataFrame:
+    """How far each ``call_date``'s mix of airlines and of airports is from the training set's.
+
+    ``shifted_share`` is the total variation distance: the share of requests that would have to
+    change code for the mixes to agree. ``unseen_share`` have a code that training never saw.
+    """
+    key = ["feature", "category"]
+    known = CodeDictionary.learn(train)
+    train_rows = known.entries.selectExpr(f"sum(row_count) / {len(CODES)}").scalar()
+    usual = known.entries.select(*key, (F.col("row_count") / train_rows).alias("usual_share"))
+    asked = checkpoint(code_rows(requests, "call_date").groupBy("call_date", *key).count())
+    days = asked.groupBy("call_date", "feature").agg(F.sum("count").alias("request_count"))
+    compared = join_lookup(asked, usual, key, known.size_bytes)
+    return (
+        join_lookup(compared, days, ["call_date", "feature"], measure(days), "inner")
+        .groupBy("call_date", "feature", "request_count")
+        .agg(
+            F.expr("sum(greatest(count / request_count - nvl(usual_share, 0), 0)) shifted_share"),
+            F.expr("sum(if(usual_share IS NULL, count / request_count, 0)) unseen_share"),
+        )
+    )
+
+
 def _with_running_sum(rows: DataFrame, window: WindowSpec) -> DataFrame:
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return rows.withColumns(
@@ -186,14 +176,3 @@ def _with_running_sum(rows: DataFrame, window: WindowSpec) -> DataFrame:
 def _window_sum(window: WindowSpec, size: int) -> Column:
     """A difference of running sums: a sliding frame would add up all its rows for every row."""
     return F.col("_sum") - F.lag("_sum", size, 0).over(window)
-
-
-def _measure_windows(rows: DataFrame, window: WindowSpec, settings: DriftSettings) -> DataFrame:
-    size = F.least("_seen", F.lit(settings.window_size))
-    drift = window_drift(size, F.col("_window_sum"), settings)
-    return (
-        _with_running_sum(rows, window)
-        .withColumn("_window_sum", _window_sum(window, settings.window_size))
-        .withColumns(drift)
-        .drop("_seen", "_sum", "_window_sum")
-    )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from wheelsdown.columns import LABEL
+from wheelsdown.columns import FEATURES, LABEL
 from wheelsdown.functions.expressions import first_match
 from wheelsdown.functions.metrics import COUNTS, METRICS, confusion_counts, log_loss, metric_columns
 from wheelsdown.operators.ordering import IDS_PER_PARTITION
@@ -108,6 +108,23 @@ def threshold_sweep(scored: DataFrame, percents: Sequence[int] = range(5, 100, 5
     )
 
 
+def feature_importance(scored: DataFrame) -> DataFrame:
+    """What the model would lose without each feature's term, all other weights staying as they are.
+
+    That is the case of a code the model does not know, or of a number at its training mean.
+    """
+    silenced = (
+        scored.select(LABEL, "z", "prediction", log_loss().alias("usual_loss"), "contributions.*")
+        .unpivot([LABEL, "z", "prediction", "usual_loss"], list(FEATURES), "feature", "added")
+        .withColumn("z", F.expr("z - added"))
+    )
+    return silenced.groupBy("feature").agg(
+        F.avg(F.abs("added")).alias("mean_contribution"),
+        F.avg(log_loss() - F.col("usual_loss")).alias("log_loss_increase"),
+        F.expr("count_if(int(z > 0) != prediction) AS changed_predictions"),
+    )
+
+
 def calibration(scored: DataFrame, bins: int = 10) -> DataFrame:
     """Mean probability beside the observed delay rate, in bins of equal width."""
     probability_bin = F.expr(f"int(least(floor({bins} * probability), {bins - 1}))")

@@ -9,7 +9,7 @@ within a key.
 from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wheelsdown.session import checkpoint
@@ -61,9 +61,15 @@ def look_back(
 
 
 def with_running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Mapping[str, str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    totals: Mapping[str, str],
+    maxima: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Add running sums per non-null key; ``totals`` maps each new column to the one it sums."""
+    """Add running sums and maxima per non-null key; each new column names the one it is of."""
+    folds = {name: (F.sum, of) for name, of in totals.items()}
+    folds |= {name: (F.max, of) for name, of in (maxima or {}).items()}
     ranged = checkpoint(
         rows.repartitionByRange(*keys, *order).withColumn(RANGE, F.spark_partition_id())
     )
@@ -71,20 +77,25 @@ def with_running_totals(
     # Only one key can run on into a range, so this table has at most one row per range.
     carried = (
         ranged.groupBy(*keys, RANGE)
-        .agg(*[F.sum(F.sum(of)).over(earlier).alias(f"_{name}") for name, of in totals.items()])
-        .dropna(how="all", subset=[f"_{name}" for name in totals])
+        .agg(*[fold(fold(of)).over(earlier).alias(f"_{to}") for to, (fold, of) in folds.items()])
+        .dropna(how="all", subset=[f"_{name}" for name in folds])
     )
     so_far = (
         Window.partitionBy(*keys, RANGE)
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    sums = {name: F.sum(of).over(so_far) + F.zeroifnull(f"_{name}") for name, of in totals.items()}
+
+    def running(name: str) -> Column:
+        fold, of = folds[name]
+        local, before = fold(of).over(so_far), f"_{name}"
+        return local + F.zeroifnull(before) if name in totals else F.greatest(local, before)
+
     return (
         ranged.repartitionById(_range_count(rows.sparkSession), RANGE)
         .join(F.broadcast(carried), [*keys, RANGE], "left")
-        .withColumns(sums)
-        .drop(RANGE, *[f"_{name}" for name in totals])
+        .withColumns({name: running(name) for name in folds})
+        .drop(RANGE, *[f"_{name}" for name in folds])
     )
 
 

@@ -37,7 +37,10 @@ class Model:
         return cls(model_id, terms, constants, constants.pop("size"))
 
     def score(self, flights: DataFrame) -> DataFrame:
-        """Add ``z``, ``probability``, ``prediction`` and the number of ``unknown_codes``."""
+        """Add ``z``, ``probability``, ``prediction`` and the number of ``unknown_codes``.
+
+        ``contributions`` holds what each feature adds to ``z``.
+        """
         values = {name: f"double('{value!r}')" for name, value in self.constants.items()}
         return _score(_with_code_weights(flights, self.terms, [], self.size_bytes), values)
 
@@ -82,13 +85,18 @@ def _with_code_weights(
 
 def _score(flights: DataFrame, values: Mapping[str, str]) -> DataFrame:
     """``values`` holds the SQL for each of the model's constants."""
-    summands = [values[f"_{INTERCEPT}_weight"], *[f"nvl({code}, 0D)" for code in _CODE_WEIGHTS]]
+    summands = {code: f"nvl({weight}, 0D)" for code, weight in zip(CODES, _CODE_WEIGHTS)}
     for number in NUMBERS:
         weight, center, spread = (values[f"_{number}_{part}"] for part in TERM_COLUMNS[2:])
-        summands.append(f"{weight} * ({number} - {center}) / if({spread} = 0, 1D, {spread})")
-    unknown = " + ".join(f"int({code} IS NULL)" for code in _CODE_WEIGHTS)
+        summands[number] = f"{weight} * ({number} - {center}) / if({spread} = 0, 1D, {spread})"
+    named = ", ".join(f"{summand} AS {feature}" for feature, summand in summands.items())
+    columns = {
+        "z": " + ".join([values[f"_{INTERCEPT}_weight"], *summands.values()]),
+        "contributions": f"struct({named})",
+        "unknown_codes": " + ".join(f"int({weight} IS NULL)" for weight in _CODE_WEIGHTS),
+    }
     return (
-        flights.withColumns({"z": F.expr(" + ".join(summands)), "unknown_codes": F.expr(unknown)})
+        flights.withColumns({name: F.expr(sql) for name, sql in columns.items()})
         .withColumn("probability", F.expr("1 / (1 + exp(-z))"))
         .withColumn("prediction", F.expr("int(probability > 0.5D)"))
         .drop(*_CODE_WEIGHTS)

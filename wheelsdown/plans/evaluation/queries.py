@@ -69,6 +69,12 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.threshold_sweep(model.score(read_table(spark, data_dir, "test_flights")))
 
 
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the serving model's results on the test set rest on each feature."""
+    model = ModelRegistry.from_tables(spark, data_dir).serving()
+    return evaluation.feature_importance(model.score(read_table(spark, data_dir, "test_flights")))
+
+
 def metrics_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving model's quality by airline, origin and month, to find where it fails."""
     dimensions = ["airline", "origin_airport", "flight_month"]

@@ -1,6 +1,7 @@
 """Sample, label, split and profile raw flights."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from wheelsdown.columns import LABEL, RAW_COLUMNS
 from wheelsdown.operators import dataset, profiles
@@ -36,6 +37,14 @@ def stratified_split(
     return assigned.select("row_id", LABEL, "split")
 
 
+def prepare_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flights per side and class that the split really gives, to check its stratification."""
+    sides = stratified_split(spark, data_dir).groupBy("split", LABEL)
+    counts = sides.agg(F.count("*").alias("flight_count"))
+    side_total = F.sum("flight_count").over(Window.partitionBy("split"))
+    return counts.withColumn("side_share", F.col("flight_count") / side_total)
+
+
 def split_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows per class and side if each airline were split alone."""
     return plan_splits(_labelled(spark, data_dir), "airline")

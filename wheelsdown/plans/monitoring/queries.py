@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wheelsdown.columns import NUMBERS
+from wheelsdown.columns import CODES, NUMBERS
 from wheelsdown.functions.monitors import anomaly_reasons, is_anomalous
 from wheelsdown.jobs import monitor
-from wheelsdown.operators import counters, drift
+from wheelsdown.operators import counters, drift, episodes
 from wheelsdown.operators.calls import accepted_requests, call_date, once_each
 from wheelsdown.operators.encoding import Scaler
 from wheelsdown.operators.profiles import latency_quantiles
@@ -38,7 +38,13 @@ def distance_drift_by_server(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drift_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each server's unbroken runs of drift, with start, end and peak."""
-    return drift.drift_episodes(_window_entries(spark, data_dir))
+    return episodes.drift_episodes(_window_entries(spark, data_dir))
+
+
+def outage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each server's unbroken runs of valid requests that got no prediction, and their causes."""
+    accepted = accepted_requests(_calls(spark, data_dir))
+    return episodes.outage_episodes(once_each(accepted, "server_id", "received_at", "fault"))
 
 
 def drift_setting_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +63,12 @@ def daily_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.daily_feature_drift(requests, training)
 
 
+def daily_code_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's mix of airlines and airports against the training set's."""
+    requests = once_each(accepted_requests(_calls(spark, data_dir)), call_date(), *CODES)
+    return drift.daily_code_drift(requests, read_table(spark, data_dir, "train_flights"))
+
+
 def alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the feed of anomaly and drift alerts, and return it."""
     output = monitor.write_alerts(_calls(spark, data_dir), scratch_output(spark, "alerts"))
@@ -69,6 +81,12 @@ def service_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return counters.service_metrics(_calls(spark, data_dir), model)
 
 
+def metrics_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twelve monitoring figures as each call to the metrics route saw them."""
+    model = ModelRegistry.from_tables(spark, data_dir).serving()
+    return counters.metrics_readings(_calls(spark, data_dir), model)
+
+
 def counter_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each server's running counters, hour by hour."""
     return counters.hourly_counters(_calls(spark, data_dir))
