@@ -110,13 +110,16 @@ def test_counters_and_windows_ignore_the_order_of_arrival(spark, land, tmp_path,
 
 
 def test_late_calls_correct_past_hours_with_bounded_memory(spark, land, output):
-    ordered = sorted(CALLS, key=lambda row: row["stored_at"])
+    count_state = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}
+    before_the_epoch = call(-7, received_at=START.replace(year=1969))
+    ordered = sorted([*CALLS, before_the_epoch], key=lambda row: row["stored_at"])
     for rows in (ordered[:400], ordered[400:1100], ordered[1100:] + ordered[:30]):
-        query = figures.follow_hourly_traffic(land(rows), output, remember="1 hour")
+        with default_settings(spark, count_state):
+            query = figures.follow_hourly_traffic(land(rows), output, remember="1 hour")
         query.awaitTermination()
-    whole = table(spark, "api_requests", CALLS).where(is_request()).distinct()
+    whole = table(spark, "api_requests", ordered).where(is_request()).distinct()
     assert_same_rows(output.read(CURRENT).collect(), counters.hourly_traffic(whole).collect())
-    assert max(state.numRowsTotal for state in query.lastProgress.stateOperators) < 400
+    assert 0 < max(state.numRowsTotal for state in query.lastProgress.stateOperators) < 400
 
 
 def test_quality_is_kept_per_month_even_without_a_year(spark, land, output):

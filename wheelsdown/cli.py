@@ -49,7 +49,7 @@ def prepare_data(
     sample_size: int | None = None,
     test_share: float = SplitSettings.test_share,
     seed: int = SplitSettings.seed,
-    file_format: str = "parquet",
+    file_format: str = "csv",
 ) -> None:
     """Split raw flights (CSV files, or a .parquet table) into labelled training and test sets."""
     sets = Workspace(spark, workspace).sets

@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from wheelsdown.columns import CODES, LABEL, NUMBERS, PREPARED_COLUMNS, TERM_SCHEMA
 from wheelsdown.errors import DataError
 from wheelsdown.operators.encoding import Encoder, balanced_weights
-from wheelsdown.operators.lookup import join_lookup
+from wheelsdown.operators.lookup import BROADCAST_LIMIT_BYTES, join_lookup
 from wheelsdown.operators.scoring import INTERCEPT, Model
 from wheelsdown.session import checkpoint, concurrently, small_table, spread
 from wheelsdown.settings import FitSettings
@@ -35,6 +35,8 @@ from wheelsdown.settings import FitSettings
 TOLERANCE = 1e-8
 # Every pass starts one task per partition, which is not worth it for fewer rows.
 MIN_ROWS_PER_TASK = 50_000
+# Spark ML broadcasts all weights, eight bytes each, for every pass.
+MAX_WEIGHTS = BROADCAST_LIMIT_BYTES // 8
 
 # What a flight has in the positions after the encoder's: 0 for each level, 1 for the intercept.
 _UNPENALISED = (*[0.0] * len(CODES), 1.0)
@@ -63,6 +65,8 @@ def fit_models(train: DataFrame, grid: Sequence[FitSettings]) -> list[Fit]:
     balance = {row[LABEL]: row.class_weight for row in classes}
     if set(balance) != {0, 1}:
         raise DataError(f"Training needs rows of the classes 0 and 1, but found {list(balance)}")
+    if encoder.width > MAX_WEIGHTS:
+        raise DataError(f"Too many distinct codes for one model: {encoder.dictionary.sizes}")
     rows = sum(row.class_rows for row in classes)
     shared = spread(train.select(*PREPARED_COLUMNS), max_tasks=1 + rows // MIN_ROWS_PER_TASK)
     vectors = checkpoint(encoder.training_vectors(shared, [LABEL], _UNPENALISED))

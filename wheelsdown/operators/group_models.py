@@ -7,13 +7,13 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wheelsdown.columns import CODES, FEATURES, LABEL, NUMBERS, TERM_SCHEMA
+from wheelsdown.columns import CODES, LABEL, NUMBERS, PREPARED_COLUMNS, TERM_SCHEMA
 from wheelsdown.functions import small_fit
 from wheelsdown.functions.metrics import COUNTS, confusion_counts, metric_columns
 from wheelsdown.operators.fitting import fit_model
 from wheelsdown.operators.lookup import join_lookup, measure
-from wheelsdown.operators.scoring import TERM_COLUMNS, score_by
-from wheelsdown.session import checkpoint, concurrently
+from wheelsdown.operators.scoring import score_by
+from wheelsdown.session import checkpoint, concurrently, small_table, stage
 from wheelsdown.settings import FitSettings
 
 # The most rows that are fitted inside one task: a few tens of megabytes.
@@ -41,30 +41,12 @@ def fit_groups(
     The many small groups are fitted in a single job, one call per group. A group that is too
     large for a task gets a distributed fit of its own.
     """
-    group, group_type = groups.dtypes[0]
+    group = groups.columns[0]
+    train = train.select(*dict.fromkeys([group, *PREPARED_COLUMNS]))
     is_small = F.col("train_rows") <= in_task_rows
-    arguments = (
-        CODES, NUMBERS, LABEL, settings.c_value, bool(settings.class_weight), settings.max_iter
-    )
-
-    def fit_in_task(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        return small_fit.fit_terms(rows, *arguments).assign(**{group: key[0]})
-
-    def fit_on_cluster(value) -> DataFrame:
-        terms = fit_model(train.where(F.col(group) == value), settings).model.terms
-        return terms.select(F.lit(value).cast(group_type).alias(group), *TERM_COLUMNS)
-
-    small = groups.where(is_small).select(group)
-    needed = train.select(*dict.fromkeys([group, *FEATURES, LABEL]))
-    small_terms = (
-        join_lookup(needed, small, [group], measure(small), "left_semi")
-        .repartition(train.sparkSession.sparkContext.defaultParallelism, group)
-        .groupBy(group)
-        .applyInPandas(fit_in_task, f"{group} {group_type}, {TERM_SCHEMA}")
-    )
-    large = [row[group] for row in groups.where(~is_small).collect()]
-    large_terms = concurrently(train.sparkSession, fit_on_cluster, large)
-    return reduce(DataFrame.unionByName, large_terms, small_terms)
+    small, large = (groups.where(condition).select(group) for condition in (is_small, ~is_small))
+    tables = [_fit_in_tasks(train, small, settings), *_fit_on_cluster(train, large, settings)]
+    return reduce(DataFrame.unionByName, tables)
 
 
 def measure_groups(test: DataFrame, groups: DataFrame, terms: DataFrame) -> DataFrame:
@@ -74,3 +56,37 @@ def measure_groups(test: DataFrame, groups: DataFrame, terms: DataFrame) -> Data
     counts = counts.agg(F.count("*").alias("test_rows"), *confusion_counts())
     measured = groups.join(counts, group, "left").fillna(0, ["test_rows", *COUNTS])
     return measured.withColumns(metric_columns())
+
+
+def _fit_in_tasks(train: DataFrame, groups: DataFrame, settings: FitSettings) -> DataFrame:
+    ((group, group_type),) = groups.dtypes
+    balanced = settings.class_weight is not None
+    arguments = (CODES, NUMBERS, LABEL, settings.c_value, balanced, settings.max_iter)
+
+    def fit(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        return small_fit.fit_terms(rows, *arguments).assign(**{group: key[0]})
+
+    # A fixed number of partitions: fitting costs far more than the size of its input suggests.
+    partitions = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        join_lookup(train, groups, [group], measure(groups), "left_semi")
+        .repartition(partitions, group)
+        .groupBy(group)
+        .applyInPandas(fit, f"{group} {group_type}, {TERM_SCHEMA}")
+    )
+
+
+def _fit_on_cluster(train: DataFrame, groups: DataFrame, settings: FitSettings) -> list[DataFrame]:
+    """One pass gives each group a folder of its own, so no fit reads another group's rows."""
+    ((group, group_type),) = groups.dtypes
+    values = [value for (value,) in groups.collect()]
+    if not values:
+        return []
+    numbers = small_table(train.sparkSession, enumerate(values), f"no int, {group} {group_type}")
+    filed = stage(join_lookup(train, numbers, [group], measure(numbers), "inner"), "groups", "no")
+
+    def fit(no: int) -> DataFrame:
+        terms = fit_model(filed.where(F.col("no") == no), settings).model.terms
+        return terms.withColumn(group, F.lit(values[no]).cast(group_type))
+
+    return concurrently(train.sparkSession, fit, range(len(values)))

@@ -66,14 +66,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, purpose: str) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet: for wide rows that later passes read only in part."""
-    return written(rows, scratch_folder(rows.sparkSession, purpose))
+def stage(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet, for rows that later passes read only in part."""
+    return written(rows, scratch_folder(rows.sparkSession, purpose), partition_by)
 
 
-def written(rows: DataFrame, folder: str) -> DataFrame:
+def written(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
     """Write ``rows`` as Parquet and go on from the files."""
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wheelsdown.session import default_settings, written
@@ -11,12 +12,14 @@ from wheelsdown.sources.outputs import Output
 CURRENT = "current"
 
 # What a stream starts with unless the session says otherwise: its state on disk instead of on
-# the heap, saved as a log of changes, and no extra batches that only move the watermark.
+# the heap, saved as a log of changes and not counted (which costs a read per write), and no extra
+# batches that only move the watermark.
 STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
@@ -83,7 +86,9 @@ def distinct_calls(calls: DataFrame, remember: str | None = None) -> DataFrame:
     """
     if remember is None:
         return calls.dropDuplicates(["request_id"])
-    # Counted from the epoch, because a cast would go through the session's time zone.
-    instant = "timestamp_seconds(timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', stored_at))"
-    marked = calls.selectExpr("*", f"{instant} AS _stored").withWatermark("_stored", remember)
-    return marked.dropDuplicates(["request_id", "_stored"]).drop("_stored")
+    # A cast would go through the session's time zone. Watermarks start at the epoch, so anything
+    # older is moved just past it.
+    seconds = "greatest(timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', stored_at), 1)"
+    marked = calls.withColumn("_stored", F.timestamp_seconds(F.expr(seconds)))
+    distinct = marked.withWatermark("_stored", remember).dropDuplicates(["request_id", "_stored"])
+    return distinct.drop("_stored")
