@@ -69,7 +69,8 @@ def accuracy_on_outcomes(calls: DataFrame, flights: DataFrame, model: Model) ->
         .groupBy(digest, *FEATURES, "call_date")
         .agg(F.count("*").alias("requests"))
     )
-    matched = model.score(asked).join(outcomes, key, "left")
+    # Left to its estimate from compressed files, Spark might broadcast all the flights.
+    matched = model.score(asked).join(outcomes.hint("merge"), key, "left")
     counts = matched.groupBy("call_date").agg(
         F.sum("requests").alias("request_count"),
         F.expr(f"sum(if({LABEL} IS NULL, 0, requests)) AS matched_count"),
