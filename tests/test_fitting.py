@@ -117,7 +117,8 @@ def test_each_quarter_is_predicted_from_earlier_flights_only(spark, tmp_path):
 def test_large_and_small_groups_reach_the_same_optimum(spark):
     rows = labelled_flights(1200) + [flight(-1, airline="only late", arrival_delayed=1)]
     train, local = table(spark, "train_flights", rows), pd.DataFrame(rows)
-    terms = fit_groups(train, trainable_groups(train, "airline"), in_task_rows=400).toPandas()
+    groups = trainable_groups(train, "airline")
+    terms = fit_groups(train, groups, in_task_rows=(100, 400)).toPandas()
     assert set(terms.airline) == set(local.airline) - {"only late"}
     assert local.airline.value_counts().max() > 400
     for airline, own_terms in terms.groupby("airline"):

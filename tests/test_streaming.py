@@ -11,9 +11,9 @@ from tests.building import RAW_HEADER, START, call, labelled_flights, raw_line,
 from tests.comparing import assert_same_rows
 from wheelsdown.jobs import monitor, serve
 from wheelsdown.operators import counters
-from wheelsdown.operators.calls import is_request
 from wheelsdown.operators.dataset import MONTH, label_flights
 from wheelsdown.operators.evaluation import quality
+from wheelsdown.session import default_settings
 from wheelsdown.sources import files
 from wheelsdown.sources.outputs import COMMITTED, Output
 from wheelsdown.sources.raw_flights import FlightTable
@@ -109,6 +109,14 @@ def test_counters_and_windows_ignore_the_order_of_arrival(spark, land, tmp_path,
     assert max(size for _, size in remembered.collect()) == 20
 
 
+def test_copies_of_a_call_are_merged_before_they_reach_the_state(spark, land, output):
+    query = figures.follow_counters(land([call(1)] * 5000 + [call(2)]), output)
+    query.awaitTermination()
+    assert output.read(CURRENT).first().requests_total == 2
+    (ids,) = [one for one in query.lastProgress.stateOperators if one.operatorName == "dedupe"]
+    assert ids.customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_late_calls_correct_past_hours_with_bounded_memory(spark, land, output):
     count_state = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}
     before_the_epoch = call(-7, received_at=START.replace(year=1969))
@@ -117,7 +125,7 @@ def test_late_calls_correct_past_hours_with_bounded_memory(spark, land, output):
         with default_settings(spark, count_state):
             query = figures.follow_hourly_traffic(land(rows), output, remember="1 hour")
         query.awaitTermination()
-    whole = table(spark, "api_requests", ordered).where(is_request()).distinct()
+    whole = table(spark, "api_requests", ordered)
     assert_same_rows(output.read(CURRENT).collect(), counters.hourly_traffic(whole).collect())
     assert 0 < max(state.numRowsTotal for state in query.lastProgress.stateOperators) < 400
 

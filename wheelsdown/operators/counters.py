@@ -1,13 +1,20 @@
 """The counters and gauges of each server process, rebuilt from the record of its calls."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from operator import methodcaller
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wheelsdown.functions.expressions import hour_start
 from wheelsdown.functions.monitors import drift_score, is_anomalous
-from wheelsdown.operators.calls import CALL_ORDER, METRICS_ROUTE, is_request, once_each
+from wheelsdown.operators.calls import (
+    CALL_ORDER,
+    METRICS_ROUTE,
+    is_request,
+    judged_requests,
+    once_each,
+)
 from wheelsdown.operators.drift import WINDOW_COLUMNS, with_drift
 from wheelsdown.operators.ordering import PLACE, with_running_totals
 from wheelsdown.operators.scoring import Model
@@ -43,6 +50,13 @@ GAUGES = {
 
 LATE_AFTER = "INTERVAL 10 MINUTES"
 
+# How copies of a call are removed, which a stream does differently from a table.
+Distinct = Callable[[DataFrame], DataFrame]
+_ON_A_TABLE: Distinct = methodcaller("distinct")
+
+_STORED_CALL = ("request_id", "received_at", "stored_at")
+_OUTCOME = ("valid", "invalid", "anomalous", "fault")
+
 
 def with_outcome(calls: DataFrame, limits: AnomalyLimits = AnomalyLimits()) -> DataFrame:
     """Add ``valid``, ``invalid`` and ``anomalous``; all are false on routes that do not predict."""
@@ -112,30 +126,30 @@ def hourly_counters(calls: DataFrame, drift: DriftSettings = DriftSettings()) ->
     return running.select("server_id", F.explode(F.expr(until_next)).alias("hour_start"), *totals)
 
 
-def order_free_counters(distinct_calls: DataFrame) -> DataFrame:
+def order_free_counters(calls: DataFrame, distinct: Distinct = _ON_A_TABLE) -> DataFrame:
     """The counters that do not depend on the order of arrival, and so can follow any stream."""
     names = [name for name in INCREMENTS if name != "drift_alerts_total"]
     last_success = F.max(F.when(F.expr(SUCCESS), F.struct(*CALL_ORDER, "latency_ms")))
+    outcomes = with_outcome(calls).select(*_STORED_CALL, "server_id", *_OUTCOME, "latency_ms")
     return (
-        with_outcome(distinct_calls)
+        distinct(outcomes)
         .groupBy("server_id")
         .agg(*_sums(names), last_success["latency_ms"].alias("last_latency_ms"))
     )
 
 
 def hourly_traffic(
-    distinct_requests: DataFrame, drift: DriftSettings = DriftSettings()
+    calls: DataFrame,
+    distinct: Distinct = _ON_A_TABLE,
+    drift: DriftSettings = DriftSettings(),
 ) -> DataFrame:
     """Per hour of ``received_at``: requests, how many were stored late, and distance drift."""
-    hours = (
-        with_verdict(distinct_requests)
-        .groupBy(hour_start("received_at").alias("hour_start"))
-        .agg(
-            F.count("*").alias("call_count"),
-            F.expr(f"count_if(stored_at > received_at + {LATE_AFTER}) AS late_count"),
-            F.count_if("accepted").alias("valid_count"),
-            F.expr("avg(if(accepted, distance, NULL)) AS mean_distance"),
-        )
+    requests = distinct(judged_requests(calls).select(*_STORED_CALL, "accepted", "distance"))
+    hours = requests.groupBy(hour_start("received_at").alias("hour_start")).agg(
+        F.count("*").alias("call_count"),
+        F.expr(f"count_if(stored_at > received_at + {LATE_AFTER}) AS late_count"),
+        F.count_if("accepted").alias("valid_count"),
+        F.expr("avg(if(accepted, distance, NULL)) AS mean_distance"),
     )
     score = drift_score(F.col("mean_distance"), drift.expected_distance)
     return hours.withColumn("drift_score", F.when(F.col("valid_count") >= drift.window_size, score))
@@ -147,7 +161,7 @@ def _monitored(calls: DataFrame, drift: DriftSettings, *keep: str) -> DataFrame:
     Calls that are not valid ride along under a key of their own, where they touch no real
     window. That is cheaper than reading and validating the calls a second time to count them.
     """
-    distinct = once_each(calls, *WINDOW_COLUMNS, "valid", "invalid", "anomalous", "fault", *keep)
+    distinct = once_each(calls, *WINDOW_COLUMNS, *_OUTCOME, *keep)
     return with_drift(distinct, ["server_id", "valid"], settings=drift)
 
 

@@ -16,8 +16,9 @@ from wheelsdown.operators.scoring import score_by
 from wheelsdown.session import checkpoint, concurrently, small_table, stage
 from wheelsdown.settings import FitSettings
 
-# The most rows that are fitted inside one task: a few tens of megabytes.
-IN_TASK_ROWS = 200_000
+# One task fits a group of up to a quarter of all rows, within these bounds. The upper one is a
+# few tens of megabytes; below the lower one, starting a distributed fit takes far longer.
+IN_TASK_ROWS = (10_000, 200_000)
 
 cloudpickle.register_pickle_by_value(small_fit)
 
@@ -34,7 +35,7 @@ def fit_groups(
     train: DataFrame,
     groups: DataFrame,
     settings: FitSettings = FitSettings(),
-    in_task_rows: int = IN_TASK_ROWS,
+    in_task_rows: tuple[int, int] = IN_TASK_ROWS,
 ) -> DataFrame:
     """The terms of a model for each of the ``trainable_groups``, learnt from its own rows alone.
 
@@ -43,7 +44,9 @@ def fit_groups(
     """
     group = groups.columns[0]
     train = train.select(*dict.fromkeys([group, *PREPARED_COLUMNS]))
-    is_small = F.col("train_rows") <= in_task_rows
+    all_rows = groups.agg(F.sum("train_rows")).first()[0] or 0
+    fewest, most = in_task_rows
+    is_small = F.col("train_rows") <= min(max(all_rows // 4, fewest), most)
     small, large = (groups.where(condition).select(group) for condition in (is_small, ~is_small))
     tables = [_fit_in_tasks(train, small, settings), *_fit_on_cluster(train, large, settings)]
     return reduce(DataFrame.unionByName, tables)

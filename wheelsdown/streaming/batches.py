@@ -1,7 +1,9 @@
 """Run a stream so that each micro-batch takes effect exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -84,6 +86,7 @@ def distinct_calls(calls: DataFrame, remember: str | None = None) -> DataFrame:
     ids are forgotten after that span and the state stays bounded. Copies share their
     ``stored_at``, and a call that took days to be stored is on time by this clock.
     """
+    calls = _thinned(calls)
     if remember is None:
         return calls.dropDuplicates(["request_id"])
     # A cast would go through the session's time zone. Watermarks start at the epoch, so anything
@@ -92,3 +95,18 @@ def distinct_calls(calls: DataFrame, remember: str | None = None) -> DataFrame:
     marked = calls.withColumn("_stored", F.timestamp_seconds(F.expr(seconds)))
     distinct = marked.withWatermark("_stored", remember).dropDuplicates(["request_id", "_stored"])
     return distinct.drop("_stored")
+
+
+def _thinned(calls: DataFrame) -> DataFrame:
+    """Merge the copies within each block of rows before they are shuffled.
+
+    On a stream ``dropDuplicates`` has no such step of its own, so a call that a faulty client
+    sent a billion times would arrive in one task a billion times.
+    """
+
+    def first_copies(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks:
+            _, firsts = np.unique(block["request_id"], return_index=True)
+            yield block.take(firsts)
+
+    return calls.mapInArrow(first_copies, calls.schema)

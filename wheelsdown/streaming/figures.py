@@ -1,9 +1,11 @@
 """Live figures about the service and the model, each kept in the table ``current``."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wheelsdown.operators.calls import accepted_requests, is_request, once_each
+from wheelsdown.operators.calls import accepted_requests, once_each
 from wheelsdown.operators.counters import hourly_traffic, order_free_counters
 from wheelsdown.operators.dataset import MONTH, label_flights
 from wheelsdown.operators.drift import WINDOW_COLUMNS, current_windows, latest_requests
@@ -19,7 +21,7 @@ def follow_counters(
     calls: DataFrame, output: Output, remember: str | None = None, interval: str | None = None
 ) -> StreamingQuery:
     """Request, prediction, error and anomaly counters per server."""
-    counters = order_free_counters(distinct_calls(calls, remember))
+    counters = order_free_counters(calls, partial(distinct_calls, remember=remember))
     return keep_current(counters, ["server_id"], output, interval)
 
 
@@ -27,7 +29,7 @@ def follow_hourly_traffic(
     calls: DataFrame, output: Output, remember: str | None = None, interval: str | None = None
 ) -> StreamingQuery:
     """Traffic and distance drift per hour. An hour never closes, so late calls correct it."""
-    hours = hourly_traffic(distinct_calls(calls.where(is_request()), remember))
+    hours = hourly_traffic(calls, partial(distinct_calls, remember=remember))
     return keep_current(hours, ["hour_start"], output, interval)
 
 
