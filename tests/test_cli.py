@@ -29,6 +29,7 @@ def test_the_stages_work_one_by_one(spark, run, raw, tmp_path, awkward_data):
     workspace, answers = tmp_path / "workspace", tmp_path / "answers"
     run("prepare-data", raw, workspace, "--sample-size", 100, "--file-format", "csv")
     assert run("train-model", workspace, "--class-weight", "none").startswith("model 1: accuracy")
+    assert "FINISHED" in run("list-runs", workspace)
     assert run("evaluate-model", workspace).endswith(" 20\n")
     run("publish-model", workspace)
     folder = run("score-requests", table_path(awkward_data, "api_requests"), workspace, answers)
@@ -43,6 +44,17 @@ def test_a_failed_gate_is_an_error_status(run, tmp_path):
         run("gated-run", tmp_path / "absent.csv", tmp_path / "workspace")
 
 
+def test_the_gate_names_the_file_that_lacks_columns(run, raw, tmp_path):
+    (raw.parent / "short.csv").write_text(RAW_HEADER.replace("DISTANCE", "MILES"))
+    with pytest.raises(SystemExit, match=r"short\.csv.*\['DISTANCE'\]"):
+        run("gated-run", raw.parent, tmp_path / "workspace")
+
+
+def test_a_missing_model_is_reported_in_one_line(run, tmp_path):
+    with pytest.raises(SystemExit, match="no model in .*published or .*candidate"):
+        run("publish-model", tmp_path)
+
+
 @pytest.mark.parametrize(
     "name, inputs",
     [

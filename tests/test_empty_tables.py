@@ -2,6 +2,8 @@
 
 import pytest
 
+from tests.awkward import write_folder
+from tests.building import call, labelled_flights
 from wheelsdown.errors import DataError
 from wheelsdown.plans import all_queries
 
@@ -37,3 +39,13 @@ def test_query_on_empty_tables(spark, empty_data, name, query):
             query(spark, empty_data)
     else:
         assert len(query(spark, empty_data).collect()) == FIXED_ROWS.get(name, 0)
+
+
+def test_without_models_only_the_queries_that_need_one_fail(spark, tmp_path):
+    tables = {"api_requests": [call(1)], "test_flights": labelled_flights(3)}
+    folder = write_folder(spark, str(tmp_path), tables | {"stored_models": [], "model_terms": []})
+    queries = all_queries()
+    with pytest.raises(FileNotFoundError, match="no published model and no candidate model"):
+        queries["score_requests"](spark, folder)
+    assert queries["compare_stored_models"](spark, folder).collect() == []
+    assert queries["replay_loaded_models"](spark, folder).collect() == [(1, 1, None, None, None)]

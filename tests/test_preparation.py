@@ -16,7 +16,7 @@ from wheelsdown.plans.flights.queries import build_dataset, stratified_split
 from wheelsdown.session import small_table
 from wheelsdown.settings import SplitSettings
 from wheelsdown.sources.prepared import PreparedSets
-from wheelsdown.sources.raw_flights import open_raw
+from wheelsdown.sources.raw_flights import FlightTable, open_raw
 
 
 def classes(spark, on_time, delayed):
@@ -109,6 +109,14 @@ def test_all_usable_records_of_the_raw_files_are_split(spark, awkward_data):
     assert_exactly_stratified(rows)
 
 
+def test_a_table_with_wider_types_gives_sets_of_the_fixed_schema(spark, tmp_path):
+    flights = table(spark, "flights", [flight(row_id) for row_id in range(10)])
+    source = FlightTable("wide", lambda: flights.withColumn("distance", flights.row_id))
+    sets = PreparedSets(spark, str(tmp_path))
+    prepare_sets(source, sets)
+    assert all(row.distance == row.row_id for row in sets.load("train").collect())
+
+
 def test_preparing_files_writes_both_sets_and_what_was_left_out(spark, tmp_path):
     raw = tmp_path / "raw"
     raw.mkdir()

@@ -14,12 +14,14 @@ from datetime import timedelta
 from pyspark.sql import SparkSession
 
 from wheelsdown.columns import SPLITS
+from wheelsdown.errors import DataError
 from wheelsdown.functions.metrics import METRICS
 from wheelsdown.jobs import monitor, serve, training_run
 from wheelsdown.jobs.evaluate import evaluate, read_report
 from wheelsdown.jobs.prepare import prepare_sets
 from wheelsdown.jobs.publish import publish, publish_if_better
 from wheelsdown.jobs.train import train_candidate, train_grid, train_per_group
+from wheelsdown.operators.runs import current_runs, flat_records
 from wheelsdown.plans import all_queries
 from wheelsdown.session import session_builder
 from wheelsdown.settings import FitSettings, SplitSettings
@@ -94,6 +96,13 @@ def run_experiments(spark: SparkSession, workspace: str) -> None:
         print(f"model {run.saved.model_id} ({run.name}): {_metrics(run.quality)}")
 
 
+@command
+def list_runs(spark: SparkSession, workspace: str, newest: int = 20) -> None:
+    """Show the current state of the workspace's most recent training runs."""
+    runs = current_runs(flat_records(Workspace(spark, workspace).runs.records(), "model_id"))
+    runs.orderBy("run_id", ascending=False).show(newest, truncate=False)
+
+
 @command
 def train_per_airline(spark: SparkSession, workspace: str, output: str) -> None:
     """Fit and save one model per airline on the workspace's sets."""
@@ -364,7 +373,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     name = arguments.pop("command")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("wheelsdown").setLevel(logging.INFO)
-    COMMANDS[name](session_builder(f"wheelsdown {name}").getOrCreate(), **arguments)
+    try:
+        COMMANDS[name](session_builder(f"wheelsdown {name}").getOrCreate(), **arguments)
+    except (DataError, FileNotFoundError) as error:
+        raise SystemExit(f"{name}: {error}") from error
 
 
 def _metrics(result) -> str:

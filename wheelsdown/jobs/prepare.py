@@ -1,5 +1,7 @@
 """Turn raw flights into labelled, stratified training and test sets."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from wheelsdown.settings import SplitSettings
 from wheelsdown.sources.prepared import PreparedSets
 from wheelsdown.sources.raw_flights import RawFlights
 
+logger = logging.getLogger(__name__)
+
 
 def prepare_sets(
     source: RawFlights,
@@ -27,4 +31,7 @@ def prepare_sets(
     assigned = with_split(label_flights(raw.flights, raw.key), raw.key, split)
     train, test = (assigned.where(F.col("split") == name).drop("split") for name in SPLITS)
     sets.write(train, test, file_format, **raw.rejects)
+    for table in raw.rejects:
+        if left_out := sets.read(table).count():
+            logger.warning("Left out %d: see %s/%s", left_out, sets.current(), table)
     return assigned

@@ -100,8 +100,7 @@ class GatedRun:
         return {"row_count": rows}
 
     def check_raw_data_format(self) -> None:
-        if missing := self.source.missing_columns():
-            raise MissingColumnsError(self.source.name, missing)
+        self.source.require_columns()
 
     def prepare_data(self) -> dict:
         prepare_sets(self.source, self.workspace.sets, self.sample_size)

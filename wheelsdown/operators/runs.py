@@ -10,7 +10,7 @@ from wheelsdown.settings import NO_WEIGHTING
 SETTINGS = ("max_iter", "c_value", "class_weight")
 
 
-def flat_records(records: DataFrame) -> DataFrame:
+def flat_records(records: DataFrame, *extra: str) -> DataFrame:
     """One column per metric, and one spelling, null, for "no class weighting"."""
     weighting = F.when(~F.col("class_weight").isin(*NO_WEIGHTING), F.col("class_weight"))
     return records.withColumn("class_weight", weighting).select(
@@ -22,6 +22,7 @@ def flat_records(records: DataFrame) -> DataFrame:
         "run_status",
         *SETTINGS,
         "scores.*",
+        *extra,
     )
 
 

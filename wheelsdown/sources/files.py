@@ -16,6 +16,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The full URI of a location, which means the same to every reader."""
+    system, path = _resolve(spark, location)
+    return system.makeQualified(path).toString()
+
+
 def folder_path(spark: SparkSession, location: str) -> str:
     """The absolute path, without scheme or host, of a folder or of the folder a file is in."""
     system, path = _resolve(spark, location)

@@ -7,7 +7,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wheelsdown.columns import RAW_COLUMNS, header_name
+from wheelsdown.columns import RAW_COLUMNS, header_name, sql_type
+from wheelsdown.errors import MissingColumnsError
 from wheelsdown.operators.csv_records import CsvFiles, malformed_records
 from wheelsdown.operators.dataset import first_flights
 from wheelsdown.session import stage
@@ -37,11 +38,15 @@ class FlightTable:
     def row_count(self) -> int:
         return self.rows.count()
 
-    def missing_columns(self) -> list[str]:
-        return sorted(header_name(name) for name in set(RAW_COLUMNS) - set(self.rows.columns))
+    def require_columns(self) -> None:
+        if missing := set(RAW_COLUMNS) - set(self.rows.columns):
+            raise MissingColumnsError(self.name, list(map(header_name, missing)))
 
     def read(self, sample_size: int | None = None) -> RawRead:
-        return RawRead(first_flights(self.rows, sample_size), ("row_id",))
+        self.require_columns()
+        typed = [f"{sql_type(name)}({name}) AS {name}" for name in RAW_COLUMNS]
+        flights = self.rows.selectExpr("bigint(row_id) AS row_id", *typed)
+        return RawRead(first_flights(flights, sample_size), ("row_id",))
 
 
 @dataclass(frozen=True)
@@ -58,10 +63,12 @@ class CsvDelivery:
     def row_count(self) -> int:
         return self.files.headers.agg(F.sum("record_count")).first()[0] or 0
 
-    def missing_columns(self) -> list[str]:
-        """The required columns that any one of the files lacks."""
-        lacking = self.files.headers.select(F.explode("missing_columns")).distinct()
-        return sorted(name for (name,) in lacking.collect())
+    def require_columns(self) -> None:
+        """Fail, naming the first such file, if any file lacks a required column."""
+        incomplete = self.files.incomplete()
+        if first := incomplete.orderBy("file_name").first():
+            which = f"{first.file_name} (incomplete files in {self.name}: {incomplete.count()})"
+            raise MissingColumnsError(which, first.missing_columns)
 
     def read(self, sample_size: int | None = None) -> RawRead:
         key = ("file_name", "line_no")

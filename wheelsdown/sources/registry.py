@@ -52,8 +52,6 @@ class ModelRegistry:
     def saved(self) -> list[Row]:
         """The whole catalog."""
         rows = self.catalog.take(MAX_MODELS_AT_ONCE + 1)
-        if not rows:
-            raise FileNotFoundError(f"There is no saved model in {self.location}")
         if len(rows) > MAX_MODELS_AT_ONCE:
             raise DataError(f"{self.location} holds more than {MAX_MODELS_AT_ONCE} models")
         return rows

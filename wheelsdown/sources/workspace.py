@@ -33,6 +33,7 @@ class Workspace:
     """``ids_above`` keeps new model ids clear of those that are in use elsewhere."""
 
     def __init__(self, spark: SparkSession, root: str, ids_above: int = 0):
+        root = files.qualified(spark, root)
         self.spark = spark
         self.ids_above = ids_above
         self.sets = PreparedSets(spark, f"{root}/sets")
