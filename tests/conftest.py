@@ -7,9 +7,6 @@ from tests.awkward import awkward_tables, model_tables, write_folder
 from wheelsdown.session import session_builder
 from wheelsdown.sources.tables import SCHEMAS
 
-# No test runs long enough to repay the optimising compiler.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -17,7 +14,6 @@ def spark():
         session_builder("tests")
         .master("local[*]")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .config("spark.sql.shuffle.partitions", "8")
         # Small inputs must still be cut into several partitions, as large ones are.
         .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")

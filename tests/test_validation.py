@@ -13,7 +13,7 @@ from wheelsdown.functions.request_rules import WHITE_SPACE
 from wheelsdown.operators.validation import parse_bodies, with_errors, with_verdict
 
 
-def judge(spark, changes):
+def validate(spark, changes):
     calls = table(spark, "api_requests", [call(no, **change) for no, change in enumerate(changes)])
     return with_verdict(calls), with_errors(calls)
 
@@ -41,7 +41,7 @@ def test_each_field_reports_its_first_broken_rule(spark):
         ({"destination_airport": "aaa ", "flight_month": 4, "flight_day": 31}, ["same_airports"]),
         ({"flight_month": 4, "flight_day": 31}, ["day_not_in_month"]),
     ]
-    verdicts, errors = judge(spark, [change for change, _ in cases])
+    verdicts, errors = validate(spark, [change for change, _ in cases])
     assert [row.accepted for row in sorted(verdicts.collect())] == [not rules for _, rules in cases]
     found = [[error.rule for error in row.errors] for row in sorted(errors.collect())]
     assert found == [rules for _, rules in cases]
@@ -49,7 +49,7 @@ def test_each_field_reports_its_first_broken_rule(spark):
 
 def test_dates_follow_a_leap_year(spark):
     dates = [{"flight_month": m, "flight_day": d} for m in range(1, 13) for d in range(27, 32)]
-    for row in judge(spark, dates)[0].collect():
+    for row in validate(spark, dates)[0].collect():
         assert row.accepted == (row.flight_day <= calendar.monthrange(2024, row.flight_month)[1])
 
 
@@ -61,7 +61,7 @@ def test_codes_are_cleaned_and_judged_as_python_would(spark):
     dice = random.Random(0)
     alphabet = WHITE_SPACE + "aaaZZZ777ßéǆǰıﬁ²Ⅷ𠮷Ｑ🛫-_" + chr(0x200B) + chr(0x301)
     sent = ["".join(dice.choices(alphabet, k=dice.randint(1, 6))) for _ in range(3000)]
-    verdicts = judge(spark, [{"airline": code} for code in sent])[0]
+    verdicts = validate(spark, [{"airline": code} for code in sent])[0]
     for code, row in zip(sent, sorted(verdicts.collect()), strict=True):
         cleaned = code.strip().upper()
         accepted = 2 <= len(code) <= 5 and cleaned.isalnum()
