@@ -33,7 +33,7 @@ def table(spark, name, rows):
     """A table from dicts; columns that a dict lacks are null."""
     columns = StructType.fromDDL(SCHEMAS[name]).names
     values = [[row.get(column) for column in columns] for row in rows]
-    return small_table(spark, values, SCHEMAS[name])
+    return small_table(spark, values, SCHEMAS[name]).coalesce(2)
 
 
 def model(spark, terms=TERMS, model_id=7):

@@ -39,7 +39,7 @@ def land(spark, tmp_path):
 
     def add(rows, name="api_requests"):
         folder = str(tmp_path / "landing")
-        table(spark, name, rows).coalesce(2).write.mode("append").parquet(folder)
+        table(spark, name, rows).write.mode("append").parquet(folder)
         return stream_as(spark, folder, name)
 
     return add
