@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -12,8 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wheelsdown.sources.files import resolve
+
 MAX_CONCURRENT_JOBS = 9
 
+_released_folder: ContextVar[str | None] = ContextVar("released_folder", default=None)
+
 
 def session_builder(app_name: str = "wheelsdown") -> SparkSession.Builder:
     """A builder with the recommended settings; master and memory are left to the launcher."""
@@ -57,7 +62,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_released_folder.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def releasing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Put the scratch folders of the block into one new folder, and remove that at the end.
+
+    Whatever must outlive the block is written to a path that was chosen before it.
+    """
+    folder = scratch_folder(spark, "job")
+    system, path = resolve(spark, folder)
+    system.mkdirs(path)
+    token = _released_folder.set(folder)
+    try:
+        yield
+    finally:
+        _released_folder.reset(token)
+        system.delete(path, True)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -77,6 +99,10 @@ def written(rows: DataFrame, folder: str, partition_by: str | None = None) -> Da
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(scan: DataFrame, max_tasks: int | None = None) -> DataFrame:
     """Give costly per-row work all cores. Only a scan of very few blocks is shuffled for it."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
@@ -94,7 +120,9 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 def concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """``action(item)`` for each item, with their Spark jobs sharing the cluster."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        pending = [pool.submit(in_session(spark, action), item) for item in items]
+        pending = [
+            pool.submit(copy_context().run, in_session(spark, action), item) for item in items
+        ]
         return [future.result() for future in pending]
 
 

@@ -6,25 +6,26 @@ import re
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, location: str):
+def resolve(spark: SparkSession, location: str):
+    """The Hadoop file system and path of a location."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def exists(spark: SparkSession, location: str) -> bool:
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     return system.exists(path)
 
 
 def qualified(spark: SparkSession, location: str) -> str:
     """The full URI of a location, which means the same to every reader."""
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     return system.makeQualified(path).toString()
 
 
 def folder_path(spark: SparkSession, location: str) -> str:
     """The absolute path, without scheme or host, of a folder or of the folder a file is in."""
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     path = system.makeQualified(path)
     folder = path if system.getFileStatus(path).isDirectory() else path.getParent()
     return folder.toUri().getPath().rstrip("/")
@@ -37,29 +38,46 @@ def literal(name: str) -> str:
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
-    system, path = _resolve(spark, pattern)
+    system, path = resolve(spark, pattern)
     return sorted(status.getPath().toString() for status in system.globStatus(path) or [])
 
 
-def write_text(spark: SparkSession, location: str, text: str) -> None:
-    """Write a new UTF-8 file, and any folders it needs. An existing file is an error."""
-    system, path = _resolve(spark, location)
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that is not in use."""
+    system, path = resolve(spark, target)
+    if system.exists(path):
+        raise FileExistsError(target)
+    if not system.rename(resolve(spark, source)[1], path):
+        raise OSError(f"Could not rename {source} to {target}")
+
+
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a new file, and any folders it needs. An existing file is an error."""
+    system, path = resolve(spark, location)
     stream = system.create(path, False)
     try:
-        stream.write(text.encode("utf-8"))
+        stream.write(content)
     finally:
         stream.close()
 
 
-def read_text(spark: SparkSession, location: str) -> str:
-    system, path = _resolve(spark, location)
+def read_bytes(spark: SparkSession, location: str) -> bytes:
+    system, path = resolve(spark, location)
     stream = system.open(path)
     try:
-        return bytes(stream.readAllBytes()).decode("utf-8")
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    write_bytes(spark, location, text.encode("utf-8"))
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    return read_bytes(spark, location).decode("utf-8")
+
+
 def write_json(spark: SparkSession, location: str, values: dict, indent: int | None = None) -> None:
     write_text(spark, location, json.dumps(values, indent=indent, ensure_ascii=False) + "\n")
 
