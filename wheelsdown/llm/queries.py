@@ -11,12 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wheelsdown.llm import columns, quality, sharding, token_store, url_rules, warc
+from wheelsdown.llm.decontamination import find_contamination
+from wheelsdown.llm.language_model import fit_language_model
+from wheelsdown.llm.near_duplicates import Similarity, find_near_duplicates
+from wheelsdown.llm.pieces import encode_pieces
+from wheelsdown.llm.substrings import remove_repeats
 from wheelsdown.llm.tasks import staged
 from wheelsdown.session import scratch_folder, small_table, spread
 from wheelsdown.sources.tables import table_path
 
 SHARDS = 16
 END_ID = 2
+BYTE_PAIR_MODEL = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 URL_RULES = [
     ("allow", "com", "/"),
     ("block", "example.com", "/en/"),
@@ -42,6 +49,23 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return archived.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The component of each document, linking those that share 85% of their three-word shingles."""
+    similarity = Similarity(shingle_words=3, threshold=0.85)
+    return find_near_duplicates(read_corpus(spark, data_dir), similarity)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a copy of a benchmark item, and of which."""
+    benchmark = read_corpus(spark, data_dir, "benchmark")
+    return find_contamination(read_corpus(spark, data_dir), benchmark)
+
+
+def dropout_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's ids with a tenth of the merges skipped, and whether they decode to it."""
+    return encode_pieces(read_corpus(spark, data_dir), tokenizer_file(PIECE_MODEL))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main measurements and failure bits, under the first and current policy."""
     docs = spread(read_corpus(spark, data_dir))
@@ -64,11 +88,18 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents to a token store, and give the place and checksum of each as read."""
     folder = scratch_folder(spark, "tokens")
     docs = read_corpus(spark, data_dir)
-    token_store.write_tokens(docs, folder, tokenizer_file("byte_bpe_50k.json"), END_ID)
+    token_store.write_tokens(docs, folder, tokenizer_file(BYTE_PAIR_MODEL), END_ID)
     stored = token_store.read_tokens(spark, folder, packed=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def removed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in repeated windows, and a hash of the others."""
+    rest = remove_repeats(read_corpus(spark, data_dir).select("doc_id", "text"))
+    kept_sha256 = F.sha2(F.array_join(columns.words(columns.text()), " "), 256)
+    return rest.select("doc_id", "n_words", "n_removed", kept_sha256.alias("kept_sha256"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed, and by which rule. Hosts are matched as they are written."""
     urls = read_corpus(spark, data_dir, "pages").select("page_id", "url")
@@ -76,6 +107,13 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_rules.judge_urls(urls, rules, bare_hosts=False).drop("url")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likelihood of each document under models learnt from six sevenths of them."""
+    docs = read_corpus(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return fit_language_model(docs, held_out).score(docs, held_out)
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot, and the shard it would have if one more were appended."""
     content = columns.text().cast("binary")

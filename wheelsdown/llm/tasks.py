@@ -93,6 +93,12 @@ def text_slices(batches: Batches, size: int = SLICE_BYTES) -> Iterator[pa.Record
             yield batch.slice(start, end - start)
 
 
+def row_slices(batches: Batches, rows: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def whole_groups(batches: Batches, key: str, at_least: int = 1) -> Iterator[pa.RecordBatch]:
     """Cut batches that are sorted by a numeric key where it changes, after ``at_least`` rows."""
     held, count, last = [], 0, None
@@ -110,9 +116,8 @@ def whole_groups(batches: Batches, key: str, at_least: int = 1) -> Iterator[pa.R
 
 def rows_of(batches: Batches) -> Iterator[dict]:
     """Rows as dicts, converted a few at a time."""
-    for batch in batches:
-        for start in range(0, len(batch), 128):
-            yield from batch.slice(start, 128).to_pylist()
+    for batch in row_slices(batches, 128):
+        yield from batch.to_pylist()
 
 
 def columns_of(rows: Iterable[dict], schema: pa.Schema, size: int = 256) -> Iterator[dict]:

@@ -90,7 +90,8 @@ class Words:
 
     def between(self, starts: np.ndarray, ends: np.ndarray) -> pa.StringArray:
         """The strings at these byte ranges."""
-        return strings(self.data[stretches(starts, ends - starts)], offsets_of(ends - starts))
+        content = self.data.tobytes()
+        return pa.array([content[a:b] for a, b in zip(starts.tolist(), ends.tolist())], pa.string())
 
     def spelled(self, chosen: np.ndarray) -> pa.StringArray:
         """The words with these numbers."""
