@@ -27,8 +27,7 @@ def all_queries() -> dict[str, Callable]:
 
 def reference_sql(query: Callable) -> str | None:
     """The SQL that states the result of a query function, or None if it has none."""
-    package = query.__module__.rpartition(".")[0]
-    statement = files(package) / f"{query.__name__}.sql"
+    statement = files(query.__module__) / f"{query.__name__}.sql"
     if not statement.is_file():
         return None
     definitions = (files(__name__) / "definitions.sql").read_text(encoding="utf-8")
