@@ -65,8 +65,9 @@ class PieceModel:
         lengths = np.diff(np.searchsorted(places, offsets))
         draws = stretches(keys, lengths).view(np.uint64) * GOLDEN
 
-        # No merge can cross between two characters that are neighbours in no piece.
+        # No merge can cross between texts, or between characters that are neighbours in no piece.
         neighbours = self._pairs.get_indexer(self._pair(symbols[:-1], symbols[1:]))
+        neighbours[np.cumsum(lengths[lengths > 0]) - 1] = -1
         ends = np.flatnonzero(neighbours < 0) + 1
         agenda = _Agenda(self, symbols, self._merged[neighbours], draws, dropout)
         agenda.work_off(ends, np.diff(ends, prepend=0))
@@ -123,15 +124,16 @@ class _Agenda:
         model, symbols, candidates = self.model, self.symbols, self.candidates
         columns = np.arange(width, dtype=np.int32)[:, None]
         entries = model.priorities[candidates[np.minimum(starts + columns, ends - 1)]] | columns
+
+        def enter(runs: np.ndarray, places: np.ndarray, priorities) -> None:
+            column = places - starts[runs]
+            entries.ravel()[column * len(starts) + runs] = priorities | column
+
         while len(runs := np.flatnonzero((best := entries.min(axis=0)) < _NO_MERGE)):
             if 2 * len(runs) < len(starts):
-                entries, starts = entries.take(runs, axis=1), starts[runs]
+                entries, starts, ends = entries.take(runs, axis=1), starts[runs], ends[runs]
                 continue
 
-            def enter(runs: np.ndarray, places: np.ndarray, priorities) -> None:
-                column = places - starts[runs]
-                entries.ravel()[column * len(starts) + runs] = priorities | column
-
             left = starts[runs] + (best[runs] & 2**_COLUMN_BITS - 1)
             taken = self._is_taken(left, candidates[left])
             enter(runs[~taken], left[~taken], _NO_MERGE)
@@ -142,7 +144,8 @@ class _Agenda:
             self.start_of_symbol_ending_at[after - 1] = left
             enter(runs, right, _NO_MERGE)
 
-            candidates[left] = found = model.merged(pieces, symbols[after])
+            following = np.where(after < ends[runs], symbols[after], model.unknown)
+            candidates[left] = found = model.merged(pieces, following)
             enter(runs, left, model.priorities[found])
             inner = np.flatnonzero(left > starts[runs])
             before = self.start_of_symbol_ending_at[left[inner] - 1]
@@ -155,8 +158,8 @@ class _Agenda:
 
         def enter(left: np.ndarray) -> None:
             right = left + model.widths[symbols[left]]
-            pieces = model.merged(symbols[left], symbols[right])
-            self.candidates[left] = pieces
+            following = np.where(right < end, symbols[right], model.unknown)
+            self.candidates[left] = pieces = model.merged(symbols[left], following)
             wanted = (pieces != model.unknown) & self._is_taken(left, pieces)
             for entry in np.array([model.priorities[pieces], left, pieces]).T[wanted].tolist():
                 heapq.heappush(heap, entry)
