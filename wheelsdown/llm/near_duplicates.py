@@ -152,8 +152,9 @@ def _links(leaves: DataFrame, contents: DataFrame, similarity: Similarity) -> Da
     Every block of a leaf also gets the same few pivots. That joins a mass of near copies in linear
     time, and only the members outside of it need to be compared across blocks.
     """
-    needed = contents.join(leaves, "member", "left_semi").dropDuplicates(["member"])
-    needed = staged(needed, "compared-texts")
+    # The leaves grow with the corpus, so they are never broadcast.
+    needed = contents.join(leaves.hint("merge"), "member", "left_semi")
+    needed = staged(needed.dropDuplicates(["member"]), "compared-texts")
 
     def compare(cells: DataFrame) -> DataFrame:
         filled = cells.select("cell", "leads", "leaf", "member", "seats", "blocks")
