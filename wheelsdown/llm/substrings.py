@@ -54,7 +54,7 @@ def remove_repeats(docs: DataFrame, window: int = 35, block_pieces: int = 4096)
     )
     others = F.struct("*").withField("text", F.lit("")).alias("row")
     rows = docs.select(columns.text_key(), F.col("text").cast("string"), others)
-    marked = rows.join(spans, "text_key", "left").drop("text_key")
+    marked = rows.join(spans.hint("merge"), "text_key", "left").drop("text_key")
     schema = marked.drop("spans").schema.toNullable().add("n_words", "long").add("n_removed", "long")
     row = F.col("row")
     for name in ("text", "n_words", "n_removed"):
@@ -77,7 +77,8 @@ def _repeated_spans(docs: DataFrame, window: int, anchor_words: int, block_piece
 
     # An anchor that is a whole window has one distinct piece, however often it occurs.
     most_uses = block_pieces if anchor_words < window else 2**62
-    wanted = texts.join(_shared_anchors(distinct, most_uses), "row_key").drop("row_key")
+    shared = _shared_anchors(distinct, most_uses)
+    wanted = texts.join(shared.hint("merge"), "row_key").drop("row_key")
     schema = "source binary, offset long, anchor long, crowded boolean, text string"
     pieces = map_batches(wanted, _cut_pieces, schema, window, anchor_words)
     pieces = staged(pieces.select("*", columns.text_key()), "pieces")
