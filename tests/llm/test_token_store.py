@@ -12,7 +12,6 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, documents, in_any_order, prose, text, with_clashing_columns
-from wheelsdown.llm import byte_pairs
 from wheelsdown.llm.byte_pairs import ChunkEncoder
 from wheelsdown.llm.queries import BYTE_PAIR_MODEL, tokenizer_file
 from wheelsdown.llm.token_store import CorruptStoreError, read_tokens, write_tokens
@@ -29,7 +28,7 @@ def model_file():
 @pytest.fixture(scope="module", params=[BYTE_PAIR_MODEL, "word_bpe_49k.json"])
 def both_encoders(request):
     definition = Path(tokenizer_file(request.param)).read_text(encoding="utf-8")
-    return ChunkEncoder(definition, "<u2"), Tokenizer.from_str(definition)
+    return ChunkEncoder(definition, "<u2", slots=50), Tokenizer.from_str(definition)
 
 
 def ids_of(tokenizer, value):
@@ -40,9 +39,7 @@ def ids_of(tokenizer, value):
 @settings(deadline=None, database=None, max_examples=200)
 def test_cutting_and_caching_change_no_id(both_encoders, texts):
     encoder, library = both_encoders
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(byte_pairs, "CACHED_CHUNKS", 50)
-        found = [np.frombuffer(ids, "<u2").tolist() for ids in encoder.encode(pa.array(texts))]
+    found = [np.frombuffer(ids, "<u2").tolist() for ids in encoder.encode(pa.array(texts))]
     assert found == [ids_of(library, value) for value in texts]
 
 

@@ -2,74 +2,98 @@
 
 import functools
 import itertools
+import os
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-from wheelsdown.llm.words import bytes_of, is_space, offsets_of, strings
+from wheelsdown.llm.words import bytes_of, is_space, mix, offsets_of, strings
 
-CACHED_CHUNKS = 600_000
-LONGEST_CACHED_CHUNK = 40
+CACHE_SLOTS = 2**21
+CHUNKS_PER_CALL = 128
 
-# In UTF-8, all white space beyond ASCII starts with one of these bytes.
-_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
+# A cached chunk and its ids each take one cell: their bytes, zeros, and lastly their length.
+_CELL_BYTES = 24
 
 
 class ChunkEncoder:
     """Gives the ids that the tokenizer gives for whole texts.
 
     A byte-level tokenizer always starts a new piece at the last white space before a word. Texts
-    are cut there, and the library sees only the chunks that are not in a bounded cache. For any
-    other kind of tokenizer, each text is one chunk.
+    are cut there, and the library sees only the chunks that are not in a direct-mapped cache of
+    fixed size. Any other kind of tokenizer is given the whole texts.
     """
 
-    def __init__(self, definition: str, id_type: str):
+    def __init__(self, definition: str, id_type: str, slots: int = CACHE_SLOTS):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._id_type = np.dtype(id_type)
         self._starts_word = _word_starts(self._tokenizer)
-        self._cache: dict[str, bytes] = {}
+        self._token_bytes = _token_bytes(self._tokenizer)
+        self._cached_chunks, self._cached_ids = np.zeros((2, slots, _CELL_BYTES // 8), np.uint64)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The serialized ids of each text."""
+        if not self._starts_word.any():
+            return [self._ids([text]).tobytes() for text in texts.to_pylist()]
         data, offsets = bytes_of(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(is_space(data[:-1]))
-        is_cut[spaces] = self._starts_word[data[spaces + 1]]
-        # What follows the last byte of a text belongs to the next one.
-        is_cut[offsets[1:] - 1] = False
+        is_cut = self._before_words(data, offsets)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         chunks = strings(data, cuts).dictionary_encode()
-        distinct = self._lookup(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, id_offsets = bytes_of(pa.array(distinct, pa.binary()).take(chunks.indices))
-        return _split(ids.tobytes(), id_offsets[np.searchsorted(cuts, offsets)])
-
-    def _lookup(self, chunks: list[str]) -> list[bytes]:
-        if len(self._cache) > CACHED_CHUNKS:
-            # The chunks met first are the frequent ones.
-            self._cache = dict(itertools.islice(self._cache.items(), CACHED_CHUNKS * 3 // 4))
-        found = list(map(self._cache.get, chunks))
-        missing = [no for no, ids in enumerate(found) if ids is None]
-        for numbers in itertools.batched(missing, 1024):
-            for no, ids in zip(numbers, self._tokenize([chunks[no] for no in numbers])):
-                found[no] = ids
-                if len(chunks[no]) <= LONGEST_CACHED_CHUNK:
-                    self._cache[chunks[no]] = ids
+        ids, id_offsets = bytes_of(self._look_up(chunks.dictionary).take(chunks.indices))
+        return _binaries(ids, id_offsets[np.searchsorted(cuts, offsets)]).to_pylist()
+
+    def _before_words(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """True at each white space that a word of the same text follows."""
+        found = np.zeros(len(data) + 1, bool)
+        spaces = np.flatnonzero(is_space(data[:-1]))
+        found[spaces] = self._starts_word[data[spaces + 1]]
+        found[offsets[1:] - 1] = False
         return found
 
-    def _tokenize(self, chunks: list[str]) -> list[bytes]:
-        encoded = self._tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(chunks))
-        ids = np.array(encoded.ids, self._id_type)
-        return _split(ids.tobytes(), offsets_of(counts) * ids.itemsize)
+    def _look_up(self, chunks: pa.Array) -> pa.BinaryArray:
+        keys = _cells(chunks)
+        hashes = functools.reduce(lambda so_far, part: mix(so_far ^ part), keys.T, 0)
+        slots = (hashes % len(self._cached_chunks)).view(np.int64)
+        fits = keys[:, -1] != 0
+        is_hit = fits & (self._cached_chunks.take(slots, axis=0) == keys).all(axis=1)
+        hits, misses = np.flatnonzero(is_hit), np.flatnonzero(~is_hit)
+        known = _contents(self._cached_ids.take(slots[hits], axis=0))
+        learnt = self._tokenize(chunks.take(misses))
+
+        values = _cells(learnt)
+        # One newcomer for each slot whose chunk was not asked for just now.
+        new = np.flatnonzero(fits[misses] & (values[:, -1] != 0))
+        new = new[~np.isin(slots[misses[new]], slots[hits], kind="table")]
+        free, firsts = np.unique(slots[misses[new]], return_index=True)
+        self._cached_chunks[free] = keys[misses[new[firsts]]]
+        self._cached_ids[free] = values[new[firsts]]
+        order = np.argsort(np.concatenate([hits, misses]), kind="stable")
+        return pa.concat_arrays([known, learnt]).take(order)
+
+    def _tokenize(self, chunks: pa.Array) -> pa.BinaryArray:
+        """Chunks that start a word are encoded in a row, and parted by the lengths of the tokens."""
+        data, offsets = bytes_of(chunks)
+        may_follow = self._before_words(data, offsets)[offsets]
+        may_follow[::CHUNKS_PER_CALL] = False
+        ids = self._ids(strings(data, offsets[~may_follow]).to_pylist())
+        cuts = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+        return _binaries(ids.view(np.uint8), cuts * ids.itemsize)
+
+    def _ids(self, texts: list[str]) -> np.ndarray:
+        encode = functools.partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        each = (encode([text])[0].ids for text in texts)
+        return np.fromiter(itertools.chain.from_iterable(each), self._id_type)
 
 
 @functools.lru_cache(maxsize=1)
 def worker_encoder(definition: str, id_type: str) -> ChunkEncoder:
-    """An encoder whose cache serves all tasks of one Python worker."""
+    """An encoder whose cache serves all tasks of one Python worker, which has a single core."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return ChunkEncoder(definition, id_type)
 
 
@@ -81,12 +105,41 @@ def _word_starts(tokenizer: Tokenizer) -> np.ndarray:
         and splitter.use_regex
         and not splitter.add_prefix_space
         and tokenizer.normalizer is None
-        and all(token.content.split() == [token.content] and not token.rstrip for token in added)
+        and all(tokenizer.token_to_id(letter) is not None for letter in splitter.alphabet())
+        and not any(t.lstrip or t.rstrip or t.content.split() != [t.content] for t in added)
     )
     starts = (np.arange(256) > 0x20) & splits_at_spaces
-    starts[_SPACE_LEADS + [token.content.encode()[0] for token in added]] = False
+    # In UTF-8, all white space beyond ASCII starts with one of these four bytes.
+    starts[[0xC2, 0xE1, 0xE2, 0xE3, *(token.content.encode()[0] for token in added)]] = False
     return starts
 
 
-def _split(content: bytes, offsets: np.ndarray) -> list[bytes]:
-    return [content[start:end] for start, end in itertools.pairwise(offsets.tolist())]
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """How many bytes of text each id of a byte-level vocabulary stands for."""
+    lengths = {no: len(token) for token, no in tokenizer.get_vocab().items()}
+    added = tokenizer.get_added_tokens_decoder()
+    lengths |= {no: len(token.content.encode()) for no, token in added.items()}
+    return np.array([lengths.get(no, 0) for no in range(max(lengths) + 1)])
+
+
+def _cells(values: pa.Array) -> np.ndarray:
+    """Each value as a cell, which is all zeros if the value is too long."""
+    lengths = pc.binary_length(values).to_numpy()
+    fits = lengths < _CELL_BYTES
+    cells = np.zeros((len(values), _CELL_BYTES), np.uint8)
+    cells[:, -1] = lengths * fits
+    cells[_is_content(cells)] = bytes_of(values.filter(fits))[0]
+    return cells.view(np.uint64)
+
+
+def _contents(cells: np.ndarray) -> pa.BinaryArray:
+    cells = cells.view(np.uint8)
+    return _binaries(cells[_is_content(cells)], offsets_of(cells[:, -1]))
+
+
+def _is_content(cells: np.ndarray) -> np.ndarray:
+    return np.arange(_CELL_BYTES, dtype=np.uint8) < cells[:, -1:]
+
+
+def _binaries(data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    return strings(data, offsets).cast(pa.binary())
