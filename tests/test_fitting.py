@@ -44,9 +44,10 @@ def test_two_flights_are_enough(spark):
     assert terms.set_index("feature").spread["flight_month"] == 0
 
 
-def test_the_solver_stops_at_max_iter(spark):
+def test_the_solver_stops_at_max_iter_and_says_so(spark, caplog):
     train = table(spark, "train_flights", labelled_flights(200))
-    assert fit_model(train, FitSettings(max_iter=3)).iterations == 3
+    fit = fit_model(train, FitSettings(max_iter=3))
+    assert (fit.iterations, fit.converged) == (3, False) and "max_iter=3" in caplog.text
 
 
 @pytest.mark.parametrize("labels", [[], [1, 1, 1]])
@@ -116,9 +117,10 @@ def test_each_quarter_is_predicted_from_earlier_flights_only(spark, tmp_path):
 
 def test_large_and_small_groups_reach_the_same_optimum(spark):
     rows = labelled_flights(1200) + [flight(-1, airline="only late", arrival_delayed=1)]
+    rows += [flight(-2 - late, airline="two", distance=late, arrival_delayed=late) for late in (0, 1)]
     train, local = table(spark, "train_flights", rows), pd.DataFrame(rows)
     groups = trainable_groups(train, "airline")
-    terms = fit_groups(train, groups, in_task_rows=(100, 400)).toPandas()
+    terms = fit_groups(train, groups).toPandas()
     assert set(terms.airline) == set(local.airline) - {"only late"}
     assert local.airline.value_counts().max() > 400
     for airline, own_terms in terms.groupby("airline"):

@@ -23,15 +23,20 @@ def standardised(number: str, center: Column | float, spread: Column | float) ->
     return (F.col(number) - center) / divisor
 
 
-def number_statistics(train: DataFrame) -> DataFrame:
-    """Each number's mean (``center``) and population standard deviation (``spread``).
+def spread_of(number: str) -> str:
+    """SQL for the population standard deviation.
 
     Merging partial variances can leave a rounding error where the true value is 0. Dividing by
     it would blow the column up, so constant columns are recognised by their range.
     """
+    return f"if(min({number}) = max({number}), 0D, stddev_pop({number}))"
+
+
+def number_statistics(train: DataFrame) -> DataFrame:
+    """Each number's mean (``center``) and population standard deviation (``spread``)."""
     statistics = ", ".join(
         f"""struct('{number}' AS feature, count(*) AS row_count, avg({number}) AS center,
-                   if(min({number}) = max({number}), 0D, stddev_pop({number})) AS spread)"""
+                   {spread_of(number)} AS spread)"""
         for number in NUMBERS
     )
     return train.selectExpr(f"inline(array({statistics}))")

@@ -1,43 +1,23 @@
-"""Fit L2-penalised logistic models with Spark ML.
-
-The objective is ``0.5 * |w|^2 + C * sum(row weight * log loss)``, with a free intercept.
-
-Given to Spark ML as ``regParam``, that penalty costs hundreds of passes over the data, and more
-the larger the table. Raising all weights of one feature while lowering the intercept changes no
-score, so only the comparatively tiny penalty guides the solver along that valley. Therefore:
-
-* The penalty is given as data, two rows per weight (a data augmentation prior, see Greenland and
-  Mansournia, Statistics in Medicine 34, 2015). Spark ML scales its search by the data's variances,
-  which then reflect the whole objective.
-* Each code feature gets a free *level*, and its codes are drawn to that level instead of to zero.
-  Subtracting the levels afterwards, and adding them to the intercept, gives the same optimum.
-"""
+"""Fit L2-penalised logistic models, and turn the solver's weights into tables of terms."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from wheelsdown.columns import CODES, LABEL, NUMBERS, PREPARED_COLUMNS, TERM_SCHEMA
 from wheelsdown.errors import DataError
+from wheelsdown.functions.expressions import first_match
 from wheelsdown.operators.encoding import Encoder, balanced_weights
-from wheelsdown.operators.lookup import BROADCAST_LIMIT_BYTES, join_lookup
+from wheelsdown.operators.lookup import join_lookup
 from wheelsdown.operators.scoring import INTERCEPT, Model
+from wheelsdown.operators.solver import MIN_ROWS_PER_TASK, Prior, solve
 from wheelsdown.session import checkpoint, concurrently, small_table, spread
 from wheelsdown.settings import FitSettings
 
-# Relative to the loss of the training rows.
-TOLERANCE = 1e-8
-# Every pass starts one task per partition, which is not worth it for fewer rows.
-MIN_ROWS_PER_TASK = 50_000
-# Spark ML broadcasts all weights, eight bytes each, for every pass.
-MAX_WEIGHTS = BROADCAST_LIMIT_BYTES // 8
-
 # What a flight has in the positions after the encoder's: 0 for each level, 1 for the intercept.
 _UNPENALISED = (*[0.0] * len(CODES), 1.0)
 
@@ -50,6 +30,7 @@ class Fit:
     settings: FitSettings
     train_rows: int
     iterations: int
+    converged: bool
     mean_objective: float
 
 
@@ -65,8 +46,6 @@ def fit_models(train: DataFrame, grid: Sequence[FitSettings]) -> list[Fit]:
     balance = {row[LABEL]: row.class_weight for row in classes}
     if set(balance) != {0, 1}:
         raise DataError(f"Training needs rows of the classes 0 and 1, but found {list(balance)}")
-    if encoder.width > MAX_WEIGHTS:
-        raise DataError(f"Too many distinct codes for one model: {encoder.dictionary.sizes}")
     rows = sum(row.class_rows for row in classes)
     shared = spread(train.select(*PREPARED_COLUMNS), max_tasks=1 + rows // MIN_ROWS_PER_TASK)
     vectors = checkpoint(encoder.training_vectors(shared, [LABEL], _UNPENALISED))
@@ -74,69 +53,27 @@ def fit_models(train: DataFrame, grid: Sequence[FitSettings]) -> list[Fit]:
     def fit(settings: FitSettings) -> Fit:
         by_class = [balance[0], balance[1]] if settings.class_weight else [1.0, 1.0]
         weight = F.lit(by_class)[F.col(LABEL)]
-        prior = _Prior(encoder, settings.c_value)
+        prior = Prior(encoder.width, settings.c_value)
+        penalty = prior.rows(_penalised(encoder), encoder.width + len(_UNPENALISED))
+        weighted = vectors.select("features", LABEL, weight.alias("weight")).union(penalty)
         # Row weights add up to the number of rows, balanced or not.
-        total_weight = rows + prior.total_weight
-        solved = LogisticRegression(
-            labelCol=LABEL,
-            weightCol="weight",
-            family="binomial",
-            fitIntercept=False,
-            maxIter=settings.max_iter,
-            tol=TOLERANCE * rows / total_weight,
-        ).fit(vectors.select("features", LABEL, weight.alias("weight")).union(prior.rows(spark)))
-        summary = solved.summary
-        weights, intercept = _without_levels(solved.coefficients.toArray(), encoder)
-        loss = summary.objectiveHistory[-1] * total_weight - prior.loss(weights)
+        solution = solve(weighted, rows + prior.total_weight, rows, settings.max_iter)
+        weights, intercept = _without_levels(solution.coefficients, encoder)
+        loss = solution.loss - prior.loss(weights)
         objective = float(loss + weights @ weights / (2 * settings.c_value))
         model = Model.from_terms(checkpoint(_terms(weights, intercept, encoder)))
-        return Fit(model, settings, rows, summary.totalIterations, objective / rows)
+        return Fit(model, settings, rows, solution.iterations, solution.converged, objective / rows)
 
     return concurrently(spark, fit, grid)
 
 
-@dataclass(frozen=True)
-class _Prior:
-    """The penalty as rows.
-
-    One row of each class with margin ``step * w`` adds ``w^2 / (2 * C)`` to the loss, besides a
-    constant and a relative error of ``(step * w)^2 / 24``.
-    """
-
-    encoder: Encoder
-    c_value: float
-
-    @property
-    def step(self) -> float:
-        """A strong penalty keeps weights small, and a longer step keeps the constant small."""
-        return 0.01 / self.c_value**0.25
-
-    @property
-    def row_weight(self) -> float:
-        return 2 / (self.c_value * self.step**2)
-
-    @property
-    def total_weight(self) -> float:
-        return 2 * self.encoder.width * self.row_weight
-
-    def loss(self, weights: np.ndarray) -> float:
-        margins = self.step * weights
-        return self.row_weight * np.sum(np.logaddexp(0, margins) + np.logaddexp(0, -margins))
-
-    def rows(self, spark: SparkSession) -> DataFrame:
-        width, step = self.encoder.width, self.step
-        ends = np.cumsum(list(self.encoder.dictionary.sizes.values()))
-        level = " + ".join([str(width), *[f"int(id >= {end})" for end in ends]])
-        is_code = f"id < {ends[-1]}"
-        sparse = f"""named_struct('features', named_struct(
-            'type', 0, 'size', {width + len(_UNPENALISED)},
-            'indices', if({is_code}, array(id, {level}), array(id)),
-            'values', if({is_code}, array({step}, -{step}), array({step}))))"""
-        # No built-in function makes a sparse vector, but the JSON reader knows their layout.
-        vector = F.from_json(F.to_json(F.expr(sparse)), StructType().add("features", VectorUDT()))
-        return spark.range(width, numPartitions=1).select(
-            vector["features"], F.explode(F.lit([0, 1])), F.lit(self.row_weight)
-        )
+def _penalised(encoder: Encoder) -> DataFrame:
+    """Each of the encoder's positions and, for a code, the position of its feature's level."""
+    ends = np.cumsum(list(encoder.dictionary.sizes.values()))
+    level = first_match((f"id < {end}", encoder.width + no) for no, end in enumerate(ends))
+    tasks = 1 + 2 * encoder.width // MIN_ROWS_PER_TASK
+    positions = encoder.dictionary.entries.sparkSession.range(encoder.width, numPartitions=tasks)
+    return positions.selectExpr("id AS position", f"{level} AS level")
 
 
 def _without_levels(coefficients: np.ndarray, encoder: Encoder) -> tuple[np.ndarray, float]:
@@ -150,7 +87,8 @@ def _terms(weights: np.ndarray, intercept: float, encoder: Encoder) -> DataFrame
     dictionary, scaler = encoder.dictionary, encoder.scaler
     spark = dictionary.entries.sparkSession
     of_codes, of_numbers = np.split(weights, [dictionary.width])
-    by_column = small_table(spark, enumerate(of_codes), "column_index int, weight double")
+    columns = np.arange(len(of_codes), dtype=np.int32)
+    by_column = spark.createDataFrame(pa.table({"column_index": columns, "weight": of_codes}))
     codes = join_lookup(dictionary.entries, by_column, ["column_index"], dictionary.size_bytes)
     numbers = [
         (name, "", weight, scaler.centers[name], scaler.spreads[name])

@@ -1,55 +1,70 @@
-"""A separate model for every group of flights, however unequal the groups are."""
+"""A separate model for every group of flights, however many and unequal the groups are.
 
-from functools import reduce
+All models are one Spark ML fit in which each group has columns of its own. No row touches another
+group's columns, so the objective is the sum of the groups' objectives and has their optima. Rows
+are never brought together by group, and a group of two rows takes the same path as one of billions.
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+The vector holds first one position for each code of each group. Then every group has a block of
+its standardised numbers, the levels of its three code features, and its intercept.
+"""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wheelsdown.columns import CODES, LABEL, NUMBERS, PREPARED_COLUMNS, TERM_SCHEMA
-from wheelsdown.functions import small_fit
 from wheelsdown.functions.metrics import COUNTS, confusion_counts, metric_columns
-from wheelsdown.operators.fitting import fit_model
-from wheelsdown.operators.lookup import join_lookup, measure
-from wheelsdown.operators.scoring import score_by
-from wheelsdown.session import checkpoint, concurrently, small_table, stage
+from wheelsdown.operators.encoding import code_rows, spread_of, standardised
+from wheelsdown.operators.lookup import join_lookup, measure, table_bytes
+from wheelsdown.operators.ordering import with_position
+from wheelsdown.operators.scoring import INTERCEPT, score_by
+from wheelsdown.operators.solver import Prior, solve, sparse_layout
+from wheelsdown.session import releasing_scratch, scratch_folder, small_table
 from wheelsdown.settings import FitSettings
 
-# One task fits a group of up to a quarter of all rows, within these bounds. The upper one is a
-# few tens of megabytes; below the lower one, starting a distributed fit takes far longer.
-IN_TASK_ROWS = (10_000, 200_000)
-
-cloudpickle.register_pickle_by_value(small_fit)
+_FIRST_LEVEL = len(NUMBERS)
+_BLOCK = len(NUMBERS) + len(CODES) + 1
 
 
 def trainable_groups(train: DataFrame, group: str) -> DataFrame:
-    """The groups that have both classes, with their number of ``train_rows``."""
-    sizes = train.groupBy(group).agg(
-        F.count("*").alias("train_rows"), (F.min(LABEL) < F.max(LABEL)).alias("both_classes")
+    """The groups that have both classes, with their ``train_rows`` and what each fit learns first."""
+    statistics = train.where(F.col(group).isNotNull()).groupBy(group)
+    statistics = statistics.agg(
+        F.count("*").alias("train_rows"),
+        F.sum(LABEL).alias("delayed_rows"),
+        *[F.avg(number).alias(f"{number}_center") for number in NUMBERS],
+        *[F.expr(spread_of(number)).alias(f"{number}_spread") for number in NUMBERS],
     )
-    return checkpoint(sizes.where("both_classes").drop("both_classes"))
+    both_classes = statistics.where("delayed_rows BETWEEN 1 AND train_rows - 1")
+    return with_position(both_classes, [group], "group_no")
 
 
 def fit_groups(
-    train: DataFrame,
-    groups: DataFrame,
-    settings: FitSettings = FitSettings(),
-    in_task_rows: tuple[int, int] = IN_TASK_ROWS,
+    train: DataFrame, groups: DataFrame, settings: FitSettings = FitSettings()
 ) -> DataFrame:
-    """The terms of a model for each of the ``trainable_groups``, learnt from its own rows alone.
-
-    The many small groups are fitted in a single job, one call per group. A group that is too
-    large for a task gets a distributed fit of its own.
-    """
-    group = groups.columns[0]
+    """The terms of a model for each of the ``trainable_groups``, learnt from its own rows alone."""
+    spark, (group, group_type) = train.sparkSession, groups.dtypes[0]
+    summary = F.count("*"), F.sum("train_rows"), F.min("train_rows"), table_bytes(groups)
+    n_groups, n_rows, fewest_rows, group_bytes = groups.agg(*summary).first()
+    if not n_groups:
+        return small_table(spark, [], f"{group} {group_type}, {TERM_SCHEMA}")
     train = train.select(*dict.fromkeys([group, *PREPARED_COLUMNS]))
-    all_rows = groups.agg(F.sum("train_rows")).first()[0] or 0
-    fewest, most = in_task_rows
-    is_small = F.col("train_rows") <= min(max(all_rows // 4, fewest), most)
-    small, large = (groups.where(condition).select(group) for condition in (is_small, ~is_small))
-    tables = [_fit_in_tasks(train, small, settings), *_fit_on_cluster(train, large, settings)]
-    return reduce(DataFrame.unionByName, tables)
+    rows = join_lookup(train, groups, [group], group_bytes, "inner")
+    codes = _numbered_codes(rows)
+    n_codes, code_bytes = codes.agg(F.count("*"), table_bytes(codes)).first()
+    size, block = n_codes + _BLOCK * n_groups, n_codes + _BLOCK * (F.col("group_no") - 1)
+
+    prior = Prior(n_codes + len(NUMBERS) * n_groups, settings.c_value)
+    of_numbers = groups.select(F.explode(F.sequence(block, block + len(NUMBERS) - 1)), F.lit(None))
+    penalised = codes.select("position", (block + F.col("level")).alias("level")).union(of_numbers)
+    with releasing_scratch(spark):
+        vectors = _vectors(_with_positions(rows, codes, code_bytes), size, block, settings)
+        weighted = vectors.union(prior.rows(penalised, size))
+        solution = solve(weighted, n_rows + prior.total_weight, fewest_rows, settings.max_iter)
+    return _terms(*np.split(solution.coefficients, [n_codes]), codes, groups)
 
 
 def measure_groups(test: DataFrame, groups: DataFrame, terms: DataFrame) -> DataFrame:
@@ -57,39 +72,55 @@ def measure_groups(test: DataFrame, groups: DataFrame, terms: DataFrame) -> Data
     group = groups.columns[0]
     counts = score_by(test, terms, group).groupBy(group)
     counts = counts.agg(F.count("*").alias("test_rows"), *confusion_counts())
-    measured = groups.join(counts, group, "left").fillna(0, ["test_rows", *COUNTS])
-    return measured.withColumns(metric_columns())
-
-
-def _fit_in_tasks(train: DataFrame, groups: DataFrame, settings: FitSettings) -> DataFrame:
-    ((group, group_type),) = groups.dtypes
-    balanced = settings.class_weight is not None
-    arguments = (CODES, NUMBERS, LABEL, settings.c_value, balanced, settings.max_iter)
-
-    def fit(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        return small_fit.fit_terms(rows, *arguments).assign(**{group: key[0]})
-
-    # A fixed number of partitions: fitting costs far more than the size of its input suggests.
-    partitions = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        join_lookup(train, groups, [group], measure(groups), "left_semi")
-        .repartition(partitions, group)
-        .groupBy(group)
-        .applyInPandas(fit, f"{group} {group_type}, {TERM_SCHEMA}")
-    )
-
-
-def _fit_on_cluster(train: DataFrame, groups: DataFrame, settings: FitSettings) -> list[DataFrame]:
-    """One pass gives each group a folder of its own, so no fit reads another group's rows."""
-    ((group, group_type),) = groups.dtypes
-    values = [value for (value,) in groups.collect()]
-    if not values:
-        return []
-    numbers = small_table(train.sparkSession, enumerate(values), f"no int, {group} {group_type}")
-    filed = stage(join_lookup(train, numbers, [group], measure(numbers), "inner"), "groups", "no")
-
-    def fit(no: int) -> DataFrame:
-        terms = fit_model(filed.where(F.col("no") == no), settings).model.terms
-        return terms.withColumn(group, F.lit(values[no]).cast(group_type))
-
-    return concurrently(train.sparkSession, fit, range(len(values)))
+    measured = groups.select(group, "train_rows").join(counts, group, "left")
+    return measured.fillna(0, ["test_rows", *COUNTS]).withColumns(metric_columns())
+
+
+def _numbered_codes(rows: DataFrame) -> DataFrame:
+    """Each group's codes with their ``position``, and the place of their ``level`` in the block."""
+    level = _FIRST_LEVEL - 1 + F.array_position(F.lit(list(CODES)), F.col("feature")).cast("int")
+    codes = code_rows(rows, "group_no").distinct().withColumn("level", level)
+    numbered = with_position(codes, ["group_no", "level", "category"], "position")
+    return numbered.withColumn("position", F.col("position") - 1)
+
+
+def _with_positions(rows: DataFrame, codes: DataFrame, code_bytes: int) -> DataFrame:
+    for code in CODES:
+        known = codes.where(F.col("feature") == code)
+        known = known.selectExpr("group_no", f"category AS {code}", f"position AS {code}_position")
+        rows = join_lookup(rows, known, ["group_no", code], code_bytes)
+    return rows
+
+
+def _vectors(rows: DataFrame, size: int, block: Column, settings: FitSettings) -> DataFrame:
+    """The solver's input, written once so that its passes do not repeat the joins."""
+    entries = [(F.col(f"{code}_position"), F.lit(1.0)) for code in CODES]
+    for at, number in enumerate(NUMBERS):
+        scaled = standardised(number, F.col(f"{number}_center"), F.col(f"{number}_spread"))
+        entries.append((block + at, scaled))
+    entries.append((block + _BLOCK - 1, F.lit(1.0)))
+    indices, values = (F.array(*side) for side in zip(*entries))
+    balanced = f"train_rows / 2 / if({LABEL} = 1, delayed_rows, train_rows - delayed_rows)"
+    weight = F.expr(balanced if settings.class_weight else "1D").alias("weight")
+    folder = scratch_folder(rows.sparkSession, "vectors")
+    rows.select(sparse_layout(size, indices, values), LABEL, weight).write.parquet(folder)
+    schema = StructType().add("features", VectorUDT()).add(rows.schema[LABEL]).add("weight", "double")
+    return rows.sparkSession.read.schema(schema).parquet(folder)
+
+
+def _terms(
+    of_codes: np.ndarray, of_blocks: np.ndarray, codes: DataFrame, groups: DataFrame
+) -> DataFrame:
+    spark, group = groups.sparkSession, groups.columns[0]
+    raised = spark.createDataFrame(pa.table({"position": np.arange(len(of_codes)), "raised": of_codes}))
+    blocks = pa.ListArray.from_arrays(np.arange(0, len(of_blocks) + 1, _BLOCK), of_blocks)
+    blocks = pa.table({"group_no": np.arange(1, len(blocks) + 1), "block": blocks})
+    fitted = groups.join(spark.createDataFrame(blocks), "group_no")
+    code_terms = codes.join(raised, "position").join(fitted, "group_no")
+    code_terms = code_terms.withColumn("weight", F.col("raised") - F.get("block", "level"))
+    intercept = " + ".join(f"block[{at}]" for at in range(_FIRST_LEVEL, _BLOCK))
+    others = [f"'{INTERCEPT}', '', {intercept}, 0D, 1D"]
+    others += [f"'{n}', '', block[{at}], {n}_center, {n}_spread" for at, n in enumerate(NUMBERS)]
+    return code_terms.selectExpr(
+        group, "feature", "category", "weight", "0D AS center", "1D AS spread"
+    ).union(fitted.selectExpr(group, f"stack({len(others)}, {', '.join(others)})"))

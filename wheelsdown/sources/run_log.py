@@ -14,7 +14,8 @@ from wheelsdown.sources.tables import SCHEMAS
 
 DEFAULT_EXPERIMENT = "arrival-delay"
 RECORD_SCHEMA = (
-    f"{SCHEMAS['tracked_runs']}, model_id bigint, model_path string, metrics_path string"
+    f"{SCHEMAS['tracked_runs']}, iterations int, converged boolean, "
+    "model_id bigint, model_path string, metrics_path string"
 )
 
 
