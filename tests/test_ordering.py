@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wheelsdown.operators import lookup, selection
 from wheelsdown.operators.ordering import PLACE, look_back, with_position, with_running_totals
-from wheelsdown.session import small_table
+from wheelsdown.session import default_settings, small_table
 
 SCHEMA = "key int, step bigint, amount int"
 
@@ -43,6 +43,16 @@ def test_look_back_sees_exactly_the_earlier_rows(spark, partitions, count, reach
         assert row.seen == earlier[-reach - 1 :]
 
 
+def test_look_back_is_right_if_the_setting_changes_before_it_runs(spark, partitions):
+    def previous(lent, window):
+        return lent.withColumn("previous", F.lag("id", 1, -1).over(window))
+
+    planned = look_back(spark.range(3000), [], ["id"], 1, previous)
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert sorted(row.previous for row in planned.collect()) == list(range(-1, 2999))
+
+
 def test_look_back_spreads_a_single_key_over_all_tasks(spark):
     rows = spark.range(8000).withColumn("key", F.lit(1))
 

@@ -25,11 +25,11 @@ def join_lookup(
 ) -> DataFrame:
     """Broadcast ``table`` if its measured size allows, else shuffle with salted keys.
 
-    The salt spreads the rows of a frequent key, such as a hub airport or one huge file, over
-    many tasks; adaptive execution splits what is still too large.
+    The salt is the partition a row comes from. It spreads a frequent key, such as a hub airport,
+    over many tasks even if its rows are identical; adaptive execution splits what is still large.
     """
     if size_bytes <= BROADCAST_LIMIT_BYTES:
         return rows.join(F.broadcast(table), list(on), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
+    salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")

@@ -46,7 +46,7 @@ def look_back(
     also numbered from 1 in that order.
     """
     partitions = _range_count(rows.sparkSession)
-    ranged = _in_ranges(rows, [*keys, *order])
+    ranged = _in_ranges(rows, [*keys, *order], partitions)
     if position:
         ranged = _numbered(ranged, position)
     furthest = f"least({RANGE} + int(greatest({reach} - {_ROWS_AFTER}, 0)), {partitions - 1})"
@@ -109,10 +109,11 @@ def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence, n: int, rank
     return numbered.where(F.col(rank) <= n)
 
 
-def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def _in_ranges(rows: DataFrame, order: Sequence[str], count: int | None = None) -> DataFrame:
+    """Without a ``count``, the number of ranges is only settled when the plan runs."""
     rows_after = F.monotonically_increasing_id() % IDS_PER_PARTITION
     return (
-        rows.repartitionByRange(*order)
+        rows.repartitionByRange(*filter(None, [count]), *order)
         .sortWithinPartitions(*order, ascending=False)
         .withColumns({RANGE: F.spark_partition_id(), _ROWS_AFTER: rows_after})
     )
