@@ -50,7 +50,7 @@ def publish_if_better(
 ) -> Contest:
     """Train a candidate, and publish it only if its F1 on ``test`` beats the serving model's."""
     to_beat = quality(serving.score(test)).first()
-    run = train_candidate(train, test, workspace, settings, run_name="retrain")
+    run = train_candidate(train, test, workspace, settings, "retrain", to_beat.f1)
     published = None
     if run.quality.f1 > to_beat.f1:
         published = publish(workspace.registry().load(run.saved.model_id), workspace, data_set)

@@ -32,8 +32,9 @@ def train_candidate(
     workspace: Workspace,
     settings: FitSettings = FitSettings(),
     run_name: str | None = None,
+    f1_to_beat: float | None = None,
 ) -> TrainedRun:
-    return train_grid(train, test, workspace, {run_name: settings})[0]
+    return train_grid(train, test, workspace, {run_name: settings}, f1_to_beat)[0]
 
 
 def train_grid(
@@ -41,8 +42,13 @@ def train_grid(
     test: DataFrame,
     workspace: Workspace,
     grid: Mapping[str | None, FitSettings] = STANDARD_GRID,
+    f1_to_beat: float | None = None,
 ) -> list[TrainedRun]:
-    """One run per named setting. Each keeps its own model; the last is the newest candidate."""
+    """One run per named setting. Each keeps its own model; the last is the newest candidate.
+
+    A candidate that does not exceed ``f1_to_beat`` is marked as rejected, and never serves unless
+    someone publishes it.
+    """
     spark = workspace.spark
     runs = []
     with ExitStack() as tracking:
@@ -51,11 +57,14 @@ def train_grid(
         results = concurrently(spark, lambda fit: quality(fit.model.score(test)).first(), fits)
         for name, record, fit, result in zip(grid, records, fits, results):
             scores = {metric: result[metric] for metric in METRICS}
-            with workspace.saving(fit.model, CANDIDATE) as saved:
+            rejected = f1_to_beat is not None and result.f1 <= f1_to_beat
+            with workspace.saving(fit.model, CANDIDATE, rejected) as saved:
                 metrics_path = f"{saved.folder}/{METRICS_FILE}"
                 files.write_json(spark, metrics_path, scores, indent=4)
             record.update(
                 scores=scores,
+                iterations=fit.iterations,
+                converged=fit.converged,
                 model_id=saved.model_id,
                 model_path=saved.folder,
                 metrics_path=metrics_path,

@@ -1,10 +1,10 @@
 """How saved models fare on the requests that the service really received."""
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wheelsdown.columns import FEATURES, LABEL
-from wheelsdown.functions.expressions import first_match
+from wheelsdown.functions.expressions import with_costly_columns
 from wheelsdown.functions.metrics import confusion_counts, metric_columns
 from wheelsdown.operators.calls import accepted_requests, call_date, once_each
 from wheelsdown.operators.dataset import label_flights
@@ -79,13 +79,13 @@ def accuracy_on_outcomes(calls: DataFrame, flights: DataFrame, model: Model) ->
     return counts.withColumns(metric_columns())
 
 
-def replay_with_loaded_models(calls: DataFrame, saved: list[Row], terms: DataFrame) -> DataFrame:
+def replay_with_loaded_models(calls: DataFrame, catalog: DataFrame, terms: DataFrame) -> DataFrame:
     """Score each valid request with the model its server had in memory.
 
     A server loads the model in force at its first valid request for which there is one, and never
     reloads. ``outdated`` tells that another model was in force by the time of the request.
     """
-    accepted = accepted_requests(calls).withColumn("in_force", _model_in_force(saved))
+    accepted = _with_model_in_force(accepted_requests(calls), catalog)
     loaded = checkpoint(
         accepted.where("in_force IS NOT NULL")
         .groupBy("server_id")
@@ -106,12 +106,10 @@ def replay_with_loaded_models(calls: DataFrame, saved: list[Row], terms: DataFra
     )
 
 
-def _model_in_force(saved: list[Row]) -> Column:
-    """The newest model published by ``received_at``, or else the newest candidate by then."""
-    ranked = sorted(saved, key=lambda row: (row.stage == "published", row.model_id), reverse=True)
-    cases, earliest = [], None
-    for model in ranked:
-        if model.stage in ("published", "candidate") and (not cases or model.saved_at < earliest):
-            earliest = model.saved_at
-            cases.append((f"received_at >= TIMESTAMP_NTZ '{earliest}'", f"{model.model_id}L"))
-    return F.expr(first_match([*cases, ("true", "bigint(NULL)")]))
+def _with_model_in_force(requests: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add ``in_force``: the newest model published by ``received_at``, else the newest candidate."""
+    models = catalog.where("stage IN ('published', 'candidate')")
+    ranked = models.selectExpr("collect_list(struct(stage = 'published', model_id, saved_at))")
+    in_force = F.expr("array_max(filter(_models, model -> model.saved_at <= received_at)).model_id")
+    listed = requests.withColumn("_models", ranked.scalar())
+    return with_costly_columns(listed, {"in_force": in_force}).drop("_models")

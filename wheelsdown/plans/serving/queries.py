@@ -68,7 +68,7 @@ def replay_loaded_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid request as scored by the model its server had loaded, and if that was outdated."""
     registry = ModelRegistry.from_tables(spark, data_dir)
     return live_traffic.replay_with_loaded_models(
-        _calls(spark, data_dir), registry.saved(), registry.terms
+        _calls(spark, data_dir), registry.catalog, registry.terms
     )
 
 

@@ -85,11 +85,11 @@ def fit_per_airline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retrain_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving and a retrained model on the same test set, and which of them serves next."""
-    serving = ModelRegistry.from_tables(spark, data_dir).serving()
+    stored = ModelRegistry.from_tables(spark, data_dir)
     contest = publish_if_better(
         *read_sets(spark, data_dir),
-        serving,
-        scratch_workspace(spark),
+        stored.serving(),
+        scratch_workspace(spark, ids_above=stored.highest_id()),
         data_set=table_path(data_dir, "train_flights"),
     )
     won = contest.published is not None
@@ -99,8 +99,9 @@ def retrain_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the newest candidate, and return its terms as read back from where it serves."""
-    candidate = ModelRegistry.from_tables(spark, data_dir).newest_candidate()
-    workspace = scratch_workspace(spark)
+    stored = ModelRegistry.from_tables(spark, data_dir)
+    candidate = stored.newest_candidate()
+    workspace = scratch_workspace(spark, ids_above=stored.highest_id())
     published = publish(candidate, workspace, data_set=data_dir)
     terms = workspace.registry().load(published.model_id).terms
     return terms.select(candidate.id_column().alias("source_model_id"), "*")

@@ -2,20 +2,16 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wheelsdown.errors import DataError
 from wheelsdown.operators.scoring import Model, score_by
 from wheelsdown.session import spread
-from wheelsdown.sources.tables import read_table
+from wheelsdown.sources.tables import read_table, table_path
 
 PUBLISHED = "published"
 CANDIDATE = "candidate"
 
-# Work on all models at once multiplies the rows by their number, so it has a limit.
-MAX_MODELS_AT_ONCE = 10_000
-
 
 @dataclass(frozen=True)
 class ModelRegistry:
@@ -31,11 +27,14 @@ class ModelRegistry:
         return cls(data_dir, *tables)
 
     def serving(self) -> Model:
-        """The newest published model or, if there is none, the newest candidate."""
-        return self._newest(PUBLISHED, CANDIDATE)
+        """The newest published model or else the newest candidate that has not lost a contest."""
+        eligible = self.catalog
+        if "rejected" in eligible.columns:
+            eligible = eligible.where("rejected IS NOT TRUE")
+        return self._newest(eligible, PUBLISHED, CANDIDATE)
 
     def newest_candidate(self) -> Model:
-        return self._newest(CANDIDATE)
+        return self._newest(self.catalog, CANDIDATE)
 
     def load(self, model_id: int) -> Model:
         return Model.from_terms(self.terms.where(F.col("model_id") == model_id), model_id)
@@ -49,23 +48,21 @@ class ModelRegistry:
     def highest_id(self) -> int:
         return self.catalog.agg(F.max("model_id")).first()[0] or 0
 
-    def saved(self) -> list[Row]:
-        """The whole catalog."""
-        rows = self.catalog.take(MAX_MODELS_AT_ONCE + 1)
-        if len(rows) > MAX_MODELS_AT_ONCE:
-            raise DataError(f"{self.location} holds more than {MAX_MODELS_AT_ONCE} models")
-        return rows
+    def export(self, model_id: int, folder: str) -> None:
+        """Write one model as the two tables that ``from_tables`` reads."""
+        for name, table in (("model_terms", self.terms), ("stored_models", self.catalog)):
+            table.where(F.col("model_id") == model_id).write.parquet(table_path(folder, name))
 
     def score_with_all(self, flights: DataFrame) -> DataFrame:
         """Each flight once per saved model, with its ``model_id`` and score."""
-        ids = F.lit([row.model_id for row in self.saved()]).cast("array<bigint>")
-        per_model = spread(flights).withColumn("model_id", F.explode(ids))
-        return score_by(per_model, self.terms, "model_id")
+        ids = self.catalog.agg(F.collect_list("model_id")).scalar()
+        per_model = spread(flights).withColumn("model_id", ids)
+        return score_by(per_model.withColumn("model_id", F.explode("model_id")), self.terms, "model_id")
 
-    def _newest(self, *stages: str) -> Model:
+    def _newest(self, catalog: DataFrame, *stages: str) -> Model:
         """The newest model of the first of ``stages`` that has one."""
         preference = F.array_position(F.lit(list(stages)), F.col("stage"))
-        found = self.catalog.where(preference > 0).orderBy(preference, F.desc("model_id")).first()
+        found = catalog.where(preference > 0).orderBy(preference, F.desc("model_id")).first()
         if found is None:
             wanted = " and no ".join(f"{stage} model" for stage in stages)
             raise FileNotFoundError(f"There is no {wanted} in {self.location}")

@@ -22,6 +22,8 @@ METRICS_FILE = "metrics.json"
 MODEL_CARD = "model_card.txt"
 REPORT_FILE = "report.txt"
 
+_INFO_SCHEMA = f"{SCHEMAS['stored_models']}, source_model_id bigint, rejected boolean"
+
 
 @dataclass(frozen=True)
 class SavedModel:
@@ -40,6 +42,7 @@ class Workspace:
         self.candidate = Output(spark, f"{root}/{CANDIDATE}")
         self.published = Output(spark, f"{root}/{PUBLISHED}")
         self.report = Output(spark, f"{root}/report")
+        self.rejects = Output(spark, f"{root}/rejects")
         self.runs = RunLog(spark, f"{root}/runs")
 
     def withdraw_outputs(self) -> None:
@@ -48,7 +51,7 @@ class Workspace:
             output.withdraw()
 
     @contextmanager
-    def saving(self, model: Model, stage: str) -> Iterator[SavedModel]:
+    def saving(self, model: Model, stage: str, rejected: bool = False) -> Iterator[SavedModel]:
         """Save a model under a new id. Files that the block adds to its folder appear with it."""
         output = {CANDIDATE: self.candidate, PUBLISHED: self.published}[stage]
         taken = [self.candidate.last_number(), self.published.last_number(), model.model_id or 0]
@@ -61,6 +64,7 @@ class Workspace:
                 "stage": stage,
                 "saved_at": utc_now(),
                 "source_model_id": model.model_id,
+                "rejected": rejected,
             }
             files.write_json(self.spark, f"{folder}/{MODEL_INFO}", info)
             yield SavedModel(model_id, folder)
@@ -70,7 +74,7 @@ class Workspace:
         where = f"{self.published.location} or {self.candidate.location}"
         if not folders:
             raise FileNotFoundError(f"There is no model in {where}")
-        catalog = self.spark.read.schema(f"{SCHEMAS['stored_models']}, source_model_id bigint")
+        catalog = self.spark.read.schema(_INFO_SCHEMA)
         terms = self.spark.read.schema(SCHEMAS["model_terms"])
         return ModelRegistry(
             where,
@@ -79,8 +83,8 @@ class Workspace:
         )
 
 
-def scratch_workspace(spark: SparkSession) -> Workspace:
-    return Workspace(spark, scratch_folder(spark, "workspace"))
+def scratch_workspace(spark: SparkSession, ids_above: int = 0) -> Workspace:
+    return Workspace(spark, scratch_folder(spark, "workspace"), ids_above)
 
 
 def open_registry(spark: SparkSession, location: str) -> ModelRegistry:
