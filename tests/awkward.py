@@ -128,6 +128,8 @@ def _log() -> list[dict]:
         {"event": "validation_error", "errors": []},
         {"event": "point_anomaly_detected", "reasons": ["b", "a"]},
         {"event": "point_anomaly_detected", "reasons": "a"},
+        {"event": "point_anomaly_detected", "reasons": ["a", 1]},
+        {"event": "http_error", "status_code": 503.0, "prediction": 0.5},
         {"event": "Drift_detected"},
         {"nested": {"event": "drift_detected"}},
     ]

@@ -14,6 +14,7 @@ MISSING_TOKENS = (
 # Possessive quantifiers keep matching linear, and off the call stack, on very long fields.
 FIELD_AND_COMMA = r'\G("(?:[^"]++|"")*+"|[^,]*+),'
 DECIMAL_NUMBER = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
+NUMBER_PARTS = r"\A[ +-]*+(\d*+)\.?(\d*+)[eE]?(\S*+)"
 
 
 def has_content(line: str) -> Column:
@@ -46,9 +47,14 @@ def decimal_number(text: str) -> Column:
     return F.expr(f"if({text} RLIKE {quoted(DECIMAL_NUMBER)}, double({text}), NULL)")
 
 
-def whole_number(number: str) -> Column:
-    """A double as a 32-bit integer, or null if that would change it."""
-    return F.expr(
-        f"""if({number} = rint({number}) AND {number} >= {-(2**31)} AND {number} < {2**31},
-               int({number}), NULL)"""
-    )
+def whole_number(number: str, text: str) -> Column:
+    """The double read from ``text`` as a 32-bit integer, or null if that would change the text.
+
+    A double cannot tell a tiny fraction from none, so the digits decide: only zeros may stand
+    behind the place to which the exponent moves the point.
+    """
+    before, after, exponent = (f"regexp_extract({text}, {quoted(NUMBER_PARTS)}, {n})" for n in "123")
+    digits = f"length(trim(TRAILING '0' FROM {before} || {after}))"
+    point = f"length({before}) + nvl(try_cast({exponent} AS double), 0)"
+    is_whole = f"try_cast({text} AS int) IS NOT NULL OR {digits} <= greatest({point}, 0)"
+    return F.expr(f"if({number} IS NOT NULL AND ({is_whole}), try_cast({number} AS int), NULL)")

@@ -43,7 +43,8 @@ def json_string(value: str) -> str:
 
 
 def json_int(value: str) -> str:
-    return f"if({_type_of(value)} = 'BIGINT', try_cast({value} AS int), NULL)"
+    """A whole number within 32 bits, be it written as ``500``, ``500.0`` or ``5e2``."""
+    return f"if({json_number(value)} % 1 = 0, try_cast({value} AS int), NULL)"
 
 
 def json_number(value: str) -> str:
@@ -51,8 +52,14 @@ def json_number(value: str) -> str:
     return f"if({family} IN ('BIGINT', 'DECIMAL', 'DOUBLE'), double({value}), NULL)"
 
 
-def json_list(value: str, element_type: str = "variant") -> str:
-    return f"try_cast({value} AS array<{element_type}>)"
+def json_list(value: str) -> str:
+    return f"try_cast({value} AS array<variant>)"
+
+
+def json_strings(value: str) -> str:
+    """A list, unless it holds anything but strings and nulls."""
+    is_of_strings = f"{_type_of(value)} IN ('ARRAY<STRING>', 'ARRAY<VOID>')"
+    return f"if({is_of_strings}, try_cast({value} AS array<string>), NULL)"
 
 
 def type_and_text(value: str) -> str:

@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wheelsdown.columns import CODES, PREPARED_COLUMNS, SPLITS, header_name, sql_type
+from wheelsdown.columns import CODES, LABEL, PREPARED_COLUMNS, SPLITS, header_name, sql_type
 from wheelsdown.functions import csv_fields
 from wheelsdown.functions.expressions import names_where, with_costly_columns
 from wheelsdown.operators.lookup import join_lookup, measure
@@ -99,7 +99,7 @@ class CsvFiles:
         )
         numbers = numbers.withColumns(
             {
-                f"_number_{name}": csv_fields.whole_number(f"_number_{name}")
+                f"_number_{name}": csv_fields.whole_number(f"_number_{name}", name)
                 for name in numeric
                 if sql_type(name) == "int"
             }
@@ -136,6 +136,12 @@ def malformed_records(records: DataFrame) -> DataFrame:
     )
 
 
+def is_prepared() -> Column:
+    """True for a record with all features and a label of 0 or 1; never null."""
+    present = " AND ".join(f"{column} IS NOT NULL" for column in PREPARED_COLUMNS)
+    return F.expr(f"{present} AND {LABEL} IN (0, 1)")
+
+
 def field_profile(files: CsvFiles) -> DataFrame:
     """How many fields are missing and malformed, per file and required column."""
     cells = [
@@ -181,8 +187,19 @@ def batch_lines(lines: DataFrame) -> DataFrame:
 
 def batch_checks(lines: DataFrame) -> DataFrame:
     """Whether each prepared batch has both its files, with all columns and some records."""
+    split = F.regexp_extract("file_name", BATCH_FILE, 2).alias("split")
+    headers = file_headers(batch_lines(lines), PREPARED_COLUMNS)
+    return set_checks(headers.select("*", batch_of_file(), split))
+
+
+def set_checks(headers: DataFrame) -> DataFrame:
+    """``batch_checks`` from ``file_headers`` with a ``batch`` and a ``split``, which files may share."""
+    sets = headers.groupBy("batch", "split").agg(
+        F.expr("sort_array(array_distinct(flatten(collect_set(missing_columns)))) missing_columns"),
+        F.sum("record_count").alias("record_count"),
+    )
     status = (
-        F.when(~F.col("complete"), "missing_columns")
+        F.when(F.size("missing_columns") > 0, "missing_columns")
         .when(F.col("record_count") == 0, "empty")
         .otherwise("ok")
     )
@@ -192,12 +209,10 @@ def batch_checks(lines: DataFrame) -> DataFrame:
     )
 
     def verdict(split: str) -> Column:
-        of_split = F.when(F.col("file_name").endswith(f"/{split}.csv"), found)
-        return F.coalesce(F.max(of_split), absent).alias(split)
+        return F.coalesce(F.max(F.when(F.col("split") == split, found)), absent).alias(split)
 
-    headers = file_headers(batch_lines(lines), PREPARED_COLUMNS)
     return (
-        headers.groupBy(batch_of_file())
+        sets.groupBy("batch")
         .agg(*map(verdict, SPLITS))
         .withColumn("batch_passed", F.expr("train.status = 'ok' AND test.status = 'ok'"))
         .unpivot(["batch", "batch_passed"], list(SPLITS), "split", "verdict")

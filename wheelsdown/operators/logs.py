@@ -11,6 +11,7 @@ from wheelsdown.functions.json_fields import (
     json_list,
     json_number,
     json_string,
+    json_strings,
     with_json_object,
 )
 
@@ -32,7 +33,7 @@ FIELD_READERS = {
     "latency_ms": json_number,
     "window_mean": json_number,
     "drift_score": json_number,
-    "reasons": lambda value: json_list(value, "string"),
+    "reasons": json_strings,
     "errors": json_list,
 }
 LINE = ("log_id", "logged_at", "server_id")
@@ -47,13 +48,13 @@ def with_event(lines: DataFrame, fields: Sequence[str] = tuple(FIELD_READERS)) -
     return with_fields.withColumn("event", F.when(F.col("event").isin(*EVENTS), F.col("event")))
 
 
-def typed_lines(lines: DataFrame) -> DataFrame:
-    """Each line once: an event with its fields, or else with its ``log_text``."""
+def typed_lines(lines: DataFrame, keep: Sequence[str] = LINE) -> DataFrame:
+    """Each line once: the columns ``keep``, and an event with its fields or else ``log_text``."""
     scalars = [field for field in FIELD_READERS if field != "errors"]
     return (
         with_event(lines)
         .selectExpr(
-            *LINE,
+            *keep,
             "event",
             *scalars,
             "array_size(errors) AS error_count",

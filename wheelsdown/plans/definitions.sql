@@ -43,9 +43,13 @@ csv_fields AS (
                         '1.#QNAN', '-1.#QNAN'), NULL, token) AS text,
            if(regexp_full_match(text, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *'),
               try_cast(trim(text) AS DOUBLE), NULL) AS number,
+           regexp_extract(text, '^[ +-]*(\d*)\.?(\d*)[eE]?(\S*)', ['units', 'fraction', 'power']) AS parts,
+           (parts.units || parts.fraction)[
+               1 + greatest(0, length(parts.units) + coalesce(try_cast(parts.power AS INT), 0)):
+           ] AS behind_point,
            text IS NOT NULL AND column_name NOT LIKE '%AIR%' AND (
                number IS NULL OR column_name != 'ARRIVAL_DELAY'
-               AND (number != floor(number) OR number NOT BETWEEN -2147483648 AND 2147483647)
+               AND (trim(behind_point, '0') != '' OR number NOT BETWEEN -2147483648 AND 2147483647)
            ) AS malformed
     FROM content_lines JOIN checked_files USING (file_name), unnest(required) AS _(column_name)
     WHERE NOT is_header AND missing_columns = []
@@ -255,15 +259,17 @@ log_lines AS (
                   'internal_server_error', 'point_anomaly_detected', 'drift_detected'),
               entry ->> '$.event', NULL) AS event,
            if(json_type(entry, '$.path') = 'VARCHAR', entry ->> '$.path', NULL) AS path,
-           if(json_type(entry, '$.status_code') LIKE '%INT', try_cast(entry ->> '$.status_code' AS INT), NULL)
-               AS status_code,
-           if(json_type(entry, '$.prediction') LIKE '%INT', try_cast(entry ->> '$.prediction' AS INT), NULL)
-               AS prediction,
+           try_cast((entry -> '$.status_code')::VARCHAR AS DOUBLE) AS status_number,
+           try_cast((entry -> '$.prediction')::VARCHAR AS DOUBLE) AS predicted_number,
+           if(status_number % 1 = 0, try_cast(status_number AS INT), NULL) AS status_code,
+           if(predicted_number % 1 = 0, try_cast(predicted_number AS INT), NULL) AS prediction,
            try_cast((entry -> '$.probability')::VARCHAR AS DOUBLE) AS probability,
            try_cast((entry -> '$.latency_ms')::VARCHAR AS DOUBLE) AS latency_ms,
            try_cast((entry -> '$.window_mean')::VARCHAR AS DOUBLE) AS window_mean,
            try_cast((entry -> '$.drift_score')::VARCHAR AS DOUBLE) AS drift_score,
-           if(json_type(entry, '$.reasons') = 'ARRAY', entry ->> '$.reasons[*]', NULL) AS reasons,
+           if(json_type(entry, '$.reasons') = 'ARRAY'
+              AND list_has_all(['VARCHAR', 'NULL'], json_type(entry, '$.reasons[*]')),
+              entry ->> '$.reasons[*]', NULL) AS reasons,
            if(json_type(entry, '$.errors') = 'ARRAY', json_extract(entry, '$.errors[*]'), NULL) AS errors
     FROM (SELECT DISTINCT * FROM service_logs)
 ),

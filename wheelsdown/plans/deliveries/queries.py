@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wheelsdown.columns import LABEL, PREPARED_COLUMNS, RAW_COLUMNS, SPLITS
+from wheelsdown.columns import PREPARED_COLUMNS, RAW_COLUMNS, SPLITS
 from wheelsdown.functions.metrics import COUNTS, confusion_counts, metric_columns
 from wheelsdown.jobs.prepare import prepare_sets
 from wheelsdown.operators import csv_records
@@ -49,7 +49,7 @@ def evaluate_processed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     model = ModelRegistry.from_tables(spark, data_dir).serving()
     lines = csv_records.batch_lines(read_table(spark, data_dir, "csv_lines"))
     files = CsvFiles(lines.where(F.col("file_name").endswith("/test.csv")), PREPARED_COLUMNS)
-    usable = files.records().dropna(subset=list(PREPARED_COLUMNS)).where(F.col(LABEL).isin(0, 1))
+    usable = files.records().where(csv_records.is_prepared())
     counts = model.score(usable).groupBy("file_name").agg(*confusion_counts())
     return (
         files.headers.where("complete")
