@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from tests.building import RAW_HEADER, csv_lines, flight, raw_line, table
 from wheelsdown.columns import CODES, PREPARED_COLUMNS, RAW_COLUMNS
+from wheelsdown.errors import MissingColumnsError
 from wheelsdown.functions import csv_fields
 from wheelsdown.operators.csv_records import CsvFiles
 from wheelsdown.session import default_settings, small_table
 from wheelsdown.sources.prepared import read_set, write_set
-from wheelsdown.sources.text_lines import empty_files, read_lines
+from wheelsdown.sources.text_lines import empty_files, hidden_files, read_lines
 
 MALFORMED = "malformed"
 PIECES = [*',,""\\ \t#\'aN7é', "NA", "null", "𠮷", chr(0), chr(0xFEFF), chr(0x2028)]
@@ -34,11 +35,12 @@ def read_values(spark, column, tokens):
 
 
 def test_whole_numbers(spark):
-    spellings = ["930", "0930", " 930 ", "+930", "930.", "930.0", "9.3e2", '"930"']
+    spellings = ["930", "0930", " 930 ", "+930", "930.", "930.0", "9.3e2", "9300e-1", '"930"']
     expected = dict.fromkeys(spellings, 930)
-    expected |= {"-2147483648": -(2**31), "2147483647": 2**31 - 1, "-0": 0}
+    expected |= {"-2147483648": -(2**31), "2147483647": 2**31 - 1, "-0": 0, ".0e-7": 0}
     expected |= dict.fromkeys(["", '""', "NA", '"nan"', "#N/A N/A", "-1.#IND"])
     junk = ["3.5", "2147483648", "1e999", " ", " NA", "9d", "0x1F", "1_0", "\t9", "inf", ".", "٩"]
+    junk += ["500.00000000000000001", "1e-999", "93001e-2", "-2147483649"]
     expected |= dict.fromkeys(junk, MALFORMED)
     assert read_values(spark, "distance", list(expected)) == expected
 
@@ -83,8 +85,8 @@ def test_any_code_survives_the_round_trip(spark, tmp_path):
 def test_a_set_with_other_columns_is_refused(spark, tmp_path):
     path = tmp_path / "train.csv"
     path.write_text(f"{RAW_HEADER}\n{raw_line()}\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_set(spark, str(path)).collect()
+    with pytest.raises(MissingColumnsError, match="ARRIVAL_DELAYED"):
+        read_set(spark, str(path))
 
 
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
@@ -95,6 +97,8 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     (folder / "in a+b" / "é[1]%20.csv").write_bytes(b"x\r\ny\r\n")
     (folder / "packed.csv.gz").write_bytes(gzip.compress(b"z\n"))
     (folder / "no bytes.csv").touch()
+    for name in ("_SUCCESS", "_b.csv", "in a+b/.c.csv"):
+        (folder / name).write_text("unseen")
     with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         found = read_lines(spark, str(folder)).collect()
     expected = {
@@ -107,3 +111,4 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     assert read_lines(spark, str(folder), ["in a+b/é[1]%20.csv"]).count() == 2
     assert read_lines(spark, str(folder / "packed.csv.gz")).collect() == [("packed.csv.gz", 1, "z")]
     assert empty_files(spark, str(folder)).collect() == [("no bytes.csv",)]
+    assert hidden_files(spark, str(folder)).collect() == [("_b.csv",), ("in a+b/.c.csv",)]

@@ -1,8 +1,9 @@
-"""Outputs change in one step, and nothing on disk is ever removed."""
+"""Outputs change in one step, and a run removes only what it wrote itself."""
 
 import pytest
 
-from wheelsdown.session import scratch_folder, shared_folder
+from wheelsdown.session import releasing_scratch, scratch_folder, shared_folder, stage
+from wheelsdown.sources import files
 from wheelsdown.sources.outputs import Output
 
 
@@ -15,9 +16,10 @@ def test_a_failed_write_leaves_the_previous_version_current(spark, tmp_path):
     assert output.replace({"a": spark.range(3)}).read("a").count() == 3
 
 
-def test_withdrawing_hides_versions_and_touches_no_file(spark, tmp_path):
+def test_withdrawing_hides_the_versions_of_another_run_and_touches_no_file(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("someone else's")
-    output = Output(spark, str(tmp_path)).replace({"a": spark.range(1)})
+    Output(spark, str(tmp_path)).replace({"a": spark.range(1)})
+    output = Output(spark, str(tmp_path))
     before = set(tmp_path.rglob("*"))
     output.withdraw()
     with pytest.raises(FileNotFoundError):
@@ -29,3 +31,11 @@ def test_withdrawing_hides_versions_and_touches_no_file(spark, tmp_path):
 def test_scratch_folders_are_new_and_shared(spark):
     first, second = scratch_folder(spark, "x"), scratch_folder(spark, "x")
     assert first != second and first.startswith(shared_folder(spark))
+
+
+def test_a_block_releases_what_it_staged_even_if_it_fails(spark):
+    earlier = stage(spark.range(2), "earlier")
+    with pytest.raises(ZeroDivisionError), releasing_scratch(spark):
+        inside = stage(spark.range(2), "inside").inputFiles()
+        raise ZeroDivisionError
+    assert earlier.count() == 2 and not any(files.exists(spark, path) for path in inside)

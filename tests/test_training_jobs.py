@@ -96,7 +96,17 @@ def test_a_retrained_model_must_be_strictly_better(spark, workspace, sets):
     assert workspace.registry().serving().model_id == won.published.model_id
 
 
-def test_a_failed_gate_leaves_nothing_of_an_earlier_success(spark, workspace):
+def test_a_losing_challenger_does_not_serve_even_if_nothing_is_published(spark, workspace, sets):
+    train, test = sets
+    holder = train_candidate(train, test, workspace).saved.model_id
+    mislabelled = train.withColumn("arrival_delayed", 1 - train.arrival_delayed)
+    lost = publish_if_better(mislabelled, test, workspace.registry().serving(), workspace, "flights")
+    assert lost.retrained.f1 < lost.serving.f1 and lost.published is None
+    registry = workspace.registry()
+    assert registry.serving().model_id == holder < registry.newest_candidate().model_id
+
+
+def test_a_failed_gate_leaves_nothing_of_an_earlier_success(spark, workspace, tmp_path):
     rows = labelled_flights(101) + [flight(-1, cancelled=1)]
     passed = GatedRun(source(spark, rows), workspace).run()
     assert {result.status for result in passed} == {"success"}
@@ -110,6 +120,8 @@ def test_a_failed_gate_leaves_nothing_of_an_earlier_success(spark, workspace):
     for output in (workspace.sets, workspace.candidate, workspace.published, workspace.report):
         assert not output.exists()
     assert workspace.runs.records().count() == 2
+    left = {path.name for path in tmp_path.glob("workspace/*/*/[!.]*")}
+    assert left == {"_WITHDRAWN"}
 
 
 @pytest.mark.parametrize(
@@ -154,6 +166,8 @@ def test_tracked_runs_measure_like_the_optimum(spark, small_data):
 def test_the_contest_names_one_winner(spark, small_data):
     serving, retrained = queries.retrain_and_publish(spark, small_data).collect()
     assert retrained.serves_next == (retrained.f1 > serving.f1) != serving.serves_next
+    train, test = local_sets(small_data)
+    Optimum(train).assert_counts(retrained, test)
 
 
 def test_the_whole_run_predicts_the_flights_it_held_out(spark, small_data):

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -12,7 +12,7 @@ from wheelsdown.jobs.evaluate import evaluate, read_report
 from wheelsdown.jobs.prepare import prepare_sets
 from wheelsdown.jobs.publish import publish
 from wheelsdown.jobs.train import train_candidate
-from wheelsdown.session import small_table
+from wheelsdown.session import releasing_scratch, small_table
 from wheelsdown.settings import FitSettings
 from wheelsdown.sources.raw_flights import RawFlights
 from wheelsdown.sources.workspace import Workspace
@@ -30,7 +30,9 @@ def prepare_train_evaluate(
     sample_size: int | None = None,
 ) -> Row:
     """Write the sets, train a candidate on them, and report on the candidate as it was saved."""
-    prepare_sets(source, workspace.sets, sample_size)
+    with releasing_scratch(workspace.spark):
+        # A copy, so that the caller's source does not remember what is staged here.
+        prepare_sets(replace(source), workspace.sets, sample_size)
     train, test = map(workspace.sets.load, SPLITS)
     run = train_candidate(train, test, workspace, settings)
     return evaluate(test, workspace.registry().load(run.saved.model_id), workspace.report)
@@ -67,6 +69,15 @@ class GatedRun:
 
     def run(self) -> list[StepResult]:
         """Run the steps in order. After a failure the rest are 'skipped'."""
+        given, self.source = self.source, replace(self.source)
+        try:
+            with releasing_scratch(self.workspace.spark):
+                return self._run_steps()
+        finally:
+            # Only the copy knows of the staged tables that are now gone.
+            self.source = given
+
+    def _run_steps(self) -> list[StepResult]:
         steps = [
             self.clean_previous_outputs,
             self.check_raw_data_exists,

@@ -9,7 +9,7 @@ from wheelsdown.columns import LABEL, PREPARED_COLUMNS
 from wheelsdown.functions.metrics import log_loss
 from wheelsdown.operators.evaluation import QUALITY_SCHEMA, quality
 from wheelsdown.operators.fitting import Fit, fit_model, fit_models
-from wheelsdown.session import concurrently, small_table, stage
+from wheelsdown.session import concurrently, releasing_scratch, small_table, stage
 from wheelsdown.settings import FitSettings
 
 
@@ -50,11 +50,16 @@ def backtest_quarters(
 
     A quarter is left out if it has no flights, or if those before it lack a class.
     """
-    spark = labelled.sparkSession
     # Quarter 0 stands for all earlier years. Each fit then reads only the quarters it needs.
     quarter = F.expr(f"if(flight_year < {year}, 0, int(ceil(flight_month / 3)))")
     dated = labelled.where(f"flight_year <= {year} AND flight_month BETWEEN 1 AND 12")
-    dated = stage(dated.select(*PREPARED_COLUMNS, quarter.alias("quarter")), "quarters", "quarter")
+    dated = dated.select(*PREPARED_COLUMNS, quarter.alias("quarter"))
+    with releasing_scratch(labelled.sparkSession):
+        return _backtests(stage(dated, "quarters", "quarter"), settings)
+
+
+def _backtests(dated: DataFrame, settings: FitSettings) -> DataFrame:
+    spark = dated.sparkSession
     present = dated.select("quarter", LABEL).distinct().collect()
 
     def can_test(quarter: int) -> bool:

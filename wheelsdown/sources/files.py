@@ -5,6 +5,11 @@ import re
 
 from pyspark.sql import SparkSession
 
+# The bookkeeping that Spark, Hadoop and this library put beside data files.
+_MARKERS = re.compile(
+    r"_(SUCCESS|COMMITTED|WITHDRAWN|LOSSLESS|schema|temporary|(spark_|common_)?metadata)|\..*\.crc"
+)
+
 
 def resolve(spark: SparkSession, location: str):
     """The Hadoop file system and path of a location."""
@@ -17,6 +22,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def require_unused(spark: SparkSession, *locations: str) -> None:
+    if taken := [location for location in locations if exists(spark, location)]:
+        raise FileExistsError(f"Nothing is overwritten, and these paths are in use: {taken}")
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """The full URI of a location, which means the same to every reader."""
     system, path = resolve(spark, location)
@@ -42,6 +52,26 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(path) or [])
 
 
+def hidden_entries(spark: SparkSession, location: str) -> list[str]:
+    """What Spark's readers skip at or below a location: names with a leading ``_`` or ``.``.
+
+    Known markers are left out. Names are relative to ``folder_path``.
+    """
+    system, path = resolve(spark, location)
+    root, found = folder_path(spark, location), [path] if path.getName()[:1] in ("_", ".") else []
+    level = literal(qualified(spark, location))
+    while True:
+        hidden = system.globStatus(resolve(spark, f"{level}/[_.]*")[1])
+        found += [status.getPath() for status in hidden or []]
+        level += "/[^_.]*"
+        if not system.globStatus(resolve(spark, level)[1]):
+            break
+    # A name such as _day=3 is a partition, which Spark does read.
+    skipped = [each for each in found if not re.fullmatch(r"_.*=.*", each.getName())]
+    paths = [system.makeQualified(p).toUri() for p in skipped if not _MARKERS.fullmatch(p.getName())]
+    return sorted(uri.getPath()[len(root) + 1 :] for uri in paths)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that is not in use."""
     system, path = resolve(spark, target)

@@ -1,4 +1,4 @@
-"""Outputs that are replaced in one step and never deleted.
+"""Outputs that are replaced in one step.
 
 Every write goes to a new numbered folder, which counts only once its ``_COMMITTED`` marker is
 there. Readers take the newest committed folder, so they see all tables of one run or none, and
@@ -9,7 +9,7 @@ retention rules of the storage.
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -29,6 +29,14 @@ class Output:
 
     spark: SparkSession
     location: str
+    _own_folders: list[str] = field(default_factory=list, init=False, compare=False, repr=False)
+
+    @property
+    def checkpoint_location(self) -> str:
+        return f"{self.location}/checkpoint"
+
+    def is_streamed(self) -> bool:
+        return files.exists(self.spark, self.checkpoint_location)
 
     def versions(self) -> list[str]:
         """The committed folders since the output was last withdrawn, oldest first."""
@@ -60,6 +68,7 @@ class Output:
     def new_version(self, number: int | None = None) -> Iterator[str]:
         """A fresh folder to write into. It becomes current if the block ends without error."""
         folder = self._fresh_folder(number)
+        self._own_folders.append(folder)
         yield folder
         files.write_text(self.spark, f"{folder}/{COMMITTED}", "")
 
@@ -70,20 +79,32 @@ class Output:
         return self
 
     def withdraw(self) -> None:
-        """Hide all versions so far: until the next write, readers find nothing here."""
+        """Until the next write, readers find nothing here.
+
+        The versions that were written through this object are removed. Those of other runs are
+        not this run's to delete, so they are only hidden.
+        """
         if self.exists():
             files.write_text(self.spark, f"{self._fresh_folder(None)}/{WITHDRAWN}", "")
+        while self._own_folders:
+            system, path = files.resolve(self.spark, self._own_folders.pop())
+            system.delete(path, True)
 
     def read(self, table: str) -> DataFrame:
-        path = f"{self.current()}/{table}"
-        if not table.endswith(".json"):
-            return self.spark.read.parquet(path)
-        schema = StructType.fromJson(files.read_json(self.spark, f"{path}/{SCHEMA}"))
-        return self.spark.read.json(path, schema, mode="FAILFAST")
+        return self._read(table, [self.current()])
 
     def read_all(self, table: str) -> DataFrame:
         """The rows of all versions together, for streams that add one version per batch."""
-        return self.spark.read.parquet(*[f"{each}/{table}" for each in self._required_versions()])
+        return self._read(table, self._required_versions())
+
+    def _read(self, table: str, folders: list[str]) -> DataFrame:
+        paths = [f"{folder}/{table}" for folder in folders]
+        if table.endswith(".log"):
+            return self.spark.read.text(paths)
+        if table.endswith(".json"):
+            schema = StructType.fromJson(files.read_json(self.spark, f"{paths[-1]}/{SCHEMA}"))
+            return self.spark.read.json(paths, schema, mode="FAILFAST")
+        return self.spark.read.parquet(*paths)
 
     def _required_versions(self) -> list[str]:
         folders = self.versions()
@@ -104,7 +125,10 @@ def scratch_output(spark: SparkSession, purpose: str) -> Output:
 
 
 def write_tables(folder: str, tables: Mapping[str, DataFrame]) -> None:
-    """Write tables side by side: as JSON lines if the name ends in ``.json``, else as Parquet."""
+    """Write tables side by side: as Parquet, or by the ending of their names.
+
+    A ``.json`` table is written as JSON lines, and the one column of a ``.log`` table as text.
+    """
     spark = next(iter(tables.values())).sparkSession
 
     def write(name: str) -> None:
@@ -112,6 +136,8 @@ def write_tables(folder: str, tables: Mapping[str, DataFrame]) -> None:
         if name.endswith(".json"):
             rows.write.json(path, ignoreNullFields=False)
             files.write_json(spark, f"{path}/{SCHEMA}", rows.schema.jsonValue())
+        elif name.endswith(".log"):
+            rows.write.text(path)
         else:
             rows.write.parquet(path)
 

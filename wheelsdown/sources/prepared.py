@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wheelsdown.columns import CODES, PREPARED_COLUMNS, header_name, sql_type
+from wheelsdown.errors import DataError, MissingColumnsError
+from wheelsdown.operators.csv_records import CsvFiles, is_prepared
 from wheelsdown.session import concurrently
 from wheelsdown.sources import files
 from wheelsdown.sources.outputs import Output
 from wheelsdown.sources.tables import read_as
+from wheelsdown.sources.text_lines import read_lines
 
 # RFC 4180 quoting, with nothing trimmed or translated, so that every code survives unchanged.
 CSV_OPTIONS = {
@@ -20,25 +23,37 @@ CSV_OPTIONS = {
 }
 # A file whose fields may span lines is read by a single task, so files are kept small.
 CSV_ROWS_PER_FILE = 2_000_000
+# Marks a CSV folder as written here, where a code may be empty, spelt NA or hold a line break.
+LOSSLESS = "_LOSSLESS"
 
 
-def write_set(rows: DataFrame, path: str) -> None:
-    """CSV, with just the features and the label, if ``path`` ends in ``.csv``; else Parquet."""
-    if _is_csv(path):
+def write_set(rows: DataFrame, path: str, file_format: str | None = None) -> None:
+    """Parquet, or CSV with just the features and the label. By default the path's ending decides."""
+    if file_format == "csv" or file_format is None and _is_csv(path):
         named = rows.select(*PREPARED_COLUMNS).toDF(*map(header_name, PREPARED_COLUMNS))
         named.write.options(**CSV_OPTIONS, maxRecordsPerFile=CSV_ROWS_PER_FILE).csv(path)
+        files.write_text(rows.sparkSession, f"{path}/{LOSSLESS}", "")
     else:
         rows.write.parquet(path)
 
 
 def read_set(spark: SparkSession, path: str) -> DataFrame:
-    """Read with the fixed schema. A CSV header or record that does not fit it is an error."""
-    if not _is_csv(path):
-        return read_as(spark, path, "train_flights")
-    schema = ", ".join(f"{header_name(name)} {sql_type(name)}" for name in PREPARED_COLUMNS)
-    reader = spark.read.options(**CSV_OPTIONS, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    # A prepared set holds no nulls, so a null code is how the reader returns an empty one.
-    return reader.csv(path, schema).toDF(*PREPARED_COLUMNS).fillna("", list(CODES))
+    """A set from anywhere. An absent column, a missing value or a bad label is an error.
+
+    CSV from other tools is read by header name, in any column order and with either line end.
+    """
+    if files.exists(spark, f"{path}/{LOSSLESS}"):
+        return _own_csv(spark, path)
+    if _is_csv(path):
+        delivered = CsvFiles(read_lines(spark, path), PREPARED_COLUMNS)
+        if lacking := delivered.incomplete().first():
+            raise MissingColumnsError(f"{lacking.file_name} in {path}", lacking.missing_columns)
+        rows, columns = delivered.records(), PREPARED_COLUMNS
+    else:
+        rows, columns = _parquet(spark, path), ("row_id", *PREPARED_COLUMNS)
+    if bad := rows.where(~is_prepared()).first():
+        raise DataError(f"{path} has a record without a feature or a label of 0 or 1: {bad}")
+    return rows.select(*columns)
 
 
 class PreparedSets(Output):
@@ -60,7 +75,8 @@ class PreparedSets(Output):
         return found[0]
 
     def load(self, split: str) -> DataFrame:
-        return read_set(self.spark, self.path(split))
+        path = self.path(split)
+        return _own_csv(self.spark, path) if _is_csv(path) else _parquet(self.spark, path)
 
     def missing_columns(self, split: str) -> list[str]:
         """The required columns that the files themselves lack."""
@@ -72,3 +88,14 @@ class PreparedSets(Output):
 
 def _is_csv(path: str) -> bool:
     return path.rstrip("/").endswith(".csv")
+
+
+def _parquet(spark: SparkSession, path: str) -> DataFrame:
+    return read_as(spark, path, "train_flights", optional=["row_id"])
+
+
+def _own_csv(spark: SparkSession, path: str) -> DataFrame:
+    schema = ", ".join(f"{header_name(name)} {sql_type(name)}" for name in PREPARED_COLUMNS)
+    reader = spark.read.options(**CSV_OPTIONS, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    # A prepared set holds no nulls, so a null code is how the reader returns an empty one.
+    return reader.csv(path, schema).toDF(*PREPARED_COLUMNS).fillna("", list(CODES))

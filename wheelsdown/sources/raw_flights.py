@@ -12,7 +12,7 @@ from wheelsdown.errors import MissingColumnsError
 from wheelsdown.operators.csv_records import CsvFiles, malformed_records
 from wheelsdown.operators.dataset import first_flights
 from wheelsdown.session import stage
-from wheelsdown.sources.text_lines import read_lines
+from wheelsdown.sources.text_lines import hidden_files, read_lines
 
 
 @dataclass(frozen=True)
@@ -51,10 +51,14 @@ class FlightTable:
 
 @dataclass(frozen=True)
 class CsvDelivery:
-    """Raw CSV files, given as a table of lines. They are opened only when first used."""
+    """Raw CSV files, given as a table of lines. They are opened only when first used.
+
+    ``hidden`` lists the files that are there but could not be loaded, to be reported as such.
+    """
 
     name: str
     load: Callable[[], DataFrame]
+    hidden: Callable[[], DataFrame] | None = None
 
     @cached_property
     def files(self) -> CsvFiles:
@@ -77,6 +81,8 @@ class CsvDelivery:
             "incomplete_files": self.files.incomplete(),
             "malformed_records": malformed_records(records),
         }
+        if self.hidden:
+            rejects["hidden_files"] = self.hidden()
         return RawRead(records.where("NOT malformed").select(*key, *RAW_COLUMNS), key, rejects)
 
 
@@ -87,4 +93,6 @@ def open_raw(spark: SparkSession, location: str) -> RawFlights:
     """A location that ends in ``.parquet`` is a table; any other is a CSV file or folder."""
     if location.rstrip("/").endswith(".parquet"):
         return FlightTable(location, lambda: spark.read.parquet(location))
-    return CsvDelivery(location, lambda: read_lines(spark, location))
+    return CsvDelivery(
+        location, lambda: read_lines(spark, location), lambda: hidden_files(spark, location)
+    )

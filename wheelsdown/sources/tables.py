@@ -1,8 +1,20 @@
 """The Parquet tables of a data folder, each read with a fixed schema."""
 
+import logging
+from collections.abc import Collection
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wheelsdown.columns import FEATURES, PREPARED_COLUMNS, RAW_COLUMNS, TERM_SCHEMA, schema_of
+from wheelsdown.errors import MissingColumnsError
+from wheelsdown.sources import files
+
+logger = logging.getLogger(__name__)
+
+# By default, a file stream silently skips files that are a week older than the newest it has seen.
+ANY_FILE_AGE = {"maxFileAge": "3650000d"}
+INSPECTED_FILES = 64
 
 SCHEMAS = {
     "flights": f"row_id bigint, flight_year int, {schema_of(RAW_COLUMNS)}",
@@ -39,14 +51,38 @@ def read_sets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
     return read_table(spark, data_dir, "train_flights"), read_table(spark, data_dir, "test_flights")
 
 
-def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Parquet files anywhere that have the columns of the table ``name``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+def read_as(spark: SparkSession, path: str, name: str, optional: Collection[str] = ()) -> DataFrame:
+    """Parquet files anywhere that have the columns of the table ``name``, bar the ``optional``.
+
+    Spark would fill an absent column with nulls, so the footers of ``INSPECTED_FILES`` files from
+    all over the table are checked first.
+    """
+    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+    listed = rows._jdf.inputFiles()
+    for number in {len(listed) * step // INSPECTED_FILES for step in range(INSPECTED_FILES)}:
+        stored = _stored_columns(spark, listed[number]) if listed else rows.columns
+        if missing := set(rows.columns).difference(stored, optional):
+            raise MissingColumnsError(listed[number], list(missing))
+    return rows
 
 
 def stream_as(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that land in ``folder``, as a stream of rows of the table ``name``."""
+    """The Parquet files that land in ``folder``, however old, as a stream of the table ``name``.
+
+    What has landed so far is checked for its columns, and hidden files are named in a warning.
+    """
+    read_as(spark, folder, name)
+    if files.exists(spark, folder) and (hidden := files.hidden_entries(spark, folder)):
+        logger.warning("%d hidden files in %s are not read: %s", len(hidden), folder, hidden[:10])
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(SCHEMAS[name]).options(**limit).parquet(folder)
+    return spark.readStream.schema(SCHEMAS[name]).options(**ANY_FILE_AGE, **limit).parquet(folder)
+
+
+def _stored_columns(spark: SparkSession, uri: str) -> list[str]:
+    """Straight from the footer, because Spark would start a job to read it."""
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), files.resolve(spark, unquote(uri))[1])
+    schema = footer.getFileMetaData().getSchema()
+    return [schema.getFieldName(number).lower() for number in range(schema.getFieldCount())]

@@ -51,6 +51,12 @@ def empty_files(spark: SparkSession, folder: str) -> DataFrame:
     return _listed(listing, root).join(with_content, "file_name", "left_anti")
 
 
+def hidden_files(spark: SparkSession, location: str) -> DataFrame:
+    """The ``file_name`` of the files and folders that ``read_lines`` cannot see."""
+    names = [(name,) for name in files.hidden_entries(spark, location)]
+    return small_table(spark, names, "file_name string")
+
+
 def relative_name(uri: str, root: str) -> str:
     return unquote(urlsplit(uri).path)[len(root) + 1 :]
 
