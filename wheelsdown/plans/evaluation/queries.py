@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wheelsdown.columns import LABEL
 from wheelsdown.functions.metrics import COUNTS, confusion_counts, metric_columns
+from wheelsdown.jobs.calibrate import Correction, learn_correction
 from wheelsdown.jobs.evaluate import evaluate, read_report
 from wheelsdown.operators import evaluation
 from wheelsdown.operators.dataset import label_flights
@@ -86,6 +88,15 @@ def calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.calibration(_scored_history(spark, data_dir))
 
 
+def calibrate_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The serving model's test probabilities, corrected by a saved curve learnt from all flights."""
+    model = ModelRegistry.from_tables(spark, data_dir).serving()
+    output = scratch_output(spark, "calibration")
+    learn_correction(label_flights(read_table(spark, data_dir, "flights")), model, output)
+    scored = Correction.load(output).score(read_table(spark, data_dir, "test_flights"), model)
+    return scored.select("row_id", LABEL, model.id_column(), "probability", "calibrated_probability")
+
+
 def _scored_history(spark: SparkSession, data_dir: str) -> DataFrame:
     model = ModelRegistry.from_tables(spark, data_dir).serving()
     return model.score(label_flights(read_table(spark, data_dir, "flights")))
