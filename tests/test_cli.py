@@ -4,6 +4,8 @@ import pytest
 
 from tests.building import RAW_HEADER, labelled_flights, raw_line
 from wheelsdown.cli import COMMANDS, main
+from wheelsdown.session import shared_folder
+from wheelsdown.sources import files
 from wheelsdown.sources.outputs import Output
 from wheelsdown.sources.tables import table_path
 
@@ -50,6 +52,48 @@ def test_the_gate_names_the_file_that_lacks_columns(run, raw, tmp_path):
         run("gated-run", raw.parent, tmp_path / "workspace")
 
 
+def test_results_go_to_named_paths_and_no_staged_copy_is_left(spark, run, raw, tmp_path, awkward_data):
+    def staged():
+        return files.matching(spark, f"{shared_folder(spark)}/{{job,lines,records}}-*")
+
+    (raw.parent / "_more.csv").write_text(raw.read_text())
+    workspace, test_set, report = (tmp_path / name for name in ("workspace", "t.csv", "report.txt"))
+    before = staged()
+    sets = run("prepare-data", raw.parent, workspace, "--test-set", test_set).strip()
+    assert spark.read.parquet(f"{sets}/hidden_files").collect() == [("_more.csv",)]
+    options = "--test-set", test_set, "--models", awkward_data, "--report-file", report
+    assert run("evaluate-model", workspace, *options) == report.read_text()
+    assert report.read_text().endswith(" 24\n") and staged() == before
+    with pytest.raises(SystemExit, match="in use"):
+        run("evaluate-model", workspace, *options)
+
+
+@pytest.mark.parametrize(
+    "name, source",
+    [("score-flights", "flights"), ("score-requests", "api_requests"), ("stream-quality", "flights")],
+)
+def test_an_absent_column_is_named_and_nothing_is_committed(
+    spark, run, tmp_path, awkward_data, name, source
+):
+    rows, landing = spark.read.parquet(table_path(awkward_data, source)), str(tmp_path / "in put")
+    rows.write.parquet(landing)
+    rows.drop("distance").limit(1).write.parquet(landing, mode="append")
+    with pytest.raises(SystemExit, match=r"lacks the columns \['distance'\]"):
+        run(name, landing, awkward_data, tmp_path / "output")
+    assert not (tmp_path / "output").exists()
+
+
+@pytest.mark.parametrize("value, complaint", [("0 AS miles", "lacks"), ("int(NULL) distance", "without")])
+def test_a_test_set_without_distances_gives_no_report(
+    spark, run, tmp_path, awkward_data, value, complaint
+):
+    rows = spark.read.parquet(table_path(awkward_data, "test_flights")).drop("distance")
+    rows.selectExpr("*", value).write.parquet(str(tmp_path / "set"))
+    with pytest.raises(SystemExit, match=complaint):
+        run("evaluate-model", tmp_path, "--test-set", tmp_path / "set", "--models", awkward_data)
+    assert not (tmp_path / "report").exists()
+
+
 def test_a_missing_model_is_reported_in_one_line(run, tmp_path):
     with pytest.raises(SystemExit, match="no model in .*published or .*candidate"):
         run("publish-model", tmp_path)
@@ -66,6 +110,9 @@ def test_a_missing_model_is_reported_in_one_line(run, tmp_path):
         ("write-alerts", ["api_requests"]),
         ("write-event-log", ["api_requests", "models"]),
         ("parse-logs", ["service_logs"]),
+        ("report-logs", ["service_logs"]),
+        ("calibrate", ["flights", "models"]),
+        ("stream-bodies", ["request_bodies", "models"]),
         ("merge-runs", ["tracked_runs"]),
         ("stream-answers", ["api_requests", "models"]),
         ("stream-with-retraining", ["api_requests", "models", "flights"]),

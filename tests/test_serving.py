@@ -1,6 +1,7 @@
 """Responses, monitors and the files that the serving jobs write."""
 
 import json
+from datetime import timedelta
 from pathlib import Path
 from urllib.parse import urlsplit
 
@@ -8,11 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import building
+from tests.awkward import model_tables, write_folder
 from tests.building import bodies, body_text, call, table
 from tests.comparing import assert_same_rows
 from wheelsdown.jobs import monitor, serve
 from wheelsdown.operators import counters, logs
-from wheelsdown.operators.events import event_log
+from wheelsdown.operators.calls import accepted_requests, once_each
+from wheelsdown.plans.monitoring.queries import write_event_log
+from wheelsdown.sources.event_files import EVENT_LOG, open_log
 from wheelsdown.sources.outputs import Output
 from wheelsdown.sources.tables import read_table
 
@@ -99,7 +103,7 @@ def test_failures_are_counted_after_anomalies(spark):
     assert (row.last_latency_ms, row.distance_window_size) == (1.5, 3)
 
 
-def test_each_call_logs_its_events_in_order(spark, output):
+def test_each_call_logs_its_events_in_order(spark, tmp_path):
     changes = [{"distance": 2000}] * 19 + [
         {"distance": 6000, "fault": "model_missing"},
         {"server_id": 2, "fault": "unhandled"},
@@ -107,8 +111,9 @@ def test_each_call_logs_its_events_in_order(spark, output):
         {"route": "/été"},
         {"route": "/health"},
     ]
-    monitor.write_event_log(calls(spark, changes), building.model(spark), output)
-    events = sorted(output.read("events.json").collect())[18:]
+    tables = {"api_requests": [call(no, **change) for no, change in enumerate(changes)]}
+    data_dir = write_folder(spark, str(tmp_path), tables | model_tables())
+    events = sorted(write_event_log(spark, data_dir).collect())[18:]
     assert [(e.request_id, e.event_no, e.event, e.log_level, e.status_code) for e in events] == [
         (18, 1, "prediction_success", "INFO", None),
         (19, 1, "point_anomaly_detected", "WARNING", None),
@@ -124,25 +129,35 @@ def test_each_call_logs_its_events_in_order(spark, output):
         "window_mean": 2200,
         "reference_mean": 800,
         "drift_score": 1.75,
+        "log_level": "WARNING",
+        "logged_at": "2024-12-02T00:19:00",
+        "server_id": 1,
+        "request_id": 19,
+        "event_no": 2,
     }
     assert [e.probability is not None for e in events] == [True] + [False] * 6
-    assert any("/été" in line for line in written_lines(output, "events.json"))
 
 
-def test_the_log_alone_gives_back_the_counters(spark, awkward_data):
+def test_a_line_of_the_log_is_readable_json_with_its_fields_at_the_top(spark, output):
+    recorded = calls(spark, [{"route": "/été\n"}, {"latency_ms": float("nan")}])
+    monitor.write_event_log(recorded, building.model(spark), output)
+    lost, answered = sorted(written_lines(output, EVENT_LOG))
+    assert lost.startswith('{"event":"http_error","path":"/été\\n","status_code":404,')
+    assert json.loads(answered)["latency_ms"] is None
+
+
+def test_the_log_alone_gives_back_the_counters(spark, awkward_data, output):
     recorded, model = read_table(spark, awkward_data, "api_requests"), building.model(spark)
-    lines = event_log(recorded, model).selectExpr(
-        "request_id * 4 + event_no AS log_id",
-        "received_at AS logged_at",
-        "server_id",
-        "event_json AS log_text",
-    )
+    lines = open_log(spark, monitor.write_event_log(recorded, model, output).location)
     names = ["predictions", "validation_errors", "anomalies", "drift_alerts"]
     from_log = logs.daily_report(lines).groupBy("server_id").agg(*map(F.sum, names))
     # Server 99 took nothing but a health check, which is not logged.
     metrics = counters.service_metrics(recorded, model).where("server_id != 99")
     expected = metrics.select("server_id", *[f"{name}_total" for name in names])
     assert_same_rows(from_log.collect(), expected.collect())
+    logged = logs.typed_lines(lines, ["request_id"]).where("latency_ms IS NOT NULL")
+    stored = accepted_requests(recorded).where("fault IS NULL AND abs(latency_ms) < 1e308")
+    assert_same_rows(*(once_each(rows, "latency_ms").collect() for rows in (logged, stored)))
 
 
 def test_every_log_line_is_an_event_or_kept_aside(spark, awkward_data, output):
@@ -172,3 +187,10 @@ def test_hours_do_not_depend_on_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert [(row.hour_start.hour, row.requests_total) for row in hours] == [(2, 1), (3, 1), (4, 2)]
+
+
+def test_every_hour_of_a_long_silence_is_listed_once(spark):
+    times = [building.START, building.START + timedelta(hours=2000)]
+    hours = counters.hourly_counters(calls(spark, [{"received_at": time} for time in times]))
+    expected = [(building.START + timedelta(hours=no), 1 + no // 2000) for no in range(2001)]
+    assert sorted(hours.select("hour_start", "requests_total").collect()) == expected

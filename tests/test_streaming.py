@@ -1,29 +1,41 @@
 """The streaming jobs give the batch results, across restarts, replays and failures."""
 
+import os
+import threading
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import building
 from tests.awkward import awkward_tables
-from tests.building import RAW_HEADER, START, call, labelled_flights, raw_line, table
+from tests.building import (
+    RAW_HEADER,
+    START,
+    bodies,
+    body_text,
+    call,
+    labelled_flights,
+    raw_line,
+    table,
+)
 from tests.comparing import assert_same_rows
 from wheelsdown.jobs import monitor, serve
 from wheelsdown.operators import counters
 from wheelsdown.operators.dataset import MONTH, label_flights
 from wheelsdown.operators.evaluation import quality
-from wheelsdown.session import default_settings
 from wheelsdown.sources import files
+from wheelsdown.sources.event_files import read_event_log
 from wheelsdown.sources.outputs import COMMITTED, Output
 from wheelsdown.sources.raw_flights import FlightTable
 from wheelsdown.sources.registry import ModelRegistry
 from wheelsdown.sources.tables import stream_as
-from wheelsdown.streaming import figures
+from wheelsdown.streaming import figures, retraining
 from wheelsdown.streaming.batches import CURRENT
-from wheelsdown.streaming.ingest import ingest_raw_files, ingest_summary
+from wheelsdown.streaming.ingest import hidden_so_far, ingest_raw_files, ingest_summary
 from wheelsdown.streaming.retraining import AdaptiveScoring, RetrainingPolicy
-from wheelsdown.streaming.scoring import score_stream
+from wheelsdown.streaming.scoring import body_outcomes, score_stream, serve_bodies
 
 CALLS = awkward_tables()["api_requests"]
 
@@ -77,6 +89,25 @@ def test_streamed_answers_equal_the_batch_job(spark, land, output, tmp_path, mon
     assert_same_rows(answered.collect(), batch.read("responses").collect())
     assert_same_rows(output.read_all("quarantine").collect(), batch.read("quarantine").collect())
     assert_same_rows(output.read_all("alerts").collect(), alerts.read("alerts").collect())
+    log = monitor.write_event_log(whole, model, Output(spark, str(tmp_path / "log")))
+    assert_same_rows(read_event_log(output).collect(), read_event_log(log).collect())
+
+
+def test_raw_bodies_are_answered_and_logged_once(spark, land, output, monkeypatch):
+    texts = [body_text(distance=1100)] * 19 + ["{", None, body_text(month=13, airline=5)]
+    posted, model = bodies([*texts, body_text(distance=6000)]), building.model(spark)
+    serve_bodies(land(posted[:20], "request_bodies"), model, output).awaitTermination()
+    stream = land(posted[18:], "request_bodies")
+    crash(monkeypatch, lambda: serve_bodies(stream, model, output), after_commit=False)
+    serve_bodies(stream, model, output).awaitTermination()
+
+    *filling, cut, absent, wrong, last = sorted(body_outcomes(output).collect())
+    assert [(row.status_code, row.events) for row in filling] == [(200, ["prediction_success"])] * 19
+    assert cut[1:] == absent[1:] == (422, ["body"], *[None] * 6, ["validation_error"])
+    assert (wrong.error_fields, last.error_fields) == (["month", "airline"], [])
+    assert last.events == ["point_anomaly_detected", "drift_detected", "prediction_success"]
+    assert last.distance_drift_score == pytest.approx(545 / 800)
+    assert {row.body_text for row in output.read_all("quarantine").collect()} == set(texts[19:])
 
 
 def test_a_request_that_misses_its_batch_is_still_answered(spark, land, output):
@@ -109,25 +140,33 @@ def test_counters_and_windows_ignore_the_order_of_arrival(spark, land, tmp_path,
     assert max(size for _, size in remembered.collect()) == 20
 
 
-def test_copies_of_a_call_are_merged_before_they_reach_the_state(spark, land, output):
-    query = figures.follow_counters(land([call(1)] * 5000 + [call(2)]), output)
-    query.awaitTermination()
-    assert output.read(CURRENT).first().requests_total == 2
-    (ids,) = [one for one in query.lastProgress.stateOperators if one.operatorName == "dedupe"]
-    assert ids.customMetrics["numDroppedDuplicateRows"] < 10
+def test_a_back_dated_file_and_a_call_that_is_days_late_count_once(spark, land, tmp_path):
+    totals, windows = (Output(spark, str(tmp_path / name)) for name in ("totals", "windows"))
+    late = call(3, received_at=START - timedelta(days=9), fault="predict_failed", distance=300)
+    for rows in ([call(1)] * 5000 + [call(2, distance=200, latency_ms=7.0)], [late], [late, call(1)]):
+        before = set((tmp_path / "landing").glob("*.parquet"))
+        stream = land(rows)
+        for path in set((tmp_path / "landing").glob("*.parquet")) - before if before else []:
+            os.utime(path, (86_400, 86_400))
+        figures.follow_counters(stream, totals).awaitTermination()
+    figures.follow_drift_windows(stream, windows).awaitTermination()
+    assert totals.read(CURRENT).collect() == [(1, 3, 2, 0, 1, 2, 0, 7.0)]
+    assert totals.read("changed").collect() == [] and len(totals.versions()) == 3
+    assert windows.read(CURRENT).collect() == [(1, 3, [300, 800, 200], 2, None, None, False)]
 
 
-def test_late_calls_correct_past_hours_with_bounded_memory(spark, land, output):
-    count_state = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}
+def test_late_calls_correct_past_hours_without_reading_the_ids_of_others(spark, land, output):
     before_the_epoch = call(-7, received_at=START.replace(year=1969))
     ordered = sorted([*CALLS, before_the_epoch], key=lambda row: row["stored_at"])
-    for rows in (ordered[:400], ordered[400:1100], ordered[1100:] + ordered[:30]):
-        with default_settings(spark, count_state):
-            query = figures.follow_hourly_traffic(land(rows), output, remember="1 hour")
+    for rows in (ordered[:400], ordered[1100:], ordered[400:1100] + ordered[1:30]):
+        query = figures.follow_hourly_traffic(land(rows), output)
         query.awaitTermination()
-    whole = table(spark, "api_requests", ordered)
-    assert_same_rows(output.read(CURRENT).collect(), counters.hourly_traffic(whole).collect())
-    assert 0 < max(state.numRowsTotal for state in query.lastProgress.stateOperators) < 400
+        # Deliberately corrupted: no later batch touches that hour, so none may read its ids.
+        (ids,) = Path(output.location).glob("ids/hour=-*/*.parquet")
+        ids.write_text("unreadable")
+    whole = counters.hourly_traffic().of_table(table(spark, "api_requests", ordered))
+    assert_same_rows(output.read(CURRENT).collect(), whole.collect())
+    assert not query.lastProgress.stateOperators
 
 
 def test_quality_is_kept_per_month_even_without_a_year(spark, land, output):
@@ -146,17 +185,25 @@ def test_each_landed_file_is_ingested_once(spark, output, tmp_path, monkeypatch)
     lines = [RAW_HEADER, raw_line(arrival_delay=16), raw_line(cancelled=1), raw_line(distance="?")]
     (landing / "a [1].csv").write_text("\n".join(lines))
     (landing / "b.csv").write_text("MONTH\n1\n")
+    (landing / "_SUCCESS").touch()
+    (landing / "0.csv").touch()
     crash(monkeypatch, lambda: ingest_raw_files(str(landing), output), after_commit=True)
+    (landing / "_b.csv").write_text("\n".join(lines))
     ingest_raw_files(str(landing), output).awaitTermination()
     (landing / "c.csv").touch()
     (landing / "d.csv").write_text(f"{RAW_HEADER}\n{raw_line()}\n{raw_line()}\n")
     ingest_raw_files(str(landing), output, files_per_batch=1).awaitTermination()
-    assert sorted(ingest_summary(str(landing), output).collect()) == [
+    assert sorted(ingest_summary(output).collect()) == [
+        ("0.csv", False, 0, 0, 0, 0),
+        ("_b.csv", False, 0, 0, 0, 0),
         ("a [1].csv", True, 3, 1, 1, 1),
         ("b.csv", False, 0, 0, 0, 0),
         ("c.csv", False, 0, 0, 0, 0),
         ("d.csv", True, 2, 0, 2, 0),
     ]
+    quarantined = output.read_all("incomplete_files").collect()
+    assert sorted(row.file_name for row in quarantined) == ["0.csv", "b.csv", "c.csv"]
+    assert hidden_so_far(output).collect() == [("_b.csv",)]
 
 
 def run_adaptive(spark, land, root, models, flights, deliveries):
@@ -193,3 +240,31 @@ def test_a_failed_retraining_keeps_the_model_and_waits_out_the_pause(
     deliveries = [(0, [2000] * 30), (1, [2000]), (2, [2000])]
     used, job = run_adaptive(spark, land, tmp_path, awkward_data, [], deliveries)
     assert used == [4, 4, 4] and len(job.attempts.versions()) == 2
+
+
+def test_scoring_goes_on_during_a_training_and_after_publishing_fails(
+    spark, land, tmp_path, awkward_data, monkeypatch
+):
+    may_train = threading.Event()
+
+    def blocked_flights():
+        assert may_train.wait(300)
+        return FlightTable("test flights", lambda: table(spark, "flights", labelled_flights(80)))
+
+    def failing_publish(*arguments):
+        raise OSError("made-up failure")
+
+    monkeypatch.setattr(retraining, "publish", failing_publish)
+    registry = ModelRegistry.from_tables(spark, awkward_data)
+    job = AdaptiveScoring(registry, blocked_flights, str(tmp_path), RetrainingPolicy(streak=2))
+    try:
+        job.start(land([call(no, distance=2000) for no in range(25)])).awaitTermination()
+        job.start(land([call(25)])).awaitTermination()
+        assert job.answers.read_all("responses").count() == 26 and not job.attempts.exists()
+    finally:
+        may_train.set()
+    job.await_training()
+    job.start(land([call(26)])).awaitTermination()
+    assert [(row.request_id, row.model_id) for row in job.answers.read("responses").collect()] == [(26, 4)]
+    outcome = files.read_json(spark, f"{job.attempts.current()}/{retraining.OUTCOME_FILE}")
+    assert "made-up failure" in outcome["error"]

@@ -16,17 +16,21 @@ from pyspark.sql import SparkSession
 from wheelsdown.columns import SPLITS
 from wheelsdown.errors import DataError
 from wheelsdown.functions.metrics import METRICS
-from wheelsdown.jobs import monitor, serve, training_run
+from wheelsdown.jobs import delivered_batches, monitor, serve, training_run
+from wheelsdown.jobs.calibrate import learn_correction
 from wheelsdown.jobs.evaluate import evaluate, read_report
 from wheelsdown.jobs.prepare import prepare_sets
 from wheelsdown.jobs.publish import publish, publish_if_better
 from wheelsdown.jobs.train import train_candidate, train_grid, train_per_group
+from wheelsdown.operators.dataset import label_flights
 from wheelsdown.operators.runs import current_runs, flat_records
 from wheelsdown.plans import all_queries
-from wheelsdown.session import session_builder
+from wheelsdown.session import releasing_scratch, session_builder
 from wheelsdown.settings import FitSettings, SplitSettings
+from wheelsdown.sources import files
+from wheelsdown.sources.event_files import open_log
 from wheelsdown.sources.outputs import Output
-from wheelsdown.sources.prepared import PreparedSets, read_set
+from wheelsdown.sources.prepared import PreparedSets, read_set, write_set
 from wheelsdown.sources.raw_flights import open_raw
 from wheelsdown.sources.tables import read_as, stream_as
 from wheelsdown.sources.workspace import Workspace, open_registry
@@ -52,11 +56,18 @@ def prepare_data(
     test_share: float = SplitSettings.test_share,
     seed: int = SplitSettings.seed,
     file_format: str = "csv",
+    train_set: str | None = None,
+    test_set: str | None = None,
 ) -> None:
-    """Split raw flights (CSV files, or a .parquet table) into labelled training and test sets."""
+    """Split raw flights (CSV, or a .parquet table) into labelled sets, also at the given paths."""
     sets = Workspace(spark, workspace).sets
+    copies = {name: path for name, path in zip(SPLITS, (train_set, test_set)) if path}
+    files.require_unused(spark, *copies.values())
     split = SplitSettings(test_share, seed)
-    prepare_sets(open_raw(spark, raw), sets, sample_size, split, file_format)
+    with releasing_scratch(spark):
+        prepare_sets(open_raw(spark, raw), sets, sample_size, split, file_format)
+    for name, path in copies.items():
+        write_set(sets.load(name), path, file_format)
     print(sets.current())
 
 
@@ -64,7 +75,8 @@ def prepare_data(
 def export_csv(spark: SparkSession, train_set: str, test_set: str, output: str) -> None:
     """Write a training and a test set as CSV."""
     sets = PreparedSets(spark, output)
-    sets.write(read_set(spark, train_set), read_set(spark, test_set), "csv")
+    with releasing_scratch(spark):
+        sets.write(read_set(spark, train_set), read_set(spark, test_set), "csv")
     print(sets.current())
 
 
@@ -81,13 +93,31 @@ def train_model(
 ) -> None:
     """Fit, save and track a candidate on the workspace's sets, or on the given ones."""
     place = Workspace(spark, workspace)
-    train = read_set(spark, train_set or place.sets.path("train"))
-    test = read_set(spark, test_set or place.sets.path("test"))
     settings = FitSettings(max_iter, c_value, class_weight)
-    run = train_candidate(train, test, place, settings, run_name)
+    with releasing_scratch(spark):
+        train = read_set(spark, train_set) if train_set else place.sets.load("train")
+        test = read_set(spark, test_set) if test_set else place.sets.load("test")
+        run = train_candidate(train, test, place, settings, run_name)
     print(f"model {run.saved.model_id}: {_metrics(run.quality)}")
 
 
+@command
+def train_from_batches(
+    spark: SparkSession,
+    landing: str,
+    workspace: str,
+    train_set: str,
+    test_set: str,
+    model: str,
+    metrics: str,
+    report: str,
+) -> None:
+    """Train on every BATCH/train.csv and test.csv in a folder; put the results at new paths."""
+    paths = delivered_batches.Deliverables(train_set, test_set, model, metrics, report)
+    result = delivered_batches.train_from_batches(landing, paths, Workspace(spark, workspace))
+    print(_metrics(result))
+
+
 @command
 def run_experiments(spark: SparkSession, workspace: str) -> None:
     """Fit, save and track the standard grid of settings on the workspace's sets."""
@@ -99,7 +129,8 @@ def run_experiments(spark: SparkSession, workspace: str) -> None:
 @command
 def list_runs(spark: SparkSession, workspace: str, newest: int = 20) -> None:
     """Show the current state of the workspace's most recent training runs."""
-    runs = current_runs(flat_records(Workspace(spark, workspace).runs.records(), "model_id"))
+    records = Workspace(spark, workspace).runs.records()
+    runs = current_runs(flat_records(records, "converged", "model_id"))
     runs.orderBy("run_id", ascending=False).show(newest, truncate=False)
 
 
@@ -118,15 +149,28 @@ def evaluate_model(
     test_set: str | None = None,
     models: str | None = None,
     report: str | None = None,
+    report_file: str | None = None,
 ) -> None:
     """Write the newest candidate's report. Test set, models and report default to the workspace."""
     place = Workspace(spark, workspace)
-    test = read_set(spark, test_set or place.sets.path("test"))
     output = Output(spark, report) if report else place.report
-    evaluate(test, open_registry(spark, models or workspace).newest_candidate(), output)
+    files.require_unused(spark, *filter(None, [report_file]))
+    with releasing_scratch(spark):
+        test = read_set(spark, test_set) if test_set else place.sets.load("test")
+        evaluate(test, open_registry(spark, models or workspace).newest_candidate(), output)
+    if report_file:
+        files.write_text(spark, report_file, read_report(output))
     print(read_report(output), end="")
 
 
+@command
+def calibrate(spark: SparkSession, flights: str, models: str, output: str) -> None:
+    """Learn from raw flights a correction of the serving model's probabilities, and save it."""
+    labelled, saved = label_flights(read_as(spark, flights, "flights")), Output(spark, output)
+    learn_correction(labelled, open_registry(spark, models).serving(), saved)
+    print(saved.current())
+
+
 @command
 def publish_model(
     spark: SparkSession,
@@ -204,7 +248,9 @@ def explain_rejections(spark: SparkSession, bodies: str, output: str) -> None:
 @command
 def score_flights(spark: SparkSession, flights: str, models: str, output: str) -> None:
     """Score a table of raw flights with the serving model."""
-    rows, model = read_as(spark, flights, "flights"), open_registry(spark, models).serving()
+    not_needed = "flight_year", "arrival_delay", "cancelled", "diverted"
+    rows = read_as(spark, flights, "flights", optional=not_needed)
+    model = open_registry(spark, models).serving()
     print(serve.score_flights(rows, model, Output(spark, output)).current())
 
 
@@ -223,9 +269,14 @@ def write_event_log(spark: SparkSession, calls: str, models: str, output: str) -
 
 @command
 def parse_logs(spark: SparkSession, lines: str, output: str) -> None:
-    """Turn a table of log lines into typed events, keeping the other lines aside."""
-    rows = read_as(spark, lines, "service_logs")
-    print(monitor.parse_logs(rows, Output(spark, output)).current())
+    """Turn a table of log lines, or a job's event log, into typed events and other lines."""
+    print(monitor.parse_logs(open_log(spark, lines), Output(spark, output)).current())
+
+
+@command
+def report_logs(spark: SparkSession, lines: str, output: str) -> None:
+    """Sum up a table of log lines, or a job's event log, by day and by validation error."""
+    print(monitor.report_on_logs(open_log(spark, lines), Output(spark, output)).current())
 
 
 @command
@@ -245,18 +296,21 @@ def stream_raw_files(
 
 @command
 def stream_answers(
-    spark: SparkSession,
-    landing: str,
-    models: str,
-    output: str,
-    remember: str | None = None,
-    interval: str | None = None,
+    spark: SparkSession, landing: str, models: str, output: str, interval: str | None = None
 ) -> None:
-    """Answer the prediction requests that land in a folder, each exactly once."""
+    """Answer and log the prediction requests that land in a folder, each exactly once."""
     calls, model = stream_as(spark, landing, CALLS), open_registry(spark, models).serving()
-    scoring.score_stream(
-        calls, model, Output(spark, output), remember=remember, interval=interval
-    ).awaitTermination()
+    scoring.score_stream(calls, model, Output(spark, output), interval=interval).awaitTermination()
+
+
+@command
+def stream_bodies(
+    spark: SparkSession, landing: str, models: str, output: str, interval: str | None = None
+) -> None:
+    """Reply to and log the raw JSON bodies that land in a folder, each exactly once."""
+    bodies = stream_as(spark, landing, "request_bodies")
+    model = open_registry(spark, models).serving()
+    scoring.serve_bodies(bodies, model, Output(spark, output), interval=interval).awaitTermination()
 
 
 @command
@@ -268,41 +322,32 @@ def stream_with_retraining(
     output: str,
     streak: int = RetrainingPolicy.streak,
     pause_days: float = RetrainingPolicy.pause.days,
-    remember: str | None = None,
     interval: str | None = None,
 ) -> None:
     """Answer requests, retrain on the raw flights when drift persists, and switch models."""
     policy = RetrainingPolicy(streak, timedelta(days=pause_days))
     registry = open_registry(spark, models)
     job = AdaptiveScoring(registry, lambda: open_raw(spark, raw), output, policy)
-    job.start(stream_as(spark, landing, CALLS), remember, interval).awaitTermination()
+    job.start(stream_as(spark, landing, CALLS), interval).awaitTermination()
     job.await_training()
 
 
 @command
 def stream_counters(
-    spark: SparkSession,
-    landing: str,
-    output: str,
-    remember: str | None = None,
-    interval: str | None = None,
+    spark: SparkSession, landing: str, output: str, interval: str | None = None
 ) -> None:
     """Keep each server's counters current from the calls that land in a folder."""
     calls = stream_as(spark, landing, CALLS)
-    figures.follow_counters(calls, Output(spark, output), remember, interval).awaitTermination()
+    figures.follow_counters(calls, Output(spark, output), interval).awaitTermination()
 
 
 @command
 def stream_traffic(
-    spark: SparkSession,
-    landing: str,
-    output: str,
-    remember: str | None = None,
-    interval: str | None = None,
+    spark: SparkSession, landing: str, output: str, interval: str | None = None
 ) -> None:
     """Keep hourly traffic figures current from the calls that land in a folder."""
     calls, table = stream_as(spark, landing, CALLS), Output(spark, output)
-    figures.follow_hourly_traffic(calls, table, remember, interval).awaitTermination()
+    figures.follow_hourly_traffic(calls, table, interval).awaitTermination()
 
 
 @command
@@ -375,7 +420,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("wheelsdown").setLevel(logging.INFO)
     try:
         COMMANDS[name](session_builder(f"wheelsdown {name}").getOrCreate(), **arguments)
-    except (DataError, FileNotFoundError) as error:
+    except (DataError, FileNotFoundError, FileExistsError) as error:
         raise SystemExit(f"{name}: {error}") from error
 
 

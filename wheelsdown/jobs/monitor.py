@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame
 from wheelsdown.operators.calls import accepted_requests, once_each
 from wheelsdown.operators.drift import WINDOW_COLUMNS, with_drift
 from wheelsdown.operators.events import event_log
-from wheelsdown.operators.logs import LINE, typed_lines
+from wheelsdown.operators.logs import LINE, daily_report, error_summary, typed_lines
 from wheelsdown.operators.responses import alert_feed
 from wheelsdown.operators.runs import current_runs, flat_records
 from wheelsdown.operators.scoring import Model
-from wheelsdown.session import stage
+from wheelsdown.session import releasing_scratch, stage
 from wheelsdown.settings import AnomalyLimits, DriftSettings
+from wheelsdown.sources.event_files import EVENT_LOG
 from wheelsdown.sources.outputs import Output
 
 
@@ -26,19 +27,23 @@ def write_alerts(
 
 
 def write_event_log(calls: DataFrame, model: Model, output: Output) -> Output:
-    """Write ``events.json``: one line of UTF-8 JSON per event."""
-    return output.replace({"events.json": event_log(calls, model)})
+    """Write the log, one line of UTF-8 JSON per event, for ``read_event_log`` to read."""
+    return output.replace({EVENT_LOG: event_log(calls, model)})
 
 
 def parse_logs(lines: DataFrame, output: Output) -> Output:
     """Write the typed ``events`` of a log, and all else that it holds to ``other_lines``."""
-    typed = stage(typed_lines(lines), "log")
-    return output.replace(
-        {
-            "events": typed.where("event IS NOT NULL").drop("log_text"),
-            "other_lines": typed.where("event IS NULL").select(*LINE, "log_text"),
-        }
-    )
+    with releasing_scratch(output.spark):
+        typed = stage(typed_lines(lines), "log")
+        events = typed.where("event IS NOT NULL").drop("log_text")
+        others = typed.where("event IS NULL").select(*LINE, "log_text")
+        return output.replace({"events": events, "other_lines": others})
+
+
+def report_on_logs(lines: DataFrame, output: Output) -> Output:
+    """Write the ``daily_report`` and the ``error_summary`` of a log."""
+    reports = {"daily_report": daily_report(lines), "error_summary": error_summary(lines)}
+    return output.replace(reports)
 
 
 def merge_run_records(records: DataFrame, output: Output) -> Output:

@@ -6,16 +6,19 @@ from pyspark.sql import functions as F
 from wheelsdown.columns import FEATURES, header_name
 from wheelsdown.operators.calls import judged_requests, once_each, rejected_requests
 from wheelsdown.operators.drift import with_drift
-from wheelsdown.operators.responses import SCORED_COLUMNS, error_reply, responses
+from wheelsdown.operators.responses import (
+    OK,
+    SCORED_COLUMNS,
+    UNPROCESSABLE,
+    error_replies,
+    responses,
+)
 from wheelsdown.operators.scoring import Model
-from wheelsdown.operators.validation import parse_bodies, with_errors, with_verdict
-from wheelsdown.session import stage, written
+from wheelsdown.operators.validation import judged_bodies, rejected_bodies
+from wheelsdown.session import releasing_scratch, stage, written
 from wheelsdown.settings import AnomalyLimits, DriftSettings
 from wheelsdown.sources.outputs import Output, write_tables
 
-OK = 200
-UNPROCESSABLE = 422
-
 
 def route_requests(calls: DataFrame, output: Output) -> Output:
     """Write ``accepted``, cleaned and under the model's column names, and ``quarantine``."""
@@ -55,33 +58,24 @@ def answer_bodies(
 
     The bodies were posted to a single process, so they share one drift window.
     """
-    judged = with_verdict(parse_bodies(bodies))
-    # Parsing is the costly part, and three outputs need it. Only rejected texts are kept.
-    outcome = {
-        "body_text": F.expr("if(accepted, NULL, body_text)"),
-        "status_code": F.expr(f"if(accepted, {OK}, {UNPROCESSABLE})"),
-    }
-    judged = stage(judged.withColumns(outcome), "bodies")
+    status = F.expr(f"if(accepted, {OK}, {UNPROCESSABLE})")
     order = ("received_at", "body_id")
-    scored = model.score(judged.where("accepted")).select(*order, "status_code", *SCORED_COLUMNS)
-    refused = judged.where("NOT accepted").select("body_id", "status_code")
-    answered = responses(with_drift(scored, [], order, drift), model, refused.columns, limits)
-    return output.replace(
-        {
-            "responses.json": answered.unionByName(refused, allowMissingColumns=True),
-            "quarantine": _rejected_bodies(judged),
-        }
-    )
+    with releasing_scratch(output.spark):
+        # Parsing is the costly part, and three outputs need it.
+        judged = stage(judged_bodies(bodies).withColumn("status_code", status), "bodies")
+        scored = model.score(judged.where("accepted"))
+        measured = with_drift(scored.select(*order, "status_code", *SCORED_COLUMNS), [], order, drift)
+        refused = judged.where("NOT accepted").select("body_id", "status_code")
+        answered = responses(measured, model, refused.columns, limits)
+        replies = answered.unionByName(refused, allowMissingColumns=True)
+        return output.replace({"responses.json": replies, "quarantine": rejected_bodies(judged)})
 
 
 def reply_to_rejected_bodies(bodies: DataFrame, output: Output) -> Output:
     """Write each rejected body to ``quarantine``, and its error reply to ``replies.json``."""
     with output.new_version() as folder:
-        rejected = _rejected_bodies(with_verdict(parse_bodies(bodies)))
-        replies = written(rejected, f"{folder}/quarantine").select(
-            "body_id", F.lit(UNPROCESSABLE).alias("status_code"), error_reply().alias("reply")
-        )
-        write_tables(folder, {"replies.json": replies})
+        rejected = written(rejected_bodies(judged_bodies(bodies)), f"{folder}/quarantine")
+        write_tables(folder, {"replies.json": error_replies(rejected)})
     return output
 
 
@@ -90,8 +84,3 @@ def score_flights(flights: DataFrame, model: Model, output: Output) -> Output:
     scored = model.score(flights.dropna(subset=list(FEATURES)))
     columns = ["row_id", model.id_column(), "probability", "prediction", "unknown_codes"]
     return output.replace({"predictions": scored.select(*columns)})
-
-
-def _rejected_bodies(judged: DataFrame) -> DataFrame:
-    described = with_errors(judged.where("NOT accepted"), parsed_from_json=True)
-    return described.select("body_id", "received_at", "body_text", "errors")

@@ -1,7 +1,7 @@
 """The counters and gauges of each server process, rebuilt from the record of its calls."""
 
-from collections.abc import Callable, Iterable
-from operator import methodcaller
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,14 +50,30 @@ GAUGES = {
 
 LATE_AFTER = "INTERVAL 10 MINUTES"
 
-# How copies of a call are removed, which a stream does differently from a table.
-Distinct = Callable[[DataFrame], DataFrame]
-_ON_A_TABLE: Distinct = methodcaller("distinct")
-
-_STORED_CALL = ("request_id", "received_at", "stored_at")
 _OUTCOME = ("valid", "invalid", "anomalous", "fault")
 
 
+@dataclass(frozen=True)
+class Tally:
+    """Figures per ``key`` that do not depend on the order of the calls, so a stream can keep them.
+
+    ``parts`` gives what each call adds. ``folds`` combine parts, or totals of parts, column by
+    column, and ``shown`` turns totals into the figures.
+    """
+
+    key: str
+    parts: Callable[[DataFrame], DataFrame]
+    folds: Mapping[str, Callable[[str], Column]]
+    shown: Callable[[DataFrame], DataFrame]
+
+    def fold(self, parts: DataFrame, *more: Column) -> DataFrame:
+        folded = [fold(name).alias(name) for name, fold in self.folds.items()]
+        return parts.groupBy(self.key).agg(*folded, *more)
+
+    def of_table(self, calls: DataFrame) -> DataFrame:
+        return self.shown(self.fold(self.parts(calls).distinct()))
+
+
 def with_outcome(calls: DataFrame, limits: AnomalyLimits = AnomalyLimits()) -> DataFrame:
     """Add ``valid``, ``invalid`` and ``anomalous``; all are false on routes that do not predict."""
     valid = is_request() & F.col("accepted")
@@ -122,37 +138,58 @@ def hourly_counters(calls: DataFrame, drift: DriftSettings = DriftSettings()) ->
     in_time = Window.partitionBy("server_id").orderBy("busy_hour")
     totals = {name: F.sum(name).over(in_time) for name in SERVICE_COUNTERS}
     running = hours.withColumns({**totals, "next_hour": F.lead("busy_hour").over(in_time)})
-    until_next = "sequence(busy_hour, nvl(next_hour - INTERVAL 1 HOUR, busy_hour), INTERVAL 1 HOUR)"
-    return running.select("server_id", F.explode(F.expr(until_next)).alias("hour_start"), *totals)
+    last_hour = F.expr("nvl(next_hour - INTERVAL 1 HOUR, busy_hour)")
+    # A gap of centuries after one stray time is first cut into stretches, which all tasks share.
+    starts = F.expr("sequence(busy_hour, last_hour, INTERVAL 1000 HOURS)")
+    stretches = running.withColumn("last_hour", last_hour).withColumn("start", F.explode(starts))
+    hours = F.expr("sequence(start, least(start + INTERVAL 999 HOURS, last_hour), INTERVAL 1 HOUR)")
+    shared = stretches.repartition(calls.sparkSession.sparkContext.defaultParallelism)
+    return shared.select("server_id", F.explode(hours).alias("hour_start"), *totals)
 
 
-def order_free_counters(calls: DataFrame, distinct: Distinct = _ON_A_TABLE) -> DataFrame:
-    """The counters that do not depend on the order of arrival, and so can follow any stream."""
+def order_free_counters() -> Tally:
+    """Per server, the counters that need no drift window, and the latency of the last success."""
     names = [name for name in INCREMENTS if name != "drift_alerts_total"]
-    last_success = F.max(F.when(F.expr(SUCCESS), F.struct(*CALL_ORDER, "latency_ms")))
-    outcomes = with_outcome(calls).select(*_STORED_CALL, "server_id", *_OUTCOME, "latency_ms")
-    return (
-        distinct(outcomes)
-        .groupBy("server_id")
-        .agg(*_sums(names), last_success["latency_ms"].alias("last_latency_ms"))
-    )
 
+    def parts(calls: DataFrame) -> DataFrame:
+        return with_outcome(calls).selectExpr(
+            *CALL_ORDER,
+            "server_id",
+            *[f"bigint({INCREMENTS[name]}) AS {name}" for name in names],
+            f"if({SUCCESS}, struct({', '.join(CALL_ORDER)}, latency_ms), NULL) AS last_success",
+        )
 
-def hourly_traffic(
-    calls: DataFrame,
-    distinct: Distinct = _ON_A_TABLE,
-    drift: DriftSettings = DriftSettings(),
-) -> DataFrame:
+    def shown(totals: DataFrame) -> DataFrame:
+        return totals.selectExpr("server_id", *names, "last_success.latency_ms AS last_latency_ms")
+
+    return Tally("server_id", parts, dict.fromkeys(names, F.sum) | {"last_success": F.max}, shown)
+
+
+def hourly_traffic(drift: DriftSettings = DriftSettings()) -> Tally:
     """Per hour of ``received_at``: requests, how many were stored late, and distance drift."""
-    requests = distinct(judged_requests(calls).select(*_STORED_CALL, "accepted", "distance"))
-    hours = requests.groupBy(hour_start("received_at").alias("hour_start")).agg(
-        F.count("*").alias("call_count"),
-        F.expr(f"count_if(stored_at > received_at + {LATE_AFTER}) AS late_count"),
-        F.count_if("accepted").alias("valid_count"),
-        F.expr("avg(if(accepted, distance, NULL)) AS mean_distance"),
-    )
-    score = drift_score(F.col("mean_distance"), drift.expected_distance)
-    return hours.withColumn("drift_score", F.when(F.col("valid_count") >= drift.window_size, score))
+    added = {
+        "call_count": "1",
+        "late_count": f"stored_at > received_at + {LATE_AFTER}",
+        "valid_count": "accepted",
+        "distance_sum": "if(accepted, distance, NULL)",
+    }
+
+    def parts(calls: DataFrame) -> DataFrame:
+        amounts = [F.expr(f"bigint({amount}) AS {name}") for name, amount in added.items()]
+        hour = hour_start("received_at").alias("hour_start")
+        return judged_requests(calls).select(*CALL_ORDER, hour, *amounts)
+
+    def shown(totals: DataFrame) -> DataFrame:
+        mean = F.try_divide("distance_sum", "valid_count")
+        is_enough = F.col("valid_count") >= drift.window_size
+        return totals.select(
+            "hour_start",
+            *added,
+            mean.alias("mean_distance"),
+            F.when(is_enough, drift_score(mean, drift.expected_distance)).alias("drift_score"),
+        ).drop("distance_sum")
+
+    return Tally("hour_start", parts, dict.fromkeys(added, F.sum), shown)
 
 
 def _monitored(calls: DataFrame, drift: DriftSettings, *keep: str) -> DataFrame:

@@ -17,6 +17,9 @@ from wheelsdown.operators.scoring import Model
 from wheelsdown.operators.validation import error_details
 from wheelsdown.settings import AnomalyLimits, DriftSettings
 
+# All that the events of a scored request need, apart from its call and its drift window.
+LOGGED_COLUMNS = (*SCORED_COLUMNS, "fault", "latency_ms")
+
 _CALL = ("server_id", "received_at")
 
 
@@ -26,79 +29,72 @@ def event_log(
     drift: DriftSettings = DriftSettings(),
     limits: AnomalyLimits = AnomalyLimits(),
 ) -> DataFrame:
-    """One row per event, numbered within its call, with the log text in ``event_json``."""
-    judged = judged_requests(calls)
-    parts = [
-        _unknown_routes(calls),
-        _rejections(judged),
-        _answered(judged.where("accepted"), model, drift, limits),
-    ]
-    unknown, rejected, answered = (
-        part.select("request_id", *_CALL, F.posexplode_outer("events")) for part in parts
-    )
-    return (
-        unknown.union(rejected)
-        .union(answered)
-        .selectExpr("request_id", "pos + 1 AS event_no", *_CALL, "col.*")
-    )
-
+    """The log of a table of calls, as one ``log_text`` per event.
 
-def _event(name: str, level: str, **fields: str) -> str:
-    """SQL for a list of one event; ``fields`` holds the SQL of what is logged with it."""
-    logged = ", ".join(f"'{key}', {value}" for key, value in fields.items())
-    return f"""array(named_struct(
-        'event', '{name}',
-        'log_level', '{level}',
-        'status_code', int({fields.get("status_code", "NULL")}),
-        'probability', double({fields.get("probability", "NULL")}),
-        'event_json', to_json(named_struct('event', '{name}', {logged}),
-                              map('ignoreNullFields', 'false'))))"""
+    Each is a JSON object with ``event`` and its fields, and beside them ``log_level``,
+    ``logged_at``, ``server_id``, ``request_id`` and ``event_no``, which numbers a call's events.
+    """
+    judged = judged_requests(calls)
+    scored = once_each(model.score(judged.where("accepted")), *_CALL, *LOGGED_COLUMNS)
+    answered = answer_events(with_drift(scored, settings=drift), drift, limits)
+    return route_events(calls).union(rejection_events(rejected_requests(judged))).union(answered)
 
 
-def _unknown_routes(calls: DataFrame) -> DataFrame:
+def route_events(calls: DataFrame) -> DataFrame:
+    """The log of the calls to routes that the service does not have."""
     lost = once_each(calls.where(~F.col("route").isin(*KNOWN_ROUTES)), *_CALL, "route")
-    event = _event("http_error", "WARNING", path="route", status_code="404")
-    return lost.withColumn("events", F.expr(event))
+    return _lines(lost, _event("http_error", "WARNING", path="route", status_code="404"))
 
 
-def _rejections(judged: DataFrame) -> DataFrame:
+def rejection_events(rejected: DataFrame) -> DataFrame:
+    """The log of rejected requests that have their ``errors``."""
     event = _event("validation_error", "WARNING", path=f"'{PREDICT_ROUTE}'", errors="details")
-    described = rejected_requests(judged).withColumn("details", error_details())
-    return described.withColumn("events", F.expr(event))
+    return _lines(rejected.withColumn("details", error_details()), event)
 
 
-def _answered(
-    accepted: DataFrame, model: Model, drift: DriftSettings, limits: AnomalyLimits
-) -> DataFrame:
+def answer_events(measured: DataFrame, drift: DriftSettings, limits: AnomalyLimits) -> DataFrame:
+    """The log of valid requests that have been scored and have their drift columns."""
     path = f"'{PREDICT_ROUTE}'"
     anomaly = _event("point_anomaly_detected", "WARNING", reasons="reasons")
     drifted = _event(
         "drift_detected",
         "WARNING",
+        event_no="1 + int(size(reasons) > 0)",
         feature="'distance'",
         window_mean="window_mean",
         reference_mean=f"double({drift.expected_distance})",
         drift_score="drift_score",
     )
+    last = "1 + int(size(reasons) > 0) + int(drift_detected)"
     success = _event(
         "prediction_success",
         "INFO",
+        event_no=last,
         prediction="prediction",
         probability="probability",
-        latency_ms="latency_ms",
+        # JSON has no number for NaN or infinity.
+        latency_ms="if(abs(latency_ms) < double('inf'), latency_ms, NULL)",
         anomaly_detected="size(reasons) > 0",
         drift_detected="drift_detected",
     )
-    crash = _event("internal_server_error", "ERROR", path=path, error="fault")
-    failure = _event("http_error", "ERROR", path=path, status_code="500")
+    crash = _event("internal_server_error", "ERROR", event_no=last, path=path, error="fault")
+    failure = _event("http_error", "ERROR", event_no=last, path=path, status_code="500")
     events = f"""concat(
         if(size(reasons) > 0, {anomaly}, array()),
         if(drift_detected, {drifted}, array()),
         CASE WHEN fault IS NULL THEN {success}
              WHEN fault = 'unhandled' THEN {crash} ELSE {failure} END)"""
-    scored = once_each(model.score(accepted), *_CALL, *SCORED_COLUMNS, "fault", "latency_ms")
-    return (
-        with_drift(scored, settings=drift)
-        .withColumn("reasons", anomaly_reasons(limits))
-        .withColumn("events", F.expr(events))
-    )
+    return _lines(measured.withColumn("reasons", anomaly_reasons(limits)), events)
+
+
+def _event(name: str, level: str, event_no: str = "1", **fields: str) -> str:
+    """SQL for a list of one line; ``fields`` holds the SQL of what is logged with the event."""
+    entry = {"event": f"'{name}'", **fields, "log_level": f"'{level}'"}
+    entry |= {"logged_at": "replace(string(received_at), ' ', 'T')", "server_id": "server_id"}
+    entry |= {"request_id": "request_id", "event_no": event_no}
+    pairs = ", ".join(f"'{key}', {value}" for key, value in entry.items())
+    return f"array(to_json(named_struct({pairs}), map('ignoreNullFields', 'false')))"
+
+
+def _lines(calls: DataFrame, events: str) -> DataFrame:
+    return calls.select(F.explode_outer(F.expr(events)).alias("log_text"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wheelsdown.functions.monitors import anomaly_reasons
@@ -10,6 +10,9 @@ from wheelsdown.operators.scoring import Model
 from wheelsdown.operators.validation import error_details
 from wheelsdown.settings import AnomalyLimits
 
+OK = 200
+UNPROCESSABLE = 422
+
 # All that a response needs from a scored request, apart from its drift window.
 SCORED_COLUMNS = ("distance", "scheduled_departure", "probability", "prediction")
 
@@ -46,10 +49,12 @@ def alert_feed(requests: DataFrame, limits: AnomalyLimits = AnomalyLimits()) ->
     return candidates.where("raised").drop("raised")
 
 
-def error_reply() -> Column:
-    """The reply to a rejected request that has its ``errors``."""
-    return F.struct(
+def error_replies(rejected: DataFrame) -> DataFrame:
+    """The ``status_code`` and the ``reply`` for each rejected body that has its ``errors``."""
+    reply = F.struct(
         F.lit("validation_error").alias("error"),
         F.lit("The request breaks the rules listed in details.").alias("message"),
         error_details().alias("details"),
     )
+    status = F.lit(UNPROCESSABLE).alias("status_code")
+    return rejected.select("body_id", status, reply.alias("reply"))

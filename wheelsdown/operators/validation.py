@@ -110,6 +110,18 @@ def parse_bodies(bodies: DataFrame) -> DataFrame:
     ).drop("_body", *sent)
 
 
+def judged_bodies(bodies: DataFrame) -> DataFrame:
+    """Parsed bodies with their verdicts. Only the rejected ones keep their text."""
+    judged = with_verdict(parse_bodies(bodies))
+    return judged.withColumn("body_text", F.expr("if(accepted, NULL, body_text)"))
+
+
+def rejected_bodies(judged: DataFrame) -> DataFrame:
+    """The quarantine: each rejected body with its text and its ``errors``."""
+    described = with_errors(judged.where("NOT accepted"), parsed_from_json=True)
+    return described.select("body_id", "received_at", "body_text", "errors")
+
+
 def audit_as_requests(flights: DataFrame, group: str) -> DataFrame:
     """Per group, how many flights the service would reject, rewrite or flag if asked about."""
     judged = with_verdict(flights.withColumn("_group", F.col(group)))

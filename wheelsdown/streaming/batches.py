@@ -1,30 +1,18 @@
-"""Run a stream so that each micro-batch takes effect exactly once."""
+"""Run a stream so that each micro-batch, and each call in it, takes effect exactly once."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wheelsdown.session import default_settings, written
-from wheelsdown.sources.outputs import Output
+from wheelsdown.operators.counters import Tally
+from wheelsdown.session import releasing_scratch, stage, written
+from wheelsdown.sources import files
+from wheelsdown.sources.outputs import Output, write_tables
 
 CURRENT = "current"
 
-# What a stream starts with unless the session says otherwise: its state on disk instead of on
-# the heap, saved as a log of changes and not counted (which costs a read per write), and no extra
-# batches that only move the watermark.
-STREAM_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
-
 # Takes the batch, the folder to write to, and the folder of the batch before (None at first).
 BatchWriter = Callable[[DataFrame, str, str | None], None]
 
@@ -35,31 +23,40 @@ def start(
     write: BatchWriter,
     interval: str | None = None,
     mode: str = "append",
+    once_per: str | None = None,
 ) -> StreamingQuery:
     """Commit one version of ``output`` per batch, numbered like the batch.
 
     All that a batch writes, results and carried state alike, appears in one step. Spark replays
     a batch if it was stopped before noting it as done; the version then tells if there is
-    anything left to do. Without an ``interval`` the query stops once it has caught up.
+    anything left to do. Without an ``interval`` the query stops once it has caught up. If
+    ``once_per`` names an id, ``write`` sees only the first copy of each row.
     """
+    spark, latest = output.spark, {}
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        if output.version(batch_id):
+        # Only the first batch after a start has to search the output's folders.
+        previous = latest.pop(batch_id - 1, None)
+        if previous is None and output.version(batch_id):
             # The batch must still run, or Spark's own state would miss it.
             batch.write.format("noop").mode("append").save()
             return
-        with output.new_version(batch_id) as folder:
-            write(batch, folder, output.version(batch_id - 1) if batch_id else None)
+        if previous is None and batch_id:
+            previous = output.version(batch_id - 1)
+        with Output(spark, output.location).new_version(batch_id) as folder, releasing_scratch(spark):
+            if once_per:
+                batch = _first_copies(batch, once_per, f"{output.location}/ids", batch_id)
+            write(batch, folder, previous)
+        latest[batch_id] = folder
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with default_settings(stream.sparkSession, STREAM_DEFAULTS):
-        return (
-            stream.writeStream.outputMode(mode)
-            .option("checkpointLocation", f"{output.location}/checkpoint")
-            .foreachBatch(commit)
-            .trigger(**trigger)
-            .start()
-        )
+    return (
+        stream.writeStream.outputMode(mode)
+        .option("checkpointLocation", output.checkpoint_location)
+        .foreachBatch(commit)
+        .trigger(**trigger)
+        .start()
+    )
 
 
 def keep_current(
@@ -78,35 +75,40 @@ def keep_current(
     return start(aggregate, output, upsert, interval, mode="update")
 
 
-def distinct_calls(calls: DataFrame, remember: str | None = None) -> DataFrame:
-    """Each call of a stream once, in whichever batch its copies come.
+def keep_tally(
+    calls: DataFrame, tally: Tally, output: Output, interval: str | None = None
+) -> StreamingQuery:
+    """Add each call once to the running ``totals``, and show them as ``current`` and ``changed``."""
 
-    By default every id is kept in Spark's state store, which is exact for any order of arrival.
-    If the stream is in order of ``stored_at``, give or take a span such as ``remember="1 hour"``,
-    ids are forgotten after that span and the state stays bounded. Copies share their
-    ``stored_at``, and a call that took days to be stored is on time by this clock.
-    """
-    calls = _thinned(calls)
-    if remember is None:
-        return calls.dropDuplicates(["request_id"])
-    # A cast would go through the session's time zone. Watermarks start at the epoch, so anything
-    # older is moved just past it.
-    seconds = "greatest(timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', stored_at), 1)"
-    marked = calls.withColumn("_stored", F.timestamp_seconds(F.expr(seconds)))
-    distinct = marked.withWatermark("_stored", remember).dropDuplicates(["request_id", "_stored"])
-    return distinct.drop("_stored")
-
-
-def _thinned(calls: DataFrame) -> DataFrame:
-    """Merge the copies within each block of rows before they are shuffled.
-
-    On a stream ``dropDuplicates`` has no such step of its own, so a call that a faulty client
-    sent a billion times would arrive in one task a billion times.
-    """
+    def add(batch: DataFrame, folder: str, previous: str | None) -> None:
+        parts = batch.select(tally.key, *tally.folds, F.lit(True).alias("changed"))
+        if previous:
+            old = batch.sparkSession.read.schema(parts.schema).parquet(f"{previous}/totals")
+            parts = parts.union(old.withColumn("changed", F.lit(False)))
+        totals = written(tally.fold(parts, F.max("changed").alias("changed")), f"{folder}/totals")
+        changed = totals.where("changed")
+        write_tables(folder, {CURRENT: tally.shown(totals), "changed": tally.shown(changed)})
+
+    return start(tally.parts(calls), output, add, interval, once_per="request_id")
 
-    def first_copies(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks:
-            _, firsts = np.unique(block["request_id"], return_index=True)
-            yield block.take(firsts)
 
-    return calls.mapInArrow(first_copies, calls.schema)
+def _first_copies(batch: DataFrame, key: str, id_table: str, batch_id: int) -> DataFrame:
+    """The rows of a batch that no earlier batch had, each once. Their ids are added to the table.
+
+    Copies share their ``received_at``, so the table has a folder for each hour of it and a batch
+    reads only the hours that it touches. Nothing expires, however late a call or its copy comes,
+    yet the work of a batch does not grow with the age of the stream. Each id is stored with its
+    batch, so that a replayed batch overlooks what its failed attempt has added.
+    """
+    spark = batch.sparkSession
+    hour = F.expr("24L * unix_date(date(received_at)) + hour(received_at)").alias("hour")
+    rows = stage(batch.distinct(), "batch")
+    touched = (f"{id_table}/hour={value}" for (value,) in rows.select(hour).distinct().collect())
+    if known := [folder for folder in touched if files.exists(spark, folder)]:
+        seen = spark.read.schema(f"{key} bigint, batch_id bigint").parquet(*known)
+        earlier = seen.where(F.col("batch_id") < batch_id).select(key)
+        rows = stage(rows.join(earlier, key, "left_anti").select(*batch.columns), "new-rows")
+    ids = rows.select(key, F.lit(batch_id).cast("bigint").alias("batch_id"), hour)
+    by_hour = ids.repartitionByRange(spark.sparkContext.defaultParallelism, "hour", key)
+    by_hour.write.parquet(id_table, mode="append", partitionBy="hour")
+    return rows

@@ -1,7 +1,5 @@
 """Live figures about the service and the model, each kept in the table ``current``."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,23 +12,21 @@ from wheelsdown.operators.scoring import Model
 from wheelsdown.session import written
 from wheelsdown.settings import DriftSettings
 from wheelsdown.sources.outputs import Output
-from wheelsdown.streaming.batches import CURRENT, distinct_calls, keep_current, start
+from wheelsdown.streaming.batches import CURRENT, keep_current, keep_tally, start
 
 
 def follow_counters(
-    calls: DataFrame, output: Output, remember: str | None = None, interval: str | None = None
+    calls: DataFrame, output: Output, interval: str | None = None
 ) -> StreamingQuery:
     """Request, prediction, error and anomaly counters per server."""
-    counters = order_free_counters(calls, partial(distinct_calls, remember=remember))
-    return keep_current(counters, ["server_id"], output, interval)
+    return keep_tally(calls, order_free_counters(), output, interval)
 
 
 def follow_hourly_traffic(
-    calls: DataFrame, output: Output, remember: str | None = None, interval: str | None = None
+    calls: DataFrame, output: Output, interval: str | None = None
 ) -> StreamingQuery:
     """Traffic and distance drift per hour. An hour never closes, so late calls correct it."""
-    hours = hourly_traffic(calls, partial(distinct_calls, remember=remember))
-    return keep_current(hours, ["hour_start"], output, interval)
+    return keep_tally(calls, hourly_traffic(), output, interval)
 
 
 def follow_model_quality(

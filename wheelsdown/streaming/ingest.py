@@ -3,18 +3,24 @@
 Files must appear whole, for example by being renamed into the folder.
 """
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wheelsdown.columns import LABEL
 from wheelsdown.operators.dataset import label_flights
+from wheelsdown.session import small_table, written
 from wheelsdown.sources import files
 from wheelsdown.sources.outputs import Output, write_tables
 from wheelsdown.sources.raw_flights import CsvDelivery
-from wheelsdown.sources.text_lines import empty_files, read_lines, relative_name
+from wheelsdown.sources.tables import ANY_FILE_AGE
+from wheelsdown.sources.text_lines import empty_files, hidden_files, read_lines, relative_name
 from wheelsdown.streaming.batches import start
 
+logger = logging.getLogger(__name__)
+
 
 def ingest_raw_files(
     landing: str, output: Output, files_per_batch: int = 1000, interval: str | None = None
@@ -23,33 +29,49 @@ def ingest_raw_files(
 
     The stream carries only the names of new files. Each batch reads them as a delivery, which
     lets many tasks share one large file and each file follow its own header.
+
+    Spark's file source names no file of zero bytes, so each batch looks for new ones itself and
+    quarantines them. It does not even list hidden files. Those are never read, since they may be
+    unfinished, but each start and each batch adds new ones to ``hidden_so_far(output)``.
     """
     spark = output.spark
     root = files.folder_path(spark, landing)
 
     def ingest(batch: DataFrame, folder: str, previous: str | None) -> None:
         names = [relative_name(uri, root) for (uri,) in batch.collect()]
-        delivery = CsvDelivery(landing, lambda: read_lines(spark, landing, names))
+        empty = written(empty_files(spark, landing), f"{folder}/empty_so_far")
+        if previous:
+            known = spark.read.schema(empty.schema).parquet(f"{previous}/empty_so_far")
+            empty = empty.join(known, "file_name", "left_anti")
+        no_lines = empty.selectExpr("file_name", "1L AS line_no", "string(NULL) AS line_text")
+        delivery = CsvDelivery(landing, lambda: read_lines(spark, landing, names).union(no_lines))
         raw = delivery.read()
         seen = delivery.files.headers.select("file_name", "complete", "record_count")
         labelled = label_flights(raw.flights, raw.key)
         write_tables(folder, {"labelled": labelled, "files": seen, **raw.rejects})
+        _record_hidden_files(landing, output)
 
+    _record_hidden_files(landing, output)
     arrivals = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length long, content binary")
-        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE)
         .load(landing)
         .select("_metadata.file_path")
     )
     return start(arrivals, output, ingest, interval)
 
 
-def ingest_summary(landing: str, output: Output) -> DataFrame:
-    """What became of each file, counted in the tables that were written.
+def hidden_so_far(output: Output) -> DataFrame:
+    """The ``file_name`` of each hidden file or folder that the ingestion has come across."""
+    record = _record_of_hidden_files(output)
+    if record.exists():
+        return record.read("hidden_files")
+    return small_table(output.spark, [], "file_name string")
 
-    Spark's file source passes over files of zero bytes, so those are taken from the folder.
-    """
+
+def ingest_summary(output: Output) -> DataFrame:
+    """What became of each file, counted in the tables that were written."""
     counted = ["record_count", "malformed_count", "appended_count", "delayed_count"]
     # What a row of each table adds to ``accepted`` and to the four counts.
     contributions = {
@@ -57,7 +79,7 @@ def ingest_summary(landing: str, output: Output) -> DataFrame:
         "malformed_records": ["true", "0", "1", "0", "0"],
         "labelled": ["true", "0", "0", "1", LABEL],
     }
-    rows = empty_files(output.spark, landing).selectExpr(
+    rows = hidden_so_far(output).selectExpr(
         "file_name", "false AS accepted", *[f"0L AS {name}" for name in counted]
     )
     if output.exists():
@@ -66,3 +88,17 @@ def ingest_summary(landing: str, output: Output) -> DataFrame:
     return rows.groupBy("file_name").agg(
         F.bool_or("accepted").alias("accepted"), *[F.sum(name).alias(name) for name in counted]
     )
+
+
+def _record_of_hidden_files(output: Output) -> Output:
+    return Output(output.spark, f"{output.location}/hidden/record")
+
+
+def _record_hidden_files(landing: str, output: Output) -> None:
+    if not files.hidden_entries(output.spark, landing):
+        return
+    known = hidden_so_far(output)
+    new = hidden_files(output.spark, landing).subtract(known)
+    if first := new.first():
+        logger.warning("Hidden files in %s are not ingested, such as %s", landing, first.file_name)
+        _record_of_hidden_files(output).replace({"hidden_files": known.union(new)})

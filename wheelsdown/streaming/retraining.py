@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wheelsdown.jobs.publish import publish
 from wheelsdown.jobs.training_run import GatedRun, first_failure
 from wheelsdown.operators.drift import persistent_drift
+from wheelsdown.operators.validation import with_verdict
 from wheelsdown.settings import DriftSettings
 from wheelsdown.sources import files
 from wheelsdown.sources.outputs import Output
@@ -20,7 +21,7 @@ from wheelsdown.sources.raw_flights import RawFlights
 from wheelsdown.sources.registry import ModelRegistry
 from wheelsdown.sources.workspace import Workspace
 from wheelsdown.streaming.batches import start
-from wheelsdown.streaming.scoring import ARRIVAL_ORDER, BatchScorer, new_requests
+from wheelsdown.streaming.scoring import ARRIVAL_ORDER, BatchScorer
 
 logger = logging.getLogger(__name__)
 
@@ -66,10 +67,9 @@ class AdaptiveScoring:
         self._trainer = ThreadPoolExecutor(1)
         self._attempt: Future | None = None
 
-    def start(
-        self, calls: DataFrame, remember: str | None = None, interval: str | None = None
-    ) -> StreamingQuery:
-        return start(new_requests(calls, remember), self.answers, self._answer, interval)
+    def start(self, calls: DataFrame, interval: str | None = None) -> StreamingQuery:
+        judged = with_verdict(calls)
+        return start(judged, self.answers, self._answer, interval, once_per="request_id")
 
     def await_training(self) -> None:
         if self._attempt:
@@ -79,9 +79,11 @@ class AdaptiveScoring:
         published = self.serving.published.last_number()
         if published and published != self._model.model_id:
             self._model = self.serving.registry().load(published)
-        sequence = self._scorer.answer(batch, self._model, folder, previous)
+        sequence = self._scorer.answer_calls(batch, self._model, folder, previous)
         if self._attempt is None or self._attempt.done():
-            self.await_training()
+            if self._attempt and (error := self._attempt.exception()):
+                logger.error("The outcome of a retraining could not be recorded", exc_info=error)
+            self._attempt = None
             if cause := self._cause(sequence):
                 self._attempt = self._trainer.submit(self._retrain, cause)
 
@@ -96,17 +98,22 @@ class AdaptiveScoring:
 
     def _retrain(self, cause: Row) -> None:
         logger.info("Drift persists on server %s; retraining", cause.server_id)
-        flights = self._open_flights()
-        failure = first_failure(GatedRun(flights, self.training).run())
         outcome = {
             "request_id": cause.request_id,
             "server_id": cause.server_id,
             "received_at": cause.received_at.isoformat(),
         }
-        if failure:
-            outcome["failed_step"] = failure.step
-        else:
-            renewed = publish(self.training.registry().serving(), self.serving, flights.name)
-            outcome["model_id"] = renewed.model_id
+        try:
+            outcome |= self._train_and_publish()
+        except Exception as error:
+            logger.exception("Retraining failed; the serving model stays")
+            outcome["error"] = repr(error)
         with self.attempts.new_version() as folder:
             files.write_json(self.spark, f"{folder}/{OUTCOME_FILE}", outcome)
+
+    def _train_and_publish(self) -> dict:
+        flights = self._open_flights()
+        if failure := first_failure(GatedRun(flights, self.training).run()):
+            return {"failed_step": failure.step}
+        renewed = publish(self.training.registry().serving(), self.serving, flights.name)
+        return {"model_id": renewed.model_id}

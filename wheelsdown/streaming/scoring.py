@@ -1,20 +1,23 @@
-"""Answer prediction requests continuously."""
+"""Answer and log prediction requests continuously, as typed calls or as raw JSON bodies."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wheelsdown.operators import events
 from wheelsdown.operators.calls import CALL_ORDER, is_request, rejected_requests
 from wheelsdown.operators.drift import latest_requests, with_drift
-from wheelsdown.operators.responses import SCORED_COLUMNS, alert_feed, responses
+from wheelsdown.operators.responses import OK, alert_feed, error_replies, responses
 from wheelsdown.operators.scoring import Model
-from wheelsdown.operators.validation import with_verdict
-from wheelsdown.session import written
+from wheelsdown.operators.validation import judged_bodies, rejected_bodies, with_verdict
+from wheelsdown.session import stage
 from wheelsdown.settings import AnomalyLimits, DriftSettings
+from wheelsdown.sources.event_files import EVENT_LOG, read_event_log
 from wheelsdown.sources.outputs import Output, write_tables
-from wheelsdown.streaming.batches import distinct_calls, start
+from wheelsdown.streaming.batches import start
 
 # The ``turn`` of a new request is 0; those carried over from earlier batches count back from -1.
 # An answer is never taken back, so a request that misses its batch enters the window on arrival.
@@ -23,63 +26,130 @@ ARRIVAL_ORDER = ("turn", *CALL_ORDER)
 
 @dataclass(frozen=True)
 class BatchScorer:
-    """Writes a batch's ``responses``, ``alerts`` and ``quarantine``, and what the next one needs.
+    """Writes the answers to a batch that has its verdicts, and what the next batch needs.
 
-    ``history`` is how many requests to carry per server beyond those in its drift window.
+    Beside the answers go ``alerts``, ``quarantine`` and the event log. ``history`` is how many
+    requests to carry per server beyond those in its drift window.
     """
 
     drift: DriftSettings = DriftSettings()
     limits: AnomalyLimits = AnomalyLimits()
     history: int = 0
 
-    def answer(
-        self, batch: DataFrame, model: Model, folder: str, previous: str | None
+    def answer_calls(
+        self, judged: DataFrame, model: Model, folder: str, previous: str | None
     ) -> DataFrame:
-        """Returns the carried and the new valid requests, told apart by their ``turn``."""
-        judged = written(with_verdict(batch), f"{folder}/requests")
-        sequence = model.score(judged.where("accepted")).select(
-            "server_id", F.lit(0).alias("turn"), *CALL_ORDER, *SCORED_COLUMNS
-        )
+        """Writes ``responses``. Returns the carried and the new valid requests with their ``turn``."""
+        requests = judged.where(is_request())
+        rejected = rejected_requests(requests)
+        refusals = events.route_events(judged).union(events.rejection_events(rejected))
+
+        def tables(measured: DataFrame) -> dict[str, DataFrame]:
+            answered = responses(measured, model, ["request_id", "server_id"], self.limits)
+            return {"responses": answered, "quarantine": rejected}
+
+        scored = model.score(requests.where("accepted"))
+        return self._write(scored, refusals, tables, folder, previous)
+
+    def answer_bodies(
+        self, judged: DataFrame, model: Model, folder: str, previous: str | None
+    ) -> None:
+        """Writes ``replies.json``: for each body the response, or the errors in ``reply``."""
+        rejected = rejected_bodies(judged)
+
+        def tables(measured: DataFrame) -> dict[str, DataFrame]:
+            answered = responses(measured, model, ["request_id"], self.limits)
+            answered = answered.selectExpr("request_id AS body_id", f"{OK} AS status_code", "*")
+            replies = answered.unionByName(error_replies(rejected), allowMissingColumns=True)
+            return {"replies.json": replies.drop("request_id"), "quarantine": rejected}
+
+        scored = model.score(_as_calls(judged.where("accepted")))
+        self._write(scored, events.rejection_events(_as_calls(rejected)), tables, folder, previous)
+
+    def _write(
+        self,
+        scored: DataFrame,
+        refusals: DataFrame,
+        tables: Callable[[DataFrame], dict[str, DataFrame]],
+        folder: str,
+        previous: str | None,
+    ) -> DataFrame:
+        turn = F.lit(0).alias("turn")
+        sequence = scored.select("server_id", turn, *CALL_ORDER, *events.LOGGED_COLUMNS)
         if previous:
-            carried = batch.sparkSession.read.schema(sequence.schema).parquet(f"{previous}/carried")
-            sequence = sequence.union(carried)
+            reader = scored.sparkSession.read.schema(sequence.schema)
+            sequence = sequence.union(reader.parquet(f"{previous}/carried"))
         measured = with_drift(sequence, order=ARRIVAL_ORDER, settings=self.drift).where("turn = 0")
-        keep = self.drift.window_size + self.history
-        to_carry = latest_requests(sequence, keep, ARRIVAL_ORDER)
-        tables = {
-            "responses": responses(measured, model, ["request_id", "server_id"], self.limits),
+        measured = stage(measured, "measured")
+        to_carry = latest_requests(sequence, self.drift.window_size + self.history, ARRIVAL_ORDER)
+        monitoring = {
             "alerts": alert_feed(measured, self.limits),
-            "quarantine": rejected_requests(judged),
+            EVENT_LOG: refusals.union(events.answer_events(measured, self.drift, self.limits)),
             "carried": to_carry.withColumn("turn", -F.col("age")),
         }
-        measured.persist()
-        try:
-            write_tables(folder, tables)
-        finally:
-            measured.unpersist()
+        write_tables(folder, tables(measured) | monitoring)
         return sequence
 
 
-def new_requests(calls: DataFrame, remember: str | None = None) -> DataFrame:
-    return distinct_calls(calls.where(is_request()), remember)
-
-
 def score_stream(
     calls: DataFrame,
     model: Model,
     output: Output,
     scorer: BatchScorer = BatchScorer(),
-    remember: str | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Answer each valid request exactly once; ``output.read_all("responses")`` has the answers.
 
     A batch is measured by the same range-partitioned windows as a table, so a busy server is
     spread over the cluster instead of being folded in one stateful task. For calls that arrive
-    in order, the answers are those of the batch job, wherever the batches are cut.
+    in order, answers and events are those of the batch jobs, wherever the batches are cut.
     """
 
     def answer(batch: DataFrame, folder: str, previous: str | None) -> None:
-        scorer.answer(batch, model, folder, previous)
+        scorer.answer_calls(batch, model, folder, previous)
+
+    return start(with_verdict(calls), output, answer, interval, once_per="request_id")
+
+
+def serve_bodies(
+    bodies: DataFrame,
+    model: Model,
+    output: Output,
+    scorer: BatchScorer = BatchScorer(),
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Reply to each raw body exactly once, readable or not. All share one drift window."""
 
-    return start(new_requests(calls, remember), output, answer, interval)
+    def answer(batch: DataFrame, folder: str, previous: str | None) -> None:
+        scorer.answer_bodies(batch, model, folder, previous)
+
+    return start(judged_bodies(bodies), output, answer, interval, once_per="body_id")
+
+
+def body_outcomes(output: Output) -> DataFrame:
+    """What ``serve_bodies`` has replied to each body, and which events it has logged for it."""
+    lines = read_event_log(output).withColumn("event", F.get_json_object("log_text", "$.event"))
+    logged = lines.groupBy(F.col("request_id").alias("body_id")).agg(
+        F.expr("sort_array(collect_list(struct(event_no, event))).event AS events")
+    )
+    fields = "nvl(transform(reply.details, error -> element_at(error.loc, -1)), array())"
+    replies = output.read_all("replies.json").withColumn("error_fields", F.expr(fields))
+    return replies.join(logged, "body_id", "left").select(
+        "body_id",
+        "status_code",
+        "error_fields",
+        "model_id",
+        "probability",
+        "delay_risk",
+        "anomaly_reasons",
+        "drift_detected",
+        "distance_drift_score",
+        "events",
+    )
+
+
+def _as_calls(bodies: DataFrame) -> DataFrame:
+    """Bodies as calls to a single server 0, of which no fault or latency is known."""
+    return bodies.withColumnRenamed("body_id", "request_id").selectExpr(
+        "*", "0L AS server_id", "string(NULL) AS fault", "double(NULL) AS latency_ms"
+    )
