@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wheelsdown.session import small_table
 
 SYLLABLES = "ka lo mi nu pe ra si to vu we ße ñi é qua bri".split()
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "Two  words", "a\u00a0b\u2003c 𠮷 \x00", "x" * 3000]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "Two  words", "a\xa0b c 𠮷 \x00", "x" * 3000]
 # Names that the operators use inside or add to their results.
 CLASHING = ["row", "key", "range", "row_key", "text_key", "spans", "n_words", "failures", "a.b"]
 

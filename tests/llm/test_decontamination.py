@@ -54,7 +54,7 @@ def test_edited_copies_are_found_and_clean_documents_are_not(spark):
         21: items[21],
     }
     # Each copy starts at another distance from the edges of the passages.
-    planted = {no: [*prose(no + 50, 235 + no), *copy, *prose(no + 80, 300)] for no, copy in copies.items()}
+    planted = {no: prose(no + 50, 235 + no) + copies[no] + prose(no + 80, 300) for no in copies}
     rows = [(no, text(words)) for no, words in planted.items()]
     rows += [(6, "“" + ", ".join(items[6]).replace("ka", "KA").replace("é", "É") + "”—so.")]
     rows += [(7, text(prose(30, 20_000), items[7])), (None, text(items[8])), rows[0]]

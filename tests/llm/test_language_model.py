@@ -32,7 +32,8 @@ def one_token_at_a_time(network, tokens):
 
     state, total = np.zeros(3), 0
     for previous, token in zip([gru.END, *tokens], tokens):
-        given, recalled = np.append(network.embeddings[previous], 1) @ network.inputs, state @ network.recurrent
+        given = np.append(network.embeddings[previous], 1) @ network.inputs
+        recalled = state @ network.recurrent
         update, reset = 1 / (1 + np.exp(-given[:2] - recalled[:2]))
         state = update * state + (1 - update) * np.tanh(given[2] + reset * recalled[2])
         group, member = divmod(token, gru.CLASS_SIZE)
@@ -76,7 +77,7 @@ def test_counts_are_exact_and_word_order_is_learnt(spark):
 
     rows += [(1000 + 5 * no, text(dice.sample(ordered[5 * no], 84))) for no in range(20)]
     found = model.score(with_clashing_columns(documents(spark, rows)), held_out).collect()
-    tokens = [(no, no is not None and no % 5 == 0, [*words_of(t, lower=True), ""]) for no, t in rows]
+    tokens = [(no, no in range(0, 2000, 5), [*words_of(t, lower=True), ""]) for no, t in rows]
     counts = Counter(token for _, is_held_out, own in tokens if not is_held_out for token in own)
     total, expected = counts.total(), []
     for no, is_held_out, own in tokens:

@@ -72,7 +72,8 @@ def test_pairs_at_the_threshold_meet_as_often_as_calculated(trees):
     roots = np.arange(len(texts), dtype=np.uint64) // 2
     rows, nodes = chosen_path.descend(roots, tokens, trees, 0.8)
     met = np.unique(rows[np.isin(nodes, nodes[rows % 2 == 0]) & (rows % 2 == 1)])
-    assert len(met) / len(pairs) == pytest.approx(chosen_path.chance_to_meet(0.8, trees, 1), abs=0.04)
+    calculated = chosen_path.chance_to_meet(0.8, trees, rounds=1)
+    assert len(met) / len(pairs) == pytest.approx(calculated, abs=0.04)
 
 
 def test_sets_without_common_shingles_are_their_own_roots():

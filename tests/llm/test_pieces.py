@@ -16,7 +16,8 @@ from wheelsdown.llm.queries import PIECE_MODEL, tokenizer_file
 from wheelsdown.llm.words import GOLDEN, mix
 
 FRAGMENTS = [*"  \n\tabe.é語😀\x00", "the", "ing", "international", "<s>", "<0x41>", "=" * 70]
-TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1, max_size=4)
+TEXT = st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join)
+TEXTS = st.lists(TEXT, min_size=1, max_size=4)
 
 
 @pytest.fixture(scope="module")

@@ -43,7 +43,8 @@ def test_every_decision_takes_effect(spark, tmp_path):
 
 def test_no_documents_give_no_ids_and_only_the_result_stays_on_disk(spark, tmp_path):
     def tables():
-        return {path for path in files.matching(spark, f"{shared_folder(spark)}/*") if path[-4:] != ".zip"}
+        entries = files.matching(spark, f"{shared_folder(spark)}/*")
+        return {path for path in entries if not path.endswith(".zip")}
 
     folder, before = data_folder(spark, tmp_path, []), tables()
     assert corpus_pipeline.run(spark, folder).collect() == []

@@ -62,7 +62,8 @@ def test_measurements_are_exact(spark, tmp_path):
     dice = random.Random(1)
     pieces = [*"ab𠮷#<   \n\n\r\x0b\u00a0", "a b ", "a b\n"]
     texts = ["".join(dice.choices(pieces, k=dice.randint(0, 60))) for _ in range(300)]
-    rows = [*enumerate(texts + ODD_TEXTS), (None, "a " * 50_000), *[(1, text(prose(2, 40_000)))] * 2]
+    rows = [*enumerate(texts + ODD_TEXTS), (None, "a " * 50_000)]
+    rows += [(1, text(prose(2, 40_000)))] * 2
     docs = with_clashing_columns(documents(spark, rows))
     found = quality.write_ledger(docs, str(tmp_path / "ledger")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
@@ -77,12 +78,14 @@ def test_each_rule_sets_its_own_bit(ledger):
 
 def test_later_policies_reject_more(ledger):
     def rejected(policy):
-        return sorted(row.doc_id for row in quality.apply_policy(ledger, policy).collect() if not row.kept)
+        verdicts = quality.apply_policy(ledger, policy).collect()
+        return sorted(row.doc_id for row in verdicts if not row.kept)
 
     assert rejected(BASE_POLICY) == [2, 3, 5]
     assert rejected(PROSE_POLICY) == [2, 3, 5, 6, 7, 8, 13]
     changes = quality.compare_policies(ledger, PROSE_POLICY, CURRENT_POLICY).collect()
-    assert sorted(row[:3] for row in changes) == [(False, False, 7), (True, False, 1), (True, True, 8)]
+    counts = {(row.kept_before, row.kept_after): row.n_documents for row in changes}
+    assert counts == {(False, False): 7, (True, False): 1, (True, True): 8}
 
 
 def test_ablations_count_what_only_one_rule_rejects(ledger):

@@ -40,7 +40,8 @@ def test_query_matches_its_sql(spark, medium_data, query):
 
 def test_verdicts_agree_with_the_labels(spark, medium_data, texts):
     verdicts = {row.doc_id: row for row in queries.quality_verdicts(spark, medium_data).collect()}
-    assert {no: row[1:6] for no, row in verdicts.items()} == {no: measured(t) for no, t in texts.items()}
+    assert len(verdicts) == len(texts)
+    assert all(verdicts[no][1:6] == measured(value) for no, value in texts.items())
     labels = pq.read_table(table_path(medium_data, "labels")).to_pylist()
     agreed = [
         verdicts[label["doc_id"]].kept == (label["quality"] == 1 and label["toxic"] == 0)
@@ -53,14 +54,16 @@ def test_verdicts_agree_with_the_labels(spark, medium_data, texts):
 def test_documents_that_quote_an_item_are_contaminated(spark, medium_data, texts):
     items = pq.read_table(table_path(medium_data, "benchmark"))["text"].to_pylist()
     quoting = {no for no, value in texts.items() if any(item in value for item in items)}
-    flagged = {row.doc_id for row in queries.benchmark_leaks(spark, medium_data).collect() if row.contaminated}
+    leaks = queries.benchmark_leaks(spark, medium_data).where("contaminated")
+    flagged = {row.doc_id for row in leaks.collect()}
     assert quoting and quoting <= flagged and len(flagged) < len(texts) / 10
 
 
 def test_stored_tokens_are_those_of_the_library(spark, medium_data, texts):
     tokenizer = Tokenizer.from_file(queries.tokenizer_file(queries.BYTE_PAIR_MODEL))
     expected, start = [], 0
-    for no, encoded in zip(texts, tokenizer.encode_batch_fast(list(texts.values()), add_special_tokens=False)):
+    encodings = tokenizer.encode_batch_fast(list(texts.values()), add_special_tokens=False)
+    for no, encoded in zip(texts, encodings):
         ids = np.array([*encoded.ids, 2], "<u4")
         expected.append((no, start, len(ids), zlib.crc32(ids)))
         start += len(ids)
@@ -76,5 +79,6 @@ def test_the_network_beats_unigrams_on_held_out_documents(spark, medium_data):
 def test_shards_describe_every_document(spark, medium_data, texts):
     rows = sorted(queries.document_shards(spark, medium_data).collect())
     encoded = [(no, value.encode()) for no, value in texts.items()]
-    assert [row[:4] for row in rows] == [(no, len(b) + 1, zlib.crc32(b), "key") for no, b in encoded]
+    expected = [(no, len(content) + 1, zlib.crc32(content), "key") for no, content in encoded]
+    assert [row[:4] for row in rows] == expected
     assert all(row.grown_shard in (row.shard, 16) for row in rows)

@@ -20,7 +20,8 @@ def one_key_at_a_time(key, shards):
 @pytest.mark.parametrize("shards", [1, 16, 1000, 2**31 - 1])
 def test_all_keys_jump_as_each_would_alone(shards):
     keys = [*range(-50, 200), 2**63 - 1, -(2**63)]
-    assert jump_hash(np.array(keys), shards).tolist() == [one_key_at_a_time(k, shards) for k in keys]
+    expected = [one_key_at_a_time(key, shards) for key in keys]
+    assert jump_hash(np.array(keys), shards).tolist() == expected
 
 
 def test_a_new_shard_takes_its_share_from_all_others_and_nothing_else_moves(spark):
@@ -37,11 +38,12 @@ def test_slots_follow_the_order_without_gaps(spark, count):
     assert Counter(row[:-2] for row in found) == Counter((*row, *CLASHING) for row in rows)
     assert all(row.shard == one_key_at_a_time(row.doc_id or 0, 4) for row in found)
     for shard in range(4):
-        own = sorted((row.doc_id is not None, row[:2], row.slot) for row in found if row.shard == shard)
+        own = sorted((r.doc_id is not None, r[:2], r.slot) for r in found if r.shard == shard)
         assert [slot for *_, slot in own] == list(range(len(own)))
 
 
 def test_each_shard_is_a_folder(spark, tmp_path):
     write_shards(spark.range(100), "id", 3, str(tmp_path / "shards"))
     found = spark.read.parquet(str(tmp_path / "shards" / "shard=2")).collect()
-    assert sorted(row.id for row in found) == [n for n in range(100) if one_key_at_a_time(n, 3) == 2]
+    expected = [key for key in range(100) if one_key_at_a_time(key, 3) == 2]
+    assert sorted(row.id for row in found) == expected

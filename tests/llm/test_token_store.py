@@ -45,7 +45,8 @@ def test_cutting_and_caching_change_no_id(both_encoders, texts):
 
 def test_documents_come_back_in_order_and_one_by_one(spark, model_file, tmp_path):
     texts = [text(prose(seed, 30)) for seed in range(300)] + [text(prose(0, 30_000)), *ODD_TEXTS]
-    rows = [*zip(range(5000, -5000, -7), texts), (None, "no id"), (5000, "same id"), (4993, texts[1])]
+    rows = list(zip(range(5000, -5000, -7), texts))
+    rows += [(None, "no id"), (5000, "same id"), rows[1]]
     folder, library = str(tmp_path / "token store é"), Tokenizer.from_file(model_file)
     docs = with_clashing_columns(documents(spark, rows))
     manifest = write_tokens(docs, folder, model_file, end_id=2, dictionary_bytes=4096, parts=3)
@@ -54,7 +55,8 @@ def test_documents_come_back_in_order_and_one_by_one(spark, model_file, tmp_path
     expected = [(no, [*ids_of(library, value), 2]) for no, value in rows]
     assert in_any_order((row.doc_id, row.ids) for row in stored) == in_any_order(expected)
     assert [row.doc_id for row in stored] == [None, *sorted(no for no, _ in rows if no is not None)]
-    assert [row.start for row in stored[1:]] == np.cumsum([row.n_tokens for row in stored[:-1]]).tolist()
+    starts = np.cumsum([0, *(row.n_tokens for row in stored[:-1])])
+    assert [row.start for row in stored] == starts.tolist()
     (one,) = read_tokens(spark, folder, "doc_id = 4986", packed=True).collect()
     assert np.frombuffer(one.ids, "<u4").tolist() == expected[2][1]
 

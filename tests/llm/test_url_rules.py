@@ -10,7 +10,8 @@ from wheelsdown.session import small_table
 
 
 def judged(spark, urls, rules, **options):
-    pages = with_clashing_columns(small_table(spark, [(url, 1) for url in urls], "url string, rule int"))
+    rows = [(url, 1) for url in urls]
+    pages = with_clashing_columns(small_table(spark, rows, "url string, rule int"))
     result = judge_urls(pages, small_table(spark, rules, RULE_SCHEMA), **options)
     assert result.columns == [*pages.columns, "host", "path", "verdict"]
     return in_any_order(result.select("url", "host", "path", "rule", "verdict").collect())
@@ -21,7 +22,7 @@ def test_the_most_specific_of_many_nested_rules_wins(spark, paths_per_sweep):
     dice = random.Random(1)
 
     def address(most_labels):
-        labels = dice.choices(["a", "a", "b", "ab", "a-", "é", "𠮷"], k=dice.randint(1, most_labels))
+        labels = dice.choices("a a b ab a- é 𠮷".split(), k=dice.randint(1, most_labels))
         return ".".join(labels), "".join(dice.choices(["/", "/a", "/ab"], k=dice.randint(0, 2)))
 
     rules = [(dice.choice(VERDICTS), *address(3)) for _ in range(60)]

@@ -36,8 +36,10 @@ def test_every_page_comes_back_and_equal_payloads_are_stored_once(spark, archive
     archived = read_archive(spark, str(archive))
     found = archived.collect()
     payloads = [(no, (html or "").encode()) for no, _, html in ROWS]
-    assert in_any_order((r.page_id, r.payload_bytes, r.payload_digest) for r in found) == in_any_order(
-        (no, len(data), base64.b32encode(hashlib.sha1(data).digest()).decode()) for no, data in payloads
+    described = [(row.page_id, row.payload_bytes, row.payload_digest) for row in found]
+    assert in_any_order(described) == in_any_order(
+        (no, len(data), base64.b32encode(hashlib.sha1(data).digest()).decode())
+        for no, data in payloads
     )
     revisits = [(row.page_id, row.refers_to) for row in found if row.record_type == "revisit"]
     expected = [*((no, no + 45) for no in range(5)), (60, 61), (None, 7), (70, 70)]
@@ -73,7 +75,9 @@ def test_a_failed_run_shows_nothing_and_the_next_gives_the_same_bytes(
         write_archive(reordered, str(tmp_path))
 
     name, content = next(iter(contents(tmp_path).items()))
-    (tmp_path / name).write_bytes(gzip.compress(gzip.decompress(content).replace(b"200 OK", b"200 NO")))
+    # Deliberately corrupted for the test.
+    damaged = gzip.decompress(content).replace(b"200 OK", b"200 NO")
+    (tmp_path / name).write_bytes(gzip.compress(damaged))
     with pytest.raises(Exception, match="is damaged"):
         read_archive(spark, str(tmp_path)).collect()
 

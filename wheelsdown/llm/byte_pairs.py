@@ -76,7 +76,7 @@ class ChunkEncoder:
         return pa.concat_arrays([known, learnt]).take(order)
 
     def _tokenize(self, chunks: pa.Array) -> pa.BinaryArray:
-        """Chunks that start a word are encoded in a row, and parted by the lengths of the tokens."""
+        """Chunks that start a word are encoded in a row, and parted by their tokens' lengths."""
         data, offsets = bytes_of(chunks)
         may_follow = self._before_words(data, offsets)[offsets]
         may_follow[::CHUNKS_PER_CALL] = False

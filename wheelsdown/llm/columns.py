@@ -40,6 +40,19 @@ def row_key() -> Column:
     return fingerprint(F.concat(F.format_string("%s:", doc_id()), text())).alias("row_key")
 
 
+def whole_row() -> Column:
+    """All columns as the one struct ``row``, so that none clashes with an operator's own."""
+    return F.struct("*").alias("row")
+
+
+def unwrapped(rows: DataFrame, **changes: Column) -> DataFrame:
+    """The columns in ``row`` again, with some added or replaced."""
+    row = F.col("row")
+    for name, value in changes.items():
+        row = row.withField(name, value)
+    return rows.select(row.alias("row")).select("row.*")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` evaluated once even if a lambda in ``body`` mentions it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -76,7 +76,7 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """The rows that ``find_contamination`` calls clean, repeats included, with all columns."""
-    rows = docs.select(columns.row_key(), F.struct("*").alias("row"))
+    rows = docs.select(columns.row_key(), columns.whole_row())
     matches = _staged_matches(docs, benchmark, matching)
     return rows.join(matches, "row_key", "left_anti").select("row.*")
 
@@ -110,7 +110,8 @@ def _best_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) ->
     n_words, equal_words = F.col("n_words"), F.col("score") / MATCH
     share = F.least(n_words * matching.similarity, F.lit(matching.enough_words))
     needed = F.greatest(share, F.least(n_words, F.lit(matching.fewest_words)))
-    match = F.struct(-F.col("score"), "item_id", "score", (equal_words / n_words).alias("similarity"))
+    similarity = (equal_words / n_words).alias("similarity")
+    match = F.struct(-F.col("score"), "item_id", "score", similarity)
     best = scored.where(equal_words >= needed).groupBy("row_key").agg(F.min(match).alias("best"))
     return best.select("row_key", "best.item_id", "best.score", "best.similarity")
 

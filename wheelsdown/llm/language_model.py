@@ -62,7 +62,7 @@ class LanguageModel:
     network: gru.Network
 
     def score(self, docs: DataFrame, held_out: Column | None = None) -> DataFrame:
-        """The log10 probability of every whole text, as ``score`` and by unigrams as ``base_score``.
+        """Each whole text's log10 probability: ``score``, and ``base_score`` by unigrams alone.
 
         Tokens are the words with A-Z in lower case, and one end, which is all that a null or empty
         text has. ``n_known`` of the ``n_tokens`` occur among the ``train_tokens``. The unigram

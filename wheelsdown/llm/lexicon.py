@@ -62,7 +62,8 @@ class Lexicon:
         is_short = F.octet_length("word").between(1, LONGEST_FREQUENT_WORD)
         frequent = counts.where(is_frequent & is_short).select("word", "count").toArrow()
         frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
-        words, word_counts = Words.of(frequent["word"].combine_chunks()), frequent["count"].to_numpy()
+        words = Words.of(frequent["word"].combine_chunks())
+        word_counts = frequent["count"].to_numpy()
         listed = np.flatnonzero(word_counts[: n_tokens - BINS - 1])
         tokens = np.zeros(len(frequent) + 1, np.uint16)
         tokens[listed] = 1 + BINS + listed
@@ -73,7 +74,8 @@ class Lexicon:
         np.subtract.at(rare_kinds, _prefixes(words)[listed], 1)
         end_prefix = int.from_bytes(b"  ")
         token_counts = np.zeros(n_tokens)
-        token_counts[END], token_counts[tokens[listed]] = rare_totals[end_prefix], word_counts[listed]
+        token_counts[END] = rare_totals[end_prefix]
+        token_counts[tokens[listed]] = word_counts[listed]
         rare_totals[end_prefix] = rare_kinds[end_prefix] = 0
         # The commonest prefixes get a bin each, and the last bin takes all others.
         bin_of_prefix = np.full(2**16, BINS, np.uint16)
@@ -110,7 +112,7 @@ def _count(batches: Batches) -> Iterator[dict]:
         spelled, trains = [], []
         for part in text_slices([batch]):
             words, learns = lower_words(part["text"]), ~np.asarray(part["held_out"])
-            spelled += [words.spelled(np.arange(len(words.starts))), pa.repeat(_END_WORD, len(part))]
+            spelled += [words.spelled(), pa.repeat(_END_WORD, len(part))]
             trains += [np.repeat(learns, words.counts), learns]
         encoded = pa.concat_arrays(spelled).dictionary_encode()
         numbers, size = encoded.indices.to_numpy(), len(encoded.dictionary)

@@ -87,7 +87,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         return _components(docs, similarity).where("NOT stays").select("row_key")
 
     dropped = staged_result(docs.sparkSession, build, "dropped-duplicates")
-    rows = docs.select(columns.row_key(), F.struct("*").alias("row")).dropDuplicates(["row_key"])
+    rows = docs.select(columns.row_key(), columns.whole_row()).dropDuplicates(["row_key"])
     return rows.join(dropped, "row_key", "left_anti").select("row.*")
 
 
@@ -236,6 +236,9 @@ def _compare(batches: Batches, similarity: Similarity) -> Iterator[dict]:
     for batch in whole_groups(batches, "cell", at_least=64):
         sets = chosen_path.shingle_sets(batch["text"], similarity.shingle_words)
         cuts = [0, *(np.flatnonzero(np.diff(batch["cell"].to_numpy())) + 1), len(batch)]
-        roots = [a + chosen_path.link_roots(sets[a:b], threshold) for a, b in itertools.pairwise(cuts)]
+        roots = [
+            start + chosen_path.link_roots(sets[start:end], threshold)
+            for start, end in itertools.pairwise(cuts)
+        ]
         found = {name: batch[name] for name in ("leaf", "member", "seats", "blocks")}
         yield found | {"root": batch["member"].take(pa.array(np.concatenate(roots)))}

@@ -56,7 +56,7 @@ class PieceModel:
         return self._merged[self._pairs.get_indexer(self._pair(left, right))]
 
     def encode(self, texts: pa.Array, keys: np.ndarray, dropout: float) -> pa.ListArray:
-        """The ids of each text. Its key, a position and a piece decide whether a merge is skipped."""
+        """The ids of each text. Its key, a position and a piece decide if a merge is skipped."""
         spaced = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise("", texts, " "))
         data, offsets = bytes_of(spaced)
         places = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
@@ -85,7 +85,8 @@ class PieceModel:
         data, offsets = bytes_of(self.surfaces.take(ids.flatten()))
         ends = offsets[offsets_of(ids.value_lengths().fill_null(0))]
         spaced = strings(data, ends).cast(pa.binary())
-        return pc.if_else(pc.starts_with(spaced, " "), pc.binary_slice(spaced, 1, len(data)), spaced)
+        unspaced = pc.binary_slice(spaced, 1, len(data))
+        return pc.if_else(pc.starts_with(spaced, " "), unspaced, spaced)
 
     def _pair(self, left, right):
         return left * (self.unknown + 1) + right

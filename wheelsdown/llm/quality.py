@@ -93,7 +93,7 @@ def keep_documents(
     docs: DataFrame, policy: Policy = CURRENT_POLICY, listed_words: Collection[str] = INSULTS
 ) -> DataFrame:
     """The rows that the policy keeps, repeats included, with all their columns unchanged."""
-    judged = _measured(docs, F.struct("*").alias("row"), listed_words)
+    judged = _measured(docs, columns.whole_row(), listed_words)
     return judged.where(policy.keeps(F.col("failures"))).select("row.*")
 
 
@@ -125,7 +125,8 @@ def ablations(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
 def compare_policies(ledger: DataFrame, before: Policy, after: Policy) -> DataFrame:
     """``n_documents`` and ``n_words`` for each pair of ``kept_before`` and ``kept_after``."""
     failures = F.col("failures")
-    verdicts = before.keeps(failures).alias("kept_before"), after.keeps(failures).alias("kept_after")
+    policies = {"kept_before": before, "kept_after": after}
+    verdicts = [policy.keeps(failures).alias(name) for name, policy in policies.items()]
     totals = (F.sum(name).alias(name) for name in ("n_documents", "n_words"))
     return _patterns(ledger).groupBy(*verdicts).agg(*totals)
 

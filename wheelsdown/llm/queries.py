@@ -17,7 +17,7 @@ from wheelsdown.llm.near_duplicates import Similarity, find_near_duplicates
 from wheelsdown.llm.pieces import encode_pieces
 from wheelsdown.llm.substrings import remove_repeats
 from wheelsdown.llm.tasks import staged
-from wheelsdown.session import scratch_folder, small_table, spread
+from wheelsdown.session import scratch_folder, small_table
 from wheelsdown.sources.tables import table_path
 
 SHARDS = 16
@@ -68,7 +68,7 @@ def dropout_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main measurements and failure bits, under the first and current policy."""
-    docs = spread(read_corpus(spark, data_dir))
+    docs = read_corpus(spark, data_dir)
     ledger = quality.write_ledger(docs, scratch_folder(spark, "ledger"))
     return quality.apply_policy(ledger).select(
         "doc_id",

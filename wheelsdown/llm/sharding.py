@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from wheelsdown.llm.columns import unwrapped, whole_row
 from wheelsdown.llm.ranges import Ranges
 from wheelsdown.llm.tasks import staged, supply_library
 
@@ -56,7 +57,7 @@ def with_slot(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     Rows are numbered in the given order, nulls first; ties get consecutive slots. No task sorts a
     whole shard: the order is cut into ranges, and each is numbered from the count of those before.
     """
-    ordered = rows.select(F.struct("*").alias("row"), "shard", F.struct(*order).alias("key"))
+    ordered = rows.select(whole_row(), "shard", F.struct(*order).alias("key"))
     ranges = Ranges.over(ordered, F.col("key"))
     cells = ordered.withColumn("range", ranges.of(F.col("key")))
     so_far = F.sum("count").over(Window.partitionBy("shard").orderBy("range"))
@@ -64,8 +65,7 @@ def with_slot(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     firsts = sizes.select("shard", "range", (so_far - F.col("count")).alias("first"))
     rank = F.row_number().over(Window.partitionBy("shard", "range").orderBy("key"))
     numbered = cells.join(staged(firsts, "first-slots"), ["shard", "range"], "left")
-    numbered = numbered.withColumn("slot", F.col("first") + rank - 1)
-    return numbered.select(F.col("row").withField("slot", F.col("slot")).alias("row")).select("row.*")
+    return unwrapped(numbered, slot=F.col("first") + rank - 1)
 
 
 def write_shards(rows: DataFrame, key: str, shards: int, folder: str) -> None:

@@ -52,17 +52,17 @@ def remove_repeats(docs: DataFrame, window: int = 35, block_pieces: int = 4096)
         lambda: _repeated_spans(docs, window, min(ANCHOR_WORDS, window), block_pieces),
         "repeats",
     )
-    others = F.struct("*").withField("text", F.lit("")).alias("row")
+    others = columns.whole_row().withField("text", F.lit("")).alias("row")
     rows = docs.select(columns.text_key(), F.col("text").cast("string"), others)
     marked = rows.join(spans.hint("merge"), "text_key", "left").drop("text_key")
-    schema = marked.drop("spans").schema.toNullable().add("n_words", "long").add("n_removed", "long")
-    row = F.col("row")
-    for name in ("text", "n_words", "n_removed"):
-        row = row.withField(name, F.col(name))
-    return map_batches(marked, _cut_spans, schema).select(row.alias("row")).select("row.*")
+    schema = marked.drop("spans").schema.toNullable()
+    rest = map_batches(marked, _cut_spans, schema.add("n_words", "long").add("n_removed", "long"))
+    return columns.unwrapped(rest, text=rest.text, n_words=rest.n_words, n_removed=rest.n_removed)
 
 
-def _repeated_spans(docs: DataFrame, window: int, anchor_words: int, block_pieces: int) -> DataFrame:
+def _repeated_spans(
+    docs: DataFrame, window: int, anchor_words: int, block_pieces: int
+) -> DataFrame:
     """The word ranges to remove, for each ``text_key`` that has any."""
     texts = docs.select(columns.text_key(), columns.row_key(), columns.text())
     schema = "text_key binary, row_key binary, n_words long, anchors array<long>"
@@ -109,7 +109,8 @@ def _factors(pieces: DataFrame, window: int, block_pieces: int) -> DataFrame:
     """
     distinct = pieces.where("NOT crowded").groupBy("anchor", "text").count()
     blocks = distinct.repartition("anchor").sortWithinPartitions("anchor")
-    found = map_batches(blocks.select("*", columns.text_key()), _parse, _SPANS, window, block_pieces)
+    blocks = blocks.select("*", columns.text_key())
+    found = map_batches(blocks, _parse, _SPANS, window, block_pieces)
     crowded = pieces.where("crowded").select(F.xxhash64("source", "offset").alias("doc_id"), "text")
     if not crowded.isEmpty():
         found = found.union(_repeated_spans(crowded, window, window, block_pieces))
@@ -162,7 +163,7 @@ def _cut_pieces(batches: Batches, window: int, anchor_words: int) -> Iterator[di
 def _parse(batches: Batches, window: int, block_pieces: int) -> Iterator[dict]:
     for block in whole_groups(batches, "anchor", at_least=max(1, block_pieces // 4)):
         words = Words.of(block["text"])
-        ids = words.spelled(np.arange(len(words.starts))).dictionary_encode().indices.to_numpy()
+        ids = words.spelled().dictionary_encode().indices.to_numpy()
         rows, starts, ends = long_factors(ids, words.offsets, window)
         # A piece that occurs again is a single factor of its twin, which was merged with it.
         twins = np.flatnonzero(block["count"].to_numpy() > 1)

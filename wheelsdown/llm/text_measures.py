@@ -41,7 +41,7 @@ def measurements(text: Column, listed_words: Collection[str]) -> Column:
             "n_repeat_words": _words_in_repeated_phrases(all_words),
             "n_capitals": matches(r"\p{Lu}"),
             "n_letterless_words": _count(all_words, _is_letterless),
-            "n_bullet_lines": _count(lines, lambda line: F.left(F.ltrim(line), F.lit(1)).isin(*"-*•")),
+            "n_bullet_lines": _count(lines, lambda line: line.rlike(r"\A *[-*•]")),
             "n_ellipsis_lines": _count(
                 lines, lambda line: F.rtrim(line).endswith("...") | F.rtrim(line).endswith("…")
             ),

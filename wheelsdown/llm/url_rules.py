@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wheelsdown.llm.columns import ascii_lower
+from wheelsdown.llm.columns import ascii_lower, unwrapped, whole_row
 from wheelsdown.llm.ranges import Ranges
 from wheelsdown.llm.tasks import Batches, map_batches
 
@@ -63,12 +63,8 @@ def judge_urls(
         both = urls.unionByName(dealt.select("key", "fit", spanned), allowMissingColumns=True)
         merged = ranges.sort(both, "key", F.col("path").isNotNull())
         urls = map_batches(merged, _sweep, merged.schema.toNullable())
-    judged = (
-        F.col("row")
-        .withField("rule", F.concat("fit.host", "fit.path"))
-        .withField("verdict", F.coalesce("fit.verdict", F.lit(default)))
-    )
-    return urls.select(judged.alias("row")).select("row.*")
+    verdict = F.coalesce("fit.verdict", F.lit(default))
+    return unwrapped(urls, rule=F.concat("fit.host", "fit.path"), verdict=verdict)
 
 
 def _most_rules_of_a_host(rules: DataFrame) -> int:
@@ -102,12 +98,10 @@ def _keyed_urls(pages: DataFrame, bare_hosts: bool) -> DataFrame:
     matched = F.col("host")
     if bare_hosts:
         matched = F.regexp_replace(F.substring_index(matched, "@", -1), r"\.?(:\d*)?\z", "")
-    # Ids and other numbers tell apart the many rows that one URL may have.
-    numbers = [F.col(name) for name, kind in pages.dtypes if name.isidentifier() and "int" == kind[-3:]]
     return pages.withColumns({"host": host, "path": path}).select(
-        F.struct("*").alias("row"),
+        whole_row(),
         F.concat(_reversed_labels(matched), F.lit(".")).alias("key"),
-        F.xxhash64(url, *numbers).alias("salt"),
+        F.xxhash64(whole_row().cast("string")).alias("salt"),
         "path",
     )
 

@@ -56,7 +56,7 @@ def is_space(data: np.ndarray) -> np.ndarray:
 
 
 def gram_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
-    """At each position, a hash of the ``width`` word hashes from there on, or of all that follow."""
+    """At each position, a hash of the next ``width`` word hashes, or of all that are left."""
     grams = hashes.copy()
     for shift in range(1, min(width, len(hashes))):
         grams[:-shift] *= GOLDEN
@@ -93,8 +93,9 @@ class Words:
         content = self.data.tobytes()
         return pa.array([content[a:b] for a, b in zip(starts.tolist(), ends.tolist())], pa.string())
 
-    def spelled(self, chosen: np.ndarray) -> pa.StringArray:
-        """The words with these numbers."""
+    def spelled(self, chosen: np.ndarray | None = None) -> pa.StringArray:
+        """The words with these numbers, by default all."""
+        chosen = np.arange(len(self.starts)) if chosen is None else chosen
         edges = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
         return strings(self.data, edges).take(2 * chosen)
 
