@@ -5,16 +5,21 @@ kept, and all but the last return the columns they were given. How a stage treat
 rows and further columns is stated by the operator that it calls; an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wheelsdown.llm.columns import unwrapped, whole_row
 from wheelsdown.llm.decontamination import drop_contaminated
 from wheelsdown.llm.near_duplicates import drop_near_duplicates
 from wheelsdown.llm.pieces import encode_pieces
 from wheelsdown.llm.quality import keep_documents
 from wheelsdown.llm.queries import PIECE_MODEL, read_corpus, tokenizer_file
 from wheelsdown.llm.substrings import remove_repeats
-from wheelsdown.llm.tasks import staged, staged_result
+from wheelsdown.llm.tasks import save, staged
+from wheelsdown.session import releasing_scratch, scratch_folder, session_builder
+from wheelsdown.sources.files import require_unused
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,15 +37,13 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     ``n_chars``, if there is such a column, is brought up to date for the shortened texts.
     """
-    row = F.struct("*").withField("text", F.lit("")).alias("row")
-    rest = remove_repeats(docs.select("doc_id", "text", row))
-    shortened = F.col("n_removed") > 0
-    row = F.col("row").withField("text", F.col("text"))
+    others = whole_row().withField("text", F.lit("")).alias("row")
+    rest = remove_repeats(docs.select("doc_id", "text", others))
+    shortened, changes = F.col("n_removed") > 0, {"text": F.col("text")}
     if "n_chars" in docs.columns:
         n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
-        row = row.withField("n_chars", F.when(shortened, n_chars).otherwise(F.col("row.n_chars")))
-    left = rest.where(~shortened | (F.col("n_removed") < F.col("n_words")))
-    return left.select(row.alias("row")).select("row.*")
+        changes["n_chars"] = F.when(shortened, n_chars).otherwise(F.col("row.n_chars"))
+    return unwrapped(rest.where(~shortened | (F.col("n_removed") < F.col("n_words"))), **changes)
 
 
 def benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,14 +65,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``, writing each result as Parquet for the next."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the table ``documents``, writing each result as Parquet for the next.
 
-    def build() -> DataFrame:
-        docs = read_corpus(spark, sf_dir)
-        *filters, (_, last) = STAGES
+    Only the last result stays: in the new folder ``output``, by default one in the shared folder.
+    """
+    output = output or scratch_folder(spark, "corpus")
+    require_unused(spark, output)
+    docs = read_corpus(spark, sf_dir)
+    *filters, (_, last) = STAGES
+    with releasing_scratch(spark):
         for name, stage in filters:
             docs = staged(stage(spark, docs, sf_dir), name)
-        return last(spark, docs, sf_dir)
+        return save(last(spark, docs, sf_dir), output)
+
 
-    return staged_result(spark, build, "corpus")
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    arguments = parser.parse_args()
+    run(session_builder("corpus pipeline").getOrCreate(), arguments.data_dir, arguments.output)
