@@ -37,7 +37,8 @@ def test_the_correction_is_the_isotonic_fit(spark, medium_data):
 
 def test_one_probability_gives_a_constant_that_only_its_own_model_may_use(spark, tmp_path):
     model, output = building.model(spark), Output(spark, str(tmp_path))
-    flights = table(spark, "train_flights", [flight(no, arrival_delayed=no // 3) for no in range(4)])
+    one_in_four = [flight(no, arrival_delayed=no // 3) for no in range(4)]
+    flights = table(spark, "train_flights", one_in_four)
     learn_correction(flights, model, output)
     others = table(spark, "test_flights", [flight(1, distance=1), flight(2, distance=9000)])
     corrected = Correction.load(output).score(others, model).collect()

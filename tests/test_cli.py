@@ -52,7 +52,9 @@ def test_the_gate_names_the_file_that_lacks_columns(run, raw, tmp_path):
         run("gated-run", raw.parent, tmp_path / "workspace")
 
 
-def test_results_go_to_named_paths_and_no_staged_copy_is_left(spark, run, raw, tmp_path, awkward_data):
+def test_results_go_to_named_paths_and_no_staged_copy_is_left(
+    spark, run, raw, tmp_path, awkward_data
+):
     def staged():
         return files.matching(spark, f"{shared_folder(spark)}/{{job,lines,records}}-*")
 
@@ -70,7 +72,11 @@ def test_results_go_to_named_paths_and_no_staged_copy_is_left(spark, run, raw, t
 
 @pytest.mark.parametrize(
     "name, source",
-    [("score-flights", "flights"), ("score-requests", "api_requests"), ("stream-quality", "flights")],
+    [
+        ("score-flights", "flights"),
+        ("score-requests", "api_requests"),
+        ("stream-quality", "flights"),
+    ],
 )
 def test_an_absent_column_is_named_and_nothing_is_committed(
     spark, run, tmp_path, awkward_data, name, source
@@ -83,7 +89,9 @@ def test_an_absent_column_is_named_and_nothing_is_committed(
     assert not (tmp_path / "output").exists()
 
 
-@pytest.mark.parametrize("value, complaint", [("0 AS miles", "lacks"), ("int(NULL) distance", "without")])
+@pytest.mark.parametrize(
+    "value, complaint", [("0 AS miles", "lacks"), ("int(NULL) AS distance", "without")]
+)
 def test_a_test_set_without_distances_gives_no_report(
     spark, run, tmp_path, awkward_data, value, complaint
 ):

@@ -46,7 +46,7 @@ def test_a_set_is_read_by_header_name_with_either_line_end(spark, tmp_path):
 
 def test_the_passing_batches_are_combined_trained_on_and_delivered(spark, tmp_path, paths):
     train, test, landing = labelled_flights(120), labelled_flights(40, seed=2), tmp_path / "landing"
-    unusable = [flight(1, arrival_delayed=2), flight(2, arrival_delayed=1, distance="far"), flight(3)]
+    unusable = [flight(1, arrival_delayed=2), flight(2, arrival_delayed=1, distance="?"), flight(3)]
     write_csv(landing / "a/train.csv", train[:70] + unusable, lineterminator="\r\n")
     write_csv(landing / "a/test.csv", test[:30], PREPARED_COLUMNS[::-1], lineterminator="\n")
     write_csv(landing / "b/train.csv/part-0", train[70:100], quoting=csv.QUOTE_ALL)

@@ -8,6 +8,7 @@ from wheelsdown.errors import DataError
 from wheelsdown.plans import all_queries
 
 MUST_TRAIN = {
+    "calibrate_probabilities",
     "cross_validate_grid",
     "fit_logistic",
     "predict_test_flights",

@@ -117,7 +117,7 @@ def test_each_quarter_is_predicted_from_earlier_flights_only(spark, tmp_path):
 
 def test_large_and_small_groups_reach_the_same_optimum(spark):
     rows = labelled_flights(1200) + [flight(-1, airline="only late", arrival_delayed=1)]
-    rows += [flight(-2 - late, airline="two", distance=late, arrival_delayed=late) for late in (0, 1)]
+    rows += [flight(-2 - no, airline="two", distance=no, arrival_delayed=no) for no in (0, 1)]
     train, local = table(spark, "train_flights", rows), pd.DataFrame(rows)
     groups = trainable_groups(train, "airline")
     terms = fit_groups(train, groups).toPandas()

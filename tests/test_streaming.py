@@ -102,7 +102,7 @@ def test_raw_bodies_are_answered_and_logged_once(spark, land, output, monkeypatc
     serve_bodies(stream, model, output).awaitTermination()
 
     *filling, cut, absent, wrong, last = sorted(body_outcomes(output).collect())
-    assert [(row.status_code, row.events) for row in filling] == [(200, ["prediction_success"])] * 19
+    assert [(r.status_code, r.events) for r in filling] == [(200, ["prediction_success"])] * 19
     assert cut[1:] == absent[1:] == (422, ["body"], *[None] * 6, ["validation_error"])
     assert (wrong.error_fields, last.error_fields) == (["month", "airline"], [])
     assert last.events == ["point_anomaly_detected", "drift_detected", "prediction_success"]
@@ -143,7 +143,8 @@ def test_counters_and_windows_ignore_the_order_of_arrival(spark, land, tmp_path,
 def test_a_back_dated_file_and_a_call_that_is_days_late_count_once(spark, land, tmp_path):
     totals, windows = (Output(spark, str(tmp_path / name)) for name in ("totals", "windows"))
     late = call(3, received_at=START - timedelta(days=9), fault="predict_failed", distance=300)
-    for rows in ([call(1)] * 5000 + [call(2, distance=200, latency_ms=7.0)], [late], [late, call(1)]):
+    on_time = [call(1)] * 5000 + [call(2, distance=200, latency_ms=7.0)]
+    for rows in (on_time, [late], [late, call(1)]):
         before = set((tmp_path / "landing").glob("*.parquet"))
         stream = land(rows)
         for path in set((tmp_path / "landing").glob("*.parquet")) - before if before else []:
@@ -265,6 +266,7 @@ def test_scoring_goes_on_during_a_training_and_after_publishing_fails(
         may_train.set()
     job.await_training()
     job.start(land([call(26)])).awaitTermination()
-    assert [(row.request_id, row.model_id) for row in job.answers.read("responses").collect()] == [(26, 4)]
+    (answer,) = job.answers.read("responses").collect()
+    assert (answer.request_id, answer.model_id) == (26, 4)
     outcome = files.read_json(spark, f"{job.attempts.current()}/{retraining.OUTCOME_FILE}")
     assert "made-up failure" in outcome["error"]

@@ -100,7 +100,7 @@ def test_a_losing_challenger_does_not_serve_even_if_nothing_is_published(spark,
     train, test = sets
     holder = train_candidate(train, test, workspace).saved.model_id
     mislabelled = train.withColumn("arrival_delayed", 1 - train.arrival_delayed)
-    lost = publish_if_better(mislabelled, test, workspace.registry().serving(), workspace, "flights")
+    lost = publish_if_better(mislabelled, test, workspace.registry().serving(), workspace, "some")
     assert lost.retrained.f1 < lost.serving.f1 and lost.published is None
     registry = workspace.registry()
     assert registry.serving().model_id == holder < registry.newest_candidate().model_id

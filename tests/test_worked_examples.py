@@ -103,7 +103,7 @@ TABLES = {
             "raw/b": [RAW_HEADER.replace("DAY,", "day,"), raw_line()],
             "raw/c": [None],
             "processed/x/train.csv": [SET_HEADER],
-            "processed/x/test.csv": [SET_HEADER, *[raw_line(arrival_delay=n) for n in (0, 1, 1, 2)]],
+            "processed/x/test.csv": [SET_HEADER, *[raw_line(arrival_delay=n) for n in "0112"]],
             "processed/y/train.csv": [SET_HEADER, raw_line()],
         }
     ),
@@ -111,7 +111,7 @@ TABLES = {
 
 # Each query, the rows of it that are looked at, and what they must be.
 EXAMPLES = [
-    ("prepare_summary", "true", [("train", 0, 6, 0.75), ("train", 1, 2, 0.25), ("test", 0, 2, 1.0)]),
+    ("prepare_summary", "true", [("train", 0, 6, 0.75), ("train", 1, 2, 0.25), ("test", 0, 2, 1)]),
     (
         "dataset_drop_reasons",
         "true",
@@ -159,7 +159,10 @@ EXAMPLES = [
     (
         "top_risk_flights",
         "risk_rank >= 9",
-        [(2024, 3, 9, 9, 12, "QA1", "AAA", "BBB", 0.75), (2024, 3, 9, 10, 3, "QB2", "AAA", "BBB", 0.25)],
+        [
+            (2024, 3, 9, 9, 12, "QA1", "AAA", "BBB", 0.75),
+            (2024, 3, 9, 10, 3, "QB2", "AAA", "BBB", 0.25),
+        ],
     ),
     ("unseen_codes", "true", [("airline", "ZZ", 2, minute(3), minute(6))]),
     (
@@ -182,7 +185,8 @@ EXAMPLES = [
     (
         "drift_setting_backtest",
         "window_size = 20 OR threshold_pct = 20",
-        [(20, 20, 4, 4, 1), (20, 35, 4, 3, 1), (20, 50, 4, 0, 0), (100, 20, 0, 0, 0), (500, 20, 0, 0, 0)],
+        [(20, 20, 4, 4, 1), (20, 35, 4, 3, 1), (20, 50, 4, 0, 0)]
+        + [(size, 20, 0, 0, 0) for size in (100, 500)],
     ),
     (
         "daily_feature_drift",

@@ -53,7 +53,8 @@ def whole_number(number: str, text: str) -> Column:
     A double cannot tell a tiny fraction from none, so the digits decide: only zeros may stand
     behind the place to which the exponent moves the point.
     """
-    before, after, exponent = (f"regexp_extract({text}, {quoted(NUMBER_PARTS)}, {n})" for n in "123")
+    pattern = quoted(NUMBER_PARTS)
+    before, after, exponent = (f"regexp_extract({text}, {pattern}, {no})" for no in (1, 2, 3))
     digits = f"length(trim(TRAILING '0' FROM {before} || {after}))"
     point = f"length({before}) + nvl(try_cast({exponent} AS double), 0)"
     is_whole = f"try_cast({text} AS int) IS NOT NULL OR {digits} <= greatest({point}, 0)"

@@ -52,7 +52,7 @@ class Correction:
         return cls(model_id, IsotonicRegressionModel.load(f"{folder}/{CURVE}"))
 
     def score(self, flights: DataFrame, model: Model) -> DataFrame:
-        """``model.score``, and ``calibrated_probability``. Any other model than its own is refused."""
+        """``model.score`` and ``calibrated_probability``. Any model but its own is refused."""
         if model.model_id != self.model_id:
             raise DataError(f"The correction is for model {self.model_id}, not {model.model_id}")
         return self.curve.transform(model.score(flights))

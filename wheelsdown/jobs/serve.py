@@ -64,7 +64,8 @@ def answer_bodies(
         # Parsing is the costly part, and three outputs need it.
         judged = stage(judged_bodies(bodies).withColumn("status_code", status), "bodies")
         scored = model.score(judged.where("accepted"))
-        measured = with_drift(scored.select(*order, "status_code", *SCORED_COLUMNS), [], order, drift)
+        scored = scored.select(*order, "status_code", *SCORED_COLUMNS)
+        measured = with_drift(scored, [], order, drift)
         refused = judged.where("NOT accepted").select("body_id", "status_code")
         answered = responses(measured, model, refused.columns, limits)
         replies = answered.unionByName(refused, allowMissingColumns=True)

@@ -193,7 +193,7 @@ def batch_checks(lines: DataFrame) -> DataFrame:
 
 
 def set_checks(headers: DataFrame) -> DataFrame:
-    """``batch_checks`` from ``file_headers`` with a ``batch`` and a ``split``, which files may share."""
+    """``batch_checks`` of ``file_headers`` with ``batch`` and ``split``; a set may have parts."""
     sets = headers.groupBy("batch", "split").agg(
         F.expr("sort_array(array_distinct(flatten(collect_set(missing_columns)))) missing_columns"),
         F.sum("record_count").alias("record_count"),

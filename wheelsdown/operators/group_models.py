@@ -30,7 +30,7 @@ _BLOCK = len(NUMBERS) + len(CODES) + 1
 
 
 def trainable_groups(train: DataFrame, group: str) -> DataFrame:
-    """The groups that have both classes, with their ``train_rows`` and what each fit learns first."""
+    """The groups that have both classes, numbered, with their ``train_rows`` and scaling."""
     statistics = train.where(F.col(group).isNotNull()).groupBy(group)
     statistics = statistics.agg(
         F.count("*").alias("train_rows"),
@@ -104,7 +104,8 @@ def _vectors(rows: DataFrame, size: int, block: Column, settings: FitSettings) -
     weight = F.expr(balanced if settings.class_weight else "1D").alias("weight")
     folder = scratch_folder(rows.sparkSession, "vectors")
     rows.select(sparse_layout(size, indices, values), LABEL, weight).write.parquet(folder)
-    schema = StructType().add("features", VectorUDT()).add(rows.schema[LABEL]).add("weight", "double")
+    schema = StructType().add("features", VectorUDT()).add(rows.schema[LABEL])
+    schema = schema.add("weight", "double")
     return rows.sparkSession.read.schema(schema).parquet(folder)
 
 
@@ -112,7 +113,8 @@ def _terms(
     of_codes: np.ndarray, of_blocks: np.ndarray, codes: DataFrame, groups: DataFrame
 ) -> DataFrame:
     spark, group = groups.sparkSession, groups.columns[0]
-    raised = spark.createDataFrame(pa.table({"position": np.arange(len(of_codes)), "raised": of_codes}))
+    by_position = pa.table({"position": np.arange(len(of_codes)), "raised": of_codes})
+    raised = spark.createDataFrame(by_position)
     blocks = pa.ListArray.from_arrays(np.arange(0, len(of_blocks) + 1, _BLOCK), of_blocks)
     blocks = pa.table({"group_no": np.arange(1, len(blocks) + 1), "block": blocks})
     fitted = groups.join(spark.createDataFrame(blocks), "group_no")

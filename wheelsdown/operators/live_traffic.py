@@ -107,7 +107,7 @@ def replay_with_loaded_models(calls: DataFrame, catalog: DataFrame, terms: DataF
 
 
 def _with_model_in_force(requests: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add ``in_force``: the newest model published by ``received_at``, else the newest candidate."""
+    """Add ``in_force``: the newest published model by ``received_at``, else such a candidate."""
     models = catalog.where("stage IN ('published', 'candidate')")
     ranked = models.selectExpr("collect_list(struct(stage = 'published', model_id, saved_at))")
     in_force = F.expr("array_max(filter(_models, model -> model.saved_at <= received_at)).model_id")

@@ -90,7 +90,7 @@ class Solution:
 
 
 def solve(rows: DataFrame, total_weight: float, fewest_rows: int, max_iter: int) -> Solution:
-    """Fit ``features``, label and ``weight``, closely enough for a model of ``fewest_rows`` rows."""
+    """Fit ``features``, label and ``weight``, closely enough for a model of ``fewest_rows``."""
     solved = LogisticRegression(
         labelCol=LABEL,
         weightCol="weight",

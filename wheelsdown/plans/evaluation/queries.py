@@ -89,12 +89,13 @@ def calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calibrate_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The serving model's test probabilities, corrected by a saved curve learnt from all flights."""
+    """The serving model's test probabilities, corrected by a curve learnt from all flights."""
     model = ModelRegistry.from_tables(spark, data_dir).serving()
     output = scratch_output(spark, "calibration")
     learn_correction(label_flights(read_table(spark, data_dir, "flights")), model, output)
     scored = Correction.load(output).score(read_table(spark, data_dir, "test_flights"), model)
-    return scored.select("row_id", LABEL, model.id_column(), "probability", "calibrated_probability")
+    probabilities = "probability", "calibrated_probability"
+    return scored.select("row_id", LABEL, model.id_column(), *probabilities)
 
 
 def _scored_history(spark: SparkSession, data_dir: str) -> DataFrame:

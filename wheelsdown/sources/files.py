@@ -68,7 +68,8 @@ def hidden_entries(spark: SparkSession, location: str) -> list[str]:
             break
     # A name such as _day=3 is a partition, which Spark does read.
     skipped = [each for each in found if not re.fullmatch(r"_.*=.*", each.getName())]
-    paths = [system.makeQualified(p).toUri() for p in skipped if not _MARKERS.fullmatch(p.getName())]
+    unknown = [each for each in skipped if not _MARKERS.fullmatch(each.getName())]
+    paths = [system.makeQualified(each).toUri() for each in unknown]
     return sorted(uri.getPath()[len(root) + 1 :] for uri in paths)
 
 

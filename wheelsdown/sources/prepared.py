@@ -28,7 +28,7 @@ LOSSLESS = "_LOSSLESS"
 
 
 def write_set(rows: DataFrame, path: str, file_format: str | None = None) -> None:
-    """Parquet, or CSV with just the features and the label. By default the path's ending decides."""
+    """Parquet, or CSV with just the features and the label. By default the ending decides."""
     if file_format == "csv" or file_format is None and _is_csv(path):
         named = rows.select(*PREPARED_COLUMNS).toDF(*map(header_name, PREPARED_COLUMNS))
         named.write.options(**CSV_OPTIONS, maxRecordsPerFile=CSV_ROWS_PER_FILE).csv(path)

@@ -57,7 +57,8 @@ class ModelRegistry:
         """Each flight once per saved model, with its ``model_id`` and score."""
         ids = self.catalog.agg(F.collect_list("model_id")).scalar()
         per_model = spread(flights).withColumn("model_id", ids)
-        return score_by(per_model.withColumn("model_id", F.explode("model_id")), self.terms, "model_id")
+        per_model = per_model.withColumn("model_id", F.explode("model_id"))
+        return score_by(per_model, self.terms, "model_id")
 
     def _newest(self, catalog: DataFrame, *stages: str) -> Model:
         """The newest model of the first of ``stages`` that has one."""

@@ -83,6 +83,7 @@ def stream_as(
 def _stored_columns(spark: SparkSession, uri: str) -> list[str]:
     """Straight from the footer, because Spark would start a job to read it."""
     reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), files.resolve(spark, unquote(uri))[1])
+    system, path = files.resolve(spark, unquote(uri))
+    footer = reader.readFooter(system.getConf(), path)
     schema = footer.getFileMetaData().getSchema()
     return [schema.getFieldName(number).lower() for number in range(schema.getFieldCount())]

@@ -32,7 +32,7 @@ def start(
     anything left to do. Without an ``interval`` the query stops once it has caught up. If
     ``once_per`` names an id, ``write`` sees only the first copy of each row.
     """
-    spark, latest = output.spark, {}
+    latest: dict[int, str] = {}
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         # Only the first batch after a start has to search the output's folders.
@@ -43,7 +43,7 @@ def start(
             return
         if previous is None and batch_id:
             previous = output.version(batch_id - 1)
-        with Output(spark, output.location).new_version(batch_id) as folder, releasing_scratch(spark):
+        with output.new_version(batch_id) as folder, releasing_scratch(output.spark):
             if once_per:
                 batch = _first_copies(batch, once_per, f"{output.location}/ids", batch_id)
             write(batch, folder, previous)
@@ -78,7 +78,7 @@ def keep_current(
 def keep_tally(
     calls: DataFrame, tally: Tally, output: Output, interval: str | None = None
 ) -> StreamingQuery:
-    """Add each call once to the running ``totals``, and show them as ``current`` and ``changed``."""
+    """Add each call once to running ``totals``, and show those as ``current`` and ``changed``."""
 
     def add(batch: DataFrame, folder: str, previous: str | None) -> None:
         parts = batch.select(tally.key, *tally.folds, F.lit(True).alias("changed"))

@@ -39,7 +39,7 @@ class BatchScorer:
     def answer_calls(
         self, judged: DataFrame, model: Model, folder: str, previous: str | None
     ) -> DataFrame:
-        """Writes ``responses``. Returns the carried and the new valid requests with their ``turn``."""
+        """Writes ``responses``. Returns the carried and new valid requests with their ``turn``."""
         requests = judged.where(is_request())
         rejected = rejected_requests(requests)
         refusals = events.route_events(judged).union(events.rejection_events(rejected))
