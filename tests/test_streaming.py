@@ -162,8 +162,8 @@ def test_late_calls_correct_past_hours_without_reading_the_ids_of_others(spark,
     for rows in (ordered[:400], ordered[1100:], ordered[400:1100] + ordered[1:30]):
         query = figures.follow_hourly_traffic(land(rows), output)
         query.awaitTermination()
-        # Deliberately corrupted: no later batch touches that hour, so none may read its ids.
-        (ids,) = Path(output.location).glob("ids/hour=-*/*.parquet")
+        # Deliberately corrupted: no later batch touches that day, so none may read its ids.
+        (ids,) = Path(output.location).glob("ids/day=-*/*.parquet")
         ids.write_text("unreadable")
     whole = counters.hourly_traffic().of_table(table(spark, "api_requests", ordered))
     assert_same_rows(output.read(CURRENT).collect(), whole.collect())

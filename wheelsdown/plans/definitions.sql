@@ -43,10 +43,10 @@ csv_fields AS (
                         '1.#QNAN', '-1.#QNAN'), NULL, token) AS text,
            if(regexp_full_match(text, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *'),
               try_cast(trim(text) AS DOUBLE), NULL) AS number,
-           regexp_extract(text, '^[ +-]*(\d*)\.?(\d*)[eE]?(\S*)', ['units', 'fraction', 'power']) AS parts,
-           (parts.units || parts.fraction)[
-               1 + greatest(0, length(parts.units) + coalesce(try_cast(parts.power AS INT), 0)):
-           ] AS behind_point,
+           regexp_extract(text, '^[ +-]*(\d*)', 1) AS units,
+           coalesce(try_cast(regexp_extract(text, '[eE](\S+)', 1) AS INT), 0) AS power,
+           substr(units || regexp_extract(text, '\.(\d*)', 1), 1 + greatest(0, length(units) + power))
+               AS behind_point,
            text IS NOT NULL AND column_name NOT LIKE '%AIR%' AND (
                number IS NULL OR column_name != 'ARRIVAL_DELAY'
                AND (trim(behind_point, '0') != '' OR number NOT BETWEEN -2147483648 AND 2147483647)

@@ -95,20 +95,22 @@ def keep_tally(
 def _first_copies(batch: DataFrame, key: str, id_table: str, batch_id: int) -> DataFrame:
     """The rows of a batch that no earlier batch had, each once. Their ids are added to the table.
 
-    Copies share their ``received_at``, so the table has a folder for each hour of it and a batch
-    reads only the hours that it touches. Nothing expires, however late a call or its copy comes,
-    yet the work of a batch does not grow with the age of the stream. Each id is stored with its
-    batch, so that a replayed batch overlooks what its failed attempt has added.
+    Copies share their ``received_at``, so the table has a folder for each day of it, sorted by
+    hour, and a batch reads only the hours that it touches. Nothing expires, however late a call or
+    its copy comes, yet the work of a batch does not grow with the age of the stream. Each id is
+    stored with its batch, so that a replayed batch overlooks what its failed attempt has added.
     """
     spark = batch.sparkSession
-    hour = F.expr("24L * unix_date(date(received_at)) + hour(received_at)").alias("hour")
+    day = F.expr("unix_date(date(received_at)) AS day")
+    hour = F.expr("24L * unix_date(date(received_at)) + hour(received_at) AS hour")
     rows = stage(batch.distinct(), "batch")
-    touched = (f"{id_table}/hour={value}" for (value,) in rows.select(hour).distinct().collect())
+    hours = [value for (value,) in rows.select(hour).distinct().collect()]
+    touched = {f"{id_table}/day={value // 24}" for value in hours}
     if known := [folder for folder in touched if files.exists(spark, folder)]:
-        seen = spark.read.schema(f"{key} bigint, batch_id bigint").parquet(*known)
-        earlier = seen.where(F.col("batch_id") < batch_id).select(key)
+        seen = spark.read.schema(f"{key} bigint, batch_id bigint, hour bigint").parquet(*known)
+        earlier = seen.where(f"batch_id < {batch_id} AND hour IN ({', '.join(map(str, hours))})")
         rows = stage(rows.join(earlier, key, "left_anti").select(*batch.columns), "new-rows")
-    ids = rows.select(key, F.lit(batch_id).cast("bigint").alias("batch_id"), hour)
-    by_hour = ids.repartitionByRange(spark.sparkContext.defaultParallelism, "hour", key)
-    by_hour.write.parquet(id_table, mode="append", partitionBy="hour")
+    ids = rows.select(key, F.lit(batch_id).cast("bigint").alias("batch_id"), hour, day)
+    in_order = ids.hint("rebalance", "day").sortWithinPartitions("day", "hour")
+    in_order.write.parquet(id_table, mode="append", partitionBy="day")
     return rows
