@@ -73,6 +73,11 @@ def test_merges_are_skipped_as_in_a_plain_agenda(model, library, dropout):
     assert found == [plain_agenda(library, *each, dropout) for each in zip(texts, [7, 1000, 2**40])]
 
 
+def test_a_very_long_word_is_merged_like_a_short_one(model, library):
+    word = "understanding" * 5000
+    assert model.encode(pa.array([word]), np.arange(1), 0).to_pylist() == [library.encode(word)]
+
+
 def test_seed_and_row_decide_the_segmentation(spark, model_file, library):
     same = text(prose(1, 200))
     rows = [*enumerate([same, same, text(prose(2, 60_000)), *ODD_TEXTS]), (0, same), (None, same)]

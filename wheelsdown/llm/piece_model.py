@@ -44,9 +44,9 @@ class PieceModel:
         self.by_character[[ord(c) for c in characters]] = [ids[c] for c in characters]
 
         cuts = [(piece[:at], piece[at:]) for piece in ids for at in range(1, len(piece))]
-        merges = {self._pair(ids[a], ids[b]): ids[a + b] for a, b in cuts if a in ids and b in ids}
+        self.merges = {(ids[a], ids[b]): ids[a + b] for a, b in cuts if a in ids and b in ids}
         inner = {self._pair(ids[a[-1]], ids[b[0]]): self.unknown for a, b in cuts}
-        pairs = inner | merges
+        pairs = inner | {self._pair(*pair): piece for pair, piece in self.merges.items()}
         self._pairs, self._merged = pd.Index(list(pairs)), np.array([*pairs.values(), self.unknown])
         ranks = np.unique([-model.get_score(no) for no in range(size)], return_inverse=True)[1]
         self.priorities = np.append(ranks << _COLUMN_BITS, _NO_MERGE).astype(np.int32)
@@ -155,22 +155,27 @@ class _Agenda:
 
     def _on_a_heap(self, start: int, end: int) -> None:
         """The same order of merges for one long run, in time n log n."""
-        model, symbols, heap = self.model, self.symbols, []
+        model, heap = self.model, []
+        symbols, draws = self.symbols[start:end].tolist(), self.draws[start:end].tolist()
+        following, preceding = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols)))
+        symbols.append(model.unknown)
 
-        def enter(left: np.ndarray) -> None:
-            right = left + model.widths[symbols[left]]
-            following = np.where(right < end, symbols[right], model.unknown)
-            self.candidates[left] = pieces = model.merged(symbols[left], following)
-            wanted = (pieces != model.unknown) & self._is_taken(left, pieces)
-            for entry in np.array([model.priorities[pieces], left, pieces]).T[wanted].tolist():
-                heapq.heappush(heap, entry)
+        def candidate(left: int) -> int | None:
+            return model.merges.get((symbols[left], symbols[following[left]]))
 
-        enter(np.arange(start, end))
+        def enter(left: int) -> None:
+            piece = candidate(left)
+            if piece is not None and mix_one(draws[left] ^ piece) >> 32 >= self.skipped_below:
+                heapq.heappush(heap, (model.priorities.item(piece), left, piece))
+
+        for left in range(end - start):
+            enter(left)
         while heap:
             _, left, piece = heapq.heappop(heap)
-            if symbols[left] != _ABSORBED and self.candidates[left] == piece:
-                symbols[left + model.widths[symbols[left]]] = _ABSORBED
-                symbols[left] = piece
-                self.start_of_symbol_ending_at[left + model.widths[piece] - 1] = left
-                before = [self.start_of_symbol_ending_at[left - 1]] if left > start else []
-                enter(np.array([*before, left]))
+            if candidate(left) == piece:
+                right = following[left]
+                symbols[left], symbols[right] = piece, _ABSORBED
+                following[left], preceding[following[right]] = following[right], left
+                enter(preceding[left])
+                enter(left)
+        self.symbols[start:end] = symbols[:-1]

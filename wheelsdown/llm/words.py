@@ -9,7 +9,7 @@ import xxhash
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+_MULTIPLIERS = 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 _LONG_WORD_BYTES = 32
@@ -22,6 +22,13 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def mix_one(value: int) -> int:
+    """``mix`` of a single value, without the overhead of an array."""
+    for shift, multiplier in zip((30, 27), _MULTIPLIERS):
+        value = (value ^ value >> shift) * multiplier % 2**64
+    return value ^ value >> 31
+
+
 def offsets_of(lengths) -> np.ndarray:
     """Where consecutive stretches of these lengths start, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
