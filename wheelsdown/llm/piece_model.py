@@ -9,7 +9,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from wheelsdown.llm.words import GOLDEN, bytes_of, lists, mix, offsets_of, stretches, strings
+from wheelsdown.llm.words import (
+    GOLDEN,
+    bytes_of,
+    lists,
+    mix,
+    mix_one,
+    offsets_of,
+    stretches,
+    strings,
+)
 
 _SPACE_MARK = "▁"
 _ABSORBED = -1
