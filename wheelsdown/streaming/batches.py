@@ -1,15 +1,17 @@
 """Run a stream so that each micro-batch, and each call in it, takes effect exactly once."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wheelsdown.operators.counters import Tally
-from wheelsdown.session import releasing_scratch, stage, written
-from wheelsdown.sources import files
+from wheelsdown.session import concurrently, releasing_scratch, written
 from wheelsdown.sources.outputs import Output, write_tables
+from wheelsdown.streaming.seen_ids import SeenIds
 
 CURRENT = "current"
 
@@ -45,8 +47,12 @@ def start(
             previous = output.version(batch_id - 1)
         with output.new_version(batch_id) as folder, releasing_scratch(output.spark):
             if once_per:
-                batch = _first_copies(batch, once_per, f"{output.location}/ids", batch_id)
-            write(batch, folder, previous)
+                ids = SeenIds(f"{output.location}/ids", once_per, batch_id)
+                new = ids.first_copies(batch)
+                steps = partial(write, new, folder, previous), partial(ids.add, new)
+                concurrently(batch.sparkSession, call, steps)
+            else:
+                write(batch, folder, previous)
         latest[batch_id] = folder
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -90,27 +96,3 @@ def keep_tally(
         write_tables(folder, {CURRENT: tally.shown(totals), "changed": tally.shown(changed)})
 
     return start(tally.parts(calls), output, add, interval, once_per="request_id")
-
-
-def _first_copies(batch: DataFrame, key: str, id_table: str, batch_id: int) -> DataFrame:
-    """The rows of a batch that no earlier batch had, each once. Their ids are added to the table.
-
-    Copies share their ``received_at``, so the table has a folder for each day of it, sorted by
-    hour, and a batch reads only the hours that it touches. Nothing expires, however late a call or
-    its copy comes, yet the work of a batch does not grow with the age of the stream. Each id is
-    stored with its batch, so that a replayed batch overlooks what its failed attempt has added.
-    """
-    spark = batch.sparkSession
-    day = F.expr("unix_date(date(received_at)) AS day")
-    hour = F.expr("24L * unix_date(date(received_at)) + hour(received_at) AS hour")
-    rows = stage(batch.distinct(), "batch")
-    hours = [value for (value,) in rows.select(hour).distinct().collect()]
-    touched = {f"{id_table}/day={value // 24}" for value in hours}
-    if known := [folder for folder in touched if files.exists(spark, folder)]:
-        seen = spark.read.schema(f"{key} bigint, batch_id bigint, hour bigint").parquet(*known)
-        earlier = seen.where(f"batch_id < {batch_id} AND hour IN ({', '.join(map(str, hours))})")
-        rows = stage(rows.join(earlier, key, "left_anti").select(*batch.columns), "new-rows")
-    ids = rows.select(key, F.lit(batch_id).cast("bigint").alias("batch_id"), hour, day)
-    in_order = ids.hint("rebalance", "day").sortWithinPartitions("day", "hour")
-    in_order.write.parquet(id_table, mode="append", partitionBy="day")
-    return rows

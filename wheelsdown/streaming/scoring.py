@@ -1,6 +1,5 @@
 """Answer and log prediction requests continuously, as typed calls or as raw JSON bodies."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,7 +12,7 @@ from wheelsdown.operators.drift import latest_requests, with_drift
 from wheelsdown.operators.responses import OK, alert_feed, error_replies, responses
 from wheelsdown.operators.scoring import Model
 from wheelsdown.operators.validation import judged_bodies, rejected_bodies, with_verdict
-from wheelsdown.session import stage
+from wheelsdown.session import concurrently, scratch_folder, written
 from wheelsdown.settings import AnomalyLimits, DriftSettings
 from wheelsdown.sources.event_files import EVENT_LOG, read_event_log
 from wheelsdown.sources.outputs import Output, write_tables
@@ -41,54 +40,42 @@ class BatchScorer:
     ) -> DataFrame:
         """Writes ``responses``. Returns the carried and new valid requests with their ``turn``."""
         requests = judged.where(is_request())
-        rejected = rejected_requests(requests)
+        sequence = _after_carried(model.score(requests.where("accepted")), previous)
+        measured, rejected = self._settle(sequence, rejected_requests(requests), folder)
         refusals = events.route_events(judged).union(events.rejection_events(rejected))
-
-        def tables(measured: DataFrame) -> dict[str, DataFrame]:
-            answered = responses(measured, model, ["request_id", "server_id"], self.limits)
-            return {"responses": answered, "quarantine": rejected}
-
-        scored = model.score(requests.where("accepted"))
-        return self._write(scored, refusals, tables, folder, previous)
+        answered = responses(measured, model, ["request_id", "server_id"], self.limits)
+        write_tables(folder, {"responses": answered} | self._monitoring(measured, refusals))
+        return sequence
 
     def answer_bodies(
         self, judged: DataFrame, model: Model, folder: str, previous: str | None
     ) -> None:
         """Writes ``replies.json``: for each body the response, or the errors in ``reply``."""
-        rejected = rejected_bodies(judged)
-
-        def tables(measured: DataFrame) -> dict[str, DataFrame]:
-            answered = responses(measured, model, ["request_id"], self.limits)
-            answered = answered.selectExpr("request_id AS body_id", f"{OK} AS status_code", "*")
-            replies = answered.unionByName(error_replies(rejected), allowMissingColumns=True)
-            return {"replies.json": replies.drop("request_id"), "quarantine": rejected}
-
-        scored = model.score(_as_calls(judged.where("accepted")))
-        self._write(scored, events.rejection_events(_as_calls(rejected)), tables, folder, previous)
-
-    def _write(
-        self,
-        scored: DataFrame,
-        refusals: DataFrame,
-        tables: Callable[[DataFrame], dict[str, DataFrame]],
-        folder: str,
-        previous: str | None,
-    ) -> DataFrame:
-        turn = F.lit(0).alias("turn")
-        sequence = scored.select("server_id", turn, *CALL_ORDER, *events.LOGGED_COLUMNS)
-        if previous:
-            reader = scored.sparkSession.read.schema(sequence.schema)
-            sequence = sequence.union(reader.parquet(f"{previous}/carried"))
+        sequence = _after_carried(model.score(_as_calls(judged.where("accepted"))), previous)
+        measured, rejected = self._settle(sequence, rejected_bodies(judged), folder)
+        refusals = events.rejection_events(_as_calls(rejected))
+        accepted = measured.selectExpr("*", "request_id AS body_id", f"{OK} AS status_code")
+        answered = responses(accepted, model, ["body_id", "status_code"], self.limits)
+        replies = answered.unionByName(error_replies(rejected), allowMissingColumns=True)
+        write_tables(folder, {"replies.json": replies} | self._monitoring(measured, refusals))
+
+    def _settle(self, sequence: DataFrame, rejected: DataFrame, folder: str) -> list[DataFrame]:
+        """Compute once the new requests' drift and the quarantine, and write what is carried on."""
         measured = with_drift(sequence, order=ARRIVAL_ORDER, settings=self.drift).where("turn = 0")
-        measured = stage(measured, "measured")
-        to_carry = latest_requests(sequence, self.drift.window_size + self.history, ARRIVAL_ORDER)
-        monitoring = {
+        latest = latest_requests(sequence, self.drift.window_size + self.history, ARRIVAL_ORDER)
+        tables = {
+            scratch_folder(sequence.sparkSession, "measured"): measured,
+            f"{folder}/quarantine": rejected,
+            f"{folder}/carried": latest.withColumn("turn", -F.col("age")),
+        }
+        saved = concurrently(sequence.sparkSession, lambda to: written(tables[to], to), tables)
+        return saved[:2]
+
+    def _monitoring(self, measured: DataFrame, refusals: DataFrame) -> dict[str, DataFrame]:
+        return {
             "alerts": alert_feed(measured, self.limits),
             EVENT_LOG: refusals.union(events.answer_events(measured, self.drift, self.limits)),
-            "carried": to_carry.withColumn("turn", -F.col("age")),
         }
-        write_tables(folder, tables(measured) | monitoring)
-        return sequence
 
 
 def score_stream(
@@ -148,6 +135,13 @@ def body_outcomes(output: Output) -> DataFrame:
     )
 
 
+def _after_carried(scored: DataFrame, previous: str | None) -> DataFrame:
+    new = scored.select("server_id", F.lit(0).alias("turn"), *CALL_ORDER, *events.LOGGED_COLUMNS)
+    if previous is None:
+        return new
+    return new.union(scored.sparkSession.read.schema(new.schema).parquet(f"{previous}/carried"))
+
+
 def _as_calls(bodies: DataFrame) -> DataFrame:
     """Bodies as calls to a single server 0, of which no fault or latency is known."""
     return bodies.withColumnRenamed("body_id", "request_id").selectExpr(
