@@ -164,6 +164,7 @@ EXAMPLES = [
             (2024, 3, 9, 10, 3, "QB2", "AAA", "BBB", 0.25),
         ],
     ),
+    ("validation_summary", "server_id = 1", [(DAY_1, 1, 4, 1, 0, 0, 3, 0.25)]),
     ("unseen_codes", "true", [("airline", "ZZ", 2, minute(3), minute(6))]),
     (
         "candidate_disagreement",
