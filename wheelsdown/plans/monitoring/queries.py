@@ -8,7 +8,6 @@ from wheelsdown.jobs import monitor
 from wheelsdown.operators import counters, drift, episodes
 from wheelsdown.operators.calls import accepted_requests, call_date, once_each
 from wheelsdown.operators.encoding import Scaler
-from wheelsdown.operators.logs import with_event
 from wheelsdown.operators.profiles import latency_quantiles
 from wheelsdown.sources.event_files import read_event_log
 from wheelsdown.sources.outputs import scratch_output
@@ -99,7 +98,7 @@ def write_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     model = ModelRegistry.from_tables(spark, data_dir).serving()
     output = scratch_output(spark, "events")
     monitor.write_event_log(_calls(spark, data_dir), model, output)
-    events = with_event(read_event_log(output), ["status_code", "probability"])
+    events = read_event_log(output, "event string", "status_code int", "probability double")
     return events.withColumnRenamed("log_text", "event_json").select(
         "request_id", "event_no", "event", "log_level", "status_code", "probability", "event_json"
     )

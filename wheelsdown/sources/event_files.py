@@ -12,18 +12,19 @@ EVENT_LOG = "events.log"
 _ENVELOPE = "request_id bigint, event_no int, log_level string, server_id bigint, logged_at string"
 
 
-def read_event_log(output: Output) -> DataFrame:
-    """The columns of ``service_logs``, and each line's ``request_id``, ``event_no`` and level."""
+def read_event_log(output: Output, *fields: str) -> DataFrame:
+    """The columns of ``service_logs``, and each line's ``request_id``, ``event_no`` and level.
+
+    Further ``fields``, such as ``"event string"``, are read in the same pass.
+    """
     lines = output.read_all(EVENT_LOG) if output.is_streamed() else output.read(EVENT_LOG)
-    envelope = F.from_json("log_text", _ENVELOPE)
-    return with_costly_columns(lines.toDF("log_text"), {"entry": envelope}).selectExpr(
-        "xxhash64(entry.request_id, entry.event_no) AS log_id",
-        "cast(entry.logged_at AS timestamp_ntz) AS logged_at",
-        "entry.server_id",
-        "log_text",
-        "entry.request_id",
-        "entry.event_no",
-        "entry.log_level",
+    entry = F.from_json("log_text", ", ".join([_ENVELOPE, *fields]))
+    parsed = with_costly_columns(lines.toDF("log_text"), {"entry": entry})
+    return parsed.select("log_text", "entry.*").withColumns(
+        {
+            "log_id": F.xxhash64("request_id", "event_no"),
+            "logged_at": F.col("logged_at").cast("timestamp_ntz"),
+        }
     )
 
 

@@ -115,7 +115,7 @@ def serve_bodies(
 
 def body_outcomes(output: Output) -> DataFrame:
     """What ``serve_bodies`` has replied to each body, and which events it has logged for it."""
-    lines = read_event_log(output).withColumn("event", F.get_json_object("log_text", "$.event"))
+    lines = read_event_log(output, "event string")
     logged = lines.groupBy(F.col("request_id").alias("body_id")).agg(
         F.expr("sort_array(collect_list(struct(event_no, event))).event AS events")
     )
