@@ -12,7 +12,8 @@ from wheelsdown.sources.tables import SCHEMAS
 def spark():
     session = (
         session_builder("tests")
-        .master("local[*]")
+        # As on a cluster, a task that fails is tried again.
+        .master("local[*,2]")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
         # Small inputs must still be cut into several partitions, as large ones are.
