@@ -12,8 +12,10 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, documents, in_any_order, prose, text, with_clashing_columns
+from wheelsdown.llm import token_store
 from wheelsdown.llm.byte_pairs import ChunkEncoder
 from wheelsdown.llm.queries import BYTE_PAIR_MODEL, tokenizer_file
+from wheelsdown.llm.tasks import save
 from wheelsdown.llm.token_store import CorruptStoreError, read_tokens, write_tokens
 
 FRAGMENTS = [*"   \n\n\t\r\x1c\x85\u00a0\u2003\u3000a1.'é語<", "'s", "the", "<|endoftext|>"]
@@ -74,6 +76,19 @@ def test_documents_come_back_in_order_and_one_by_one(spark, model_file, tmp_path
         read_tokens(spark, folder)
 
 
+def test_a_run_that_failed_while_encoding_can_be_repeated(spark, model_file, tmp_path, monkeypatch):
+    def save_and_fail(rows, folder):
+        save(rows, folder)
+        raise OSError("A failure made up for the test")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made up"):
+        patch.setattr(token_store, "save", save_and_fail)
+        write_tokens(documents(spark, enumerate("abc")), str(tmp_path), model_file, end_id=2)
+    assert not (tmp_path / "manifest.json").exists()
+    write_tokens(documents(spark, [(7, None)]), str(tmp_path), model_file, end_id=2)
+    assert read_tokens(spark, str(tmp_path)).collect() == [(7, 0, 1, [2])]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_a_store_may_be_too_small_to_train_on_and_have_wide_ids(spark, model_file, tmp_path, rows):
     write_tokens(documents(spark, rows), str(tmp_path), model_file, end_id=70_000)

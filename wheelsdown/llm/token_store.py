@@ -65,7 +65,9 @@ def write_tokens(
     of their texts' hashes. Every row is written, repeats too; a null or empty text is just the end
     id. ``parts`` is the number of files, by default the shuffle partitions. The dictionary learns
     from at most ``dictionary_samples`` samples of ``BYTES_PER_SAMPLE``, which affects only the size
-    of the files. A folder that already holds a store is refused.
+    of the files.
+
+    A folder that holds a store is refused; one in which a run failed while encoding is completed.
     """
     spark = docs.sparkSession
     if files.exists(spark, f"{folder}/dictionary.zdict"):
@@ -77,13 +79,13 @@ def write_tokens(
 
     texts = docs.select(columns.doc_id(), columns.text())
     dictionary = _train_dictionary(texts, encoding, dictionary_bytes, dictionary_samples)
-    files.write_bytes(spark, f"{folder}/dictionary.zdict", dictionary)
 
     keyed, key = texts.withColumn("tie", F.xxhash64("text")), F.struct("doc_id", "tie")
     ranges = Ranges.over(keyed, key, parts)
     in_order = ranges.sort(keyed.withColumn("range", ranges.of(key)), "doc_id", "tie")
     settings = task_uri(spark, folder), dictionary, encoding
-    index = save(map_batches(in_order, _write_part, INDEX_SCHEMA, *settings), f"{folder}/index")
+    pending_index = f"{folder}/index.{uuid.uuid4().hex}.open"
+    index = save(map_batches(in_order, _write_part, INDEX_SCHEMA, *settings), pending_index)
 
     totals = index.groupBy("part").agg(
         F.count("*").alias("n_documents"), *(F.sum(n).alias(n) for n in ("n_tokens", "n_bytes"))
@@ -95,6 +97,8 @@ def write_tokens(
         "dictionary_sha256": hashlib.sha256(dictionary).hexdigest(),
         "parts": [part.asDict() for part in sorted(totals.collect())],
     }
+    files.write_bytes(spark, f"{folder}/dictionary.zdict", dictionary)
+    files.rename(spark, pending_index, f"{folder}/index")
     pending = f"{folder}/_manifest.{uuid.uuid4().hex}.open"
     files.write_json(spark, pending, manifest, indent=2)
     files.rename(spark, pending, f"{folder}/manifest.json")
