@@ -1,5 +1,6 @@
 """The ready-made corpus queries, against their SQL or against plain Python."""
 
+import random
 import zlib
 
 import duckdb
@@ -9,8 +10,10 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.comparing import assert_same_rows
+from tests.llm.corpus import documents, text
 from tests.llm.test_quality import measured
 from wheelsdown.llm import queries
+from wheelsdown.llm.decontamination import find_contamination
 from wheelsdown.plans import reference_sql
 from wheelsdown.sources.tables import table_path
 
@@ -59,6 +62,19 @@ def test_documents_that_quote_an_item_are_contaminated(spark, medium_data, texts
     assert quoting and quoting <= flagged and len(flagged) < len(texts) / 10
 
 
+def test_edited_items_are_found_in_the_middle_of_real_documents(spark, medium_data, texts):
+    benchmark, dice = queries.read_corpus(spark, medium_data, "benchmark"), random.Random(0)
+    hosts = [words for value in texts.values() if len(words := value.split()) >= 50]
+    rows = list(texts.items())
+    # Made up for the test: three words in twenty are replaced, dropped or followed by another.
+    for no, (item, host) in enumerate(zip(benchmark.collect(), hosts), 1):
+        edits = ([[word], [dice.choice(host)], [], [word, host[0]]] for word in item.text.split())
+        copy = [word for options in edits for word in dice.choices(options, [17, 1, 1, 1])[0]]
+        rows.append((-no, text(host[:25], copy, host[25:])))
+    found = find_contamination(documents(spark, rows), benchmark).where("doc_id < 0")
+    assert np.mean([row.contaminated for row in found.collect()]) > 0.95
+
+
 def test_stored_tokens_are_those_of_the_library(spark, medium_data, texts):
     tokenizer = Tokenizer.from_file(queries.tokenizer_file(queries.BYTE_PAIR_MODEL))
     expected, start = [], 0
