@@ -49,6 +49,17 @@ def test_the_state_is_carried_through_whole_documents(network, monkeypatch):
     assert found == pytest.approx([one_token_at_a_time(network, each) for each in texts])
 
 
+@pytest.mark.parametrize("shift", [-500, 500])
+def test_logits_too_large_to_exponentiate_give_the_same_scores(network, shift):
+    _, tokens = stream(40)
+    expected = gru.log_likelihoods(network, tokens, np.array([0, 41]))
+    shifted = network.with_values(network.values().astype(np.float32))
+    shifted.classes[:, -1] += shift
+    shifted.members[1, :, -1] += shift
+    found = gru.log_likelihoods(shifted, tokens, np.array([0, 41]))
+    assert found == pytest.approx(expected, rel=1e-4)
+
+
 def test_backpropagation_gives_the_numerical_gradient(network):
     _, tokens = stream(6, 12, 7)
 

@@ -15,6 +15,11 @@ CLASS_SIZE = 64
 WINDOW = 16
 SCORING_LANES = 512
 
+# How much of Adam's first and second moment is left after an update.
+_DECAYS = 0.9, 0.99
+# Single precision holds the exponentials of logits up to this size, and their sums.
+_SAFE_LOGIT = 40
+
 
 class Network(NamedTuple):
     """Token ``t`` is member ``t % CLASS_SIZE`` of class ``t // CLASS_SIZE``.
@@ -77,31 +82,45 @@ class Trainer:
         lanes = int(np.clip(len(tokens) // (8 * WINDOW), 1, self.lanes))
         starts = np.arange(0, len(tokens), -(-len(tokens) // lanes))
         for window in windows(self.network, tokens, starts, np.diff(starts, append=len(tokens))):
-            # The small constant keeps the moments of unused tokens out of the slow subnormal range.
-            gradient = window.gradient().values() + 1e-12
-            self._updates += 1
-            self._mean += 0.1 * (gradient - self._mean)
-            self._square += 0.01 * (gradient * gradient - self._square)
-            unbiased = (1 - 0.99**self._updates) ** 0.5 / (1 - 0.9**self._updates)
-            self.values -= self.learning_rate * unbiased * self._mean / (self._square**0.5 + 0.1)
+            self._step(window.gradient().values())
+
+    def _step(self, gradient: np.ndarray) -> None:
+        """The moments are kept as decaying sums, and ``gradient`` is used up as work space."""
+        self._updates += 1
+        mean_scale, square_scale = ((1 - d) / (1 - d**self._updates) for d in _DECAYS)
+        # The small constant keeps the moments of unused tokens out of the slow subnormal range.
+        gradient += 1e-12
+        self._mean *= _DECAYS[0]
+        self._mean += gradient
+        self._square *= _DECAYS[1]
+        self._square += np.square(gradient, out=gradient)
+        step = np.sqrt(self._square, out=gradient)
+        step += 1
+        np.divide(self._mean, step, out=step)
+        step *= self.learning_rate * mean_scale / square_scale**0.5
+        self.values -= step
 
 
 def windows(
     network: Network, tokens: np.ndarray, starts: np.ndarray, lengths: np.ndarray
 ) -> Iterator["Window"]:
     """Run lanes, given longest first, to their ends. Lanes that have ended cost nothing."""
-    state = np.zeros((len(starts), network.recurrent.shape[-1]), network.recurrent.dtype)
+    state = np.zeros((network.recurrent.shape[-1], len(starts)), network.recurrent.dtype)
     for done in range(0, lengths[0], WINDOW):
         lanes, steps = np.count_nonzero(lengths > done), done + np.arange(-1, WINDOW)[:, None]
         # Position -1 wraps round to the stream's last token, an END like that before any document.
         seen = tokens.take(starts[:lanes] + steps, mode="wrap")
-        window = Window(network, state[:lanes], seen[:-1], seen[1:], steps[1:] < lengths[:lanes])
+        present = steps[1:] < lengths[:lanes]
+        window = Window(network, state[:, :lanes], seen[:-1], seen[1:], present)
         state = window.states[-1]
         yield window
 
 
 class Window:
-    """The forward pass over arrays of (step, lane), and what the backward pass needs of it."""
+    """The forward pass over arrays of (step, lane), and what the backward pass needs of it.
+
+    Lanes are the last axis of gates and states, so that a step works on whole contiguous arrays.
+    """
 
     def __init__(self, network: Network, state, inputs, targets, present):
         self.network, self.inputs = network, inputs
@@ -109,94 +128,132 @@ class Window:
         self._predict(targets.ravel(), np.flatnonzero(present))
 
     def _recur(self, state: np.ndarray) -> None:
-        self.features = _with_bias(self.network.embeddings.take(self.inputs.ravel(), axis=0))
-        self.gates = (self.features @ self.network.inputs).reshape(3, WINDOW, *state.shape)
-        self.carries = (self.inputs != END).astype(state.dtype)[:, :, None]
-        self.before, self.recalled, self.states = np.empty_like(self.gates)
-        for step in range(WINDOW):
-            state = np.multiply(state, self.carries[step], out=self.before[step])
-            recalled = state @ self.network.recurrent
-            update, reset = self.gates[:2, step] = _sigmoid(self.gates[:2, step] + recalled[:2])
-            candidate = self.gates[2, step] = np.tanh(self.gates[2, step] + reset * recalled[2])
-            self.recalled[step] = recalled[2]
-            state = np.add(candidate, update * (state - candidate), out=self.states[step])
+        units, lanes = state.shape
+        self.features = np.ones((WINDOW, units + 1, lanes), state.dtype)
+        self.features[:, :-1] = self.network.embeddings.take(self.inputs, axis=0).mT
+        self.gates = _stacked(self.network.inputs) @ self.features
+        self.gates = self.gates.reshape(WINDOW, 3, units, lanes)
+        self.carries = (self.inputs != END).astype(state.dtype)
+        self.before, self.recalled, self.states = np.empty((3, WINDOW, units, lanes), state.dtype)
+        recurrent = _stacked(self.network.recurrent)
+        for step, gates in enumerate(self.gates):
+            before = np.multiply(state, self.carries[step], out=self.before[step])
+            recalled = (recurrent @ before).reshape(gates.shape)
+            switches, candidate = gates[:2], gates[2]
+            switches += recalled[:2]
+            _apply_sigmoid(switches)
+            candidate += np.multiply(switches[1], recalled[2], out=self.recalled[step])
+            np.tanh(candidate, out=candidate)
+            state = np.subtract(before, candidate, out=self.states[step])
+            state *= switches[0]
+            state += candidate
 
     def _predict(self, targets: np.ndarray, places: np.ndarray) -> None:
         """Places are sorted by their target's class, so each class takes one matrix product."""
-        self.places = places[np.argsort(targets[places], kind="stable")]
-        self.lanes = self.places % self.inputs.shape[1]
-        self.outputs = _with_bias(self.states.reshape(len(targets), -1).take(self.places, axis=0))
-        classes, members = np.divmod(targets[self.places].astype(np.int64), CLASS_SIZE)
+        _, units, lanes = self.states.shape
+        self.places = places[np.argsort(targets[places] // CLASS_SIZE, kind="stable")]
+        outputs = np.ones((WINDOW, lanes, units + 1), self.states.dtype)
+        outputs[:, :, :-1] = self.states.mT
+        self.outputs = outputs.reshape(-1, units + 1).take(self.places, axis=0)
+        targets = targets[self.places].astype(np.int64)
+        classes = targets // CLASS_SIZE
         edges = np.searchsorted(classes, np.arange(len(self.network.classes) + 1)).tolist()
         self.blocks = [(c, slice(a, b)) for c, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
-        logits = np.empty((CLASS_SIZE, len(places)), self.outputs.dtype)
+        logits, members = np.empty((len(places), CLASS_SIZE), outputs.dtype), self.network.members
+        members = np.ascontiguousarray(members.mT)
         for number, block in self.blocks:
-            np.matmul(self.network.members[number], self.outputs[block].T, out=logits[:, block])
-        self.of_class = _Softmax(self.network.classes @ self.outputs.T, classes)
-        self.of_member = _Softmax(logits, members)
-        self.log_probabilities = self.of_class.log_chosen + self.of_member.log_chosen
+            np.dot(self.outputs[block], members[number], out=logits[block])
+        self.of_member = _Softmax(logits, targets - classes * CLASS_SIZE)
+        self.of_class = _Softmax(self.outputs @ self.network.classes.T, classes)
+
+    @property
+    def lanes(self) -> np.ndarray:
+        return self.places % self.inputs.shape[1]
+
+    @property
+    def log_probabilities(self) -> np.ndarray:
+        return self.of_class.log_chosen() + self.of_member.log_chosen()
 
     def gradient(self) -> Network:
-        """The gradient of the window's negative log likelihood."""
-        network, units = self.network, self.states.shape[-1]
-        class_errors, member_errors = self.of_class.errors(), self.of_member.errors()
-        d_outputs, d_members = class_errors.T @ network.classes, np.zeros_like(network.members)
+        """The gradient of the window's negative log likelihood. It can be taken only once."""
+        network, (_, units, lanes) = self.network, self.states.shape
+        class_errors = self.of_class.into_errors()
+        d_classes, d_outputs = class_errors.T @ self.outputs, class_errors @ network.classes
+        member_errors, d_members = self.of_member.into_errors(), np.zeros_like(network.members)
+        # The extra row of zeros is for the steps after a lane's end.
+        d_sorted = np.zeros((len(self.places) + 1, units + 1), d_outputs.dtype)
         for number, block in self.blocks:
-            d_members[number] = member_errors[:, block] @ self.outputs[block]
-            d_outputs[block] += member_errors[:, block].T @ network.members[number]
-        d_states = np.zeros_like(self.states)
-        d_states.reshape(-1, units)[self.places] = d_outputs[:, :-1]
-
-        d_gates, d_recalled = (d.reshape(3, -1, units) for d in self._back_in_time(d_states))
-        d_features = (network.inputs[:, :-1] @ d_gates.transpose(0, 2, 1)).sum(axis=0)
+            np.dot(member_errors[block].T, self.outputs[block], out=d_members[number])
+            np.dot(member_errors[block], network.members[number], out=d_sorted[block])
+        d_sorted[:-1] += d_outputs
+        rows = np.full(WINDOW * lanes, len(self.places))
+        rows[self.places] = np.arange(len(self.places))
+        d_states = d_sorted.take(rows, axis=0).reshape(WINDOW, lanes, -1).mT[:, :-1].copy()
+
+        d_gates, d_recalled = (d.reshape(WINDOW, -1, lanes) for d in self._back_in_time(d_states))
+        d_features = np.empty((units, WINDOW, lanes))
+        d_features.swapaxes(0, 1)[:] = _stacked(network.inputs)[:, :-1].T @ d_gates
         tokens, size = self.inputs.ravel().astype(np.int64), len(network.embeddings)
-        d_embeddings = np.array([np.bincount(tokens, d, size) for d in d_features], d_gates.dtype)
+        d_embeddings = [np.bincount(tokens, d.ravel(), size) for d in d_features]
         return Network(
-            d_embeddings.T,
-            self.features.T @ d_gates,
-            self.before.reshape(-1, units).T @ d_recalled,
-            class_errors @ self.outputs,
+            np.array(d_embeddings, d_gates.dtype).T,
+            (d_gates @ self.features.mT).sum(axis=0).reshape(3, units, -1).mT,
+            (d_recalled @ self.before.mT).sum(axis=0).reshape(3, units, -1).mT,
+            d_classes,
             d_members,
         )
 
     def _back_in_time(self, d_states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The gradients at the gates' inputs from below and from the previous state."""
-        d_gates, d_recalled = np.empty((2, *self.gates.shape), self.gates.dtype)
-        backwards, carried = self.network.recurrent.transpose(0, 2, 1).copy(), 0
+        d_gates, d_recalled = self.gates, np.empty_like(self.gates)
+        backwards, carried = _stacked(self.network.recurrent).T.copy(), 0
         for step in reversed(range(WINDOW)):
-            update, reset, candidate = self.gates[:, step]
-            d_state = d_states[step] + carried
+            update, reset, candidate = self.gates[step]
+            d_update, d_reset, d_memory = d_recalled[step]
+            d_state = d_states[step]
+            d_state += carried
             kept = d_state * update
             renewed = d_state - kept
-            d_gates[2, step] = renewed * (1 - candidate * candidate)
-            d_recalled[2, step] = d_gates[2, step] * reset
-            d_gates[1, step] = d_recalled[2, step] * self.recalled[step] * (1 - reset)
-            d_gates[0, step] = renewed * update * (self.before[step] - candidate)
-            d_recalled[:2, step] = d_gates[:2, step]
-            carried = (kept + (d_recalled[:, step] @ backwards).sum(axis=0)) * self.carries[step]
+            np.multiply(renewed * update, self.before[step] - candidate, out=d_update)
+            d_candidate = np.multiply(renewed, 1 - candidate * candidate, out=d_gates[step, 2])
+            np.multiply(d_candidate, reset, out=d_memory)
+            np.multiply(d_candidate - d_memory, self.recalled[step], out=d_reset)
+            d_gates[step, :2] = d_recalled[step, :2]
+            carried = backwards @ d_recalled[step].reshape(backwards.shape[1], -1)
+            carried += kept
+            carried *= self.carries[step]
         return d_gates, d_recalled
 
 
 class _Softmax:
-    """Over the first axis of ``logits``, which it overwrites."""
+    """Over each row of ``logits``, which it overwrites."""
 
     def __init__(self, logits: np.ndarray, chosen: np.ndarray):
-        self._chosen = chosen * len(chosen) + np.arange(len(chosen))
-        logits -= logits.max(axis=0)
-        picked = logits.take(self._chosen)
+        self._chosen = chosen + np.arange(0, logits.size, logits.shape[1])
+        self._picked = logits.take(self._chosen)
+        if logits.max() > _SAFE_LOGIT or self._picked.min() < -_SAFE_LOGIT:
+            logits -= logits.max(axis=1, keepdims=True)
+            self._picked = logits.take(self._chosen)
         self._weights = np.exp(logits, out=logits)
-        self._sums = self._weights.sum(axis=0)
-        self.log_chosen = picked - np.log(self._sums)
+        self._sums = self._weights @ np.ones(logits.shape[1], logits.dtype)
+
+    def log_chosen(self) -> np.ndarray:
+        return self._picked - np.log(self._sums)
 
-    def errors(self) -> np.ndarray:
-        errors = self._weights / self._sums
-        errors.ravel()[self._chosen] -= 1
-        return errors
+    def into_errors(self) -> np.ndarray:
+        """Turn the weights into the probabilities, less one for the chosen."""
+        self._weights *= 1 / self._sums[:, None]
+        self._weights.ravel()[self._chosen] -= 1
+        return self._weights
 
 
-def _sigmoid(values: np.ndarray) -> np.ndarray:
-    return 0.5 * np.tanh(0.5 * values) + 0.5
+def _apply_sigmoid(values: np.ndarray) -> None:
+    values *= 0.5
+    np.tanh(values, out=values)
+    values *= 0.5
+    values += 0.5
 
 
-def _with_bias(rows: np.ndarray) -> np.ndarray:
-    return np.concatenate([rows, np.ones((len(rows), 1), rows.dtype)], axis=1)
+def _stacked(gates: np.ndarray) -> np.ndarray:
+    """The weights of (gate, input, unit) as one matrix with a row for each gate and unit."""
+    return gates.mT.reshape(-1, gates.shape[1])
