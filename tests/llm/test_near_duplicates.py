@@ -19,9 +19,10 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words_of,
 )
-from wheelsdown.llm import chosen_path
+from wheelsdown.llm import chosen_path, crowds
 from wheelsdown.llm.components import connected_components
 from wheelsdown.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
+from wheelsdown.session import small_table
 
 
 def shingles(value, width):
@@ -40,7 +41,8 @@ def by_brute_force(rows, width, percent):
         yield doc_id, len(own), min(ids, default=None), doc_id == min(ids, default=None)
 
 
-def test_components_are_those_of_all_pairs_even_in_divided_leaves(spark):
+@pytest.mark.parametrize("crowd_blocks", [2, 1000])
+def test_components_are_those_of_all_pairs_even_in_divided_leaves(spark, crowd_blocks):
     base, shared, long = prose(1, 120), prose(2, 60), prose(3, 12_000)
     texts = [text(edited(base, seed, 1 + seed % 5)) for seed in range(70)]
     texts += [text(shared, edited(prose(seed // 2, 40), seed, 1)) for seed in range(10, 70)]
@@ -50,11 +52,41 @@ def test_components_are_those_of_all_pairs_even_in_divided_leaves(spark):
     texts += [text(long), text(edited(long, 0, 50)), "two WORDS", "É", "é", *ODD_TEXTS * 2]
     rows = list(zip(range(len(texts), 0, -1), texts))
     rows += [rows[0], (5, text(base)), (None, text(base)), (None, "alone"), (None, None)]
-    similarity = Similarity(3, 0.85, recall=0.9999, leaf_size=12, block_seats=6)
+    similarity = Similarity(3, 0.85, 0.9999, leaf_size=12, block_seats=6, crowd_blocks=crowd_blocks)
     found = find_near_duplicates(with_clashing_columns(documents(spark, rows)), similarity)
     assert in_any_order(found.collect()) == in_any_order(by_brute_force(rows, 3, 85))
 
 
+def regrouped(spark, texts):
+    rows = [(no.to_bytes(2), 1, value) for no, value in enumerate(texts)]
+    crowd = small_table(spark, rows, "member binary, seats long, text string")
+    leaves = crowds.regroup(crowd, 3, Fraction(85, 100)).groupBy("leaf")
+    found = leaves.agg(F.collect_list("member")).collect()
+    return [set(map(int.from_bytes, members)) for _, members in found]
+
+
+def test_regrouping_parts_no_linked_pair(spark):
+    base = prose(1, 70)
+    texts = [text(edited(base, no, no % 3)[no % 7 :], prose(no // 3, no % 11)) for no in range(200)]
+    # 17 of 20 shingles are just enough.
+    texts += [text(prose(900, 22)), text(prose(900, 19))]
+    leaves, sets = regrouped(spark, texts), [shingles(value, 3) for value in texts]
+    linked = [
+        {a, b}
+        for a, b in itertools.combinations(range(len(sets)), 2)
+        if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])
+    ]
+    assert len(linked) > 500 and {200, 201} in linked
+    assert all(any(pair <= leaf for leaf in leaves) for pair in linked)
+
+
+def test_pages_of_one_template_meet_only_their_own_near_copies(spark):
+    # Any two pages share 100 of 120 shingles, which is just too few.
+    pages = [prose(1, 102) + [f"{no}-{word}" for word in prose(no, 10)] for no in range(1000)]
+    texts = [*map(text, pages), *(text(page[:-1]) for page in pages[:50])]
+    assert sorted(map(sorted, regrouped(spark, texts))) == [[no, 1000 + no] for no in range(50)]
+
+
 def test_one_row_of_each_component_stays_with_its_columns(spark):
     base, other = prose(1, 200), text(prose(2, 200))
     rows = [(3, text(base)), (3, text(base)), (None, text(base)), (7, text(edited(base, 1, 2)))]

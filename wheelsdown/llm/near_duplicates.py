@@ -4,7 +4,8 @@
 2. In each of several independent trees, texts branch by the tokens that their node selects. Large
    nodes go on branching, round by round. Only keys are shuffled here.
 3. The texts of each leaf are compared exhaustively on their full sets. A leaf too large for one
-   task is cut into blocks, which hand back a spanning forest and never all pairs.
+   task is cut into blocks, which hand back a spanning forest and never all pairs. Where very
+   many blocks would have to meet, ``crowds`` first sorts their texts into smaller leaves.
 4. The links are contracted to connected components.
 
 No link is false, and no node, leaf or number of partners is capped.
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wheelsdown.llm import chosen_path, columns
+from wheelsdown.llm import chosen_path, columns, crowds
 from wheelsdown.llm.components import connected_components
 from wheelsdown.llm.tasks import (
     Batches,
@@ -47,7 +48,8 @@ class Similarity:
     Most leaves are of the first, where it is higher; ``chosen_path.chance_to_meet`` gives it for
     the deeper ones that a widely shared passage leads to. A node of up to ``leaf_size`` texts stops
     branching. One comparison takes about ``block_seats`` texts, of which a long one counts once for
-    every ``SHINGLES_PER_SEAT``.
+    every ``SHINGLES_PER_SEAT``. A leaf with more than ``crowd_blocks`` blocks of texts that its
+    pivots do not join is regrouped, which saves comparisons and loses no link.
     """
 
     shingle_words: int = 5
@@ -55,11 +57,16 @@ class Similarity:
     recall: float = 0.999
     leaf_size: int = 256
     block_seats: int = 512
+    crowd_blocks: int = 8
 
     def __post_init__(self):
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1 and self.shingle_words > 0):
             raise ValueError(f"Threshold, recall or shingle size out of range: {self}")
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator()
+
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row.
@@ -146,7 +153,9 @@ def _leaves(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return staged(members.distinct(), "leaves")
 
 
-def _links(leaves: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
+def _links(
+    leaves: DataFrame, contents: DataFrame, similarity: Similarity, regrouped: bool = False
+) -> DataFrame:
     """Pairs (``member``, ``root``) that connect whatever the links within each leaf connect.
 
     Every block of a leaf also gets the same few pivots. That joins a mass of near copies in linear
@@ -173,11 +182,23 @@ def _links(leaves: DataFrame, contents: DataFrame, similarity: Similarity) -> Da
     links, divided = within.select("member", "root"), within.where("blocks > 1")
     if divided.isEmpty():
         return links
-    return links.union(compare(_cells_across_blocks(divided, similarity)).select("member", "root"))
 
+    unsettled = _with_strays(divided, similarity)
+    is_crowd = F.col("blocks") > similarity.crowd_blocks
+    if not regrouped and not unsettled.where(is_crowd).isEmpty():
+        crowd = unsettled.where(is_crowd).select("member", "seats").distinct()
+        crowd = staged(needed.join(crowd.hint("merge"), "member"), "crowd")
+        smaller = crowds.regroup(crowd, similarity.shingle_words, similarity.exact_threshold)
+        links = links.union(_links(smaller, crowd.drop("seats"), similarity, regrouped=True))
+        unsettled = unsettled.where(~is_crowd)
+    return links.union(compare(_cells_across_blocks(unsettled)).select("member", "root"))
+
+
+def _with_strays(compared: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of all leaves that have strays, which are outside the leaf's largest component.
 
-def _cells_across_blocks(compared: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pair each block of a leaf's strays, those outside its largest component, with all others."""
+    That component ``leads`` and fills ``settled`` blocks; the strays fill ``blocks``.
+    """
     members = compared.groupBy("leaf", "member", "seats").agg(F.min("root").alias("root"))
     sizes = members.groupBy("leaf", "root").count()
     largest = sizes.groupBy("leaf").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
@@ -187,7 +208,11 @@ def _cells_across_blocks(compared: DataFrame, similarity: Similarity) -> DataFra
     shapes = members.groupBy("leaf").agg(
         _blocks(similarity, ~F.col("leads")), _blocks(similarity, F.col("leads")).alias("settled")
     )
-    members = members.join(staged(shapes.where("blocks > 0"), "stray-shapes"), "leaf")
+    return members.join(staged(shapes.where("blocks > 0"), "stray-shapes"), "leaf")
+
+
+def _cells_across_blocks(members: DataFrame) -> DataFrame:
+    """Pair each block of a leaf's strays with all other blocks of the leaf."""
     # The blocks of strays are numbered first. Settled blocks need not meet each other.
     own = F.when(F.col("leads"), F.col("blocks") + _own_block("settled"))
     own = own.otherwise(_own_block("blocks"))
@@ -232,12 +257,11 @@ def _branch(batches: Batches, subtrees: int, threshold: float) -> Iterator[dict]
 
 
 def _compare(batches: Batches, similarity: Similarity) -> Iterator[dict]:
-    threshold = Fraction(similarity.threshold).limit_denominator()
     for batch in whole_groups(batches, "cell", at_least=64):
         sets = chosen_path.shingle_sets(batch["text"], similarity.shingle_words)
         cuts = [0, *(np.flatnonzero(np.diff(batch["cell"].to_numpy())) + 1), len(batch)]
         roots = [
-            start + chosen_path.link_roots(sets[start:end], threshold)
+            start + chosen_path.link_roots(sets[start:end], similarity.exact_threshold)
             for start, end in itertools.pairwise(cuts)
         ]
         found = {name: batch[name] for name in ("leaf", "member", "seats", "blocks")}
