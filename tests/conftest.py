@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.awkward import awkward_tables, model_tables, write_folder
-from wheelsdown.session import session_builder
+from wheelsdown.session import session_builder, shared_folder
 from wheelsdown.sources.tables import SCHEMAS
 
 
@@ -26,6 +26,14 @@ def spark():
     return session
 
 
+@pytest.fixture
+def own_shared_folder(spark, tmp_path, monkeypatch):
+    """Scratch space for one test alone, since other applications may use the session's."""
+    shared_folder(spark)
+    monkeypatch.setattr("wheelsdown.session.shared_folder", lambda _: str(tmp_path / "shared"))
+    return tmp_path / "shared"
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

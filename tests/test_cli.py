@@ -4,7 +4,6 @@ import pytest
 
 from tests.building import RAW_HEADER, labelled_flights, raw_line
 from wheelsdown.cli import COMMANDS, main
-from wheelsdown.session import shared_folder
 from wheelsdown.sources import files
 from wheelsdown.sources.outputs import Output
 from wheelsdown.sources.tables import table_path
@@ -53,10 +52,10 @@ def test_the_gate_names_the_file_that_lacks_columns(run, raw, tmp_path):
 
 
 def test_results_go_to_named_paths_and_no_staged_copy_is_left(
-    spark, run, raw, tmp_path, awkward_data
+    spark, run, raw, tmp_path, awkward_data, own_shared_folder
 ):
     def staged():
-        return files.matching(spark, f"{shared_folder(spark)}/{{job,lines,records}}-*")
+        return files.matching(spark, f"{own_shared_folder}/{{job,lines,records}}-*")
 
     (raw.parent / "_more.csv").write_text(raw.read_text())
     workspace, test_set, report = (tmp_path / name for name in ("workspace", "t.csv", "report.txt"))
@@ -66,6 +65,7 @@ def test_results_go_to_named_paths_and_no_staged_copy_is_left(
     options = "--test-set", test_set, "--models", awkward_data, "--report-file", report
     assert run("evaluate-model", workspace, *options) == report.read_text()
     assert report.read_text().endswith(" 24\n") and staged() == before
+    assert own_shared_folder.exists()
     with pytest.raises(SystemExit, match="in use"):
         run("evaluate-model", workspace, *options)
 
