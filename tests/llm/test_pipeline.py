@@ -6,7 +6,7 @@ import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, text, with_clashing_columns
 from wheelsdown.llm.pieces import decode_pieces
 from wheelsdown.llm.queries import PIECE_MODEL, tokenizer_file
-from wheelsdown.session import shared_folder, small_table, written
+from wheelsdown.session import small_table, written
 from wheelsdown.sources import files
 
 ITEM = prose(50, 30)
@@ -41,9 +41,11 @@ def test_every_decision_takes_effect(spark, tmp_path):
     assert dict(decoded.collect()) == dict(clean) | {no: text(prose(no, 70)) for no in (4, 5)}
 
 
-def test_no_documents_give_no_ids_and_only_the_result_stays_on_disk(spark, tmp_path):
+def test_no_documents_give_no_ids_and_only_the_result_stays_on_disk(
+    spark, tmp_path, own_shared_folder
+):
     def tables():
-        entries = files.matching(spark, f"{shared_folder(spark)}/*")
+        entries = files.matching(spark, f"{own_shared_folder}/*")
         return {path for path in entries if not path.endswith(".zip")}
 
     folder, before = data_folder(spark, tmp_path, []), tables()
