@@ -42,6 +42,7 @@ def by_brute_force(rows, width, percent):
 
 
 @pytest.mark.parametrize("crowd_blocks", [2, 1000])
+@pytest.mark.usefixtures("many_salts")
 def test_components_are_those_of_all_pairs_even_in_divided_leaves(spark, crowd_blocks):
     base, shared, long = prose(1, 120), prose(2, 60), prose(3, 12_000)
     texts = [text(edited(base, seed, 1 + seed % 5)) for seed in range(70)]
@@ -121,6 +122,15 @@ def test_a_long_chain_is_one_component(spark):
     assert all(root == smallest for root, _, smallest in sizes)
 
 
+@pytest.mark.usefixtures("many_salts")
+def test_hubs_join_their_spokes_whether_they_are_the_smallest_or_the_largest(spark):
+    pairs = [(0, spoke) for spoke in range(1, 40)] + [(99, spoke) for spoke in range(50, 90)]
+    pairs += [(39, 45), (45, 44), (89, 49), (7, 7), (200, 200)]
+    roots = connected_components(small_table(spark, pairs * 2, "one long, other long")).collect()
+    expected = [(member, 0) for member in (*range(40), 44, 45)]
+    assert sorted(roots) == expected + [(member, 49) for member in (*range(49, 90), 99)]
+
+
 def test_senseless_settings_are_refused():
     with pytest.raises(ValueError):
         Similarity(threshold=0)

@@ -60,6 +60,7 @@ def test_equal_windows_lie_in_different_pieces_of_one_anchor(sequences, anchor_w
 
 
 @pytest.mark.parametrize("block_pieces", [5, 4096])
+@pytest.mark.usefixtures("many_salts")
 def test_exactly_the_words_in_repeated_windows_go(spark, block_pieces):
     common, phrase, long = prose(1, 60), prose(2, 20), prose(3, 8000)
     texts = [text(prose(seed, seed), common, prose(-seed * 99, 30)) for seed in range(10, 30)]

@@ -1,8 +1,11 @@
 """Connected components by repeated local contraction (Łącki, Mirrokni and Włodarczyk, 2018)."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wheelsdown.llm.skew import salted_join
 from wheelsdown.llm.tasks import staged
 
 
@@ -11,16 +14,13 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     In every round each member takes the name of its smallest neighbour, and links between equal
     names go. Members should be hashes: in random order, even a long chain halves in each round.
+    The names are then traced from the last round back, so each step joins only its round's members.
     """
     edges = _edges(links.toDF("low", "high"))
-    roots = edges.select(F.explode(F.array("low", "high")).alias("member")).distinct()
-    roots = roots.withColumn("root", F.col("member"))
-    while not edges.isEmpty():
-        names = edges.groupBy(F.col("high").alias("old")).agg(F.min("low").alias("new"))
-        names = staged(names, "names")
-        roots = _renamed(roots, "root", names)
-        edges = _edges(_renamed(_renamed(edges, "low", names), "high", names))
-    return roots
+    renamings = [_names(edges)]
+    while not (edges := _contracted(edges, renamings[-1])).isEmpty():
+        renamings.append(_names(edges))
+    return reduce(_traced, (names.drop("degree") for names in reversed(renamings)))
 
 
 def _edges(pairs: DataFrame) -> DataFrame:
@@ -28,6 +28,25 @@ def _edges(pairs: DataFrame) -> DataFrame:
     return staged(pairs.where("low != high").select(*ends).distinct(), "edges")
 
 
-def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
-    joined = rows.join(names.withColumnRenamed("old", column), column, "left")
-    return joined.withColumn(column, F.coalesce("new", column)).drop("new")
+def _names(edges: DataFrame) -> DataFrame:
+    """Each ``member`` with its ``degree``, and as ``root`` the least of it and its neighbours."""
+    ends = edges.select(F.explode(F.array("low", "high")).alias("member"), "low").groupBy("member")
+    return staged(ends.agg(F.min("low").alias("root"), F.count("*").alias("degree")), "names")
+
+
+def _contracted(edges: DataFrame, names: DataFrame) -> DataFrame:
+    edges = edges.withColumn("edge", F.xxhash64("low", "high"))
+    for end in ("low", "high"):
+        of_end = names.withColumnRenamed("member", end)
+        named = salted_join(edges, of_end, end, count="degree", spread_by="edge")
+        edges = named.withColumn(end, F.col("root")).drop("root", "degree")
+    return _edges(edges)
+
+
+def _traced(roots: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The members of the ``earlier`` round with the ``roots`` that their new names ended up in."""
+    members = earlier.withColumnRenamed("root", "name")
+    names = members.groupBy("name").count()
+    names = staged(names.join(roots.withColumnRenamed("member", "name"), "name", "left"), "traced")
+    traced = salted_join(members, names, "name", count="count", spread_by="member")
+    return traced.select("member", F.coalesce("root", "name").alias("root"))

@@ -13,16 +13,22 @@ keeps it out of the groups of the template.
 
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wheelsdown.llm.chosen_path import shingle_sets
+from wheelsdown.llm.skew import salted_join
 from wheelsdown.llm.tasks import Batches, map_batches, staged, text_slices
 from wheelsdown.llm.words import lists, offsets_of
 from wheelsdown.session import spread
 
+_join_shingles = partial(
+    salted_join, key="shingle", count="count", spread_by="member", never_broadcast=True
+)
+
 
 def regroup(crowd: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
     """New leaves for rows of (``member``, ``seats``, ``text``); every linked pair shares one.
@@ -37,8 +43,8 @@ def regroup(crowd: DataFrame, shingle_words: int, threshold: Fraction) -> DataFr
 
     prefixes = staged(_by_rarity(crowd, shingle_words).where(within_reach(F.lit(0))), "prefixes")
     closest = F.min(F.struct("rarer", F.xxhash64("member").alias("leaf"))).alias("closest")
-    groups = prefixes.groupBy("shingle").agg(closest, F.count("*").alias("members"))
-    grouped = prefixes.join(staged(groups.where("members > 1"), "groups").hint("merge"), "shingle")
+    groups = prefixes.groupBy("shingle").agg(closest, F.count("*").alias("count"))
+    grouped = _join_shingles(prefixes, staged(groups.where("count > 1"), "groups"))
     leaves = grouped.where(within_reach(F.col("closest.rarer")))
     return staged(leaves.select("closest.leaf", "member", "seats").distinct(), "leaves")
 
@@ -49,7 +55,7 @@ def _by_rarity(crowd: DataFrame, shingle_words: int) -> DataFrame:
     sets = map_batches(spread(crowd), _list_shingles, schema, shingle_words)
     uses = sets.select("member", "seats", "size", F.explode("shingles").alias("shingle"))
     shared = staged(uses.groupBy("shingle").count().where("count > 1"), "shared-shingles")
-    per_member = uses.join(shared.hint("merge"), "shingle").groupBy("member", "seats", "size")
+    per_member = _join_shingles(uses, shared).groupBy("member", "seats", "size")
     listed = per_member.agg(F.expr("sort_array(collect_list(struct(count, shingle))) AS ordered"))
     own = (F.col("size") - F.size("ordered")).alias("own")
     placed = listed.select("member", "seats", "size", own, F.col("ordered.shingle").alias("shared"))

@@ -8,14 +8,15 @@
    many blocks would have to meet, ``crowds`` first sorts their texts into smaller leaves.
 4. The links are contracted to connected components.
 
-No link is false, and no node, leaf or number of partners is capped.
+No link is false, and no node, leaf or number of partners is capped. Any one text, node, leaf or
+component may hold much of the corpus, so they are counted first and then joined with salts.
 """
 
 import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from wheelsdown.llm import chosen_path, columns, crowds
 from wheelsdown.llm.components import connected_components
+from wheelsdown.llm.skew import salted_join
 from wheelsdown.llm.tasks import (
     Batches,
     map_batches,
@@ -39,6 +41,8 @@ from wheelsdown.session import spread
 PIVOTS = 8
 SHINGLES_PER_SEAT = 1024
 
+_join_groups = partial(salted_join, count="size", spread_by="member")
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -106,21 +110,29 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
     sketched = staged(sketched, "sketches")
     own = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key")
     sets = sketched.where("n_shingles > 0").groupBy("text_key", "n_shingles", "tokens")
-    sets = sets.agg(F.min(own).alias("first")).withColumn("member", F.col("first.row_key"))
-    sets = staged(sets, "sets")
+    sets = sets.agg(F.min(own).alias("first"), F.count("*").alias("copies"))
+    sets = staged(sets.withColumn("member", F.col("first.row_key")), "sets")
 
     contents = texts.select(F.col("row_key").alias("member"), "text")
     roots = connected_components(_links(_leaves(sets, similarity), contents, similarity))
-    linked = staged(sets.join(roots, "member").select("text_key", "root", "first"), "linked")
-    heads = staged(linked.groupBy("root").agg(F.min("first").alias("head")), "heads")
-    head = F.coalesce("head", "first", own)
+    worded, wordless = sketched.where("n_shingles > 0"), sketched.where("n_shingles = 0")
+    led = salted_join(worded, _heads(sets, roots), "text_key", count="copies", spread_by="row_key")
     return (
-        sketched.join(sets.select("text_key", "first"), "text_key", "left")
-        .join(linked.join(heads, "root").select("text_key", "head"), "text_key", "left")
-        .withColumns({"component_id": head["doc_id"], "stays": head["row_key"] == F.col("row_key")})
+        led.drop("copies")
+        .unionByName(wordless.withColumn("head", own))
+        .selectExpr("*", "head.doc_id AS component_id", "head.row_key = row_key AS stays")
     )
 
 
+def _heads(sets: DataFrame, roots: DataFrame) -> DataFrame:
+    """For each ``text_key``, its number of ``copies`` and the ``head`` row of its component."""
+    linked = staged(sets.join(roots, "member").select("text_key", "root", "first"), "linked")
+    heads = linked.groupBy("root").agg(F.min("first").alias("head"), F.count("*").alias("size"))
+    led = salted_join(linked, staged(heads, "heads"), "root", count="size", spread_by="text_key")
+    texts = sets.join(led.select("text_key", "head"), "text_key", "left")
+    return staged(texts.selectExpr("text_key", "copies", "nvl(head, first) AS head"), "text-heads")
+
+
 def _leaves(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The members of all leaves with two or more, and the ``seats`` that each takes in a block.
 
@@ -143,7 +155,8 @@ def _leaves(sets: DataFrame, similarity: Similarity) -> DataFrame:
             F.min(F.xxhash64("member")).alias("leaf"),
         )
         nodes = staged(nodes.where("size > 1"), "nodes")
-        placed = staged(paths.drop("parent_size").join(nodes.hint("merge"), "node"), "placed")
+        placed = _join_groups(paths.drop("parent_size"), nodes, "node", never_broadcast=True)
+        placed = staged(placed, "placed")
         leaves.append(placed.where("NOT open"))
         if nodes.where("open").isEmpty():
             break
@@ -161,21 +174,23 @@ def _links(
     Every block of a leaf also gets the same few pivots. That joins a mass of near copies in linear
     time, and only the members outside of it need to be compared across blocks.
     """
+    shapes = leaves.groupBy("leaf").agg(F.count("*").alias("size"), _blocks(similarity))
+    members = _join_groups(leaves, staged(shapes, "leaf-shapes"), "leaf")
+    is_drawn = F.pmod(F.xxhash64("member", "leaf"), F.col("size")) < PIVOTS
+    members = members.withColumn("leads", is_drawn | (F.xxhash64("member") == F.col("leaf")))
+    uses = members.groupBy("member").agg(F.expr("sum(if(leads, blocks, 1)) AS uses"))
     # The leaves grow with the corpus, so they are never broadcast.
-    needed = contents.join(leaves.hint("merge"), "member", "left_semi")
+    needed = contents.join(uses.hint("merge"), "member")
     needed = staged(needed.dropDuplicates(["member"]), "compared-texts")
 
     def compare(cells: DataFrame) -> DataFrame:
         filled = cells.select("cell", "leads", "leaf", "member", "seats", "blocks")
-        filled = filled.join(needed, "member").repartition("cell")
+        filled = salted_join(filled, needed, "member", count="uses", spread_by="cell")
+        filled = filled.drop("uses").repartition("cell")
         in_order = filled.sortWithinPartitions("cell", F.desc("leads"), "member")
         schema = "leaf long, member binary, seats long, blocks long, root binary"
         return map_batches(in_order, _compare, schema, similarity)
 
-    shapes = leaves.groupBy("leaf").agg(F.count("*").alias("size"), _blocks(similarity))
-    members = leaves.join(staged(shapes, "leaf-shapes"), "leaf")
-    is_drawn = F.pmod(F.xxhash64("member", "leaf"), F.col("size")) < PIVOTS
-    members = members.withColumn("leads", is_drawn | (F.xxhash64("member") == F.col("leaf")))
     blocks = F.when(F.col("leads"), _below("blocks")).otherwise(F.array(_own_block("blocks")))
     members = members.withColumn("block", F.explode(blocks))
     within = staged(compare(members.withColumn("cell", F.xxhash64("leaf", "block"))), "in-blocks")
@@ -187,7 +202,7 @@ def _links(
     is_crowd = F.col("blocks") > similarity.crowd_blocks
     if not regrouped and not unsettled.where(is_crowd).isEmpty():
         crowd = unsettled.where(is_crowd).select("member", "seats").distinct()
-        crowd = staged(needed.join(crowd.hint("merge"), "member"), "crowd")
+        crowd = staged(needed.drop("uses").join(crowd.hint("merge"), "member"), "crowd")
         smaller = crowds.regroup(crowd, similarity.shingle_words, similarity.exact_threshold)
         links = links.union(_links(smaller, crowd.drop("seats"), similarity, regrouped=True))
         unsettled = unsettled.where(~is_crowd)
@@ -201,14 +216,17 @@ def _with_strays(compared: DataFrame, similarity: Similarity) -> DataFrame:
     """
     members = compared.groupBy("leaf", "member", "seats").agg(F.min("root").alias("root"))
     sizes = members.groupBy("leaf", "root").count()
-    largest = sizes.groupBy("leaf").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
-    leads = F.col("root") == F.col("largest")
-    members = members.join(staged(largest, "largest"), "leaf").withColumn("leads", leads)
-    members = staged(members, "strays")
+    largest = sizes.groupBy("leaf").agg(
+        F.max(F.struct("count", "root"))["root"].alias("largest"), F.sum("count").alias("size")
+    )
+    members = _join_groups(members, staged(largest, "largest"), "leaf").drop("size")
+    members = staged(members.withColumn("leads", F.col("root") == F.col("largest")), "strays")
     shapes = members.groupBy("leaf").agg(
-        _blocks(similarity, ~F.col("leads")), _blocks(similarity, F.col("leads")).alias("settled")
+        F.count("*").alias("size"),
+        _blocks(similarity, ~F.col("leads")),
+        _blocks(similarity, F.col("leads")).alias("settled"),
     )
-    return members.join(staged(shapes.where("blocks > 0"), "stray-shapes"), "leaf")
+    return _join_groups(members, staged(shapes, "stray-shapes"), "leaf").where("blocks > 0")
 
 
 def _cells_across_blocks(members: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from wheelsdown.llm import columns
 from wheelsdown.llm.relative_lz import long_factors
+from wheelsdown.llm.skew import salted_join
 from wheelsdown.llm.tasks import (
     Batches,
     map_batches,
@@ -32,7 +33,7 @@ from wheelsdown.session import spread
 
 ANCHOR_WORDS = 12
 
-_SPANS = "text_key binary, spans array<struct<start: long, end: long>>"
+_SPANS = "text_key binary, copies long, spans array<struct<start: long, end: long>>"
 
 
 def remove_repeats(docs: DataFrame, window: int = 35, block_pieces: int = 4096) -> DataFrame:
@@ -54,7 +55,15 @@ def remove_repeats(docs: DataFrame, window: int = 35, block_pieces: int = 4096)
     )
     others = columns.whole_row().withField("text", F.lit("")).alias("row")
     rows = docs.select(columns.text_key(), F.col("text").cast("string"), others)
-    marked = rows.join(spans.hint("merge"), "text_key", "left").drop("text_key")
+    marked = salted_join(
+        rows,
+        spans,
+        "text_key",
+        "left",
+        count="copies",
+        spread_by="row.doc_id",
+        never_broadcast=True,
+    ).select("text", "row", "spans")
     schema = marked.drop("spans").schema.toNullable()
     rest = map_batches(marked, _cut_spans, schema.add("n_words", "long").add("n_removed", "long"))
     return columns.unwrapped(rest, text=rest.text, n_words=rest.n_words, n_removed=rest.n_removed)
@@ -63,12 +72,11 @@ def remove_repeats(docs: DataFrame, window: int = 35, block_pieces: int = 4096)
 def _repeated_spans(
     docs: DataFrame, window: int, anchor_words: int, block_pieces: int
 ) -> DataFrame:
-    """The word ranges to remove, for each ``text_key`` that has any."""
+    """The word ranges to remove, for each ``text_key`` that has any or has several ``copies``."""
     texts = docs.select(columns.text_key(), columns.row_key(), columns.text())
     schema = "text_key binary, row_key binary, n_words long, anchors array<long>"
     anchored = map_batches(spread(texts), _list_anchors, schema, window, anchor_words)
-    distinct = anchored.where(F.col("n_words") >= window).groupBy("text_key", "n_words")
-    distinct = distinct.agg(
+    distinct = anchored.groupBy("text_key", "n_words").agg(
         F.count("*").alias("copies"),
         F.min("row_key").alias("row_key"),
         F.any_value("anchors").alias("anchors"),
@@ -83,12 +91,16 @@ def _repeated_spans(
     pieces = map_batches(wanted, _cut_pieces, schema, window, anchor_words)
     pieces = staged(pieces.select("*", columns.text_key()), "pieces")
 
-    factors = pieces.join(_factors(pieces, window, block_pieces), "text_key")
+    factors = _factors(pieces, window, block_pieces)
+    factors = salted_join(pieces, factors, "text_key", count="copies", spread_by="source")
     factors = factors.select("source", "offset", F.inline("spans"))
-    in_pieces = factors.selectExpr("source AS text_key", "offset + start", "offset + end")
-    of_copies = distinct.where("copies > 1").selectExpr("text_key", "0L AS start", "n_words AS end")
+    in_pieces = factors.selectExpr("source", "1L", "offset + start", "offset + end")
+    of_copies = distinct.where("copies > 1").selectExpr(
+        "text_key", "copies", "0L AS start", f"if(n_words >= {window}, n_words, 0) AS end"
+    )
     found = of_copies.union(in_pieces).groupBy("text_key")
-    return found.agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    spans = F.collect_set(F.struct("start", "end")).alias("spans")
+    return found.agg(F.max("copies").alias("copies"), spans)
 
 
 def _shared_anchors(texts: DataFrame, most_uses: int) -> DataFrame:
@@ -96,7 +108,9 @@ def _shared_anchors(texts: DataFrame, most_uses: int) -> DataFrame:
     uses = texts.select("row_key", F.explode("anchors").alias("anchor"))
     shared = staged(uses.groupBy("anchor").count().where("count > 1"), "shared-anchors")
     crowded = F.when(F.col("count") > most_uses, F.col("anchor"))
-    per_row = uses.join(shared.hint("merge"), "anchor").groupBy("row_key")
+    per_row = salted_join(
+        uses, shared, "anchor", count="count", spread_by="row_key", never_broadcast=True
+    ).groupBy("row_key")
     listed = F.collect_set("anchor").alias("anchors"), F.collect_set(crowded).alias("crowded")
     return staged(per_row.agg(*listed), "wanted-anchors")
 
@@ -171,7 +185,7 @@ def _parse(batches: Batches, window: int, block_pieces: int) -> Iterator[dict]:
         factors = np.insert(starts, places, 0), np.insert(ends, places, words.counts[twins])
         counts = np.bincount(np.append(rows, twins), minlength=len(block))
         spans = lists(pa.StructArray.from_arrays(factors, ["start", "end"]), offsets_of(counts))
-        yield {"text_key": block["text_key"], "spans": spans}
+        yield {"text_key": block["text_key"], "copies": block["count"], "spans": spans}
 
 
 def _cut_spans(batches: Batches) -> Iterator[dict]:

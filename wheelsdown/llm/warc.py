@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from wheelsdown.llm import warc_records as records
 from wheelsdown.llm.columns import fingerprint
 from wheelsdown.llm.ranges import Ranges
+from wheelsdown.llm.skew import salted_join
 from wheelsdown.llm.tasks import (
     Batches,
     columns_of,
@@ -133,7 +134,8 @@ def _notes_on_shared_payloads(captures: DataFrame, from_bytes: int) -> DataFrame
     groups = keys.groupBy("content").agg(
         F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("copies")
     )
-    return keys.join(staged(groups.where("copies > 1").drop("copies"), "originals"), "content")
+    shared = staged(groups.where("copies > 1"), "originals")
+    return salted_join(keys, shared, "content", count="copies", spread_by="page_id").drop("copies")
 
 
 def _write_range(batches: Batches, folder: str, file_bytes: int, date: str) -> Iterator[dict]:
