@@ -3,6 +3,8 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.sql import functions as F
 
 from tests.awkward import write_folder
 from tests.building import flight, labelled_flights, table
@@ -138,3 +140,30 @@ def test_each_airline_is_measured_by_its_own_model(spark, request, folder):
     for row in found:
         assert row.train_rows == len(groups[row.airline])
         Optimum(groups[row.airline]).assert_counts(row, test[test.airline == row.airline])
+
+
+@pytest.mark.parametrize("per_group", [False, True])
+def test_more_rows_make_more_solver_tasks_and_not_larger_ones(spark, monkeypatch, per_group):
+    limit, task_rows = 100, []
+
+    class Counting(LogisticRegression):
+        def fit(self, dataset):
+            sizes = dataset.groupBy(F.spark_partition_id()).count().collect()
+            task_rows.extend(size for _, size in sizes)
+            return super().fit(dataset)
+
+    monkeypatch.setattr("wheelsdown.operators.solver.LogisticRegression", Counting)
+    monkeypatch.setattr("wheelsdown.operators.solver.MIN_ROWS_PER_TASK", limit // 10)
+    monkeypatch.setattr("wheelsdown.operators.solver.MAX_ROWS_PER_TASK", limit)
+    # More than one share for every core, and half of the rows are the same flight.
+    half = 120 * spark.sparkContext.defaultParallelism
+    rows = [row | {"airline": "QA1"} for row in labelled_flights(half)]
+    rows += [flight(-1 - no, arrival_delayed=0) for no in range(half)]
+    train = table(spark, "train_flights", rows)
+    if per_group:
+        terms = fit_groups(train, trainable_groups(train, "airline"))
+    else:
+        terms = fit_model(train).model.terms
+    assert max(task_rows) <= limit
+    best = Optimum(pd.DataFrame(rows))
+    assert best.weights_of(terms.toPandas()) == pytest.approx(best.weights, abs=1e-4)

@@ -14,8 +14,8 @@ from wheelsdown.functions.expressions import first_match
 from wheelsdown.operators.encoding import Encoder, balanced_weights
 from wheelsdown.operators.lookup import join_lookup
 from wheelsdown.operators.scoring import INTERCEPT, Model
-from wheelsdown.operators.solver import MIN_ROWS_PER_TASK, Prior, solve
-from wheelsdown.session import checkpoint, concurrently, small_table, spread
+from wheelsdown.operators.solver import MIN_ROWS_PER_TASK, Prior, in_solver_shares, solve
+from wheelsdown.session import checkpoint, concurrently, small_table
 from wheelsdown.settings import FitSettings
 
 # What a flight has in the positions after the encoder's: 0 for each level, 1 for the intercept.
@@ -47,7 +47,7 @@ def fit_models(train: DataFrame, grid: Sequence[FitSettings]) -> list[Fit]:
     if set(balance) != {0, 1}:
         raise DataError(f"Training needs rows of the classes 0 and 1, but found {list(balance)}")
     rows = sum(row.class_rows for row in classes)
-    shared = spread(train.select(*PREPARED_COLUMNS), max_tasks=1 + rows // MIN_ROWS_PER_TASK)
+    shared = in_solver_shares(train.select(*PREPARED_COLUMNS), rows)
     vectors = checkpoint(encoder.training_vectors(shared, [LABEL], _UNPENALISED))
 
     def fit(settings: FitSettings) -> Fit:

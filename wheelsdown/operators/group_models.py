@@ -21,8 +21,8 @@ from wheelsdown.operators.encoding import code_rows, spread_of, standardised
 from wheelsdown.operators.lookup import join_lookup, table_bytes
 from wheelsdown.operators.ordering import with_position
 from wheelsdown.operators.scoring import INTERCEPT, score_by
-from wheelsdown.operators.solver import Prior, solve, sparse_layout
-from wheelsdown.session import releasing_scratch, scratch_folder, small_table
+from wheelsdown.operators.solver import Prior, in_solver_shares, solve, sparse_layout
+from wheelsdown.session import checkpoint, releasing_scratch, scratch_folder, small_table
 from wheelsdown.settings import FitSettings
 
 _FIRST_LEVEL = len(NUMBERS)
@@ -62,6 +62,7 @@ def fit_groups(
     penalised = codes.select("position", (block + F.col("level")).alias("level")).union(of_numbers)
     with releasing_scratch(spark):
         vectors = _vectors(_with_positions(rows, codes, code_bytes), size, block, settings)
+        vectors = checkpoint(in_solver_shares(vectors, n_rows))
         weighted = vectors.union(prior.rows(penalised, size))
         solution = solve(weighted, n_rows + prior.total_weight, fewest_rows, settings.max_iter)
     return _terms(*np.split(solution.coefficients, [n_codes]), codes, groups)

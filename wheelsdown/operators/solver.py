@@ -12,6 +12,7 @@ score, so only the comparatively tiny penalty guides the solver along that valle
 """
 
 import logging
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wheelsdown.columns import LABEL
+from wheelsdown.session import spread
 
 logger = logging.getLogger(__name__)
 
@@ -29,6 +31,22 @@ logger = logging.getLogger(__name__)
 TOLERANCE = 1e-8
 # Every pass starts one task per partition, which is not worth it for fewer rows.
 MIN_ROWS_PER_TASK = 50_000
+# Spark ML caches about 140 bytes a row, and every pass reads a partition's rows in one task.
+MAX_ROWS_PER_TASK = 500_000
+
+
+def in_solver_shares(rows: DataFrame, count: int) -> DataFrame:
+    """Deal the ``count`` rows into partitions of at most about ``MAX_ROWS_PER_TASK``.
+
+    A scan is cut by its size in Parquet, where a flight takes a few bytes, so one of its partitions
+    can grow to gigabytes in the solver. Rows are dealt in turn, which also parts identical ones.
+    """
+    max_tasks = 1 + count // MIN_ROWS_PER_TASK
+    if count <= MAX_ROWS_PER_TASK:
+        return spread(rows, max_tasks)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks_per_core = math.ceil(count / (cores * MAX_ROWS_PER_TASK))
+    return rows.repartition(min(cores * tasks_per_core, max_tasks))
 
 
 def sparse_layout(size: int, indices: Column, values: Column) -> Column:
