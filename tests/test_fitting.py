@@ -167,3 +167,24 @@ def test_more_rows_make_more_solver_tasks_and_not_larger_ones(spark, monkeypatch
     assert max(task_rows) <= limit
     best = Optimum(pd.DataFrame(rows))
     assert best.weights_of(terms.toPandas()) == pytest.approx(best.weights, abs=1e-4)
+
+
+def test_solver_tasks_stay_small_when_the_codes_are_too_many_to_broadcast(spark, monkeypatch):
+    limit, task_rows = 30, []
+
+    class Counting(LogisticRegression):
+        def fit(self, dataset):
+            flights = dataset.where("weight = 1")
+            sizes = flights.groupBy(F.spark_partition_id()).count().collect()
+            task_rows.extend(size for _, size in sizes)
+            return super().fit(dataset)
+
+    monkeypatch.setattr("wheelsdown.operators.solver.LogisticRegression", Counting)
+    monkeypatch.setattr("wheelsdown.operators.solver.MIN_ROWS_PER_TASK", limit // 10)
+    monkeypatch.setattr("wheelsdown.operators.solver.MAX_ROWS_PER_TASK", limit)
+    monkeypatch.setattr("wheelsdown.operators.lookup.BROADCAST_LIMIT_BYTES", 0)
+    # All flights share their codes, so a join on those brings them together.
+    rows = [flight(no, distance=100 + no, arrival_delayed=no % 2) for no in range(400)]
+    fit_model(table(spark, "train_flights", rows).coalesce(1), FitSettings(class_weight=None))
+    assert sum(task_rows) == len(rows)
+    assert max(task_rows) <= limit

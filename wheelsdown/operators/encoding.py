@@ -1,6 +1,6 @@
 """Turn flights into model input: one indicator per known code, then the standardised numbers."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -158,14 +158,19 @@ class Encoder:
         )
 
     def training_vectors(
-        self, train: DataFrame, keep: Sequence[str], constants: Sequence[float] = ()
+        self,
+        train: DataFrame,
+        keep: Sequence[str],
+        constants: Sequence[float] = (),
+        deal: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> DataFrame:
         """The flights that the encoder was learnt from, as the Spark ML column ``features``.
 
-        Every vector ends in the given ``constants``.
+        Every vector ends in the given ``constants``. ``deal`` sets the result's partitions: it
+        gets the rows after the code lookups, which may shuffle, and before they grow into vectors.
         """
         tail = {f"_constant_{place}": F.lit(value) for place, value in enumerate(constants)}
-        indexed = self._apply(train).withColumns(tail)
+        indexed = self.scaler.apply(deal(self.dictionary.apply(train))).withColumns(tail)
         for index, size in zip(INDEXES, self.dictionary.sizes.values()):
             nominal = {"ml_attr": {"type": "nominal", "num_vals": size}}
             indexed = indexed.withMetadata(index, nominal)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -47,8 +48,8 @@ def fit_models(train: DataFrame, grid: Sequence[FitSettings]) -> list[Fit]:
     if set(balance) != {0, 1}:
         raise DataError(f"Training needs rows of the classes 0 and 1, but found {list(balance)}")
     rows = sum(row.class_rows for row in classes)
-    shared = in_solver_shares(train.select(*PREPARED_COLUMNS), rows)
-    vectors = checkpoint(encoder.training_vectors(shared, [LABEL], _UNPENALISED))
+    flights, deal = train.select(*PREPARED_COLUMNS), partial(in_solver_shares, count=rows)
+    vectors = checkpoint(encoder.training_vectors(flights, [LABEL], _UNPENALISED, deal))
 
     def fit(settings: FitSettings) -> Fit:
         by_class = [balance[0], balance[1]] if settings.class_weight else [1.0, 1.0]
